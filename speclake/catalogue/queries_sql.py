@@ -42,7 +42,11 @@ _BEST_KNOWN = ", ".join(
 
 ASSEMBLE_DEVICE_RECORD = f"""
 SELECT {_DEVICE}, {_BEST_KNOWN}
-FROM (SELECT * REPLACE (nullif(rating, 'nan') AS rating, nullif(processor_hz, 'nan') AS processor_hz) FROM {_ROWS})
+FROM (
+    SELECT * REPLACE (
+        if(isnan(rating), NULL, rating) AS rating, if(isnan(processor_hz), NULL, processor_hz) AS processor_hz)
+    FROM {_ROWS}
+)
 GROUP BY {_DEVICE}
 """
 

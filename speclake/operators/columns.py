@@ -6,7 +6,7 @@ from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from speclake.functions.values import column, from_text, to_text
 
@@ -45,20 +45,15 @@ def require_columns(table: DataFrame, names: Iterable[str], label: str = "The ta
     return table
 
 
-def conform_columns(
-    table: DataFrame, schema: StructType, *, keep: Sequence[str] = (), ignore_case: bool = False
-) -> DataFrame:
+def conform_columns(table: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` columns, then exactly those of `schema`: absent ones and unconvertible values become null."""
-    fold = str.lower if ignore_case else str
     positional, columns = by_exact_name(table)
-    present = {fold(field.name): field for field in reversed(table.schema.fields)}
 
-    def conformed(name: str, kind) -> Column:
-        source = present.get(fold(name))
-        if source is None:
+    def conformed(name: str, kind: DataType) -> Column:
+        if name not in columns:
             return F.lit(None).cast(kind)
-        value = columns[source.name]
-        return from_text(value, kind) if source.dataType == StringType() else value.try_cast(kind)
+        is_text = table.schema[name].dataType == StringType()
+        return from_text(columns[name], kind) if is_text else columns[name].try_cast(kind)
 
     kept = [columns[name].alias(name) for name in keep]
     return positional.select(*kept, *[conformed(field.name, field.dataType).alias(field.name) for field in schema])
@@ -117,8 +112,7 @@ def cells(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> D
     In this form one aggregation serves all columns, where a loop over them would scan the table once for each.
     """
     positional, columns = by_exact_name(table)
-    kinds = {field.name: field.dataType for field in reversed(table.schema.fields)}
-    texts = F.array(*[to_text(columns[name], kinds[name]) for name in names]).cast("array<string>")
+    texts = F.array(*[to_text(columns[name], table.schema[name].dataType) for name in names]).cast("array<string>")
     exploded = positional.select(
         *[columns[name].alias(name) for name in keep], F.posexplode(texts).alias("_position", "value_text")
     )

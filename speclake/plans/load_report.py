@@ -1,5 +1,6 @@
 """The load report: how a standardized load fits its history. It describes and never blocks."""
 
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -45,7 +46,7 @@ def validate_standardized(zone: Zone, report_folder: str, rules: Rules, day: dat
     `skipped_files`. An unreadable history file is skipped and listed; one of the day itself fails the job.
     """
     day = day or zone.latest_day()
-    stored, skipped = zone.read_with_history(day)
+    stored, skipped = replace(zone, ignore_case=True).read_with_history(day)
     devices = typed_devices(stored, rules)
     exports = [
         (export_csv, load_reconciliation(devices, is_load(day), "mobile_code"), "mobile_code_comparison"),

@@ -12,7 +12,7 @@ from speclake.plans.standardize import (
     first_copies,
     reprocess_late_rows,
     standardize,
-    typed_devices,
+    read_devices,
 )
 from speclake.schemas import DEVICE_COLUMNS
 from speclake.sources.scratch import materialize, scratch_folder
@@ -35,7 +35,7 @@ def standardize_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A standardized zone rebuilt from every raw load, as read back."""
     zone, rules = Zone(spark, scratch_folder(spark, "standardized"), "parquet"), Rules.from_tables(spark, sf_dir)
     backfill(read_table(spark, sf_dir, "raw_devices", spread_by="row_id"), zone, rules, keep_row_id=True)
-    return typed_devices(zone.read(), rules)
+    return read_devices(zone, rules)
 
 
 def reprocess_late_files(spark: SparkSession, sf_dir: str) -> DataFrame:

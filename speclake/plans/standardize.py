@@ -1,6 +1,7 @@
 """Standardization: from raw listings to the 22-column device table, for one day or many."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -68,11 +69,13 @@ def standardize(raw: DataFrame, rules: Rules) -> DataFrame:
 
 
 def typed_devices(stored: DataFrame, rules: Rules) -> DataFrame:
-    """Rows read from a standardized zone as `row_id`, `load_date` and the 22 typed columns.
+    """Rows read from a standardized zone as `row_id`, `load_date` and the 22 typed columns. Codes stay text."""
+    return conform_columns(stored, rules.schema, keep=["row_id", "load_date"])
 
-    Names match in any case, so history with headers such as `mobile_NFC` reads as well. Codes stay text.
-    """
-    return conform_columns(stored, rules.schema, keep=["row_id", "load_date"], ignore_case=True)
+
+def read_devices(standardized: Zone, rules: Rules, days: Iterable[date] | None = None) -> DataFrame:
+    """The `typed_devices` of some days, by default all. Headers such as `mobile_NFC` match in any case."""
+    return typed_devices(replace(standardized, ignore_case=True).read(days), rules)
 
 
 def standardize_day(raw: Zone, standardized: Zone, rules: Rules, day: date | None = None) -> date:

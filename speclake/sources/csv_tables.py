@@ -70,14 +70,15 @@ class CsvFiles:
     """All `*.csv` files at any depth of some folders, read as text and aligned by column name.
 
     Spark pairs the columns of different files by position. Here one pass fetches every file's header, and the
-    files are then scanned in one group per distinct header.
+    files are then scanned in one group per distinct header. With `ignore_case`, names are read in lower case.
     """
 
-    def __init__(self, spark: SparkSession, folders: Sequence[str], multi_line: bool = True):
+    def __init__(self, spark: SparkSession, folders: Sequence[str], multi_line: bool = True, ignore_case: bool = False):
         self._spark, self._folders, self._multi_line = spark, folders, multi_line
         text = read_lines(spark, folders, pathGlobFilter="*.csv")
-        heads = [split for split in summarize_splits(text) if split.first_line]
-        self.headers = {split.file: tuple(next(csv.reader([split.first_line]))) for split in heads}
+        lines = {split.file: split.first_line for split in summarize_splits(text) if split.first_line}
+        names = {line: tuple(*csv.reader([line.lower() if ignore_case else line])) for line in set(lines.values())}
+        self.headers = {file: names[line] for file, line in lines.items()}
         self.headless = sorted({*map(listed_path, text.inputFiles())} - {*map(listed_path, self.headers)})
 
     def read(self, skip: Collection[str] = ()) -> DataFrame:

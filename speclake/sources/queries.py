@@ -6,7 +6,7 @@ from speclake.operators.loads import is_load, latest_load_date, load_dates
 from speclake.operators.reconcile import distribution_drift
 from speclake.plans.load_report import export_distributions
 from speclake.plans.rules import Rules
-from speclake.plans.standardize import typed_devices
+from speclake.plans.standardize import read_devices
 from speclake.schemas import MONITORED_COLUMNS
 from speclake.sources.csv_tables import export_csv
 from speclake.sources.scratch import scratch_folder
@@ -29,7 +29,7 @@ def partitioned_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standardized table, written as a zone of CSV files with one partition per load."""
     devices, zone = read_table(spark, sf_dir, "standardized_devices"), Zone(spark, scratch_folder(spark, "zone"))
     zone.write_days(devices, dict.fromkeys(load_dates(devices), "standardized_devices"))
-    return typed_devices(zone.read(), Rules())
+    return read_devices(zone, Rules())
 
 
 def report_sink(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -83,9 +83,12 @@ class UpsertTable:
         return self._newest(self._layers())
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows, at most one per key. Batch ids must ascend without gaps."""
-        if batch_id <= self._folded.note(-1):
-            return
+        """Insert or replace rows, at most one per key. Batch ids ascend without gaps, and the last may be repeated.
+
+        A repeat is written again rather than skipped: a stream saves its own state only while its batch is read.
+        """
+        if batch_id < self._folded.note(-1):
+            raise ValueError(f"The table {self.root} is ahead of batch {batch_id}; was its checkpoint lost?")
         if (batch_id + 1) % self.fold_every:
             self._pending[batch_id % self.fold_every].commit(changed, batch_id)
         else:

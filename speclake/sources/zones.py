@@ -46,12 +46,17 @@ def day_of(path: str) -> date | None:
 
 @dataclass(frozen=True)
 class Zone:
-    """A dated zone of CSV or Parquet files. Writing a day replaces that day and touches no other."""
+    """A dated zone of CSV or Parquet files. Writing a day replaces that day and touches no other.
+
+    Turn `multi_line` off to split huge CSV files over tasks, provided that no value has a line break.
+    With `ignore_case`, CSV headers are read in lower case.
+    """
 
     spark: SparkSession
     root: str
     format: str = "csv"
     multi_line: bool = True
+    ignore_case: bool = False
 
     def __post_init__(self):
         if self.format not in FORMAT_OPTIONS:
@@ -83,7 +88,7 @@ class Zone:
         folders = [partitions[day] for day in (partitions if days is None else days) if day in partitions]
         if self.format == "parquet" and folders:
             return self._read_parquet(folders)
-        return self._read_csv(CsvFiles(self.spark, folders, self.multi_line))
+        return self._read_csv(self._csv_files(folders))
 
     def read_latest(self) -> DataFrame:
         """The newest day."""
@@ -93,7 +98,7 @@ class Zone:
         """Everything but one day. CSV files outside the dated layout count as history, with a null `load_date`."""
         if self.format == "parquet":
             return self.read(other for other in self.partitions() if other != day)
-        files = CsvFiles(self.spark, [self.root], self.multi_line)
+        files = self._csv_files([self.root])
         return self._read_csv(files, skip={listed_path(file) for file in files.headers if day_of(file) == day})
 
     def read_with_history(self, day: date) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +108,7 @@ class Zone:
         """
         if self.format == "parquet":
             return self.read(), local_table(self.spark, [], SKIPPED_FILES_SCHEMA)
-        files = CsvFiles(self.spark, [self.root], self.multi_line)
+        files = self._csv_files([self.root])
         unreadable = files.unreadable()
         for path, _, problem in unreadable:
             if day_of(path) == day:
@@ -163,6 +168,9 @@ class Zone:
         writer = self._writer(rows.hint("rebalance", "load_date").withColumns(levels))
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(*levels).save(self.root)
 
+    def _csv_files(self, folders: list[str]) -> CsvFiles:
+        return CsvFiles(self.spark, folders, self.multi_line, self.ignore_case)
+
     def _read_csv(self, files: CsvFiles, skip: Collection[str] = ()) -> DataFrame:
         return self._with_lineage(files.read(skip), files.headers)
 

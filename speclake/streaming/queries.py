@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from speclake.operators.columns import conform_columns
 from speclake.plans.rules import Rules
-from speclake.plans.standardize import typed_devices
+from speclake.plans.standardize import read_devices
 from speclake.schemas import LISTING_COLUMNS, raw_schema, text_schema
 from speclake.sources.scratch import scratch_folder
 from speclake.sources.tables import read_table, stream_table
@@ -37,7 +37,7 @@ def stream_standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
     arrived, zone = Zone(spark, f"{folder}/arrived", "parquet"), Zone(spark, f"{folder}/standardized", "parquet")
     raw = stream_table(spark, sf_dir, "raw_devices")
     standardize_listings(raw, rules, arrived, zone, f"{folder}/checkpoint").catch_up()
-    return typed_devices(zone.read(), rules)
+    return read_devices(zone, rules)
 
 
 def stream_duplicate_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
