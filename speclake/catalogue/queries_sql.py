@@ -111,7 +111,8 @@ _CHEAPEST = f"QUALIFY row_number() OVER (PARTITION BY load_date, {_DEVICE} ORDER
 
 TOP_RATED_DEVICES = f"""
 SELECT load_date,
-       CASE WHEN price_rupees < 10000 THEN 'entry' WHEN price_rupees < 30000 THEN 'middle' ELSE 'premium' END AS price_band,
+       CASE WHEN price_rupees < 10000 THEN 'entry' WHEN price_rupees < 30000 THEN 'middle'
+            ELSE 'premium' END AS price_band,
        CAST(row_number() OVER (PARTITION BY load_date, price_band ORDER BY rating DESC, price_rupees, row_id)
             AS INTEGER) AS place,
        {_DEVICE}, price_rupees, rating

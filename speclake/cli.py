@@ -74,7 +74,7 @@ class Jobs:
         totals.orderBy("load_date", ascending=False).show(truncate=False)
 
     def _zone(self, name: str) -> Zone:
-        return Zone(self.spark, getattr(self.args, name), self.args.format, not self.args.single_line_records)
+        return Zone(self.spark, getattr(self.args, name), self.args.format)
 
     def _rules(self) -> Rules:
         if not self.args.brands:
@@ -94,13 +94,8 @@ def parser() -> argparse.ArgumentParser:
         for name in folders:
             command.add_argument(f"--{name}", required=True, help=FOLDERS[name])
         command.add_argument("--format", choices=FORMAT_OPTIONS, default="csv", help="the zones' file format")
-        command.add_argument(
-            "--single-line-records",
-            action="store_true",
-            help="no value in the CSV zones has a line break, so their large files can be split over tasks",
-        )
         if rules:
-            command.add_argument("--brands", help="a CSV table of mobile_brand and mobile_prefix, for the built-in list")
+            command.add_argument("--brands", help="your own brand list: a CSV file of mobile_brand,mobile_prefix")
             command.add_argument("--corrected", action="store_true", help="keep fractions and units when parsing")
         if day:
             command.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD; the newest day by default")

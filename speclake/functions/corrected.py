@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from speclake.functions.specs import model_of
-from speclake.functions.text import CASELESS, strip
+from speclake.functions.text import CASELESS, extract, strip
 
 NUMBER = r"(?<![0-9])([0-9]++(?:\.[0-9]++)?)"
 GROUPED_INTEGER = r"(?<![0-9])([0-9]++(?:,[0-9]{3})*+)"
@@ -22,24 +22,24 @@ def gigabytes(storage: Column, kind: str) -> Column:
     """The size in front of the word `kind` (`RAM` or `inbuilt`), converted to GB."""
     pattern = rf"{CASELESS}{NUMBER}\s?({'|'.join(GIGABYTES_PER_UNIT)})\s?{kind}"
     factors = F.create_map(*[F.lit(item) for entry in GIGABYTES_PER_UNIT.items() for item in entry])
-    unit = F.upper(F.regexp_extract(storage, pattern, 2))
-    return F.regexp_extract(storage, pattern, 1).try_cast("double") * F.try_element_at(factors, unit)
+    unit = F.upper(extract(storage, pattern, 2))
+    return extract(storage, pattern).try_cast("double") * F.try_element_at(factors, unit)
 
 
 def battery_mah(battery: Column) -> Column:
     """The capacity; `5,000 mAh` gives 5000."""
-    digits = F.regexp_extract(battery, rf"{CASELESS}{GROUPED_INTEGER}\s?mAh", 1)
+    digits = extract(battery, rf"{CASELESS}{GROUPED_INTEGER}\s?mAh")
     return F.replace(digits, F.lit(",")).try_cast("bigint")
 
 
 def battery_watts(battery: Column) -> Column:
     """The charging power; `22.5W` gives 22.5, and neither `18 Wh` nor `2 weeks` is taken for it."""
-    return F.regexp_extract(battery, rf"{CASELESS}{NUMBER}\s?W\b", 1).try_cast("double")
+    return extract(battery, rf"{CASELESS}{NUMBER}\s?W\b").try_cast("double")
 
 
 def display_inches(display: Column) -> Column:
     """The screen size; `6.67 inches` gives 6.67."""
-    return F.regexp_extract(display, rf"{CASELESS}{NUMBER}\s?inches", 1).try_cast("double")
+    return extract(display, rf"{CASELESS}{NUMBER}\s?inches").try_cast("double")
 
 
 def corrected_attributes() -> dict[str, Column]:
@@ -52,6 +52,6 @@ def corrected_attributes() -> dict[str, Column]:
         "battery_capacity": battery_mah(battery),
         "battery_watts": battery_watts(battery),
         "display_inch": display_inches(display),
-        "display_width": F.regexp_extract(display, RESOLUTION, 1).try_cast("bigint"),
-        "display_height": F.regexp_extract(display, RESOLUTION, 2).try_cast("bigint"),
+        "display_width": extract(display, RESOLUTION, 1).try_cast("bigint"),
+        "display_height": extract(display, RESOLUTION, 2).try_cast("bigint"),
     }

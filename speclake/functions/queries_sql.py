@@ -25,7 +25,7 @@ _BARE_PRICE = stripped("replace(replace(price, '₹', ''), ',', '')")
 
 ATTRIBUTES = {
     "mobile_model": stripped(rf"regexp_replace({MODEL}, '\(.*\)', '', 'g')"),
-    "price_rupees": f"CASE WHEN regexp_full_match({_BARE_PRICE}, '[+-]?[0-9]+') THEN TRY_CAST({_BARE_PRICE} AS BIGINT) END",
+    "price_rupees": f"if(regexp_full_match({_BARE_PRICE}, '[+-]?[0-9]+'), TRY_CAST({_BARE_PRICE} AS BIGINT), NULL)",
     "rating": "CASE WHEN rating BETWEEN 1 AND 5 THEN rating END",
     "multi_sim": "contains(connectivity, 'Dual Sim')",
     "mobile_freq": "list_filter(['5G', '4G', '3G'], lambda word: contains(connectivity, word))[1]",
@@ -40,7 +40,7 @@ ATTRIBUTES = {
     "battery_capacity": _before("battery", "mAh"),
     "battery_watts": _before("battery", "W"),
     "battery_fast_charge": "CASE battery ILIKE '%fast charging%' WHEN true THEN 't' WHEN false THEN 'f' END",
-    "display_inch": rf"CASE WHEN regexp_matches(display, '(?i)\d{SPACE}? inches') THEN {_before('display', 'inches')} END",
+    "display_inch": rf"if(regexp_matches(display, '(?i)\d{SPACE}? inches'), {_before('display', 'inches')}, NULL)",
     "display_hz": _before("display", "Hz"),
     "display_width": _before("display", "x"),
     "display_height": _before("display", "px"),

@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 CASELESS = "(?iU)"
 
 # The look-behinds start a match only at the head of a run, which keeps the search linear in the text's length.
-WHOLE_NUMBER = r"(?<!\d)(\d++)"
-DECIMAL_NUMBER = r"(?<!\d)(\d++(?:\.\d++)?)"
-OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+WHOLE_NUMBER = r"(\d(?<!\d\d)\d*+)"
+DECIMAL_NUMBER = r"(\d(?<!\d\d)\d*+(?:\.\d++)?)"
+
+# The characters that have Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends; Spark's `trim` removes only plain spaces."""
-    return F.regexp_replace(text, OUTER_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def normalize_case(text: Column) -> Column:
@@ -24,14 +30,19 @@ def normalize_case(text: Column) -> Column:
     return F.upper(text)
 
 
+def extract(text: Column, pattern: str, group: int = 1) -> Column:
+    """A group of the leftmost match; null if there is none. Casting Spark's empty result costs an exception."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
 def integer_before(text: Column, unit: str) -> Column:
     """The leftmost run of digits in front of the pattern `unit`; null if there is none or it overflows."""
-    return F.regexp_extract(text, rf"{CASELESS}{WHOLE_NUMBER}\s?{unit}", 1).try_cast("bigint")
+    return extract(text, rf"{CASELESS}{WHOLE_NUMBER}\s?{unit}").try_cast("bigint")
 
 
 def decimal_before(text: Column, unit: str) -> Column:
     """The leftmost number, with its fraction, in front of the pattern `unit`; null if there is none."""
-    number = F.regexp_extract(text, rf"{CASELESS}{DECIMAL_NUMBER}\s?{unit}", 1).try_cast("double")
+    number = extract(text, rf"{CASELESS}{DECIMAL_NUMBER}\s?{unit}").try_cast("double")
     return F.nullif(number, F.lit(float("inf")))
 
 

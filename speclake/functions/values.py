@@ -33,7 +33,7 @@ def to_integer(text: Column) -> Column:
 def from_text(text: Column, kind: DataType) -> Column:
     """Text as `kind`, else null. `8.0` counts as whole: other tools write integers so in columns with gaps."""
     if isinstance(kind, IntegralType):
-        text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+        text = F.when(text.endswith(".0"), F.substring_index(text, ".", 1)).otherwise(text)
     return text.try_cast(kind)
 
 
@@ -68,6 +68,11 @@ def safe_ratio(numerator: Column, denominator: Column, scale: float = 1.0) -> Co
     return F.try_divide(numerator, denominator) * scale
 
 
+def clamp(number: Column, lowest: float, highest: float) -> Column:
+    """The number, moved to the nearer limit if it lies outside them."""
+    return F.least(F.greatest(number, F.lit(lowest)), F.lit(highest))
+
+
 def positive(number: Column) -> Column:
     """The number if it is above 0, else null. A price of 0 stands for an unknown price."""
     return F.when(number > 0, number)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from speclake.functions.specs import rating_range
-from speclake.functions.values import positive
+from speclake.functions.values import clamp, positive
 from speclake.learning.token_models import TokenModel, fit_classifier, fit_regression
 from speclake.schemas import ATTRIBUTE_TYPES, SPEC_COLUMNS
 
@@ -48,7 +48,7 @@ def predict_prices(history: DataFrame, devices: DataFrame) -> DataFrame:
 def fill_ratings(history: DataFrame, devices: DataFrame) -> DataFrame:
     """Each row's predicted rating, and a `filled_rating` that uses it only where the stored one is unusable."""
     usable = rating_range(F.col("rating"))
-    predicted = F.round(F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0)), 3)
+    predicted = F.round(clamp(F.col("prediction"), 1.0, 5.0), 3)
     return _predict(_fit_number(history, usable), devices).select(
         "row_id",
         usable.isNull().alias("is_imputed"),
@@ -71,4 +71,4 @@ def _fit_number(history: DataFrame, target: Column) -> TokenModel:
 
 
 def _predict(model: TokenModel, devices: DataFrame) -> DataFrame:
-    return model.predict(devices.select("*", spec_tokens()))
+    return model.predict_repeated(devices, PREDICTORS, spec_tokens())

@@ -37,18 +37,21 @@ def recover_spec_values(raw: DataFrame, min_confidence: float = 0.9) -> DataFram
     """One row per raw row and `attribute` that the corrected rules miss and the model finds in its field.
 
     `value` is in the units of corrected mode. A number followed by a word that was never seen as a unit, such as
-    `cm`, is left alone, since nothing tells how to convert it.
+    `cm`, is left alone, since nothing tells how to convert it. So is one outside the range of the parsed values.
     """
     text = ["column_name", "value_text"]
     numbers = materialize(_numbers_in_context(text_cells(raw).groupBy(*text).agg(F.count("*").alias("weight"))))
-    model = fit_classifier(numbers.where(F.col("label").isNotNull()).select("tokens", "label", "weight"))
+    labelled = numbers.where(F.col("label").isNotNull())
+    model = fit_classifier(labelled.select("tokens", "label", "weight"))
+    ranges = labelled.groupBy("label").agg(F.min("number"), F.max("number")).toDF("prediction", "lowest", "highest")
     known_units = [token for token in model.vectorizer.vocabulary if token.startswith(UNIT_TOKEN)]
 
     unit = F.col("tokens")[0]
     convertible = unit.isin(known_units) | ~unit.rlike(rf"(?U)\A{UNIT_TOKEN}\p{{Alpha}}")
     attribute, factor = (F.substring_index("prediction", "*", end) for end in (1, -1))
     guesses = (
-        model.predict(numbers.where(~F.col("claimed") & convertible))
+        join_lookup(model.predict(numbers.where(~F.col("claimed") & convertible)), materialize(ranges), ["prediction"])
+        .where(F.col("number").between(F.col("lowest"), F.col("highest")))
         .where(F.array_contains("missed", attribute) & (F.col("confidence") >= min_confidence))
         .withColumns({"attribute": attribute, "value": F.col("number") * factor.try_cast("double")})
     )
@@ -70,13 +73,14 @@ def _numbers_in_context(texts: DataFrame) -> DataFrame:
     parsed = texts.withColumns(dict.fromkeys(FIELD_OF.values(), text)).withColumns({n: rules[n] for n in FACTORS})
     missed = [F.when((F.col("column_name") == FIELD_OF[name]) & F.col(name).isNull(), name) for name in FACTORS]
     written = F.regexp_extract_all(text, F.lit(WRITTEN_NUMBER), 0)
+    values = F.transform(written, lambda digits: F.replace(digits, F.lit(",")).cast("double"))
     numbers = parsed.withColumns(
         {
             "missed": F.array_compact(F.array(*missed)),
-            "numbers": F.transform(written, lambda digits: F.replace(digits, F.lit(",")).cast("double")),
+            "numbers": values,
             "between": F.transform(F.split(text, WRITTEN_NUMBER), words),
         }
-    ).select("*", F.posexplode("numbers").alias("index", "number"))
+    ).select("*", F.posexplode(values).alias("index", "number"))
 
     number = F.col("number")
     readings = [F.when(number * k == F.col(name), f"{name}*{k}") for name, factors in FACTORS.items() for k in factors]

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from speclake.functions.values import clamp
 from speclake.operators.joins import join_lookup
 from speclake.sources.scratch import materialize
 from speclake.tournament.ratings import bradley_terry_scores
@@ -17,9 +18,10 @@ def score_held_out_matches(matches: DataFrame, teams: DataFrame, held_out: Colum
     """For each match that meets `held_out`, the `probability` that the lower id wins, learned from all the others."""
     counted = counted_matches(matches, teams)
     scores = bradley_terry_scores(materialize(wins_by_pair(counted.where(~held_out))), teams, SCORE_TOLERANCE)
-    tests = counted.where(held_out).select("match_number", *team_pair(), (F.col("winner") < F.col("loser")).alias("a_won"))
+    a_won = (F.col("winner") < F.col("loser")).alias("a_won")
+    tests = counted.where(held_out).select("match_number", *team_pair(), a_won)
     for side in "ab":
         tests = join_lookup(tests, scores.toDF(f"team_{side}", f"score_{side}"), [f"team_{side}"])
     chance = F.round(1 / (1 + F.exp(F.col("score_b") - F.col("score_a"))), 4)
-    probability = F.least(F.greatest(chance, F.lit(LOWEST_CHANCE)), F.lit(1 - LOWEST_CHANCE))
+    probability = clamp(chance, LOWEST_CHANCE, 1 - LOWEST_CHANCE)
     return tests.select("match_number", "team_a", "team_b", "a_won", probability.alias("probability"))

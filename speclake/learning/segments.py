@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speclake.catalogue.devices import device_rows, recency
+from speclake.functions.values import clamp
 from speclake.schemas import DEVICE_KEY
 from speclake.sources.scratch import materialize
 
 DIMENSIONS = ("price_rupees", "battery_capacity", "display_height")
 
-# Points are merged on a grid of this spacing and reach, in standard deviations: at most 201^3 cells.
-GRID_STEP, GRID_REACH = 0.05, 5.0
+# Points are merged on a grid of this spacing and reach, in standard deviations: at most 101^3 cells.
+GRID_STEP, GRID_REACH = 0.1, 5.0
 
 
 def device_segments(devices: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
@@ -28,11 +29,11 @@ def device_segments(devices: DataFrame, segments: int = 5, seed: int = 42) -> Da
     moments = points.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in DIMENSIONS]).first()
     scaled = [(F.col(name) - (mean or 0.0)) / max(sd or 0.0, 1e-9) for name, (mean, sd) in zip(DIMENSIONS, moments)]
 
-    cell = [F.round(F.least(F.greatest(z, F.lit(-GRID_REACH)), F.lit(GRID_REACH)) / GRID_STEP) * GRID_STEP for z in scaled]
-    cells = materialize(points.groupBy(F.array(*cell).alias("cell")).count().repartition(1).sortWithinPartitions("cell"))
+    cell = F.array(*[F.round(clamp(z, -GRID_REACH, GRID_REACH) / GRID_STEP) * GRID_STEP for z in scaled])
+    cells = materialize(points.groupBy(cell.alias("cell")).count().repartition(1).sortWithinPartitions("cell"))
     if cells.isEmpty():
         return points.select(*DEVICE_KEY, F.lit(1).alias("segment"))
-    k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=GRID_STEP / 5)
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=GRID_STEP / 10)
     model = k_means.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))
     assigned = model.transform(points.withColumn("features", array_to_vector(F.array(*scaled))))
     return assigned.select(*DEVICE_KEY, (F.col("prediction") + 1).alias("segment"))

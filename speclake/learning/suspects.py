@@ -9,6 +9,8 @@ from speclake.operators.joins import join_lookup
 from speclake.session import map_concurrently, shuffle_partitions
 from speclake.sources.scratch import materialize
 
+TRAIT_COLUMNS = (*PREDICTORS, "mobile_os")
+
 # Prices are never expected to be predictable to better than 1%.
 MIN_PRICE_ERROR = 0.01
 
@@ -20,16 +22,11 @@ def score_listings(history: DataFrame, devices: DataFrame) -> DataFrame:
     `spec_surprise` is how much rarer in history the row's `oddest_specs` are, one value or two together, than they
     would be by chance. Missing values surprise nobody.
     """
-    model, counts = map_concurrently(history.sparkSession, lambda learn: learn(history), [fit_price, _trait_counts])
-    error = F.abs(F.log(positive(F.col("price_rupees")) / F.col("predicted_price")))
-    offers = with_predicted_price(history.groupBy(*PREDICTORS, "price_rupees").count(), model).where(error.isNotNull())
-    usual_error = max(offers.agg(F.sum(error * F.col("count")) / F.sum("count")).first()[0], MIN_PRICE_ERROR)
-
-    rows = with_predicted_price(devices, model).withColumn("traits", _traits())
-    oddities = materialize(_oddest_traits(devices.select(_traits().alias("traits")).distinct(), counts))
-    price_surprise = F.round(F.zeroifnull(error / usual_error), 4)
-    spec_surprise = F.round(F.zeroifnull("spec_surprise"), 4)
-    return join_lookup(rows, oddities, ["traits"], "left").select(
+    priced, oddities = map_concurrently(
+        history.sparkSession, lambda judge: judge(history, devices), [_with_price_surprise, _spec_surprises]
+    )
+    price_surprise, spec_surprise = (F.round(F.zeroifnull(name), 4) for name in ("price_surprise", "spec_surprise"))
+    return join_lookup(priced.withColumn("specs", F.struct(*TRAIT_COLUMNS)), oddities, ["specs"], "left").select(
         "row_id",
         "mobile_code",
         "price_rupees",
@@ -37,36 +34,50 @@ def score_listings(history: DataFrame, devices: DataFrame) -> DataFrame:
         price_surprise.alias("price_surprise"),
         "oddest_specs",
         spec_surprise.alias("spec_surprise"),
-        (price_surprise + spec_surprise).alias("score"),
+        F.round(price_surprise + spec_surprise, 4).alias("score"),
     )
 
 
+def _with_price_surprise(history: DataFrame, devices: DataFrame) -> DataFrame:
+    model = fit_price(history)
+    error = F.abs(F.log(positive(F.col("price_rupees")) / F.col("predicted_price")))
+    usual_error = max(with_predicted_price(history, model).agg(F.avg(error)).first()[0], MIN_PRICE_ERROR)
+    return with_predicted_price(devices, model).withColumn("price_surprise", error / usual_error)
+
+
+def _spec_surprises(history: DataFrame, devices: DataFrame) -> DataFrame:
+    distinct = devices.select(*TRAIT_COLUMNS).distinct()
+    profiles = distinct.select(F.struct(*TRAIT_COLUMNS).alias("specs"), _traits().alias("traits"))
+    return materialize(_oddest_traits(profiles, _trait_counts(history)))
+
+
 def _traits() -> Column:
-    """A row's known values as `column=value`, with each number lowered to the start of its magnitude step."""
+    """A row's known values as `column=value`, with each positive number widened to its range of `magnitude`."""
 
     def coarse(name: str) -> Column:
-        step_start = F.round(F.pow(2.0, magnitude(name) / 3), 1)
-        return F.coalesce(step_start, F.col(name)) if name in NUMERIC_PREDICTORS else F.col(name)
+        if name not in NUMERIC_PREDICTORS:
+            return F.col(name).cast("string")
+        low, high = (F.rint(F.pow(2.0, (magnitude(name, 3) + step) / 3) * 10) / 10 for step in (0, 1))
+        return F.coalesce(F.concat(low, F.lit(".."), high), F.col(name).cast("string"))
 
-    names = (*PREDICTORS, "mobile_os")
-    return F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), coarse(name).cast("string")) for name in names]))
+    return F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), coarse(name)) for name in TRAIT_COLUMNS]))
 
 
 def _combinations(profiles: DataFrame) -> DataFrame:
     """Each trait of a row as `first`, with itself and with each later one as `second`; at most 171 per row."""
     spread = profiles.repartition(shuffle_partitions(profiles.sparkSession), "traits")
-    firsts = spread.select("*", F.posexplode("traits").alias("index", "first"))
+    firsts = spread.select("*", F.posexplode_outer("traits").alias("index", "first"))
     return firsts.withColumn("second", F.explode(F.slice("traits", F.col("index") + 1, F.size("traits"))))
 
 
 def _trait_counts(history: DataFrame) -> DataFrame:
     """The number of rows, `seen`, that have each trait and each two traits together."""
-    profiles = history.groupBy(_traits().alias("traits")).count()
+    profiles = history.groupBy(*TRAIT_COLUMNS).count().select(_traits().alias("traits"), "count")
     return materialize(_combinations(profiles).groupBy("first", "second").agg(F.sum("count").alias("seen")))
 
 
 def _oddest_traits(profiles: DataFrame, counts: DataFrame) -> DataFrame:
-    """For each set of traits that has one, the combination that falls furthest short of its chance count."""
+    """For all `specs` that have one, the combination that falls furthest short of its chance count."""
     is_single = F.col("first") == F.col("second")
     singles = counts.where(is_single).select("first", "seen")
     column_name = F.substring_index("first", "=", 1).alias("column_name")
@@ -80,4 +91,4 @@ def _oddest_traits(profiles: DataFrame, counts: DataFrame) -> DataFrame:
     surprise = F.log((F.when(is_single, F.col("typical")).otherwise(together) + 1) / (F.zeroifnull("seen") + 1))
     described = F.when(is_single, F.col("first")).otherwise(F.concat_ws(" with ", "first", "second"))
     worst = F.max(F.struct(surprise.alias("spec_surprise"), described.alias("oddest_specs")))
-    return found.where(surprise > 0).groupBy("traits").agg(worst.alias("worst")).select("traits", "worst.*")
+    return found.where(surprise > 0).groupBy("specs").agg(worst.alias("worst")).select("specs", "worst.*")

@@ -5,6 +5,7 @@ iterations or random choices, so training takes a fixed number of passes and a r
 Unknown tokens are ignored, so no row ever fails to get a prediction.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PredictionModel
@@ -12,9 +13,10 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from speclake.operators.joins import join_lookup
 from speclake.session import collect_bounded
 from speclake.sources.scratch import materialize
 
@@ -44,6 +46,13 @@ class TokenModel:
         confidence = F.array_max(vector_to_array(F.col("probability")))
         return scored.select(*rows.columns, label.alias("prediction"), confidence.alias("confidence"))
 
+    def predict_repeated(self, rows: DataFrame, inputs: Sequence[str], tokens: Column) -> DataFrame:
+        """Add `prediction` to rows whose `inputs`, from which `tokens` are made, repeat a lot: each is scored once."""
+        keyed = rows.withColumn("_inputs", F.struct(*inputs))
+        distinct = rows.select(*inputs).distinct().select(F.struct(*inputs).alias("_inputs"), tokens.alias("tokens"))
+        predictions = materialize(self.predict(distinct).select("_inputs", "prediction"))
+        return join_lookup(keyed, predictions, ["_inputs"], "left").drop("_inputs")
+
 
 def fit_regression(examples: DataFrame) -> TokenModel:
     """Ridge regression on rows of `tokens`, a numeric `label` and a `weight`."""

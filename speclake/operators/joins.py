@@ -32,18 +32,24 @@ class HotKeys:
         return materialize(counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`.
+def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether the table's size is within `max_bytes`, by default `spark.sql.autoBroadcastJoinThreshold`.
 
-    The size of a stored or local table is measured. That of a derived table is an upper estimate, so
+    The size of a stored or local table is known. That of a derived table is an upper estimate, so
     `materialize` one that may be much smaller than its inputs.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= (max_bytes or table.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    hot: HotKeys | None = None,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join distinct fact rows, whose keys may be skewed, to a table with one row per key.
 
@@ -52,7 +58,7 @@ def join_lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join keeps or drops fact rows; it cannot be a {how!r} join.")
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
 
     salts = F.broadcast((hot or HotKeys(facts, on)).salts)

@@ -34,7 +34,7 @@ def nearest_others(items: DataFrame, group: Sequence[str], limit: int) -> DataFr
     parts = _in_every_part(at_value.select(*group, "value").distinct())
     stretches = join_lookup(parts, beyond, [*group, "upward", "level", "part"]).select(*group, "value", "items")
     candidates = stretches.union(at_value.select(*group, "value", F.array(item))).groupBy(*group, "value")
-    by_distance = F.transform("items", lambda other: F.struct(F.abs(other["value"] - F.col("value")), other.alias("it")))
+    by_distance = F.transform("items", lambda it: F.struct(F.abs(it["value"] - F.col("value")), it.alias("it")))
     near = candidates.agg(F.flatten(F.collect_list("items")).alias("items")).select(
         *group, "value", F.sort_array(by_distance)["it"].alias("items")
     )

@@ -4,6 +4,9 @@ A plain window sends each group to one task. Here the caller cuts the order into
 windowed within their innermost block only, and what precedes that block is looked up from the much smaller table
 of block totals, which is in turn windowed within the next coarser blocks. No task sees more than one block's
 direct contents at a time, the rows are shuffled once, and the result does not depend on partitioning.
+
+The input is read twice, for its rows and for the totals. Spark shares a shuffle between the two only if both need
+all of it, so `materialize` an aggregate that has other figures besides its order keys.
 """
 
 from collections.abc import Callable, Sequence

@@ -15,6 +15,9 @@ from speclake.operators.ordering import id_order, random_order, with_row_number,
 from speclake.session import shuffle_partitions
 from speclake.sources.scratch import materialize
 
+SIDES = ("first", "second")
+
+# Pair numbers are dealt out to tasks, and shuffled, in portions of this size.
 CHUNK = 1 << 14
 
 
@@ -28,7 +31,7 @@ def all_pairs(members: DataFrame, id_column: str, group: Sequence[str] = ()) ->
     seats = _seats(members, id_column, group)
     slots = _slots(_groups(seats, group).withColumn("slots", pair_count(F.col("members"))), group)
     pairs = _seat_members(slots, F.col("slot"), seats, group)
-    return pairs.select(*group, F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second"))
+    return pairs.select(*group, F.least(*SIDES).alias("first"), F.greatest(*SIDES).alias("second"))
 
 
 def sample_pairs(members: DataFrame, id_column: str, draws: Column | int, seed: int) -> DataFrame:
@@ -39,14 +42,16 @@ def sample_pairs(members: DataFrame, id_column: str, draws: Column | int, seed:
     seats = _seats(members, id_column, [])
     slots = _slots(_groups(seats, []).withColumn("slots", F.lit(draws)), [])
     pairs = _seat_members(slots, _random_pair(seed, ["slot"]), seats, [])
-    oriented = orient_pairs(pairs, ("first", "second"), ["slot"], seed)
+    oriented = orient_pairs(pairs, SIDES, ["slot"], seed)
     return oriented.select((F.col("slot") + 1).alias("draw_no"), "first", "second")
 
 
 def orient_pairs(pairs: DataFrame, sides: tuple[str, str], identity: Sequence[str], seed: int) -> DataFrame:
     """Swap two columns in each row with probability one half."""
     swap = random_key(seed, "orientation", *identity) < 0
-    return pairs.withColumns({own: F.when(swap, F.col(other)).otherwise(F.col(own)) for own, other in (sides, sides[::-1])})
+    left, right = map(F.col, sides)
+    oriented = F.when(swap, right).otherwise(left), F.when(swap, left).otherwise(right)
+    return pairs.withColumns(dict(zip(sides, oriented)))
 
 
 def pair_table(
@@ -68,7 +73,7 @@ def pair_table(
     order = random_order(seed, identity, blocks=F.ceil(F.col("slots") / CHUNK))
     slots = with_row_number(_slots(groups, group), "number", order, group)
     pair_no = F.when(F.col("slot") < needed, F.col("slot")).otherwise(_random_pair(seed, identity))
-    pairs = orient_pairs(_seat_members(slots, pair_no, seats, group), ("first", "second"), identity, seed)
+    pairs = orient_pairs(_seat_members(slots, pair_no, seats, group), SIDES, identity, seed)
     return pairs.select(*group, "number", "first", "second")
 
 
@@ -102,7 +107,7 @@ def _seat_members(slots: DataFrame, pair_no: Column, seats: DataFrame, group: Se
     pairs = slots.withColumns(
         {"first_seat": pair_no % size, "second_seat": (pair_no + 1 + F.call_function("div", pair_no, size)) % size}
     )
-    for side in ("first", "second"):
+    for side in SIDES:
         seated = seats.select(*group, F.col("seat").alias(f"{side}_seat"), F.col("member").alias(side))
         pairs = pairs.join(seated, [*group, f"{side}_seat"], "left")
     return pairs

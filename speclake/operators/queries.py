@@ -1,5 +1,7 @@
 """Each table operator on its own, applied to the whole of a device or tournament table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +102,7 @@ def key_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def key_profile_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The key profile of the earlier raw loads beside that of the newest."""
-    old, new = (Profile.of(side, ["mobile_name"]) for side in split_latest_load(read_table(spark, sf_dir, "raw_devices")))
+    old, new = _earlier_and_newest_raw(spark, sf_dir, ["mobile_name"])
     return profiles.compare_keys(old, new, "mobile_name")
 
 
@@ -121,13 +123,13 @@ def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def interleave_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each raw column's type and cardinality in the earlier loads, each beside its twin for the newest load."""
-    old, new = (Profile.of(side, NON_KEY_COLUMNS) for side in split_latest_load(read_table(spark, sf_dir, "raw_devices")))
+    old, new = _earlier_and_newest_raw(spark, sf_dir, NON_KEY_COLUMNS)
     return profiles.side_by_side(old.cardinality(), new.cardinality(), ["column_name"])
 
 
 def column_profile_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The figures and all values of each raw column in the earlier loads beside those in the newest."""
-    old, new = (Profile.of(side, NON_KEY_COLUMNS) for side in split_latest_load(read_table(spark, sf_dir, "raw_devices")))
+    old, new = _earlier_and_newest_raw(spark, sf_dir, NON_KEY_COLUMNS)
     return profiles.compare_columns(old.stored(), new.stored())
 
 
@@ -178,8 +180,8 @@ def all_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def orient_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two teams of every result row, dealt to `home` and `away` by a coin flip."""
-    sides = read_table(spark, sf_dir, "match_results").select("match_number", "winner", "loser")
-    return pairs.orient_pairs(sides.toDF("match_number", "home", "away"), ("home", "away"), ["match_number"], DEFAULT_SEED)
+    sides = read_table(spark, sf_dir, "match_results").withColumnsRenamed({"winner": "home", "loser": "away"})
+    return pairs.orient_pairs(sides, ("home", "away"), ["match_number"], DEFAULT_SEED)
 
 
 def shuffle_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -187,6 +189,10 @@ def shuffle_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sampling.shuffle_rows(read_table(spark, sf_dir, "surname_pool"), ["name_id"], DEFAULT_SEED)
 
 
+def _earlier_and_newest_raw(spark: SparkSession, folder: str, names: Sequence[str]) -> list[Profile]:
+    return [Profile.of(loads, names) for loads in split_latest_load(read_table(spark, folder, "raw_devices"))]
+
+
 def _newest_delivery(spark: SparkSession, folder: str) -> Deliveries:
     deliveries = Deliveries.from_tables(spark, folder)
     return Deliveries(latest_file(deliveries.files), deliveries.lines)

@@ -70,8 +70,10 @@ def code_reconciliation(table: str, day: str) -> str:
 
 
 def _cardinality(table: str) -> str:
-    return f"""(SELECT column_name, {INFERRED_TYPE} AS data_type, count(DISTINCT value_text) AS unique_count
-                FROM {cells_of(table, NON_KEY_COLUMNS)} GROUP BY column_name)"""
+    return f"""(
+    SELECT column_name, {INFERRED_TYPE} AS data_type, count(DISTINCT value_text) AS unique_count
+    FROM (SELECT unnest({list(NON_KEY_COLUMNS)}) AS column_name)
+    LEFT JOIN {cells_of(table, NON_KEY_COLUMNS)} USING (column_name) GROUP BY column_name)"""
 
 
 def _appearances(table: str) -> str:
@@ -109,7 +111,9 @@ FROM ({GROUP_SEQUENCE})
 
 DENSE_ROW_IDS = "SELECT row_id, row_number() OVER (ORDER BY row_id) AS dense_id FROM raw_devices"
 
-DEDUP_ROWS = "SELECT min(row_id) AS row_id, * EXCLUDE (row_id), count(*) AS copies FROM standardized_devices GROUP BY ALL"
+DEDUP_ROWS = """
+SELECT min(row_id) AS row_id, * EXCLUDE (row_id), count(*) AS copies FROM standardized_devices GROUP BY ALL
+"""
 
 ASSEMBLE_ATTRIBUTES = f"""
 SELECT row_id, mobile_name, {", ".join(f"{ATTRIBUTES[name]} AS {name}" for name in ATTRIBUTE_COLUMNS)} FROM raw_devices
@@ -127,7 +131,8 @@ KEY_PROFILE_COMPARE = name_profiles_compared(EARLIER_RAW, NEWEST_RAW)
 COLUMN_CARDINALITY = f"SELECT * FROM {_cardinality('raw_devices')}"
 
 COLUMN_VALUES = f"""
-SELECT column_name, (appearance + 999) // 1000 AS page, string_agg(value_text, ', ' ORDER BY appearance) AS unique_values
+SELECT column_name, (appearance + 999) // 1000 AS page,
+       string_agg(value_text, ', ' ORDER BY appearance) AS unique_values
 FROM {_appearances("raw_devices")} GROUP BY ALL
 """
 

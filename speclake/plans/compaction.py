@@ -9,7 +9,7 @@ from speclake.operators.columns import conform_columns
 from speclake.operators.loads import MAX_LOADS
 from speclake.plans.standardize import source_columns
 from speclake.schemas import SOURCE_COLUMNS, raw_schema
-from speclake.session import collect_bounded, map_concurrently
+from speclake.session import collect_bounded, local_table, map_concurrently
 from speclake.sources.snapshots import SnapshotTable
 from speclake.sources.zones import Zone
 
@@ -43,12 +43,12 @@ def compact_zone(raw: Zone, target: SnapshotTable, schema: StructType | None = N
     def totals(rows: DataFrame) -> set:
         return set(collect_bounded(control_totals(rows, schema), MAX_LOADS, "load dates"))
 
-    def check(converted: DataFrame) -> None:
+    def check(converted: DataFrame) -> DataFrame:
         before, after = map_concurrently(raw.spark, totals, [source, converted])
         if before != after:
             days = sorted({str(row.load_date) for row in before ^ after})
             raise ValueError(f"The control totals of {', '.join(days)} changed in conversion; nothing was published.")
+        return local_table(raw.spark, sorted(after), control_totals(converted, schema).schema)
 
     typed = conform_columns(source, schema, keep=["row_id", "load_date", "file_name"])
-    target.commit(typed.hint("rebalance", "load_date"), partition_by=["load_date"], check=check)
-    return control_totals(target.read(), schema)
+    return target.commit(typed.hint("rebalance", "load_date"), partition_by=["load_date"], check=check)

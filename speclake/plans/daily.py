@@ -28,7 +28,7 @@ def run_daily_load(drop_folder: str, raw: Zone, standardized: Zone, report_folde
         stored = raw.read([previous]) if previous else local_table(spark, [], "row_id bigint, mobile_name string")
         report_on_delivery(file, stored, f"{reports}/inbound")
     if not landed:
-        land(file, raw, Zone(spark, f"{report_folder}/quarantine"))
+        land([file], raw, Zone(spark, f"{report_folder}/quarantine"))
     if stale_days(raw.fingerprints([day]), standardized, rules):
         standardize_day(raw, standardized, rules, day)
     return validate_standardized(standardized, f"{reports}/standardized", rules, day)

@@ -34,14 +34,14 @@ def dedup_raw_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def standardize_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A standardized zone rebuilt from every raw load, as read back."""
     zone, rules = Zone(spark, scratch_folder(spark, "standardized"), "parquet"), Rules.from_tables(spark, sf_dir)
-    backfill(read_table(spark, sf_dir, "raw_devices", spread_by="row_id"), zone, rules, keep_row_id=True)
+    backfill(read_table(spark, sf_dir, "raw_devices"), zone, rules, keep_row_id=True)
     return read_devices(zone, rules)
 
 
 def reprocess_late_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's standardized rows before and after taking in the raw rows that landed after their load date."""
     zone, rules = Zone(spark, scratch_folder(spark, "standardized"), "parquet"), Rules.from_tables(spark, sf_dir)
-    raw = read_table(spark, sf_dir, "raw_devices", spread_by="row_id")
+    raw = read_table(spark, sf_dir, "raw_devices")
     is_late = F.to_date("landed_at") > F.col("load_date")
 
     def stored_rows(name: str) -> DataFrame:

@@ -15,14 +15,17 @@ def standardized(listings: str) -> str:
     return f"""
     SELECT row_id, load_date,
            mobile_prefix || strftime(load_date, '%y%m%d')
-               || printf('%03d', row_number() OVER (PARTITION BY load_date, mobile_brand ORDER BY row_id)) AS mobile_code,
+               || printf('%03d', row_number() OVER (PARTITION BY load_date, mobile_brand ORDER BY row_id))
+               AS mobile_code,
            mobile_brand, {", ".join(f"{value} AS {name}" for name, value in ATTRIBUTES.items())}
     FROM ({listings}) JOIN brand_prefixes ON mobile_brand = {BRAND}"""
 
 
 STANDARDIZE_BACKFILL = standardized(DEDUP_RAW_ROWS)
 
-NEWEST_DEVICES = f"SELECT * EXCLUDE (row_id, load_date) FROM ({STANDARDIZE_BACKFILL}) WHERE load_date = {NEWEST_RAW_DAY}"
+NEWEST_DEVICES = f"""
+SELECT * EXCLUDE (row_id, load_date) FROM ({STANDARDIZE_BACKFILL}) WHERE load_date = {NEWEST_RAW_DAY}
+"""
 
 REPROCESS_LATE_FILES = f"""
 WITH sets AS (

@@ -64,6 +64,7 @@ def code_sequence_gaps(devices: DataFrame) -> DataFrame:
     numbers = (
         devices.where(code.rlike(r"\A[0-9]{12,27}\z") & _has_load_date(code))
         .select("load_date", _prefix(code).alias("mobile_prefix"), code.substr(10, 18).try_cast("bigint").alias("seq"))
+        .where(F.col("seq") > 0)
         .distinct()
     )
     steps = with_preceding(numbers, "previous", F.col("seq"), F.max, id_order("seq"), ["load_date", "mobile_prefix"])

@@ -14,6 +14,7 @@ from speclake.operators.loads import load_calendar
 from speclake.operators.quantiles import percentile, with_rank_range
 from speclake.operators.reconcile import with_drift_figures
 from speclake.schemas import MEASURED_COLUMNS, MONITORED_COLUMNS
+from speclake.sources.scratch import materialize
 
 
 def value_counts(devices: DataFrame, names: Sequence[str] = MONITORED_COLUMNS) -> DataFrame:
@@ -115,7 +116,8 @@ def column_value_lists(devices: DataFrame, names: Sequence[str] = MONITORED_COLU
 def numeric_column_summary(devices: DataFrame, names: Sequence[str] = MEASURED_COLUMNS) -> DataFrame:
     """Per load and integer column: counts, range, mean, population deviation, exact median and 95th percentile."""
     group = ["load_date", "column_name"]
-    counts = devices.unpivot("load_date", list(names), "column_name", "value").groupBy(*group, "value").count()
+    values = devices.unpivot("load_date", list(names), "column_name", "value")
+    counts = materialize(values.groupBy(*group, "value").count())
     value, filled = F.col("value"), F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
     ranked = with_rank_range(counts, group, "value", filled)
     # Deviations are taken from the mean in a second step. A one-step sum of squares would lose their precision.

@@ -40,7 +40,8 @@ def quarantine_raw_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     zone = Zone(spark, scratch_folder(spark, "quarantine"), "parquet")
     raw = read_table(spark, sf_dir, "raw_devices", spread_by="row_id")
     rejects.quarantine_rejected_rows(raw, Rules.from_tables(spark, sf_dir), zone)
-    return conform_columns(zone.read(), StructType.fromDDL("row_id long, reason string, load_date date, dropped boolean"))
+    schema = StructType.fromDDL("row_id bigint, reason string, load_date date, dropped boolean")
+    return conform_columns(zone.read(), schema)
 
 
 def load_row_accounting(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -126,7 +127,8 @@ def numeric_column_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable sample of up to 25 standardized rows from every load and brand, for checking by hand."""
-    rows = read_table(spark, sf_dir, "standardized_devices").select("row_id", "load_date", "mobile_brand", "mobile_code")
+    devices = read_table(spark, sf_dir, "standardized_devices")
+    rows = devices.select("row_id", "load_date", "mobile_brand", "mobile_code")
     return stratified_sample(rows, ["load_date", "mobile_brand"], "row_id", size=25, seed=DEFAULT_SEED)
 
 

@@ -26,11 +26,14 @@ WITH files AS (
     WHERE header_line IS NOT NULL AND file_name NOT LIKE '%/%' AND file_name LIKE '%.csv'
     WINDOW by_time AS (ORDER BY modified_at, file_name)
 ), positions AS (
-    SELECT *, list_position(old_names, column_name) AS old_position, list_position(new_names, column_name) AS new_position
-    FROM (SELECT *, unnest(list_distinct(old_names || new_names)) AS column_name FROM files WHERE previous_file NOT NULL)
+    SELECT *, list_position(old_names, column_name) AS old_position,
+              list_position(new_names, column_name) AS new_position
+    FROM (SELECT *, unnest(list_distinct(old_names || new_names)) AS column_name
+          FROM files WHERE previous_file NOT NULL)
 )
 SELECT file_name, column_name, previous_file,
-       CASE WHEN new_position IS NULL THEN 'removed' WHEN old_position IS NULL THEN 'added' ELSE 'moved' END AS change_kind,
+       CASE WHEN new_position IS NULL THEN 'removed' WHEN old_position IS NULL THEN 'added'
+            ELSE 'moved' END AS change_kind,
        old_position, new_position,
        (SELECT count(*) FROM inbound_lines l WHERE l.file_id = positions.file_id AND line_text <> '') AS lines_affected
 FROM positions WHERE old_position IS DISTINCT FROM new_position
@@ -205,7 +208,8 @@ SELECT * FROM (
         CASE WHEN mobile_code IS NULL THEN 'null_code' WHEN NOT well_formed THEN 'malformed' END,
         CASE WHEN well_formed AND mobile_code[1:3] IS DISTINCT FROM mobile_prefix THEN 'wrong_prefix' END,
         CASE WHEN well_formed AND mobile_code[4:9] <> strftime(load_date, '%y%m%d') THEN 'wrong_date' END,
-        CASE WHEN mobile_code IS NULL THEN NULL WHEN copy_no > 1 THEN 'repeated_row' WHEN use_no > 1 THEN 'reused_code' END
+        CASE WHEN mobile_code IS NULL THEN NULL WHEN copy_no > 1 THEN 'repeated_row'
+             WHEN use_no > 1 THEN 'reused_code' END
     ]) AS finding, load_date, mobile_code FROM checked
 ) WHERE finding IS NOT NULL
 """
@@ -252,7 +256,8 @@ WITH counts AS (SELECT * FROM {_VALUE_COUNTS} WHERE value_text IS NOT NULL),
 carried AS (SELECT l.load_date, column_name, value_text, n FROM counts c JOIN {_LOADS} l ON l.previous = c.load_date),
 firsts AS (SELECT column_name, value_text, min(load_date) AS first_load FROM counts GROUP BY ALL)
 SELECT load_date, column_name, value_text,
-       CASE WHEN counts.n IS NULL THEN 'vanished' WHEN load_date = first_load THEN 'new' ELSE 'returned' END AS change_kind,
+       CASE WHEN counts.n IS NULL THEN 'vanished' WHEN load_date = first_load THEN 'new'
+            ELSE 'returned' END AS change_kind,
        coalesce(counts.n, carried.n) AS row_count
 FROM counts FULL JOIN carried USING (load_date, column_name, value_text) JOIN firsts USING (column_name, value_text)
 WHERE (counts.n IS NULL OR carried.n IS NULL) AND load_date > (SELECT min(load_date) FROM standardized_devices)

@@ -14,6 +14,7 @@ from speclake.operators.columns import cells
 from speclake.operators.loads import load_calendar
 from speclake.operators.ordering import id_order, with_row_number
 from speclake.schemas import LISTING_KEY, NON_KEY_COLUMNS, SPEC_FIELDS, TEXT_COLUMNS
+from speclake.sources.scratch import materialize
 
 NON_KEY_TEXT_COLUMNS = tuple(name for name in TEXT_COLUMNS if name != LISTING_KEY)
 
@@ -67,7 +68,8 @@ def column_value_dictionary(raw: DataFrame, names: Sequence[str] = NON_KEY_TEXT_
         F.max("load_date").alias("last_load"),
         F.min_by("first_row", "load_date").alias("first_row"),
     )
-    numbered = with_row_number(values, "appearance", id_order("first_row", after=["first_load"]), ["column_name"])
+    by_first_row = id_order("first_row", after=["first_load"])
+    numbered = with_row_number(materialize(values), "appearance", by_first_row, ["column_name"])
     return numbered.select("column_name", "appearance", "value_text", "row_count", "first_load", "last_load")
 
 

@@ -19,8 +19,8 @@ from speclake.session import collect_bounded, local_table, map_concurrently
 from speclake.sources.deliveries import MAX_SPLITS, read_lines, summarize_splits
 from speclake.sources.files import listed_path, literal_path
 
-# A file whose values may hold line breaks is read by one task, so files are kept to a few hundred megabytes.
-ROWS_PER_FILE = 1_000_000
+# A file whose values hold line breaks is read by one task, so files are kept near the size of a usual split.
+ROWS_PER_FILE = 500_000
 
 DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 WRITE_OPTIONS = DIALECT | {
@@ -37,7 +37,7 @@ SKIPPED_FILES_SCHEMA = "path string, bad_records bigint, problem string"
 
 
 def csv_reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
-    """A reader for the dialect. Turn `multi_line` off for huge files without line breaks in their values."""
+    """A reader for the dialect. With `multi_line`, values may hold line breaks, but files cannot be split."""
     # Spark takes `""` for null as long as the null marker is empty. With a marker that no text equals, only
     # fields without any content are null.
     return spark.read.format("csv").options(**DIALECT, multiLine=multi_line, nullValue=uuid.uuid4().hex)
@@ -69,14 +69,18 @@ def write_report(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 class CsvFiles:
     """All `*.csv` files at any depth of some folders, read as text and aligned by column name.
 
-    Spark pairs the columns of different files by position. Here one pass fetches every file's header, and the
-    files are then scanned in one group per distinct header. With `ignore_case`, names are read in lower case.
+    Spark pairs the columns of different files by position. Here a first, unparsed pass fetches every file's
+    header, and the files are then scanned in one group per distinct header. That pass also finds the few files
+    with line breaks inside values; all others are split over tasks. With `ignore_case`, names are lower-cased.
     """
 
-    def __init__(self, spark: SparkSession, folders: Sequence[str], multi_line: bool = True, ignore_case: bool = False):
-        self._spark, self._folders, self._multi_line = spark, folders, multi_line
+    def __init__(self, spark: SparkSession, folders: Sequence[str], ignore_case: bool = False):
+        self._spark, self._folders = spark, folders
         text = read_lines(spark, folders, pathGlobFilter="*.csv")
-        lines = {split.file: split.first_line for split in summarize_splits(text) if split.first_line}
+        quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+        splits = summarize_splits(text, F.bool_or(quotes % 2 == 1).alias("has_open_quote"))
+        self._multi_line = {split.file for split in splits if split.has_open_quote}
+        lines = {split.file: split.first_line for split in splits if split.first_line}
         names = {line: tuple(*csv.reader([line.lower() if ignore_case else line])) for line in set(lines.values())}
         self.headers = {file: names[line] for file, line in lines.items()}
         self.headless = sorted({*map(listed_path, text.inputFiles())} - {*map(listed_path, self.headers)})
@@ -98,21 +102,23 @@ class CsvFiles:
         return sorted(found + [(path, 0, "no_header") for path in self.headless])
 
     def _records(self, files: Sequence[str]) -> DataFrame:
-        by_header = defaultdict(list)
+        groups = defaultdict(list)
         for file in files:
-            by_header[self.headers[file]].append(listed_path(file))
-        if not by_header:
+            groups[self.headers[file], file in self._multi_line].append(listed_path(file))
+        if not groups:
             return local_table(self._spark, [], f"{FILE} string, {POSITION} bigint, _problem string")
-        if len(by_header) == 1 and len(files) == len(self.headers) and not self.headless:
+        if len(groups) == 1 and len(files) == len(self.headers) and not self.headless:
             # Listing the folders again is cheaper than looking up each of their files.
-            by_header = dict.fromkeys(by_header, self._folders)
-        names = distinct_names((name for header in by_header for name in header), [FILE, POSITION, "_problem"])
-        return union_by_name(*[self._scan(paths, header, names) for header, paths in by_header.items()])
+            groups = dict.fromkeys(groups, self._folders)
+        names = distinct_names((name for header, _ in groups for name in header), [FILE, POSITION, "_problem"])
+        return union_by_name(*[self._scan(paths, *layout, names) for layout, paths in groups.items()])
 
-    def _scan(self, paths: Sequence[str], header: Sequence[str], names: Mapping[str, str]) -> DataFrame:
+    def _scan(
+        self, paths: Sequence[str], header: Sequence[str], multi_line: bool, names: Mapping[str, str]
+    ) -> DataFrame:
         schema = ", ".join([*(f"_c{position} string" for position in range(len(header))), "_odd string"])
         records = (
-            csv_reader(self._spark, self._multi_line)
+            csv_reader(self._spark, multi_line)
             .options(columnNameOfCorruptRecord="_odd", columnPruning=False)
             .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
             .load([literal_path(path) for path in paths], schema=schema)

@@ -20,9 +20,11 @@ from speclake.sources.files import list_files, listed_path, literal_path
 from speclake.sources.scratch import materialize
 from speclake.sources.tables import read_table
 
-# Limits on the metadata of one scan. Spark itself keeps an entry per file and split in memory to plan it.
+# A limit on the metadata of one scan. Spark itself keeps an entry per file and split in memory to plan it.
 MAX_SPLITS = 5_000_000
-MAX_HEADERS = 10_000
+
+# A table of about a million files or splits is still far cheaper to broadcast than their rows are to shuffle.
+FILE_TABLE_BYTES = 64 << 20
 
 LISTING_SCHEMA = "file_name string, path string, size bigint, modified_ms bigint"
 
@@ -106,7 +108,7 @@ class Deliveries:
             lines_before[file_id] += split.lines
 
         shift_table = local_table(spark, shifts, "file string, start bigint, file_id bigint, shift bigint")
-        lines = join_lookup(text, shift_table, ["file", "start"]).select(
+        lines = join_lookup(text, shift_table, ["file", "start"], broadcast_bytes=FILE_TABLE_BYTES).select(
             "file_id", (F.col("position") + F.col("shift")).alias("line_id"), "line_text"
         )
         rows = [(i, headers.get(i), f.file_name, f.path, f.size, f.modified_ms) for i, f in enumerate(listed)]
@@ -117,17 +119,17 @@ class Deliveries:
         """Only the files that meet a condition."""
         return Deliveries(self.files.where(condition), self.lines)
 
+    def headers(self) -> dict[str, tuple[str, ...]]:
+        """The column names of each file, by file name in ascending order."""
+        names = self.files.select("file_name", header_names(F.col("header_line")))
+        return dict(sorted((file, tuple(header or ())) for file, header in collect_bounded(names, MAX_SPLITS, "files")))
+
     def column_names(self) -> list[str]:
-        """Every name in any header, once, in the order of the files' names and of their columns."""
-        headers = self.files.where(F.col("header_line").isNotNull()).select(
-            "file_name", header_names(F.col("header_line")).alias("names")
-        )
-        distinct = headers.groupBy("names").agg(F.min("file_name").alias("first_file"))
-        rows = sorted(collect_bounded(distinct, MAX_HEADERS, "different headers"), key=lambda row: row.first_file)
-        return list(dict.fromkeys(name for row in rows for name in row.names))
+        """Every name in any of the `headers`, once."""
+        return list(dict.fromkeys(name for header in self.headers().values() for name in header))
 
     def records(self, names: Sequence[str] = ()) -> DataFrame:
-        """One row per non-empty line, with its file's columns, its split `fields` and its `problem`, if any.
+        """One row per non-empty line, with its file's columns, the `values` of its fields and its `problem`, if any.
 
         The struct `record` holds the values under `names` in the line's own header, null where it lacks one.
         """
@@ -138,13 +140,13 @@ class Deliveries:
             F.array_size("_header").alias("_width"),
             F.transform(wanted, lambda name: (F.array_position("_header", name) - 1).cast("int")).alias("_places"),
         )
-        lines = join_lookup(self.lines.where(F.col("line_text") != ""), layouts, ["file_id"])
+        lines = join_lookup(self.lines.where("line_text != ''"), layouts, ["file_id"], broadcast_bytes=FILE_TABLE_BYTES)
         # As the output of a generator, the split is done once. A projection would be copied into each later filter.
-        split = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-        fields, places = F.col("fields"), F.col("_places")
-        values = [field_value(F.get(fields, places[index])).alias(name) for index, name in enumerate(names)]
-        problem = line_problem(F.col("line_text"), fields, F.col("_width"))
-        return split.withColumns({"problem": problem, "record": F.struct(*values)}).drop("_width", "_places")
+        split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
+        problem = line_problem(F.col("line_text"), F.col("_fields"), F.col("_width"))
+        parsed = split.withColumns({"problem": problem, "values": F.transform("_fields", field_value)})
+        record = F.struct(*[F.expr(f"get(values, _places[{index}])").alias(name) for index, name in enumerate(names)])
+        return parsed.withColumn("record", record).drop("_fields", "_width", "_places")
 
     def good_records(self, names: Sequence[str] = ()) -> DataFrame:
         """The `records` without a problem."""
@@ -164,12 +166,13 @@ def read_lines(spark: SparkSession, paths: Sequence[str], **options: str) -> Dat
     )
 
 
-def summarize_splits(text: DataFrame) -> list[Row]:
-    """One row per split of `read_lines`, in file order: `lines`, `first_position` and a file's `first_line`."""
+def summarize_splits(text: DataFrame, *more: Column) -> list[Row]:
+    """One row per split of `read_lines`, in file order: `lines`, `first_position`, a file's `first_line`, `more`."""
     splits = text.groupBy("file", "start").agg(
         F.count("*").alias("lines"),
         F.min("position").alias("first_position"),
         F.min_by(F.when(F.col("start") == 0, F.col("line_text")), "position").alias("first_line"),
+        *more,
     )
     return sorted(collect_bounded(splits, MAX_SPLITS, "file splits"), key=lambda split: (split.file, split.start))
 

@@ -22,7 +22,8 @@ FROM (
     WHERE line_text <> ''
 ))"""
 
-NEWEST_FILE = "(SELECT * FROM inbound_files WHERE file_name NOT LIKE '%/%' ORDER BY modified_at DESC, file_name LIMIT 1)"
+NEWEST_FILE = """(
+SELECT * FROM inbound_files WHERE file_name NOT LIKE '%/%' ORDER BY modified_at DESC, file_name LIMIT 1)"""
 
 NEWEST_GOOD_LINES = f"(SELECT * FROM {PARSED_LINES} WHERE good AND file_id = (SELECT file_id FROM {NEWEST_FILE}))"
 
@@ -36,7 +37,7 @@ def cells_of(table: str, names: Sequence[str], keep: str = "row_id, load_date")
     """A table with `column_name` and `value_text`, null if missing, for each row and named column."""
     texts = {name: f"CAST({name} AS VARCHAR)" for name in names}
     texts |= {name: f"nullif({texts[name]}, 'nan')" for name in ("rating", "processor_hz") if name in texts}
-    parts = [f"SELECT {keep}, '{name}' AS column_name, {text} AS value_text FROM {table}" for name, text in texts.items()]
+    parts = [f"SELECT {keep}, '{name}' AS column_name, {texts[name]} AS value_text FROM {table}" for name in names]
     return f"({' UNION ALL '.join(parts)})"
 
 

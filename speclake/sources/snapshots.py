@@ -42,17 +42,20 @@ class SnapshotTable:
         table: DataFrame,
         note: Any = None,
         partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Store a new version with a JSON `note`. If `check` raises on the written rows, it is not published."""
+        check: Callable[[DataFrame], Any] | None = None,
+    ) -> Any:
+        """Store a new version with a JSON `note`.
+
+        `check` gets the written rows. If it raises, they are not published; otherwise its result is returned.
+        """
         current = self._current()
         version = current["version"] + 1 if current else 0
         writer = table.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
         writer.partitionBy(*partition_by).parquet(self._folder(version))
-        if check:
-            check(self._load(version, table.schema))
+        outcome = check(self._load(version, table.schema)) if check else None
         marker = {"version": version, "note": note, "schema": table.schema.jsonValue()}
         write_marker(self.spark, f"{self._folder(version)}/_VERSION", json.dumps(marker))
+        return outcome
 
     def _folder(self, version: int) -> str:
         return f"{self.root}/{'ab'[version % 2]}"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from speclake.sources.files import literal_path, locate
 
-# A table larger than this for every core is split well enough by the scan itself.
-SPREAD_BYTES_PER_CORE = 128 << 20
+# Spark gives a scan task at least 4 MB, so a table below this size for every core leaves half of them idle.
+SPREAD_BYTES_PER_CORE = 2 << 20
 
 
 def table_path(folder: str, name: str) -> str:

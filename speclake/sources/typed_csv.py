@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from speclake.functions.csv_line import field_value, header_names
+from speclake.functions.csv_line import header_names
 from speclake.functions.values import column, type_name, type_rank
 from speclake.operators.columns import zero_fill
 from speclake.sources.deliveries import Deliveries, align_by_name, list_deliveries
@@ -11,8 +11,7 @@ from speclake.sources.deliveries import Deliveries, align_by_name, list_deliveri
 
 def infer_column_types(deliveries: Deliveries) -> DataFrame:
     """Each file's columns with the narrowest `data_type` that holds all of their values, `filled` and `missing`."""
-    fields = deliveries.good_records().select("file_id", F.posexplode("fields").alias("position", "field"))
-    values = fields.select("file_id", "position", field_value(F.col("field")).alias("value"))
+    values = deliveries.good_records().select("file_id", F.posexplode_outer("values").alias("position", "value"))
     found = values.groupBy("file_id", "position").agg(
         F.count("*").alias("lines"), F.count("value").alias("filled"), F.max(type_rank(F.col("value"))).alias("rank")
     )

@@ -15,8 +15,9 @@ from speclake.functions.values import column
 from speclake.operators.columns import distinct_names
 from speclake.operators.joins import join_lookup
 from speclake.schemas import LINEAGE_COLUMNS
-from speclake.session import local_table
+from speclake.session import local_table, map_concurrently
 from speclake.sources.csv_tables import FILE, POSITION, ROWS_PER_FILE, SKIPPED_FILES_SCHEMA, WRITE_OPTIONS, CsvFiles
+from speclake.sources.deliveries import FILE_TABLE_BYTES
 from speclake.sources.files import glob, list_files, listed_path, literal_path, read_marker, scanned_uri, write_marker
 
 # Lineage is stored under these names, apart from the supplier's columns.
@@ -48,14 +49,12 @@ def day_of(path: str) -> date | None:
 class Zone:
     """A dated zone of CSV or Parquet files. Writing a day replaces that day and touches no other.
 
-    Turn `multi_line` off to split huge CSV files over tasks, provided that no value has a line break.
     With `ignore_case`, CSV headers are read in lower case.
     """
 
     spark: SparkSession
     root: str
     format: str = "csv"
-    multi_line: bool = True
     ignore_case: bool = False
 
     def __post_init__(self):
@@ -88,7 +87,7 @@ class Zone:
         folders = [partitions[day] for day in (partitions if days is None else days) if day in partitions]
         if self.format == "parquet" and folders:
             return self._read_parquet(folders)
-        return self._read_csv(self._csv_files(folders))
+        return self._read_csv(CsvFiles(self.spark, folders, self.ignore_case))
 
     def read_latest(self) -> DataFrame:
         """The newest day."""
@@ -98,7 +97,7 @@ class Zone:
         """Everything but one day. CSV files outside the dated layout count as history, with a null `load_date`."""
         if self.format == "parquet":
             return self.read(other for other in self.partitions() if other != day)
-        files = self._csv_files([self.root])
+        files = CsvFiles(self.spark, [self.root], self.ignore_case)
         return self._read_csv(files, skip={listed_path(file) for file in files.headers if day_of(file) == day})
 
     def read_with_history(self, day: date) -> tuple[DataFrame, DataFrame]:
@@ -108,7 +107,7 @@ class Zone:
         """
         if self.format == "parquet":
             return self.read(), local_table(self.spark, [], SKIPPED_FILES_SCHEMA)
-        files = self._csv_files([self.root])
+        files = CsvFiles(self.spark, [self.root], self.ignore_case)
         unreadable = files.unreadable()
         for path, _, problem in unreadable:
             if day_of(path) == day:
@@ -116,28 +115,32 @@ class Zone:
         rows = self._read_csv(files, skip={path for path, _, _ in unreadable})
         return rows, local_table(self.spark, unreadable, SKIPPED_FILES_SCHEMA)
 
-    def write_day(self, rows: DataFrame, day: date, built_from: str = "unnamed input") -> None:
+    def write_day(self, rows: DataFrame, day: date, built_from: str) -> None:
         """Replace one day by `rows`."""
-        write_marker(self.spark, self._marker(day), PENDING)
-        self._writer(rows).save(self.folder(day))
-        write_marker(self.spark, self._marker(day), built_from)
+        self.write_days(rows.withColumn("load_date", F.lit(day)), {day: built_from}, grouped=True)
 
-    def write_days(self, rows: DataFrame, built_from: Mapping[date, str]) -> None:
-        """Replace the days in `built_from`, in one job, by the `rows` that have them as `load_date`."""
+    def write_days(self, rows: DataFrame, built_from: Mapping[date, str], grouped: bool = False) -> None:
+        """Replace the days in `built_from`, in one job, by the `rows` that have them as `load_date`.
+
+        The old files stay until the new ones are all written. Set `grouped` if each task's rows are of one day or
+        a few already; otherwise they are shuffled, so that every task does not leave a file in every day.
+        """
         if not built_from:
             return
-        for day in built_from:
-            write_marker(self.spark, self._marker(day), PENDING)
-        self._replace_folders(rows)
-        for day, source in built_from.items():
+
+        def finish(day: date) -> None:
             # Spark replaces only the folders that get rows. One that kept its marker must be emptied.
             if read_marker(self.spark, self._marker(day)) == PENDING:
                 self._writer(rows.limit(0)).save(self.folder(day))
-            write_marker(self.spark, self._marker(day), source)
+            write_marker(self.spark, self._marker(day), built_from[day])
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        map_concurrently(self.spark, lambda day: write_marker(self.spark, self._marker(day), PENDING), built_from)
+        self._replace_folders(rows, grouped)
+        map_concurrently(self.spark, finish, built_from)
+
+    def append_batch(self, rows: DataFrame, batch_id: int, grouped: bool = False) -> None:
         """Add rows to the days of their `load_date`, in subfolders that a repeat of the batch replaces."""
-        self._replace_folders(rows, batch=F.lit(batch_id))
+        self._replace_folders(rows, grouped, batch=F.lit(batch_id))
 
     def built_from(self, day: date) -> str | None:
         """What the day was built from; None if it was never written or its writing did not finish."""
@@ -162,15 +165,13 @@ class Zone:
         stored = rows.withColumnsRenamed(STORED_LINEAGE).drop(*LINEAGE_COLUMNS)
         return stored.write.mode("overwrite").format(self.format).options(**FORMAT_OPTIONS[self.format])
 
-    def _replace_folders(self, rows: DataFrame, **subfolders: Column) -> None:
+    def _replace_folders(self, rows: DataFrame, grouped: bool, **subfolders: Column) -> None:
         # Rebalancing gathers a small day into one file and splits a large one over as many tasks as it needs.
+        by_day = rows if grouped else rows.hint("rebalance", "load_date")
         levels = load_date_parts(F.col("load_date")) | subfolders
-        writer = self._writer(rows.hint("rebalance", "load_date").withColumns(levels))
+        writer = self._writer(by_day.withColumns(levels))
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(*levels).save(self.root)
 
-    def _csv_files(self, folders: list[str]) -> CsvFiles:
-        return CsvFiles(self.spark, folders, self.multi_line, self.ignore_case)
-
     def _read_csv(self, files: CsvFiles, skip: Collection[str] = ()) -> DataFrame:
         return self._with_lineage(files.read(skip), files.headers)
 
@@ -188,7 +189,8 @@ class Zone:
             origins.append((file, day, listed_path(file).rpartition("/")[2], DERIVED_IDS + seen[day] * IDS_PER_FILE))
             seen[day] += 1
         schema = f"{FILE} string, _day date, _name string, _first_id bigint"
-        rows = join_lookup(records, local_table(self.spark, origins, schema), [FILE], "left")
+        lookup = local_table(self.spark, origins, schema)
+        rows = join_lookup(records, lookup, [FILE], "left", broadcast_bytes=FILE_TABLE_BYTES)
 
         def stored(name: str) -> Column:
             return F.col(STORED_LINEAGE[name]) if STORED_LINEAGE[name] in records.columns else F.lit(None)

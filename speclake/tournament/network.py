@@ -46,7 +46,7 @@ def win_cycles(matches: DataFrame, teams: DataFrame) -> DataFrame:
         F.size("thirds").alias("triads"),
         F.size("closing").alias("circular"),
         F.concat(F.array("team", "opponent"), "thirds", "closing").alias("members"),
-    ).select(triads, circular, F.posexplode("members").alias("index", "team_id"))
+    ).select(triads, circular, F.posexplode_outer("members").alias("index", "team_id"))
     counts = members.groupBy("team_id").agg(
         F.sum(F.when(index < 2, triads).when(index < 2 + triads, 1)).alias("triads"),
         F.sum(F.when(index < 2, circular).when(index >= 2 + triads, 1)).alias("circular_triads"),

@@ -25,7 +25,8 @@ SELECT * FROM (
 
 HEAD_TO_HEAD = f"""
 SELECT team_id AS team_a, opponent AS team_b, count(*) FILTER (won) AS wins_a, count(*) FILTER (NOT won) AS wins_b,
-       max(match_number) AS last_match, CASE WHEN arg_max(won, match_number) THEN team_id ELSE opponent END AS last_winner
+       max(match_number) AS last_match,
+       CASE WHEN arg_max(won, match_number) THEN team_id ELSE opponent END AS last_winner
 FROM {_GAMES} WHERE team_id < opponent GROUP BY team_id, opponent
 """
 
@@ -83,7 +84,8 @@ WITH pairs AS (SELECT team_a, team_b, wins_a > wins_b AS a_leads FROM ({HEAD_TO_
 members AS (
     SELECT unnest([ab.team_a, ab.team_b, bc.team_b]) AS team_id,
            ab.a_leads = bc.a_leads AND ab.a_leads <> ac.a_leads AS circular
-    FROM pairs ab JOIN pairs bc ON bc.team_a = ab.team_b JOIN pairs ac ON ac.team_a = ab.team_a AND ac.team_b = bc.team_b
+    FROM pairs ab JOIN pairs bc ON bc.team_a = ab.team_b
+    JOIN pairs ac ON ac.team_a = ab.team_a AND ac.team_b = bc.team_b
 )
 SELECT team_id, count(circular) AS triads, count(*) FILTER (circular) AS circular_triads
 FROM teams LEFT JOIN members USING (team_id) GROUP BY team_id

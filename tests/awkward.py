@@ -16,15 +16,18 @@ SOURCE_VALUES = {
     "mobile_name": [
         *["Aldo One 5G"] * 8,
         *("aldo  Two (8GB) Plus (x)", "Bren", "Bren (2020)", " Bren Lead", "Cyra\u00a0Glued", "CYRA Open (bracket"),
-        *('Cyra "Q", two\nlines', "Alda \u2009pad\u00a0", "Aldx Near", "Zzzzzz Far", "Brén 名前", "Do NA", "", "NA", None),
+        *('Cyra "Q", two\nlines', "Alda \x85pad\xa0", "Aldx Near", "Zzzzzz Far", "Brén 名前", "Do NA", "", "NA", None),
     ],
     "price": ["₹1,29,999", " ₹18,999\u00a0", "₹99.50", "₹0", "-5", "+7", "₹" + "9" * 20, "₹", "", "null", None],
     "rating": [1.0, 4.5, 5.0, 0.0, 5.1, -1.0, 12345678.0, 0.0005, NAN, None],
     "connectivity": ["Dual Sim, 3G, 4G, 5G, VoLTE, Wi-Fi, NFC", "Triple Sim, 3G, No NFC", "dual sim, 5g", " ", None],
-    "processor": ["Chip 8, Octa Core, 3.2 GHz", "Octa-Core, 2ghz", "Óctuple\u00a0core, 1.2.5\u2009GHz", "Coreline", None],
+    "processor": ["X8, Octa Core, 3.2 GHz", "Octa-Core, 2ghz", "Óctuple\u00a0core, 1.2.5\u2009GHz", "Coreline", None],
     "storage": ["8 GB RAM, 128 GB inbuilt", "1.5 GB RAM, 1 TB inbuilt", "32MBRAM", "9" * 20 + " GB RAM", "", None],
     "battery": ["5,000 mAh with 22.5W Fast Charging", "800mAh, 2 weeks", "12,34,567 mAh", "18.5 Wh", "a\\b", None],
-    "display": ["6.67 inches AMOLED 2X, 1440 x 3200 px", "6inches, 720x1600px, 90Hz", "6  inches", "3inches 7 inches", None],
+    "display": [
+        *("6.67 inches AMOLED 2X, 1440 x 3200 px", "6inches, 720x1600px, 90Hz"),
+        *("6  inches", "3inches 7 inches", None),
+    ],
     "os": ["Android v14", "KaiOS", "No FM Radios", "HarmonyOS, runs Android apps", "Bluetooth", None],
     "camera": ["50 MP", "a\r\nb", None],
     "seller": ["Shop, Ltd", "shop, ltd", "#1", None],
@@ -49,7 +52,10 @@ FILES = [
     ("old/deep/newest.csv", "2024-03-20 06:00:00", 0, STANDARD_HEADER),
 ]
 
-FIELDS = ["Aldo One 5G", "Bren X (a)", '"Cyra ""Q"", 2"', "4", "4.0", "06", " 4", "NA", '"N/A"', '""', "", "nan", "8GB RAM"]
+FIELDS = [
+    *("Aldo One 5G", "Bren X (a)", '"Cyra ""Q"", 2"'),
+    *("4", "4.0", "06", " 4", "NA", '"N/A"', '""', "", "nan", "8GB RAM"),
+]
 GOOD_ODD_LINES = ["", "", " ", "Aldo One 5G"]
 BROKEN_LINES = ['open,"quote', 'stray"quote', '"after"quote', "," * 20]
 

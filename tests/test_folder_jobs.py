@@ -99,7 +99,8 @@ def test_standardizing_a_day_writes_22_columns_with_repeatable_codes(site):
         assert standardize_day(site.raw, site.standardized, Rules()) == DAY
         written = read_files(site.standardized.folder(DAY))
         assert tuple(written[0]) == DEVICE_COLUMNS
-        assert sorted((row["mobile_code"], row["mobile_model"], row["rating"], row["mobile_os"]) for row in written) == [
+        devices = [(row["mobile_code"], row["mobile_model"], row["rating"], row["mobile_os"]) for row in written]
+        assert sorted(devices) == [
             ("001240709001", "Z", "4.0", "Other"),
             ("001240709002", "A", "", "Other"),
             ("001240709003", "Z", "4.0", "Other"),
@@ -127,9 +128,10 @@ def test_the_load_report_has_15_tables_and_lists_skipped_history(site):
     report = run_day(site)
     folder = f"{site.reports}/{DAY}/standardized"
     assert [row["count"] for row in read_files(f"{folder}/mobile_code_comparison")][:4] == ["2.0", "6.0", "6.0", "4.0"]
-    tables = {path.name.partition("=")[2]: read_files(path) for path in Path(folder).glob("distributions/column_name=*")}
+    tables = {path.name.partition("=")[2]: read_files(path) for path in Path(folder).glob("distributions/*=*")}
     assert set(tables) == set(MONITORED_COLUMNS)
-    assert [(row["value_text"], row["count_new"]) for row in tables["storage_ram"]] == [("5", "1"), ("8", "3"), ("12", "1")]
+    memory = [(row["value_text"], row["count_new"]) for row in tables["storage_ram"]]
+    assert memory == [("5", "1"), ("8", "3"), ("12", "1")]
     assert [row["value_text"] for row in tables["mobile_nfc"]] == ["false", "true"]
     assert tables["display_hz"] == []
     assert [Path(row.path).name for row in report.skipped_files.collect()] == ["torn.csv"]

@@ -96,7 +96,8 @@ def test_only_a_plain_space_ends_the_brand(spark):
 
 
 def test_codes_are_padded_but_never_cut(spark):
-    codes = evaluate(spark, "bigint", [1, 99, 100, 1000], lambda n: specs.mobile_code(F.lit("001"), F.lit(date(2024, 7, 9)), n))
+    prefix, day = F.lit("001"), F.lit(date(2024, 7, 9))
+    codes = evaluate(spark, "bigint", [1, 99, 100, 1000], lambda number: specs.mobile_code(prefix, day, number))
     assert codes == ["001240709001", "001240709099", "001240709100", "0012407091000"]
 
 
@@ -109,7 +110,8 @@ def test_doubles_print_as_python_prints_them(spark):
 def test_text_becomes_a_number_or_null(spark):
     texts = ["4", " 4.50 ", "1e1", "NaN", "4f", "0x1p2", "four", None]
     assert evaluate(spark, "string", texts, values.to_number) == [4.0, 4.5, 10.0, *[None] * 5]
-    assert evaluate(spark, "string", ["8", "8.0", "8.5"], lambda text: values.from_text(text, LongType())) == [8, 8, None]
+    whole = evaluate(spark, "string", ["8", "8.0", "8.5"], lambda text: values.from_text(text, LongType()))
+    assert whole == [8, 8, None]
 
 
 def test_inferred_types(spark):
@@ -129,11 +131,15 @@ def test_lines_split_strictly(spark):
         '6.5" screen': "broken_quoting",
         '"a" ,b': "broken_quoting",
     }
-    found = evaluate(spark, "string", problems, lambda line: csv_line.line_problem(line, csv_line.split_fields(line), F.lit(3)))
+
+    def problem(line):
+        return csv_line.line_problem(line, csv_line.split_fields(line), F.lit(3))
+
+    found = evaluate(spark, "string", problems, problem)
     assert found == list(problems.values())
 
 
 def test_null_tokens_are_exact(spark):
     line = 'NA,"N/A",NULL,null,NaN,,"", NA,na,"say ""NA"""'
-    (fields,) = evaluate(spark, "string", [line], lambda text: F.transform(csv_line.split_fields(text), csv_line.field_value))
+    (fields,) = spark.range(1).select(F.transform(csv_line.split_fields(F.lit(line)), csv_line.field_value)).first()
     assert fields == [*[None] * 7, " NA", "na", 'say "NA"']

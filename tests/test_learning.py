@@ -85,7 +85,8 @@ def test_segments_are_tight_and_independent_of_partitioning(spark, medium, devic
     logs = np.log(placed[list(DIMENSIONS)])
     points = (logs - logs.mean()) / logs.std(ddof=0)
     assert set(placed.segment) == {1, 2, 3, 4, 5}
-    assert ((points - points.groupby(placed.segment).transform("mean")) ** 2).sum().sum() <= 0.3 * (points**2).sum().sum()
+    offsets = points - points.groupby(placed.segment).transform("mean")
+    assert (offsets**2).sum().sum() <= 0.3 * (points**2).sum().sum()
 
 
 def test_match_outcomes_beat_a_coin_without_seeing_held_out_results(spark, small):
@@ -95,7 +96,8 @@ def test_match_outcomes_beat_a_coin_without_seeing_held_out_results(spark, small
     assert -np.log(found.probability.where(found.a_won, 1 - found.probability)).mean() <= 0.65
 
     held_out = F.col("match_number") % 5 == 0
-    sides = {own: F.when(held_out, F.col(other)).otherwise(F.col(own)) for own, other in [("winner", "loser"), ("loser", "winner")]}
+    swaps = [("winner", "loser"), ("loser", "winner")]
+    sides = {own: F.when(held_out, F.col(other)).otherwise(F.col(own)) for own, other in swaps}
     reversed_results = read_table(spark, small, "match_results").withColumns(sides).repartition(3)
     again = frame(score_held_out_matches(reversed_results, read_table(spark, small, "teams"), held_out))
     assert list(again.sort_values("match_number").probability) == list(found.probability)

@@ -25,7 +25,8 @@ from tests.support import assert_matches_sql, rows_of
 @pytest.fixture(scope="module")
 def scattered(spark):
     chance = random.Random(1)
-    rows = [(row_id, chance.choice(["hot", "hot", "cold", None]), chance.randint(-9, 9)) for row_id in sparse_ids(chance, 600)]
+    kinds = ["hot", "hot", "cold", None]
+    rows = [(row_id, chance.choice(kinds), chance.randint(-9, 9)) for row_id in sparse_ids(chance, 600)]
     return local_table(spark, rows, "id bigint, kind string, amount bigint").repartition(5)
 
 
@@ -81,7 +82,8 @@ def test_components_of_a_chain_a_star_and_a_loop(spark, remnant_links):
 
 
 def test_profile_of_a_column_with_repeats_and_nulls(spark):
-    table = local_table(spark, [(n, v, None) for n, v in enumerate(["b", "a", "b", None, None])], "row_id int, x string, y string")
+    rows = [(row_id, text, None) for row_id, text in enumerate(["b", "a", "b", None, None])]
+    table = local_table(spark, rows, "row_id int, x string, y string")
     profile = Profile.of(table, ["x", "y"])
     assert rows_of(profile.key("x")) == [(5, 2, 40.0, 2, 40.0, "string")]
     assert rows_of(profile.columns()) == [("x", "string", 2, 1, "b, a"), ("y", "empty", 0, 1, "")]
@@ -119,7 +121,7 @@ def test_load_reconciliation(spark, old, add, figures):
 
 
 def test_column_names_compare_exactly(spark):
-    table = local_table(spark, [("loud", "4", "dotted")], "a string, b string, c string").toDF("Rating", "rating", "a.b")
+    table = spark.sql("SELECT 'loud' AS Rating, '4' AS rating, 'dotted' AS `a.b`")
     schema = StructType.fromDDL("rating double, os string, `a.b` string")
     assert rows_of(columns.conform_columns(table, schema)) == [(4.0, None, "dotted")]
     assert rows_of(columns.project_columns(table, keep=["Rating"])) == [("loud",)]
@@ -134,7 +136,8 @@ def test_column_names_compare_exactly(spark):
 
 
 def test_union_widens_clashing_types_and_fills_gaps(spark):
-    first, second = local_table(spark, [(1, 2)], "a int, b int"), local_table(spark, [(0.5, "x", 3)], "b double, a string, c int")
+    first = local_table(spark, [(1, 2)], "a int, b int")
+    second = local_table(spark, [(0.5, "x", 3)], "b double, a string, c int")
     assert rows_of(columns.union_by_name(first, second)) == [("x", 0.5, 3), ("1", 2.0, None)]
 
 

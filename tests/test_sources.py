@@ -103,18 +103,19 @@ def test_the_newest_partition_is_a_whole_date_that_has_data(spark, tmp_path):
         Zone(spark, str(tmp_path / "absent")).latest_day()
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_partition_is_aligned_by_name_and_keeps_file_order(spark, tmp_path, multi_line):
-    zone = Zone(spark, str(tmp_path / "zone [x] 100%"), multi_line=multi_line)
+def test_a_partition_is_aligned_by_name_and_keeps_file_order(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path / "zone [x] 100%"))
     day = Path(zone.folder(MONDAY))
     put_file(day / "a.csv", "n,x\n" + "".join(f"{n},left\n" for n in range(1500)))
     put_file(day / "b.csv", "extra,x,n,n\n" + "".join(f"e,left,{n},ignored\n" for n in range(1500, 2000)))
     put_file(day / "c.csv", "n,x\r\n2000,left\r\n2001\r\n")
-    put_file(day / "d.txt", "n\n-1\n")
+    put_file(day / "d.csv", "n,x\n" + "".join(f'{n},"two\nlines"\n' for n in range(2002, 2500)))
+    put_file(day / "e.txt", "n\n-1\n")
     with settings(spark, TINY_SPLITS):
-        rows = zone.read_latest().orderBy("row_id").collect()
-    assert [int(row.n) for row in rows] == list(range(2002))
-    assert [row.x for row in rows] == ["left"] * 2001 + [None]
+        rows = zone.read_latest().withColumn("task", F.spark_partition_id()).orderBy("row_id").collect()
+    assert [int(row.n) for row in rows] == list(range(2500))
+    assert [row.x for row in rows] == ["left"] * 2001 + [None] + ["two\nlines"] * 498
+    assert len({row.task for row in rows[:1500]}) > 3
     assert {(row.load_date, row.file_name, row.extra) for row in rows[1500:2000]} == {(MONDAY, "b.csv", "e")}
 
 

@@ -63,7 +63,8 @@ def test_a_batch_rewrites_only_its_own_days(spark, small, tmp_path):
 
     def catch_up():
         raw = stream_table(spark, str(tmp_path), "raw_devices")
-        standardize_listings(raw, Rules.from_tables(spark, small), arrived, zone, str(tmp_path / "checkpoint")).catch_up()
+        rules = Rules.from_tables(spark, small)
+        standardize_listings(raw, rules, arrived, zone, str(tmp_path / "checkpoint")).catch_up()
         return {day: file_states(zone.folder(day)) for day in zone.partitions()}
 
     pq.write_table(table[:-50], arriving / "first.parquet")

@@ -100,7 +100,7 @@ def test_sampled_pairs_follow_their_laws(spark, folder):
 
 
 def test_all_ordered_pairs_are_equally_likely(spark):
-    counts = {row[:2]: row[2] for row in rows_of(sample_pairs(spark.range(4), "id", 24_000, 1).groupBy("first", "second").count())}
+    counts = Counter(row[1:] for row in sample_pairs(spark.range(4), "id", 24_000, 1).collect())
     assert set(counts) == set(permutations(range(4), 2))
     assert all(abs(count - 2000) < 200 for count in counts.values())
     assert sample_pairs(spark.range(1), "id", 10, 1).isEmpty()
@@ -161,7 +161,8 @@ def test_pagerank_is_within_one_percent_of_the_fixed_point(spark, folder):
 
 def test_strengths_converge_when_one_pair_plays_most_matches(spark):
     played = [(0, 1)] * 9000 + [(1, 0)] * 3000 + [(team, team + 1) for team in range(1, 11) for _ in range(20)]
-    matches = local_table(spark, [(n, *pair) for n, pair in enumerate(played)], "match_number long, winner long, loser long")
+    rows = [(number, *pair) for number, pair in enumerate(played)]
+    matches = local_table(spark, rows, "match_number bigint, winner bigint, loser bigint")
     teams = spark.range(12).select(F.col("id").alias("team_id"), F.lit(1).alias("league_id"))
     strengths = [row[2] for row in rows_of(ratings.team_strengths(matches, teams))]
     assert strengths == pytest.approx(brute_force.strengths(brute_force.win_matrix(range(12), played)), rel=0.01)
