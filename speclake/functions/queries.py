@@ -8,16 +8,20 @@ from speclake.sources.tables import read_table
 
 # The corrected attributes under names that carry their units.
 CORRECTED_NAMES = {
+    "mobile_model": "mobile_model",
     "storage_ram": "ram_gb",
     "storage_hdd": "inbuilt_gb",
     "battery_capacity": "battery_mah",
+    "battery_watts": "battery_watts",
     "display_inch": "display_inches",
+    "display_width": "display_width",
+    "display_height": "display_height",
 }
 
 
 def parse_specs_corrected(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model, memory, battery and screen of every raw row, read with the corrected rules."""
-    parsed = {CORRECTED_NAMES.get(name, name): value for name, value in corrected.corrected_attributes().items()}
+    parsed = {CORRECTED_NAMES[name]: value for name, value in corrected.corrected_attributes().items()}
     return read_table(spark, sf_dir, "raw_devices", spread_by="row_id").withColumns(parsed).select("row_id", *parsed)
 
 

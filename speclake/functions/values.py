@@ -12,7 +12,7 @@ INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
 
 
 def nan_to_null(number: Column) -> Column:

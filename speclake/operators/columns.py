@@ -18,7 +18,7 @@ def by_exact_name(table: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """
     columns: dict[str, Column] = {}
     for position, name in enumerate(table.columns):
-        columns.setdefault(name, F.col(f"_c{position}"))
+        columns.setdefault(name, column(f"_c{position}"))
     return table.toDF(*[f"_c{position}" for position in range(len(table.columns))]), columns
 
 
@@ -55,8 +55,8 @@ def conform_columns(table: DataFrame, schema: StructType, keep: Sequence[str] =
         is_text = table.schema[name].dataType == StringType()
         return from_text(columns[name], kind) if is_text else columns[name].try_cast(kind)
 
-    kept = [columns[name].alias(name) for name in keep]
-    return positional.select(*kept, *[conformed(field.name, field.dataType).alias(field.name) for field in schema])
+    values = [*(columns[name] for name in keep), *(conformed(field.name, field.dataType) for field in schema)]
+    return positional.select(*values).toDF(*keep, *schema.names)
 
 
 def project_columns(

@@ -30,16 +30,16 @@ class Order(NamedTuple):
 def id_order(id_column: str, after: Sequence[Column | str] = ()) -> Order:
     """Order by the few-valued `after` keys, then by a unique 64-bit integer, however sparse it is.
 
-    An inner block holds at most 2^16 rows and an outer block at most 2^24 inner blocks.
+    An inner block holds at most 2^14 rows, an outer block at most 2^25 inner ones, and 2^25 outer ones cover all ids.
     """
-    outer = F.struct(*after, F.shiftright(F.col(id_column).cast("bigint"), 40))
-    return Order([outer, F.shiftright(id_column, 16)], [id_column])
+    outer = F.struct(*after, F.shiftright(F.col(id_column).cast("bigint"), 39))
+    return Order([outer, F.shiftright(id_column, 14)], [id_column])
 
 
 def random_order(seed: int, identity: Sequence[str], blocks: Column | int = 1 << 16) -> Order:
     """A uniformly random, repeatable order of rows that `identity` tells apart, dealt out to `blocks` blocks."""
     block = F.pmod(random_key(seed, "block", *identity), F.lit(blocks))
-    return Order([block], [random_key(seed, "order", *identity), *identity])
+    return Order([F.shiftright(block, 8), block], [random_key(seed, "order", *identity), *identity])
 
 
 def with_preceding(

@@ -60,24 +60,33 @@ def mobile_code_audit(devices: DataFrame, rules: Rules) -> DataFrame:
 
 def code_sequence_gaps(devices: DataFrame) -> DataFrame:
     """The runs of numbers that are missing below the greatest one of each load and prefix: traces of lost rows."""
-    code = F.col("mobile_code")
-    numbers = (
-        devices.where(code.rlike(r"\A[0-9]{12,27}\z") & _has_load_date(code))
-        .select("load_date", _prefix(code).alias("mobile_prefix"), code.substr(10, 18).try_cast("bigint").alias("seq"))
-        .where(F.col("seq") > 0)
-        .distinct()
+    code, group = F.col("mobile_code"), ["load_date", "mobile_prefix"]
+    numbers = devices.where(code.rlike(r"\A[0-9]{12,27}\z") & _has_load_date(code)).select(
+        "load_date", _prefix(code).alias("mobile_prefix"), code.substr(10, 18).try_cast("bigint").alias("number")
     )
-    steps = with_preceding(numbers, "previous", F.col("seq"), F.max, id_order("seq"), ["load_date", "mobile_prefix"])
-    gap_start, gap_end = F.zeroifnull("previous") + 1, F.col("seq") - 1
-    return steps.where(gap_start <= gap_end).select(
-        "load_date",
-        "mobile_prefix",
-        gap_start.alias("gap_start"),
-        gap_end.alias("gap_end"),
-        (gap_end - gap_start + 1).alias("missing"),
+    runs = with_preceding(_runs(numbers, group), "previous", F.col("last"), F.max, id_order("first"), group)
+    gap_start, gap_end = F.zeroifnull("previous") + 1, F.col("first") - 1
+    return runs.where(gap_start <= gap_end).select(
+        *group, gap_start.alias("gap_start"), gap_end.alias("gap_end"), (gap_end - gap_start + 1).alias("missing")
     )
 
 
+def _runs(numbers: DataFrame, group: list[str]) -> DataFrame:
+    """The `first` and `last` of each run of consecutive numbers, cut at multiples of 64.
+
+    Numbers are packed into 64-bit masks before the shuffle, which removes repeats and shrinks it up to 64 times.
+    """
+    masks = numbers.groupBy(*group, F.expr("number - number % 64 AS base")).agg(
+        F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits")
+    )
+
+    def numbers_in(mask: str) -> Column:
+        return F.expr(f"transform(filter(sequence(0, 63), bit -> getbit({mask}, bit) = 1), bit -> base + bit)")
+
+    ends = F.arrays_zip(numbers_in("bits & ~shiftleft(bits, 1)"), numbers_in("bits & ~shiftrightunsigned(bits, 1)"))
+    return masks.select(*group, F.inline(ends).alias("first", "last"))
+
+
 def _later_uses(devices: DataFrame) -> DataFrame:
     """Rows whose code an earlier row has: a `repeated_row` if one of those equals it, else a `reused_code`.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from speclake.operators.columns import cells
+from speclake.operators.joins import join_lookup
 from speclake.operators.loads import load_calendar
 from speclake.operators.quantiles import percentile, with_rank_range
 from speclake.operators.reconcile import with_drift_figures
@@ -54,7 +55,7 @@ def drift_scores(devices: DataFrame, names: Sequence[str] = MONITORED_COLUMNS) -
 
     The distance equals the sum of the shares that values gained, so only the load's own values need visiting.
     """
-    counts = value_counts(devices, names)
+    counts = materialize(value_counts(devices, names))
     has_value = F.col("value_text").isNotNull()
     totals = counts.groupBy("load_date", "column_name").agg(
         F.sum("row_count").alias("rows_add"), F.sum(F.when(has_value, F.col("row_count"))).alias("filled_add")
@@ -69,9 +70,9 @@ def drift_scores(devices: DataFrame, names: Sequence[str] = MONITORED_COLUMNS) -
         return ((rows - F.zeroifnull(F.first(f"filled_{base}"))) / rows).alias(f"null_share_{base}")
 
     gain = F.col("row_count") / F.col("filled_add") - F.col("count_old") / F.col("filled_old")
+    counts = counts.withColumn("count_old", F.sum("row_count").over(_value_history()) - F.col("row_count"))
     return (
-        counts.withColumn("count_old", F.sum("row_count").over(_value_history()) - F.col("row_count"))
-        .join(totals, ["load_date", "column_name"])
+        join_lookup(counts, materialize(totals), ["load_date", "column_name"])
         .groupBy("load_date", "column_name")
         .agg(F.sum(F.when(has_value, (gain + F.abs(gain)) / 2)).alias("drift"), null_share("add"), null_share("old"))
         .withColumn("drift", F.when(F.col("drift") > 1, 1.0).otherwise(F.col("drift")))
@@ -123,7 +124,7 @@ def numeric_column_summary(devices: DataFrame, names: Sequence[str] = MEASURED_C
     # Deviations are taken from the mean in a second step. A one-step sum of squares would lose their precision.
     means = counts.groupBy(*group).agg((F.sum(value.cast("double") * filled) / F.sum(filled)).alias("mean"))
     return (
-        ranked.join(means, group)
+        join_lookup(ranked, materialize(means), group)
         .groupBy(*group)
         .agg(
             F.sum(filled).alias("filled"),

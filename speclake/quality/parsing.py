@@ -3,27 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from speclake.functions.specs import NUMBER_RULES
+from speclake.functions.corrected import corrected_attributes
+from speclake.functions.specs import NUMBER_RULES, standard_attributes
 from speclake.functions.text import digit_shape
 from speclake.functions.values import safe_ratio
 from speclake.operators.columns import cells
 from speclake.operators.ordering import top_per_group
-
-NUMBER_FIELDS = tuple(dict.fromkeys(rule.field for rule in NUMBER_RULES.values()))
+from speclake.schemas import LISTING_KEY
 
 
 def spec_parse_coverage(raw: DataFrame) -> DataFrame:
     """Per load and attribute, the rows whose field is null, matches the attribute's rule, or does not."""
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
-
-    matched, unmatched = rows_where(F.col("matched")), rows_where(~F.col("matched"))
+    matched, unmatched = _rows_where(F.col("matched")), _rows_where(~F.col("matched"))
     return (
         _rule_outcomes(raw, ["load_date"])
         .groupBy("load_date", "attribute")
         .agg(
-            rows_where(F.col("matched").isNull()).alias("null_rows"),
+            _rows_where(F.col("matched").isNull()).alias("null_rows"),
             matched.alias("matched_rows"),
             unmatched.alias("unmatched_rows"),
             safe_ratio(matched, matched + unmatched, 100).alias("match_percentage"),
@@ -43,19 +39,49 @@ def unparsed_spec_shapes(raw: DataFrame, limit: int = 20) -> DataFrame:
     return top.select("attribute", "place", "shape", "row_count", "example_row_id")
 
 
+def corrected_rule_impact(raw: DataFrame) -> DataFrame:
+    """For each column that corrected mode reads differently, the rows whose value a switch of mode would leave
+    `unchanged`, have `changed`, `gained` or `lost`, with the first row that it would affect."""
+    standard, corrected = standard_attributes(), corrected_attributes()
+    fields = {name: NUMBER_RULES[name].field if name in NUMBER_RULES else LISTING_KEY for name in corrected}
+
+    def outcome(name: str) -> Column:
+        old, new = standard[name], corrected[name]
+        effect = F.when(old.eqNullSafe(new), "unchanged").when(old.isNull(), "gained").when(new.isNull(), "lost")
+        return effect.otherwise("changed")
+
+    outcomes = _per_distinct_text(raw, [], {name: (field, outcome(name)) for name, field in fields.items()})
+    effects = ("unchanged", "changed", "gained", "lost")
+    return outcomes.groupBy("attribute").agg(
+        *[_rows_where(F.col("outcome") == effect).alias(f"{effect}_rows") for effect in effects],
+        F.min(F.when(F.col("outcome") != "unchanged", F.col("first_row"))).alias("example_row_id"),
+    )
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
+
+
 def _rule_outcomes(raw: DataFrame, group: list[str]) -> DataFrame:
-    """Whether each distinct text `matched` each rule of its field. Texts repeat so often that counting them first
-    saves most of the pattern matching."""
+    """Whether each distinct text `matched` each number rule of its field."""
+    tests = {name: (rule.field, rule.matches(F.col(rule.field))) for name, rule in NUMBER_RULES.items()}
+    return _per_distinct_text(raw, group, tests).withColumnRenamed("outcome", "matched")
+
+
+def _per_distinct_text(raw: DataFrame, group: list[str], tests: dict[str, tuple[str, Column]]) -> DataFrame:
+    """For each `attribute`, given as a field and an expression over it, the `outcome` on every distinct text.
+
+    Texts repeat so often that counting them first, into `row_count` and `first_row`, saves most of the matching.
+    """
+    fields = list(dict.fromkeys(field for field, _ in tests.values()))
     texts = (
-        cells(raw, NUMBER_FIELDS, keep=["row_id", *group])
+        cells(raw, fields, keep=["row_id", *group])
         .groupBy(*group, "column_name", "value_text")
         .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row"))
     )
     outcomes = [
-        F.when(
-            F.col("column_name") == rule.field,
-            F.struct(F.lit(name).alias("attribute"), rule.matches(F.col("value_text")).alias("matched")),
-        )
-        for name, rule in NUMBER_RULES.items()
+        F.when(F.col("column_name") == field, F.struct(F.lit(name).alias("attribute"), test.alias("outcome")))
+        for name, (field, test) in tests.items()
     ]
-    return texts.select("*", F.inline(F.array(*outcomes))).where(F.col("attribute").isNotNull())
+    as_listing = texts.withColumns(dict.fromkeys(fields, F.col("value_text")))
+    return as_listing.select(*texts.columns, F.inline(F.array(*outcomes))).where(F.col("attribute").isNotNull())

@@ -55,6 +55,11 @@ def unlisted_brands(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rejects.unlisted_brands(read_table(spark, sf_dir, "raw_devices"), Rules.from_tables(spark, sf_dir))
 
 
+def seller_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The flaws in each seller's raw rows."""
+    return rejects.seller_scorecard(read_table(spark, sf_dir, "raw_devices"), Rules.from_tables(spark, sf_dir))
+
+
 def key_profile_by_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, duplicates and newcomers among the listing names of each raw load."""
     return raw_profiles.key_profile_by_load(read_table(spark, sf_dir, "raw_devices"))
@@ -85,6 +90,11 @@ def unparsed_spec_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parsing.unparsed_spec_shapes(read_table(spark, sf_dir, "raw_devices"))
 
 
+def corrected_rule_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many values a switch to corrected parsing would change, gain or lose."""
+    return parsing.corrected_rule_impact(read_table(spark, sf_dir, "raw_devices"))
+
+
 def reconcile_every_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The key figures of every standardized load against the history it had at the time."""
     return codes.reconcile_every_load(read_table(spark, sf_dir, "standardized_devices"))

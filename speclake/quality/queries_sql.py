@@ -1,6 +1,7 @@
 """What the queries of this package return, stated independently in DuckDB SQL for the tests."""
 
-from speclake.functions.queries_sql import ATTRIBUTES, BRAND, SPACE
+from speclake.functions.queries import CORRECTED_NAMES
+from speclake.functions.queries_sql import ATTRIBUTES, BRAND, PARSE_SPECS_CORRECTED, SPACE
 from speclake.operators.queries_sql import INFERRED_TYPE
 from speclake.plans.queries_sql import DEDUP_RAW_ROWS
 from speclake.schemas import DEVICE_COLUMNS, MEASURED_COLUMNS, MONITORED_COLUMNS, NON_KEY_COLUMNS, SPEC_FIELDS
@@ -88,6 +89,23 @@ SELECT load_date, count(*) AS raw_rows, count(*) FILTER (fate = 'duplicate') AS
 FROM {_FATES} GROUP BY load_date
 """
 
+SELLER_SCORECARD = f"""
+SELECT seller, count(*) AS row_count, count(*) FILTER (no_name) AS no_name_rows,
+       count(*) FILTER (unlisted) AS unlisted_brand_rows, count(*) FILTER (bad_price) AS bad_price_rows,
+       count(*) FILTER (bad_rating) AS bad_rating_rows, count(*) FILTER (missing_spec) AS missing_spec_rows,
+       100 - 100 * count(*) FILTER (no_name OR unlisted OR bad_price OR bad_rating OR missing_spec) / count(*)
+           AS sound_percentage,
+       max(load_date) AS last_load
+FROM (
+    SELECT *, mobile_name IS NULL AS no_name, {BRAND} NOT IN (SELECT mobile_brand FROM brand_prefixes) AS unlisted,
+           {ATTRIBUTES["price_rupees"]} IS NULL AS bad_price,
+           NOT isnan(rating) AND (rating < 1 OR rating > 5) AS bad_rating,
+           {" OR ".join(f"{name} IS NULL" for name in SPEC_FIELDS)} AS missing_spec
+    FROM raw_devices
+)
+GROUP BY seller
+"""
+
 # DuckDB measures edits in bytes, so every character outside ASCII is first replaced by one that no brand has.
 UNLISTED_BRANDS = f"""
 WITH brands AS (
@@ -180,6 +198,22 @@ SELECT attribute,
 FROM ({_RULE_OUTCOMES}) WHERE NOT matched GROUP BY attribute, shape QUALIFY place <= 20
 """
 
+_BOTH_MODES = " UNION ALL ".join(
+    f"""SELECT row_id, '{name}' AS attribute, s.{name} IS NULL AS had_none, c.{twin} IS NULL AS has_none,
+               s.{name} IS DISTINCT FROM c.{twin} AS differs
+        FROM (SELECT row_id, {ATTRIBUTES[name]} AS {name} FROM raw_devices) s JOIN corrected c USING (row_id)"""
+    for name, twin in CORRECTED_NAMES.items()
+)
+
+CORRECTED_RULE_IMPACT = f"""
+WITH corrected AS ({PARSE_SPECS_CORRECTED})
+SELECT attribute, count(*) FILTER (NOT differs) AS unchanged_rows,
+       count(*) FILTER (differs AND NOT had_none AND NOT has_none) AS changed_rows,
+       count(*) FILTER (differs AND had_none) AS gained_rows, count(*) FILTER (differs AND has_none) AS lost_rows,
+       min(row_id) FILTER (differs) AS example_row_id
+FROM ({_BOTH_MODES}) GROUP BY attribute
+"""
+
 _LOADS = _loads("standardized_devices")
 
 RECONCILE_EVERY_LOAD = f"""

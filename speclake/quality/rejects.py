@@ -22,11 +22,7 @@ def rejected_rows(raw: DataFrame, rules: Rules) -> DataFrame:
         .when(F.col("mobile_name").isNull(), "no_name")
         .when(~rules.is_listed(), "unlisted_brand")
     )
-    lost_values = labels_that_apply(
-        bad_price=price_rupees(F.col("price")).isNull(),
-        bad_rating=F.col("rating").isNotNull() & rating_range(F.col("rating")).isNull(),
-        missing_spec=F.greatest(*[F.col(name).isNull() for name in SPEC_FIELDS]),
-    )
+    lost_values = labels_that_apply(**_value_flaws())
     dropped = F.col("_dropped_for").isNotNull()
     return (
         listings.join(firsts, ["row_id", "load_date"], "left")
@@ -72,6 +68,27 @@ def unlisted_brands(raw: DataFrame, rules: Rules, max_distance: int = 2) -> Data
     return brands.withColumns({"suggested_brand": nearest["listed"], "edit_distance": nearest["distance"]})
 
 
+def seller_scorecard(raw: DataFrame, rules: Rules) -> DataFrame:
+    """Each seller's rows, those with each kind of flaw and the share with none, to show whom to ask for better data."""
+    flaws = {"no_name": F.col("mobile_name").isNull(), "unlisted_brand": ~rules.is_listed(), **_value_flaws()}
+    checked = as_listings(raw).select("seller", "load_date", *[flaw.alias(name) for name, flaw in flaws.items()])
+    return checked.groupBy("seller").agg(
+        F.count("*").alias("row_count"),
+        *[F.count_if(name).alias(f"{name}_rows") for name in flaws],
+        safe_ratio(F.count_if(~F.greatest(*flaws)), F.count("*"), 100).alias("sound_percentage"),
+        F.max("load_date").alias("last_load"),
+    )
+
+
+def _value_flaws() -> dict[str, Column]:
+    """The ways in which a kept listing can lose a value."""
+    return {
+        "bad_price": price_rupees(F.col("price")).isNull(),
+        "bad_rating": F.col("rating").isNotNull() & rating_range(F.col("rating")).isNull(),
+        "missing_spec": F.greatest(*[F.col(name).isNull() for name in SPEC_FIELDS]),
+    }
+
+
 def _nearest_listed(brand: Column, rules: Rules, max_distance: int) -> Column:
     """The closest listed brand within the distance, ties going to the lowest prefix; null if there is none."""
     listed = F.lit(sorted(rules.prefixes, key=rules.prefixes.get)).cast("array<string>")

@@ -8,13 +8,14 @@ import csv
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from speclake.functions.csv_line import line_problem, split_fields
-from speclake.operators.columns import distinct_names, union_by_name
+from speclake.operators.columns import distinct_names
 from speclake.session import collect_bounded, local_table, map_concurrently
 from speclake.sources.deliveries import MAX_SPLITS, read_lines, summarize_splits
 from speclake.sources.files import listed_path, literal_path
@@ -111,7 +112,8 @@ class CsvFiles:
             # Listing the folders again is cheaper than looking up each of their files.
             groups = dict.fromkeys(groups, self._folders)
         names = distinct_names((name for header, _ in groups for name in header), [FILE, POSITION, "_problem"])
-        return union_by_name(*[self._scan(paths, *layout, names) for layout, paths in groups.items()])
+        scans = [self._scan(paths, *layout, names) for layout, paths in groups.items()]
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
     def _scan(
         self, paths: Sequence[str], header: Sequence[str], multi_line: bool, names: Mapping[str, str]
@@ -128,9 +130,11 @@ class CsvFiles:
         problem = F.when(odd.isNotNull(), line_problem(odd, split_fields(odd), F.lit(len(header))))
         # A split has fewer records than bytes, so its start plus the count within the task follows file order.
         count_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-        return records.select(
-            F.col("_metadata.file_path").alias(FILE),
-            (F.col("_metadata.file_block_start") + count_in_task).alias(POSITION),
-            F.concat(problem, F.lit(" in the record of "), F.coalesce("_c0", F.lit("null"))).alias("_problem"),
-            *[F.col(f"_c{header.index(name)}").alias(names[name]) for name in dict.fromkeys(header)],
+        named = {f"_c{header.index(name)}": names[name] for name in header}
+        selected = records.select(
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start") + count_in_task,
+            F.concat(problem, F.lit(" in the record of "), F.coalesce("_c0", F.lit("null"))),
+            *named,
         )
+        return selected.toDF(FILE, POSITION, "_problem", *named.values())

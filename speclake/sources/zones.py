@@ -24,7 +24,7 @@ from speclake.sources.files import glob, list_files, listed_path, literal_path,
 STORED_LINEAGE = {"row_id": "_row_id", "file_name": "_file_name"}
 RESERVED_NAMES = (*LINEAGE_COLUMNS, *STORED_LINEAGE.values(), *PARTITION_FORMATS, "batch")
 
-DAY_FOLDER = re.compile(r"/year=(\d+)/month=(\d+)/date=(\d+)(?:/|$)")
+DAY_FOLDER = re.compile(r"/year=(\d{4})/month=(\d\d)/date=(\d\d)(?:/|$)")
 FORMAT_OPTIONS = {"csv": WRITE_OPTIONS, "parquet": {"maxRecordsPerFile": str(10 * ROWS_PER_FILE)}}
 
 # A day's marker names the input that the day was built from. It is empty while the day is being written.
@@ -68,7 +68,7 @@ class Zone:
     def partitions(self) -> dict[date, str]:
         """The folder of every day that has a data file, oldest first. No data is read."""
         folders = {day_of(path): path for path in glob(self.spark, self.root, "year=*/month=*/date=*") if day_of(path)}
-        return {day: folders[day] for day in sorted(folders) if self._has_data(folders[day])}
+        return {day: folders[day] for day in sorted(folders) if self._first_file(folders[day])}
 
     def latest_day(self) -> date:
         """The newest day that has a data file."""
@@ -128,18 +128,25 @@ class Zone:
         if not built_from:
             return
 
+        def begin(day: date) -> str | None:
+            write_marker(self.spark, self._marker(day), PENDING)
+            return self._first_file(self.folder(day))
+
         def finish(day: date) -> None:
-            # Spark replaces only the folders that get rows. One that kept its marker must be emptied.
-            if read_marker(self.spark, self._marker(day)) == PENDING:
+            # Spark replaces only the folders that get rows. One that it left as it was must be emptied.
+            if self._first_file(self.folder(day)) == before[day]:
                 self._writer(rows.limit(0)).save(self.folder(day))
             write_marker(self.spark, self._marker(day), built_from[day])
 
-        map_concurrently(self.spark, lambda day: write_marker(self.spark, self._marker(day), PENDING), built_from)
+        before = dict(zip(built_from, map_concurrently(self.spark, begin, built_from)))
         self._replace_folders(rows, grouped)
         map_concurrently(self.spark, finish, built_from)
 
     def append_batch(self, rows: DataFrame, batch_id: int, grouped: bool = False) -> None:
-        """Add rows to the days of their `load_date`, in subfolders that a repeat of the batch replaces."""
+        """Add rows to the days of their `load_date`, in subfolders that a repeat of the batch replaces.
+
+        Batch ids name the subfolders, so only one stream may append to a zone.
+        """
         self._replace_folders(rows, grouped, batch=F.lit(batch_id))
 
     def built_from(self, day: date) -> str | None:
@@ -158,8 +165,10 @@ class Zone:
     def _marker(self, day: date) -> str:
         return f"{self.folder(day)}/{MARKER}"
 
-    def _has_data(self, folder: str) -> bool:
-        return any(any(glob(self.spark, folder, f"{depth}[^_.]*.{self.format}")) for depth in ("", "[^_.]*/"))
+    def _first_file(self, folder: str) -> str | None:
+        """A data file in a day's folder or in one of its batch subfolders."""
+        patterns = [f"{depth}[^_.]*.{self.format}" for depth in ("", "[^_.]*/")]
+        return next((path for pattern in patterns for path in glob(self.spark, folder, pattern)), None)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         stored = rows.withColumnsRenamed(STORED_LINEAGE).drop(*LINEAGE_COLUMNS)

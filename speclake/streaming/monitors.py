@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from speclake.functions.specs import brand_of, price_rupees
 from speclake.functions.values import safe_ratio
+from speclake.operators.joins import join_lookup
 from speclake.plans.rules import Rules
 from speclake.quality.drift import value_counts
 from speclake.schemas import MONITORED_COLUMNS
-from speclake.streaming.jobs import LiveTable
+from speclake.sources.scratch import materialize
+from speclake.sources.snapshots import SnapshotTable
+from speclake.streaming.jobs import LiveTable, StreamJob
 from speclake.tournament.standings import place_by_wins
 
 
@@ -44,7 +47,7 @@ def with_load_percentage(counts: DataFrame) -> DataFrame:
     group = ["load_date", "column_name"]
     filled = counts.groupBy(*group).agg(F.sum("row_count").alias("filled"))
     share = safe_ratio(F.col("row_count"), F.col("filled"), 100)
-    return counts.join(filled, group).withColumn("load_percentage", share).drop("filled")
+    return join_lookup(counts, materialize(filled), group).withColumn("load_percentage", share).drop("filled")
 
 
 def brand_windows(raw: DataFrame, rules: Rules, folder: str, days: int = 7) -> LiveTable:
@@ -88,15 +91,30 @@ def latest_prices(raw: DataFrame, folder: str, fold_every: int = 16) -> LiveTabl
     return LiveTable(prices, ["mobile_name", "seller"], folder, fold_every)
 
 
-def live_wins(matches: DataFrame, folder: str) -> LiveTable:
-    """Each winner's `total_wins` and `last_win`. A resent match counts once, however late it comes."""
-    once = matches.select("match_number", "winner").dropna().dropDuplicates(["match_number"])
-    wins = once.groupBy(F.col("winner").alias("team_id")).agg(
-        F.count("*").alias("total_wins"), F.max("match_number").alias("last_win")
-    )
-    return LiveTable(wins, ["team_id"], folder)
+def count_wins(matches: DataFrame, wins: SnapshotTable, checkpoint: str) -> StreamJob:
+    """Keep each winner's `total_wins` and `last_win` in a table. A resent match counts once, however late it comes.
+
+    Streaming `dropDuplicates` would send every copy of a match to one task. An aggregation merges them before the
+    shuffle, and a match is new if the first batch that had it is also the last.
+    """
+    arrivals = matches.select("match_number", "winner", F.current_timestamp().alias("batch_time")).dropna()
+    seen = arrivals.groupBy("match_number", "winner").agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    first_wins = seen.where("is_new").selectExpr("winner AS team_id", "1L AS total_wins", "match_number AS last_win")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if batch_id < wins.note(-1):
+            raise ValueError(f"The table {wins.root} is ahead of batch {batch_id}; was its checkpoint lost?")
+        if batch_id == wins.note():
+            # The batch was added before the stop. Spark saves its state only while it is read, so read it anyway.
+            batch.count()
+            return
+        stored = wins.read()
+        teams = (batch if stored is None else batch.union(stored)).groupBy("team_id")
+        wins.commit(teams.agg(F.sum("total_wins").alias("total_wins"), F.max("last_win").alias("last_win")), batch_id)
+
+    return StreamJob(first_wins, add, checkpoint, output_mode="update")
 
 
 def leaderboard_from_wins(wins: DataFrame, teams: DataFrame) -> DataFrame:
-    """The known teams of a `live_wins` table with their names and places."""
+    """The known teams of the table that `count_wins` keeps, with their names and places."""
     return place_by_wins(teams.join(wins, "team_id").select("team_name", "team_id", "total_wins", "last_win"))

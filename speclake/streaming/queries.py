@@ -7,6 +7,7 @@ from speclake.plans.rules import Rules
 from speclake.plans.standardize import read_devices
 from speclake.schemas import LISTING_COLUMNS, raw_schema, text_schema
 from speclake.sources.scratch import scratch_folder
+from speclake.sources.snapshots import SnapshotTable
 from speclake.sources.tables import read_table, stream_table
 from speclake.sources.zones import Zone
 from speclake.streaming import monitors
@@ -65,5 +66,7 @@ def stream_latest_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The leaderboard after all results have arrived, with resent matches counted once."""
-    wins = monitors.live_wins(stream_table(spark, sf_dir, "match_results"), scratch_folder(spark, "wins")).refresh()
-    return monitors.leaderboard_from_wins(wins, read_table(spark, sf_dir, "teams"))
+    folder = scratch_folder(spark, "leaderboard")
+    wins = SnapshotTable(spark, f"{folder}/wins")
+    monitors.count_wins(stream_table(spark, sf_dir, "match_results"), wins, f"{folder}/checkpoint").catch_up()
+    return monitors.leaderboard_from_wins(wins.read(), read_table(spark, sf_dir, "teams"))

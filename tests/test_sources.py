@@ -93,7 +93,7 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
 
 
 def test_the_newest_partition_is_a_whole_date_that_has_data(spark, tmp_path):
-    for folder in ("year=2023/month=12/date=31", "year=2024/month=9/date=30", "year=2024/month=10/date=01"):
+    for folder in ("year=2023/month=12/date=31", "year=2024/month=09/date=30", "year=2024/month=10/date=01"):
         put_file(tmp_path / folder / "rows.csv", "a\n1\n")
     put_file(tmp_path / "year=2024/month=11/date=01/notes.txt", "no data")
     zone = Zone(spark, str(tmp_path))
