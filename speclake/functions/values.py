@@ -73,6 +73,11 @@ def clamp(number: Column, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(number, F.lit(lowest)), F.lit(highest))
 
 
+def on_grid(number: Column, bits: int) -> Column:
+    """The nearest multiple of 2^-bits. Such numbers add up exactly, so a sum does not depend on the order of tasks."""
+    return F.rint(number * 2.0**bits) / 2.0**bits
+
+
 def positive(number: Column) -> Column:
     """The number if it is above 0, else null. A price of 0 stands for an unknown price."""
     return F.when(number > 0, number)

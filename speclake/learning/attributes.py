@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from speclake.functions.specs import rating_range
-from speclake.functions.values import clamp, positive
+from speclake.functions.values import clamp, on_grid, positive
 from speclake.learning.token_models import TokenModel, fit_classifier, fit_regression
 from speclake.schemas import ATTRIBUTE_TYPES, SPEC_COLUMNS
 
@@ -66,7 +66,7 @@ def predict_os(history: DataFrame, devices: DataFrame) -> DataFrame:
 
 def _fit_number(history: DataFrame, target: Column) -> TokenModel:
     known = history.where(target.isNotNull()).groupBy(*PREDICTORS)
-    examples = known.agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
+    examples = known.agg(on_grid(F.avg(on_grid(target, 20)), 12).alias("label"), F.count("*").alias("weight"))
     return fit_regression(examples.select(spec_tokens(), "label", "weight"))
 
 

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from speclake.functions.values import on_grid
 from speclake.sources.scratch import materialize
 
 # Moves that are remembered for mixing, and accepted steps that a new one is measured against.
@@ -31,7 +32,7 @@ def solve(
         return start
     no_history = F.lit([]).cast("array<double>")
     point = start.withColumns({"points": no_history, "moves": no_history, "errors": no_history})
-    sums = [F.sum(_on_grid(F.col(name))).alias(name) for name in ("residual", "slope", "loss")]
+    sums = [F.sum(on_grid(F.col(name), 30)).alias(name) for name in ("residual", "slope", "loss")]
     history, metrics = _history_columns(), _metrics(merit)
     accepted, merits, products, stride = None, [], np.zeros((0, 0)), 1.0
 
@@ -53,11 +54,6 @@ def solve(
     raise RuntimeError(f"The largest residual is still {found['largest']} after {max_steps} steps.")
 
 
-def _on_grid(term: Column) -> Column:
-    """Multiples of 2^-30 add up without error, so a rerun gets the same sums in whatever order tasks finish."""
-    return F.rint(term * 2.0**30) / 2.0**30
-
-
 def _history_columns() -> dict[str, Column]:
     """Each node's last points, plain moves and scaled residuals, newest first."""
     newest = {

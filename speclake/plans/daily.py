@@ -1,12 +1,12 @@
 """The day's work from one entry point."""
 
 from speclake.plans.inbound_report import report_on_delivery
-from speclake.plans.ingest import is_landed, land, newest_delivery
+from speclake.plans.ingest import identity, is_landed, land, newest_delivery
 from speclake.plans.load_report import LoadReport, validate_standardized
 from speclake.plans.rules import Rules
 from speclake.plans.standardize import stale_days, standardize_day
 from speclake.session import local_table
-from speclake.sources.files import glob
+from speclake.sources.files import read_marker, write_marker
 from speclake.sources.zones import Zone
 
 
@@ -20,14 +20,15 @@ def run_daily_load(drop_folder: str, raw: Zone, standardized: Zone, report_folde
     spark = raw.spark
     file = newest_delivery(spark, drop_folder)
     day, reports = file.load_date, f"{report_folder}/{file.load_date}"
-    landed = is_landed(file, raw)
+    reported_on = f"{reports}/inbound/_REPORTED_ON"
 
-    if not landed or not any(glob(spark, reports, "standardized")):
+    if read_marker(spark, reported_on) != identity(file):
         # Only earlier days qualify: after a restart the raw zone may hold the delivery itself already.
         previous = max((other for other in raw.partitions() if other < day), default=None)
         stored = raw.read([previous]) if previous else local_table(spark, [], "row_id bigint, mobile_name string")
         report_on_delivery(file, stored, f"{reports}/inbound")
-    if not landed:
+        write_marker(spark, reported_on, identity(file))
+    if not is_landed(file, raw):
         land([file], raw, Zone(spark, f"{report_folder}/quarantine"))
     if stale_days(raw.fingerprints([day]), standardized, rules):
         standardize_day(raw, standardized, rules, day)

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -47,6 +47,26 @@ def first_copies(listings: DataFrame) -> DataFrame:
     return dedup_rows(listings, ["load_date", *source_columns(listings)], order="row_id")
 
 
+def parse_listings(raw: DataFrame, rules: Rules, *more: Column) -> DataFrame:
+    """Each load's distinct listings of accepted brands, with `prefix`, brand, model, attributes and `more`."""
+    brand = brand_of(F.col("mobile_name"))
+    return first_copies(as_listings(raw).where(rules.is_listed())).select(
+        "row_id",
+        "load_date",
+        brand_prefix(brand, rules.prefixes).alias("prefix"),
+        brand.alias("mobile_brand"),
+        *[value.alias(name) for name, value in rules.attributes().items()],
+        *more,
+    )
+
+
+def assign_codes(parsed: DataFrame, after: Column | int = 0) -> DataFrame:
+    """Complete `parse_listings` with codes that count on from `after` within each load and prefix."""
+    numbered = with_row_number(parsed, "sequence", id_order("row_id"), group=["load_date", "prefix"])
+    code = mobile_code(F.col("prefix"), F.col("load_date"), F.col("sequence") + after)
+    return numbered.withColumn("mobile_code", code).select("row_id", "load_date", *DEVICE_COLUMNS)
+
+
 def standardize(raw: DataFrame, rules: Rules) -> DataFrame:
     """`row_id`, `load_date` and the 22 standardized columns of every distinct listing of an accepted brand.
 
@@ -55,17 +75,7 @@ def standardize(raw: DataFrame, rules: Rules) -> DataFrame:
 
     The wide text rows are shuffled once, to find copies. They are parsed before the second shuffle, for numbering.
     """
-    brand = brand_of(F.col("mobile_name"))
-    devices = first_copies(as_listings(raw).where(rules.is_listed())).select(
-        "row_id",
-        "load_date",
-        brand.alias("mobile_brand"),
-        brand_prefix(brand, rules.prefixes).alias("prefix"),
-        *[value.alias(name) for name, value in rules.attributes().items()],
-    )
-    numbered = with_row_number(devices, "sequence", id_order("row_id"), group=["load_date", "prefix"])
-    code = mobile_code(F.col("prefix"), F.col("load_date"), F.col("sequence"))
-    return numbered.withColumn("mobile_code", code).select("row_id", "load_date", *DEVICE_COLUMNS)
+    return assign_codes(parse_listings(raw, rules))
 
 
 def typed_devices(stored: DataFrame, rules: Rules) -> DataFrame:

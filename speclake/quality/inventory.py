@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from speclake.functions.dates import partition_path
 
 
+def load_sizes(rows: DataFrame) -> DataFrame:
+    """The `row_count` of each `load_date`."""
+    return rows.groupBy("load_date").agg(F.count("*").alias("row_count"))
+
+
 def partition_inventory(zones: Mapping[str, DataFrame]) -> DataFrame:
     """Every load of the named zones with its size, its gap and size ratio to the load before, and `is_latest`."""
-    loads = [rows.select(F.lit(name).alias("zone_name"), "load_date") for name, rows in zones.items()]
-    sizes = reduce(DataFrame.union, loads).groupBy("zone_name", "load_date").agg(F.count("*").alias("row_count"))
+    sizes = reduce(DataFrame.union, [load_sizes(rows).withColumn("zone_name", F.lit(z)) for z, rows in zones.items()])
     by_date = Window.partitionBy("zone_name").orderBy("load_date")
     return sizes.select(
         "zone_name",

@@ -1,7 +1,7 @@
 """CSV tables that lose nothing, and folders of CSV files whose headers differ.
 
 Files are UTF-8 with a header and RFC 4180 quoting. A null is an empty field and an empty string is `""`.
-Padding, line breaks and texts such as `NA` are kept.
+Padding, line breaks and texts such as `NA` are kept. Only a null in a table of one column, a blank line, is not.
 """
 
 import csv
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from speclake.functions.csv_line import line_problem, split_fields
+from speclake.functions.values import column
 from speclake.operators.columns import distinct_names
+from speclake.schemas import text_schema
 from speclake.session import collect_bounded, local_table, map_concurrently
-from speclake.sources.deliveries import MAX_SPLITS, read_lines, summarize_splits
-from speclake.sources.files import listed_path, literal_path
+from speclake.sources.files import list_files, listed_path, literal_path
+from speclake.sources.lines import MAX_SPLITS, read_lines, summarize_splits
 
 # A file whose values hold line breaks is read by one task, so files are kept near the size of a usual split.
 ROWS_PER_FILE = 500_000
@@ -34,6 +36,8 @@ WRITE_OPTIONS = DIALECT | {
 
 # The columns that `CsvFiles` adds to the data: a record's file and a number that ascends within the file.
 FILE, POSITION = "_file", "_position"
+SCAN_COLUMNS = (FILE, POSITION, "_problem", "_odd", "_metadata")
+
 SKIPPED_FILES_SCHEMA = "path string, bad_records bigint, problem string"
 
 
@@ -45,7 +49,10 @@ def csv_reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
 
 
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a table as a folder of CSV files, replacing an earlier export at that path."""
+    """Write a table as a folder of CSV files, replacing an earlier export but never anything else."""
+    for file in list_files(table.sparkSession, path, recursive=True):
+        if not file.name.rpartition("/")[2].startswith("part-"):
+            raise ValueError(f"Will not replace {path}: {file.name} is no part of an earlier export.")
     writer = table.write.mode("overwrite").options(**WRITE_OPTIONS, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).csv(path)
 
@@ -111,30 +118,30 @@ class CsvFiles:
         if len(groups) == 1 and len(files) == len(self.headers) and not self.headless:
             # Listing the folders again is cheaper than looking up each of their files.
             groups = dict.fromkeys(groups, self._folders)
-        names = distinct_names((name for header, _ in groups for name in header), [FILE, POSITION, "_problem"])
+        names = distinct_names((name for header, _ in groups for name in header), SCAN_COLUMNS)
         scans = [self._scan(paths, *layout, names) for layout, paths in groups.items()]
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
     def _scan(
         self, paths: Sequence[str], header: Sequence[str], multi_line: bool, names: Mapping[str, str]
     ) -> DataFrame:
-        schema = ", ".join([*(f"_c{position} string" for position in range(len(header))), "_odd string"])
+        fields = [names[name] if header.index(name) == n else f"_repeat_{n}" for n, name in enumerate(header)]
         records = (
             csv_reader(self._spark, multi_line)
             .options(columnNameOfCorruptRecord="_odd", columnPruning=False)
             .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-            .load([literal_path(path) for path in paths], schema=schema)
+            .load([literal_path(path) for path in paths], schema=text_schema([*fields, "_odd"]))
         )
         # Spark hands over every record that is not as wide as the header. The short ones among them are fine.
         odd = F.regexp_replace("_odd", r"\A[\r\n]+|[\r\n]+\z", "")
         problem = F.when(odd.isNotNull(), line_problem(odd, split_fields(odd), F.lit(len(header))))
         # A split has fewer records than bytes, so its start plus the count within the task follows file order.
         count_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-        named = {f"_c{header.index(name)}": names[name] for name in header}
+        named = [names[name] for name in dict.fromkeys(header)]
         selected = records.select(
             "_metadata.file_path",
             F.col("_metadata.file_block_start") + count_in_task,
-            F.concat(problem, F.lit(" in the record of "), F.coalesce("_c0", F.lit("null"))),
-            *named,
+            F.concat(problem, F.lit(" in the record of "), F.coalesce(column(named[0]), F.lit("null"))),
+            *map(column, named),
         )
-        return selected.toDF(FILE, POSITION, "_problem", *named.values())
+        return selected.toDF(FILE, POSITION, "_problem", *named)

@@ -4,7 +4,6 @@ Each delivery has its own header and holds one record per line. Files are read a
 size is split over tasks, and one scan serves any number of different headers.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,20 +11,17 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from speclake.functions.csv_line import field_value, header_names, line_problem, split_fields
+from speclake.functions.values import column
 from speclake.operators.columns import distinct_names, zero_fill
 from speclake.operators.joins import join_lookup
 from speclake.operators.ordering import id_order, with_row_number
 from speclake.session import collect_bounded, local_table
-from speclake.sources.files import list_files, listed_path, literal_path
+from speclake.sources.files import list_files
+from speclake.sources.lines import FILE_TABLE_BYTES, MAX_SPLITS, read_numbered_lines
 from speclake.sources.scratch import materialize
+from speclake.sources.snapshots import SnapshotTable
 from speclake.sources.tables import read_table
 
-# A limit on the metadata of one scan. Spark itself keeps an entry per file and split in memory to plan it.
-MAX_SPLITS = 5_000_000
-
-# A table of about a million files or splits is still far cheaper to broadcast than their rows are to shuffle.
-FILE_TABLE_BYTES = 64 << 20
-
 LISTING_SCHEMA = "file_name string, path string, size bigint, modified_ms bigint"
 
 
@@ -93,25 +89,9 @@ class Deliveries:
 
     @classmethod
     def from_files(cls, spark: SparkSession, listed: Sequence[Row]) -> "Deliveries":
-        """Files given by their rows in `list_deliveries`. `line_id` is the line's position after the header.
-
-        A first pass counts the lines of every file split. Adding the counts of a file's earlier splits to a
-        line's position in its own split numbers the lines without a shuffle.
-        """
-        file_ids = {file.path: file_id for file_id, file in enumerate(listed)}
-        text = read_lines(spark, list(file_ids))
-        headers, lines_before, shifts = {}, defaultdict(int), []
-        for split in summarize_splits(text):
-            file_id = file_ids[listed_path(split.file)]
-            headers.setdefault(file_id, split.first_line or None)
-            shifts.append((split.file, split.start, file_id, lines_before[file_id] - split.first_position))
-            lines_before[file_id] += split.lines
-
-        shift_table = local_table(spark, shifts, "file string, start bigint, file_id bigint, shift bigint")
-        lines = join_lookup(text, shift_table, ["file", "start"], broadcast_bytes=FILE_TABLE_BYTES).select(
-            "file_id", (F.col("position") + F.col("shift")).alias("line_id"), "line_text"
-        )
-        rows = [(i, headers.get(i), f.file_name, f.path, f.size, f.modified_ms) for i, f in enumerate(listed)]
+        """Files given by their rows in `list_deliveries`. `line_id` is a line's position after the header."""
+        lines, headers = read_numbered_lines(spark, [file.path for file in listed])
+        rows = [(i, headers.get(i) or None, f.file_name, f.path, f.size, f.modified_ms) for i, f in enumerate(listed)]
         files = local_table(spark, rows, f"file_id bigint, header_line string, {LISTING_SCHEMA}")
         return cls(files.withColumn("modified_at", _modified_at()), lines.where(F.col("line_id") > 0))
 
@@ -153,30 +133,6 @@ class Deliveries:
         return self.records(names).where(F.col("problem").isNull())
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
-    """Every `line_text` of the files, with its `file`, its split's `start` and a `position` that counts up in it."""
-    if not paths:
-        return local_table(spark, [], "file string, start bigint, position bigint, line_text string")
-    text = spark.read.options(**options).text([literal_path(path) for path in paths], recursiveFileLookup=True)
-    return text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def summarize_splits(text: DataFrame, *more: Column) -> list[Row]:
-    """One row per split of `read_lines`, in file order: `lines`, `first_position`, a file's `first_line`, `more`."""
-    splits = text.groupBy("file", "start").agg(
-        F.count("*").alias("lines"),
-        F.min("position").alias("first_position"),
-        F.min_by(F.when(F.col("start") == 0, F.col("line_text")), "position").alias("first_line"),
-        *more,
-    )
-    return sorted(collect_bounded(splits, MAX_SPLITS, "file splits"), key=lambda split: (split.file, split.start))
-
-
 def align_by_name(deliveries: Deliveries, names: Sequence[str] | None = None) -> DataFrame:
     """The good lines of all files as one table: `file_name`, `line_id` and the named columns, by default all."""
     names = deliveries.column_names() if names is None else names
@@ -186,8 +142,8 @@ def align_by_name(deliveries: Deliveries, names: Sequence[str] | None = None) ->
 
 def number_records(rows: DataFrame) -> DataFrame:
     """Replace the `line_id` of `align_by_name` by `record_no`, which counts a file's records from 1."""
-    numbered = with_row_number(rows, "line_id", id_order("line_id"), ["file_name"])
-    return numbered.withColumnRenamed("line_id", "record_no")
+    numbered = with_row_number(rows, "record_no", id_order("line_id"), ["file_name"])
+    return numbered.select(*[column("record_no" if name == "line_id" else name) for name in rows.columns])
 
 
 def file_health(deliveries: Deliveries) -> DataFrame:
@@ -229,5 +185,12 @@ def skip_broken_files(deliveries: Deliveries) -> tuple[DataFrame, DataFrame]:
     return align_by_name(Deliveries(readable, deliveries.lines)), health
 
 
+def store_readable_files(deliveries: Deliveries, target: SnapshotTable) -> DataFrame:
+    """Store the rows that `skip_broken_files` keeps as one table, and return the `file_health` of all files."""
+    rows, health = skip_broken_files(deliveries)
+    target.commit(rows)
+    return health
+
+
 def _modified_at() -> Column:
     return F.timestamp_millis("modified_ms").cast("timestamp_ntz")

@@ -17,8 +17,8 @@ from speclake.operators.joins import join_lookup
 from speclake.schemas import LINEAGE_COLUMNS
 from speclake.session import local_table, map_concurrently
 from speclake.sources.csv_tables import FILE, POSITION, ROWS_PER_FILE, SKIPPED_FILES_SCHEMA, WRITE_OPTIONS, CsvFiles
-from speclake.sources.deliveries import FILE_TABLE_BYTES
 from speclake.sources.files import glob, list_files, listed_path, literal_path, read_marker, scanned_uri, write_marker
+from speclake.sources.lines import FILE_TABLE_BYTES
 
 # Lineage is stored under these names, apart from the supplier's columns.
 STORED_LINEAGE = {"row_id": "_row_id", "file_name": "_file_name"}
@@ -142,12 +142,12 @@ class Zone:
         self._replace_folders(rows, grouped)
         map_concurrently(self.spark, finish, built_from)
 
-    def append_batch(self, rows: DataFrame, batch_id: int, grouped: bool = False) -> None:
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows to the days of their `load_date`, in subfolders that a repeat of the batch replaces.
 
         Batch ids name the subfolders, so only one stream may append to a zone.
         """
-        self._replace_folders(rows, grouped, batch=F.lit(batch_id))
+        self._replace_folders(rows, grouped=False, batch=F.lit(batch_id))
 
     def built_from(self, day: date) -> str | None:
         """What the day was built from; None if it was never written or its writing did not finish."""

@@ -35,9 +35,9 @@ def stream_dedup_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standardized zone after all raw rows have arrived."""
     folder, rules = scratch_folder(spark, "standardize"), Rules.from_tables(spark, sf_dir)
-    arrived, zone = Zone(spark, f"{folder}/arrived", "parquet"), Zone(spark, f"{folder}/standardized", "parquet")
+    parsed, zone = Zone(spark, f"{folder}/parsed", "parquet"), Zone(spark, f"{folder}/standardized", "parquet")
     raw = stream_table(spark, sf_dir, "raw_devices")
-    standardize_listings(raw, rules, arrived, zone, f"{folder}/checkpoint").catch_up()
+    standardize_listings(raw, rules, parsed, zone, f"{folder}/checkpoint").catch_up()
     return read_devices(zone, rules)
 
 

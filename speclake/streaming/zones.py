@@ -1,18 +1,26 @@
 """Streams that fill dated zones. A batch reads and writes only the days that it has rows for."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclake.functions.values import column
 from speclake.operators.dedup import row_digest
-from speclake.operators.loads import load_dates
+from speclake.operators.joins import join_lookup
+from speclake.operators.loads import MAX_LOADS, load_dates
+from speclake.operators.ordering import first_per_group
 from speclake.plans.ingest import quarantined_lines, raw_rows
 from speclake.plans.rules import Rules
-from speclake.plans.standardize import as_listings, source_columns, standardize
+from speclake.plans.standardize import as_listings, assign_codes, parse_listings, source_columns
+from speclake.session import collect_bounded
 from speclake.sources.deliveries import Deliveries, is_csv, is_top_level
+from speclake.sources.scratch import materialize
 from speclake.sources.zones import Zone
 from speclake.streaming.jobs import StreamJob
 
+LISTING_IN_LOAD = ["load_date", "digest"]
+
 
 def ingest_lines(lines: DataFrame, files: DataFrame, raw: Zone, quarantine: Zone, checkpoint: str) -> StreamJob:
     """Land the arriving lines of every top-level CSV file under that file's own date, however late it is.
@@ -41,28 +49,59 @@ def dedup_listings(raw: DataFrame, distinct: Zone, checkpoint: str) -> StreamJob
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("load_date", *map(column, compared)).distinct()
-        rows = rows.withColumns({"digest": row_digest(compared), "batch_id": F.lit(batch_id).cast("bigint")})
+        rows = rows.select("*", row_digest(compared).alias("digest"), _batch_column(batch_id))
         stored = distinct.read(load_dates(batch))
         if "digest" in stored.columns:
-            # A repeated batch must not be compared with what its own first attempt left behind.
-            rows = rows.join(stored.where(F.col("batch_id") < batch_id), ["load_date", "digest"], "left_anti")
+            rows = rows.join(stored.where(F.col("batch_id") < batch_id), LISTING_IN_LOAD, "left_anti")
         distinct.append_batch(rows, batch_id)
 
     return StreamJob(listings, append_unseen, checkpoint)
 
 
-def standardize_listings(
-    raw: DataFrame, rules: Rules, arrived: Zone, standardized: Zone, checkpoint: str
-) -> StreamJob:
+def standardize_listings(raw: DataFrame, rules: Rules, parsed: Zone, standardized: Zone, checkpoint: str) -> StreamJob:
     """Keep the standardized zone equal to a batch run over all rows that have arrived.
 
-    A row with a low id can come last and shift its day's codes. So listings are kept in the Parquet zone `arrived`,
-    and each batch rebuilds its days from there.
+    Each listing is parsed once, into the Parquet zone `parsed`. Where a batch's rows follow all earlier ones of
+    their day, they are appended and their codes count on. A row that comes out of order can shift the codes after
+    it, so only then is its day numbered anew.
     """
+    digest = row_digest(source_columns(as_listings(raw))).alias("digest")
 
-    def rebuild_days(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         days = load_dates(batch)
-        arrived.append_batch(batch, batch_id)
-        standardized.write_days(standardize(arrived.read(days), rules), dict.fromkeys(days, f"batch {batch_id}"))
-
-    return StreamJob(as_listings(raw).where(rules.is_listed()), rebuild_days, checkpoint)
+        parsed.append_batch(parse_listings(batch, rules, digest, _batch_column(batch_id)), batch_id)
+        known = parsed.read(days)
+        if "digest" not in known.columns:
+            return
+        continued, disordered = _days_with_earlier_rows(known, batch_id)
+        added = known.where((F.col("batch_id") == batch_id) & ~F.col("load_date").isin(disordered))
+        if continued:
+            earlier = parsed.read(continued).where(F.col("batch_id") < batch_id)
+            standardized.append_batch(_continue_codes(added, earlier), batch_id)
+        else:
+            standardized.append_batch(assign_codes(added), batch_id)
+        if disordered:
+            firsts = first_per_group(parsed.read(disordered), LISTING_IN_LOAD, ["row_id"])
+            standardized.write_days(assign_codes(firsts), dict.fromkeys(disordered, f"batch {batch_id}"))
+
+    return StreamJob(raw, update, checkpoint)
+
+
+def _days_with_earlier_rows(known: DataFrame, batch_id: int) -> tuple[list[date], list[date]]:
+    """Of the days that have rows in this batch and before it: those where the new rows all follow, and the rest."""
+    is_new = F.col("batch_id") == batch_id
+    follows = F.min(F.when(is_new, F.col("row_id"))) > F.max(F.when(~is_new, F.col("row_id")))
+    days = collect_bounded(known.groupBy("load_date").agg(follows.alias("follows")).dropna(), MAX_LOADS, "load dates")
+    return [day.load_date for day in days if day.follows], [day.load_date for day in days if not day.follows]
+
+
+def _continue_codes(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    brand_in_load = ["load_date", "prefix"]
+    taken = materialize(earlier.groupBy(*brand_in_load).agg(F.count_distinct("digest").alias("taken")))
+    unseen = added.join(earlier, LISTING_IN_LOAD, "left_anti")
+    return assign_codes(join_lookup(materialize(unseen), taken, brand_in_load, "left"), after=F.zeroifnull("taken"))
+
+
+def _batch_column(batch_id: int) -> Column:
+    """Rows carry their batch, so that a repeated batch can ignore what its own first attempt left behind."""
+    return F.lit(batch_id).cast("bigint").alias("batch_id")

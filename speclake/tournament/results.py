@@ -41,7 +41,7 @@ def team_pair() -> list[Column]:
 
 
 def validate_matches(matches: DataFrame, teams: DataFrame, folder: str) -> DataFrame:
-    """Write every match once, to `status=clean` or `status=quarantined` below `folder`, and return the findings.
+    """Write every match once, to `<folder>/matches/status=clean` or `.../status=quarantined`; return the findings.
 
     A match is clean if it is between two different known teams. Being `resent` is a finding but no fault.
     """
@@ -56,8 +56,9 @@ def validate_matches(matches: DataFrame, teams: DataFrame, folder: str) -> DataF
         F.array_compact(labels_that_apply(resent=F.col("copies") > 1, **faults)).alias("findings"),
         F.when(F.greatest(*faults.values()), "quarantined").otherwise("clean").alias("status"),
     )
-    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(folder)
-    stored = matches.sparkSession.read.schema(checked.schema).parquet(literal_path(folder))
+    path = f"{folder}/matches"
+    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(path)
+    stored = matches.sparkSession.read.schema(checked.schema).parquet(literal_path(path))
     return stored.select("match_number", F.explode("findings").alias("finding"), "copies", *SIDES)
 
 

@@ -39,7 +39,7 @@ def test_any_text_survives_a_csv_export(spark, rows):
 
 
 @hypothesis_settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(cell(), cell(), cell()), min_size=80, max_size=120))
+@given(st.lists(st.tuples(*[cell("\r")] * 3), min_size=80, max_size=120))
 def test_deliveries_parse_as_the_csv_module_wrote_them(spark, tmp_path_factory, rows):
     text = io.StringIO()
     csv.writer(text).writerows([("a", "b", "c"), *rows])
@@ -53,6 +53,13 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert rows_of(export_csv(spark.range(2), str(tmp_path / "table [1]"))) == [(0,), (1,)]
 
 
+def test_an_export_does_not_replace_other_files(spark, tmp_path):
+    notes = put_file(tmp_path / "deep" / "notes.txt", "keep me")
+    with pytest.raises(ValueError, match="deep/notes.txt"):
+        export_csv(spark.range(1), str(tmp_path))
+    assert notes.exists()
+
+
 def test_the_newest_top_level_file_is_taken_even_if_it_is_empty(spark, tmp_path):
     put_file(tmp_path / "z.csv", "a\n1\n", "2024-01-01 10:00")
     put_file(tmp_path / "n.txt", "", "2024-01-02 10:00")
@@ -70,6 +77,14 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     assert all(row.line_id == int(row.n) for row in rows)
 
 
+def test_lines_are_not_lost_silently_if_the_splits_change_between_passes(spark, tmp_path):
+    put_file(tmp_path / "a.csv", "n,x\n" + "1,padding\n" * 3000)
+    deliveries = Deliveries.from_folder(spark, str(tmp_path))
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None)
+    with settings(spark, TINY_SPLITS), pytest.raises(PySparkException, match="changed while it was being read"):
+        align_by_name(deliveries).collect()
+
+
 def test_one_bad_line_rejects_its_whole_file(spark, tmp_path):
     put_file(tmp_path / "good.csv", "a,b\n1\n")
     put_file(tmp_path / "deep" / "other.csv", "c,a\n2,3\n")

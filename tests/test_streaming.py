@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from speclake.plans.rules import Rules
+from speclake.plans.standardize import read_devices, standardize
 from speclake.sources.tables import stream_table
 from speclake.sources.zones import Zone
 from speclake.streaming import queries, queries_sql
 from speclake.streaming.jobs import StreamJob
 from speclake.streaming.zones import standardize_listings
-from tests.support import assert_matches_sql, file_states, queries_with_sql
+from tests.support import assert_matches_sql, file_states, queries_with_sql, rows_of
 
 STREAMED = ("inbound_lines", "raw_devices", "standardized_devices", "match_results")
 STATIC = ("inbound_files", "brand_prefixes", "teams")
@@ -55,20 +56,29 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(spark, awkward, tmp
     assert_matches_sql(query(spark, str(tmp_path)), sql, awkward)
 
 
-def test_a_batch_rewrites_only_its_own_days(spark, small, tmp_path):
-    table = pq.read_table(f"{small}/raw_devices.parquet").sort_by("load_date")
-    arriving = tmp_path / "raw_devices.parquet"
+def test_rows_in_order_are_appended_and_others_renumber_only_their_day(spark, small, tmp_path):
+    table = pq.read_table(f"{small}/raw_devices.parquet").sort_by([("load_date", "ascending"), ("row_id", "ascending")])
+    rules, arriving = Rules.from_tables(spark, small), tmp_path / "raw_devices.parquet"
     arriving.mkdir()
-    arrived, zone = Zone(spark, str(tmp_path / "arrived"), "parquet"), Zone(spark, str(tmp_path / "standardized"))
+    parsed, zone = Zone(spark, str(tmp_path / "parsed"), "parquet"), Zone(spark, str(tmp_path / "standardized"))
 
-    def catch_up():
+    def job_after(name, rows):
+        pq.write_table(rows, arriving / f"{name}.parquet")
         raw = stream_table(spark, str(tmp_path), "raw_devices")
-        rules = Rules.from_tables(spark, small)
-        standardize_listings(raw, rules, arrived, zone, str(tmp_path / "checkpoint")).catch_up()
-        return {day: file_states(zone.folder(day)) for day in zone.partitions()}
-
-    pq.write_table(table[:-50], arriving / "first.parquet")
-    before = catch_up()
-    pq.write_table(table[-50:], arriving / "second.parquet")
-    after = catch_up()
-    assert [day for day in after if after[day] != before[day]] == [max(after)]
+        return standardize_listings(raw, rules, parsed, zone, str(tmp_path / "checkpoint"))
+
+    job_after("first", table[:-300]).catch_up()
+    newest = zone.folder(zone.latest_day())
+    first_files = file_states(zone.root)
+    other_days = first_files.items() - file_states(newest).items()
+
+    in_order = job_after("following", table[-200:])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        stop_after_second_batch(in_order)
+    in_order.catch_up()
+    assert file_states(zone.root).items() > first_files.items()
+    assert rows_of(read_devices(zone, rules)) == rows_of(standardize(spark.read.parquet(str(arriving)), rules))
+
+    job_after("overtaken", table[-300:-200]).catch_up()
+    assert file_states(zone.root).items() - file_states(newest).items() == other_days
+    assert_matches_sql(read_devices(zone, rules), queries_sql.STREAM_STANDARDIZE, small)

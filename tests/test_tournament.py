@@ -132,7 +132,7 @@ def test_the_leaderboard_arrives_in_place_order(spark, small):
 def test_every_match_is_stored_once_as_clean_or_quarantined(spark, awkward, tmp_path):
     matches = read_table(spark, awkward, "match_results")
     results.validate_matches(matches, read_table(spark, awkward, "teams"), str(tmp_path))
-    clean, quarantined = (spark.read.parquet(f"{tmp_path}/status={status}") for status in ("clean", "quarantined"))
+    clean, quarantined = (spark.read.parquet(f"{tmp_path}/matches/status={name}") for name in ("clean", "quarantined"))
     expected = sql_rows(f"SELECT match_number, winner, loser FROM {COUNTED_MATCHES} ORDER BY 1", awkward)
     assert rows_of(clean.select("match_number", "winner", "loser")) == expected
     assert quarantined.where(F.size("findings") > 0).count() == matches.distinct().count() - len(expected)
