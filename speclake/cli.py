@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from speclake.operators.sampling import DEFAULT_SEED
 from speclake.plans.compaction import compact_zone
 from speclake.plans.daily import run_daily_load
 from speclake.plans.inbound_report import validate_inbound
@@ -14,17 +15,24 @@ from speclake.plans.load_report import LoadReport, validate_standardized
 from speclake.plans.rules import Rules
 from speclake.plans.standardize import backfill, standardize_day
 from speclake.session import build_session
-from speclake.sources.csv_tables import read_csv
+from speclake.sources.csv_tables import export_csv, read_csv
 from speclake.sources.snapshots import SnapshotTable
 from speclake.sources.zones import FORMAT_OPTIONS, Zone
+from speclake.streaming.zones import watch_drop_folder
+from speclake.tournament.draws import build_match_table, draw_teams, export_tournament
+from speclake.tournament.standings import leaderboard
 
-FOLDERS = {
+PATHS = {
     "drop": "the folder that suppliers deliver CSV files to",
     "raw": "the raw zone",
     "standardized": "the standardized zone",
     "quarantine": "the zone for lines that are no valid records",
     "reports": "the folder to write reports to",
-    "target": "the folder of the compact table",
+    "checkpoint": "the folder in which the stream notes its progress",
+    "target": "the folder to write to",
+    "surnames": "a CSV table with the one column surname",
+    "teams": "a CSV table of team_id,team_name",
+    "matches": "a CSV table of match_number,winner,loser",
 }
 
 
@@ -54,6 +62,11 @@ class Jobs:
         days = ingest_backlog(self.args.drop, self._zone("raw"), self._zone("quarantine"))
         days.orderBy("load_date", ascending=False).show(truncate=False)
 
+    def watch(self) -> None:
+        """Land every CSV delivery that is new since the last look, late and superseded ones too."""
+        job = watch_drop_folder(self.args.drop, self._zone("raw"), self._zone("quarantine"), self.args.checkpoint)
+        job.start(self.args.every).awaitTermination()
+
     def standardize(self) -> None:
         """Standardize one raw day."""
         day = standardize_day(self._zone("raw"), self._zone("standardized"), self._rules(), self.args.day)
@@ -73,6 +86,19 @@ class Jobs:
         totals = compact_zone(self._zone("raw"), SnapshotTable(self.spark, self.args.target))
         totals.orderBy("load_date", ascending=False).show(truncate=False)
 
+    def draw_tournament(self) -> None:
+        """Draw teams and their matches, and export both as CSV tables."""
+        surnames = read_csv(self.spark, self.args.surnames, "surname string")
+        teams = draw_teams(surnames, self.args.team_count, self.args.seed)
+        export_tournament(teams, build_match_table(teams, self.args.match_count, self.args.seed), self.args.target)
+        print(f"Wrote teams and matches to {self.args.target}.")
+
+    def leaderboard(self) -> None:
+        """Export the teams by matches won, and show the first places."""
+        teams = read_csv(self.spark, self.args.teams, "team_id bigint, team_name string")
+        matches = read_csv(self.spark, self.args.matches, "match_number bigint, winner bigint, loser bigint")
+        export_csv(leaderboard(matches, teams), f"{self.args.target}/leaderboard").orderBy("place").show(truncate=False)
+
     def _zone(self, name: str) -> Zone:
         return Zone(self.spark, getattr(self.args, name), self.args.format)
 
@@ -88,26 +114,35 @@ def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="speclake", description="Land, standardize and check a device catalogue.")
     commands = root.add_subparsers(required=True, metavar="job")
 
-    def add(job: Callable, *folders: str, rules: bool = False, day: bool = False) -> None:
+    def add(job: Callable, *paths: str, rules: bool = False, day: bool = False) -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for name in folders:
-            command.add_argument(f"--{name}", required=True, help=FOLDERS[name])
-        command.add_argument("--format", choices=FORMAT_OPTIONS, default="csv", help="the zones' file format")
+        for name in paths:
+            command.add_argument(f"--{name}", required=True, help=PATHS[name])
+        if {"raw", "standardized"} & set(paths):
+            command.add_argument("--format", choices=FORMAT_OPTIONS, default="csv", help="the zones' file format")
         if rules:
             command.add_argument("--brands", help="your own brand list: a CSV file of mobile_brand,mobile_prefix")
             command.add_argument("--corrected", action="store_true", help="keep fractions and units when parsing")
         if day:
             command.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD; the newest day by default")
+        return command
 
     add(Jobs.daily, "drop", "raw", "standardized", "reports", rules=True)
     add(Jobs.validate_inbound, "drop", "raw", "reports")
     add(Jobs.ingest, "drop", "raw", "quarantine")
     add(Jobs.ingest_backlog, "drop", "raw", "quarantine")
+    watch = add(Jobs.watch, "drop", "raw", "quarantine", "checkpoint")
+    watch.add_argument("--every", help="keep running and look at this interval, such as '5 minutes'")
     add(Jobs.standardize, "raw", "standardized", rules=True, day=True)
     add(Jobs.backfill, "raw", "standardized", rules=True)
     add(Jobs.validate_standardized, "standardized", "reports", rules=True, day=True)
     add(Jobs.compact, "raw", "target")
+    draw = add(Jobs.draw_tournament, "surnames", "target")
+    draw.add_argument("--team-count", type=int, default=20)
+    draw.add_argument("--match-count", type=int, help="by default all pairs and one rematch for every 19 of them")
+    draw.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    add(Jobs.leaderboard, "teams", "matches", "target")
     return root
 
 

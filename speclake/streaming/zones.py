@@ -15,6 +15,8 @@ from speclake.plans.rules import Rules
 from speclake.plans.standardize import as_listings, assign_codes, parse_listings, source_columns
 from speclake.session import collect_bounded
 from speclake.sources.deliveries import Deliveries, is_csv, is_top_level
+from speclake.sources.files import literal_path
+from speclake.sources.lines import MAX_SPLITS
 from speclake.sources.scratch import materialize
 from speclake.sources.zones import Zone
 from speclake.streaming.jobs import StreamJob
@@ -28,16 +30,36 @@ def ingest_lines(lines: DataFrame, files: DataFrame, raw: Zone, quarantine: Zone
     `lines` and the static listing `files` have the columns of `Deliveries`. Bad lines go to `quarantine`.
     """
     accepted = files.where(is_top_level() & is_csv())
-    names = Deliveries(accepted, lines).column_names()
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        records = Deliveries(accepted, batch).records(names)
-        quarantine.append_batch(quarantined_lines(records), batch_id)
-        raw.append_batch(raw_rows(records, names), batch_id)
+        _append(Deliveries(accepted, batch), raw, quarantine, batch_id)
 
     return StreamJob(lines, land, checkpoint)
 
 
+def watch_drop_folder(
+    drop_folder: str, raw: Zone, quarantine: Zone, checkpoint: str, files_per_batch: int = 100
+) -> StreamJob:
+    """Land every top-level CSV file of a drop folder once, as it appears, under its own modification date.
+
+    Only the listing is streamed. Each batch then reads its files in parallel splits, each with its own header.
+    """
+    listing = (
+        raw.spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .load(f"{literal_path(drop_folder)}/*.csv")
+        .selectExpr("path", "length AS size", "unix_millis(modificationTime) AS modified_ms")
+        .withColumn("file_name", F.substring_index("path", "/", -1))
+    )
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        files = collect_bounded(batch, MAX_SPLITS, "delivered files")
+        _append(Deliveries.from_files(raw.spark, files), raw, quarantine, batch_id)
+
+    return StreamJob(listing, land, checkpoint)
+
+
 def dedup_listings(raw: DataFrame, distinct: Zone, checkpoint: str) -> StreamJob:
     """Append each listing to a Parquet zone the first time that it arrives for its load.
 
@@ -87,6 +109,13 @@ def standardize_listings(raw: DataFrame, rules: Rules, parsed: Zone, standardize
     return StreamJob(raw, update, checkpoint)
 
 
+def _append(deliveries: Deliveries, raw: Zone, quarantine: Zone, batch_id: int) -> None:
+    names = deliveries.column_names()
+    records = deliveries.records(names)
+    quarantine.append_batch(quarantined_lines(records), batch_id)
+    raw.append_batch(raw_rows(records, names), batch_id)
+
+
 def _days_with_earlier_rows(known: DataFrame, batch_id: int) -> tuple[list[date], list[date]]:
     """Of the days that have rows in this batch and before it: those where the new rows all follow, and the rest."""
     is_new = F.col("batch_id") == batch_id

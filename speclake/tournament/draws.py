@@ -22,12 +22,13 @@ def build_match_table(teams: DataFrame, matches: Column | int | None = None, see
     """Each league's shuffled and numbered matches: every pair once, plus random rematches, won by coin flip.
 
     `matches` is their number per league and may depend on the column `members`, the league's size. A number below
-    that of a league's pairs is refused.
+    that of a league's pairs is refused. Teams without a `league_id` column form one league.
     """
     pairs = pair_count(F.col("members"))
     with_rematches = pairs + F.call_function("div", pairs + (PAIRS_PER_REMATCH - 1), F.lit(PAIRS_PER_REMATCH))
-    table = pair_table(teams, "team_id", with_rematches if matches is None else matches, seed, group=["league_id"])
-    return table.toDF("league_id", "match_number", "winner", "loser")
+    league = ["league_id"] if "league_id" in teams.columns else []
+    table = pair_table(teams, "team_id", with_rematches if matches is None else matches, seed, league)
+    return table.toDF(*league, "match_number", "winner", "loser")
 
 
 def export_tournament(teams: DataFrame, matches: DataFrame, folder: str) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from speclake import cli
 from speclake.plans.rules import Rules
 from speclake.plans.standardize import read_devices, standardize
 from speclake.sources.tables import stream_table
@@ -15,7 +16,7 @@ from speclake.sources.zones import Zone
 from speclake.streaming import queries, queries_sql
 from speclake.streaming.jobs import StreamJob
 from speclake.streaming.zones import standardize_listings
-from tests.support import assert_matches_sql, file_states, queries_with_sql, rows_of
+from tests.support import assert_matches_sql, file_states, put_file, queries_with_sql, rows_of
 
 STREAMED = ("inbound_lines", "raw_devices", "standardized_devices", "match_results")
 STATIC = ("inbound_files", "brand_prefixes", "teams")
@@ -82,3 +83,21 @@ def test_rows_in_order_are_appended_and_others_renumber_only_their_day(spark, sm
     job_after("overtaken", table[-300:-200]).catch_up()
     assert file_states(zone.root).items() - file_states(newest).items() == other_days
     assert_matches_sql(read_devices(zone, rules), queries_sql.STREAM_STANDARDIZE, small)
+
+
+def test_watching_a_drop_folder_lands_each_file_once_however_late(spark, tmp_path):
+    drop = tmp_path / "drop [a]"
+    folders = {"drop": drop, "raw": tmp_path / "raw", "quarantine": tmp_path / "bad", "checkpoint": tmp_path / "state"}
+    command = ["watch", *(f"--{name}={path}" for name, path in folders.items())]
+
+    # The deliveries, and the broken line in one of them, are made up.
+    put_file(drop / "new é 100%.csv", 'mobile_name,price\nSony A,1\nSony "B,2\n', "2024-07-09 08:00")
+    put_file(drop / "notes.txt", "mobile_name\nno delivery\n", "2024-07-09 09:00")
+    put_file(drop / "archive" / "old.csv", "mobile_name\nno delivery\n", "2024-07-09 09:00")
+    cli.main(command)
+    put_file(drop / "late.csv", "price,mobile_name\n3,Sony C\n", "2023-01-05 08:00")
+    cli.main(command)
+
+    landed = Zone(spark, str(tmp_path / "raw")).read().selectExpr("string(load_date)", "file_name", "mobile_name")
+    assert rows_of(landed) == [("2023-01-05", "late.csv", "Sony C"), ("2024-07-09", "new é 100%.csv", "Sony A")]
+    assert rows_of(Zone(spark, str(tmp_path / "bad")).read().select("line_text")) == [('Sony "B,2',)]

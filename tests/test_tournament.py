@@ -1,6 +1,7 @@
 """Draws by their laws, and ratings against dense linear algebra."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from speclake import cli
 from speclake.operators import queries as operator_queries
 from speclake.operators.pairs import all_pairs, sample_pairs
 from speclake.session import local_table
@@ -15,7 +17,7 @@ from speclake.sources.tables import read_table
 from speclake.tournament import draws, queries, ratings, results
 from speclake.tournament.queries_sql import COUNTED_MATCHES
 from tests import brute_force
-from tests.support import rows_of, sql_rows
+from tests.support import put_file, rows_of, sql_rows
 
 
 def teams_and_results(folder):
@@ -129,6 +131,17 @@ def test_the_leaderboard_arrives_in_place_order(spark, small):
     assert places == list(range(1, len(places) + 1))
 
 
+def test_the_command_line_draws_a_tournament_and_ranks_it(spark, tmp_path):
+    surnames = put_file(tmp_path / "surnames.csv", "Surname\r\n" + "".join(f"Name{n}\r\n" for n in range(30)))
+    cli.main(["draw-tournament", f"--surnames={surnames}", f"--target={tmp_path}"])
+    cli.main(["leaderboard", f"--teams={tmp_path}/teams", f"--matches={tmp_path}/matches", f"--target={tmp_path}"])
+    board = spark.read.csv(f"{tmp_path}/leaderboard", header=True, inferSchema=True).collect()
+    wins = [row.total_wins for row in board]
+    assert (sum(wins), wins) == (200, sorted(wins, reverse=True))
+    assert {row.team_id for row in board} == set(range(1, 21))
+    assert all(re.fullmatch(r"Team Name\d+", row.team_name) for row in board)
+
+
 def test_every_match_is_stored_once_as_clean_or_quarantined(spark, awkward, tmp_path):
     matches = read_table(spark, awkward, "match_results")
     results.validate_matches(matches, read_table(spark, awkward, "teams"), str(tmp_path))
