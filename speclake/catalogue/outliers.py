@@ -13,7 +13,7 @@ from speclake.sources.scratch import materialize
 def price_outliers(devices: DataFrame, factor: float = 3.0, min_rows: int = 5) -> DataFrame:
     """Rows priced over `factor` times above (`high`) or below (`low`) the exact median of their device.
 
-    Devices with fewer than `min_rows` priced rows are not judged.
+    Devices with fewer than `min_rows` priced rows are passed over.
     """
     price, usual = F.col("price_rupees"), F.col("median_price")
     priced = device_rows(devices).where(price.isNotNull()).select("row_id", "load_date", *DEVICE_KEY, price)
@@ -31,5 +31,5 @@ def price_outliers(devices: DataFrame, factor: float = 3.0, min_rows: int = 5) -
         .select(*DEVICE_KEY, usual)
     )
     direction = F.when(price > usual * factor, "high").when(price * factor < usual, "low")
-    judged = join_lookup(priced, materialize(suspects), DEVICE_KEY).withColumn("direction", direction)
-    return judged.dropna(subset=["direction"]).select(*priced.columns, usual, "direction")
+    compared = join_lookup(priced, materialize(suspects), DEVICE_KEY).withColumn("direction", direction)
+    return compared.dropna(subset=["direction"]).select(*priced.columns, usual, "direction")

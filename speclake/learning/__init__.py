@@ -1 +1 @@
-"""Models learned from earlier loads or matches, to fill gaps and flag what the fixed rules cannot judge."""
+"""Models learned from earlier loads or matches, to fill gaps and flag what the fixed rules cannot see."""

@@ -1,7 +1,7 @@
 """Recovering values from wordings that the parsing rules miss.
 
 No labels are needed: the texts that the corrected rules do parse show what surrounds each kind of number. A
-classifier learns that from the neighbouring words and the number's size, and judges the numbers of the other texts.
+classifier learns that from the neighbouring words and the number's size, and labels the numbers of the other texts.
 """
 
 from pyspark.sql import Column, DataFrame

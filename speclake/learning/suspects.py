@@ -23,7 +23,7 @@ def score_listings(history: DataFrame, devices: DataFrame) -> DataFrame:
     would be by chance. Missing values surprise nobody.
     """
     priced, oddities = map_concurrently(
-        history.sparkSession, lambda judge: judge(history, devices), [_with_price_surprise, _spec_surprises]
+        history.sparkSession, lambda measure: measure(history, devices), [_with_price_surprise, _spec_surprises]
     )
     price_surprise, spec_surprise = (F.round(F.zeroifnull(name), 4) for name in ("price_surprise", "spec_surprise"))
     return join_lookup(priced.withColumn("specs", F.struct(*TRAIT_COLUMNS)), oddities, ["specs"], "left").select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from speclake.functions.values import safe_ratio, type_name, type_rank
 from speclake.operators.columns import cells, interleave_columns, require_columns
+from speclake.operators.joins import join_lookup
 from speclake.operators.ordering import id_order, with_row_number
 from speclake.session import local_table
 from speclake.sources.scratch import materialize
@@ -96,8 +97,9 @@ class Profile:
 
     def columns(self, page_size: int = 1000) -> DataFrame:
         """`cardinality` beside `value_lists`. A column without values has one page, the empty string."""
-        listed = self.cardinality().join(self.value_lists(page_size), "column_name", "left")
-        return listed.fillna({"page": 1, "unique_values": ""})
+        figures = materialize(self.cardinality())
+        blank = figures.where(F.col("unique_count") == 0).withColumns({"page": F.lit(1), "unique_values": F.lit("")})
+        return blank.unionByName(join_lookup(self.value_lists(page_size), figures, ["column_name"]))
 
 
 def compare_keys(old: Profile, new: Profile, key: str) -> DataFrame:

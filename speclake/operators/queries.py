@@ -15,6 +15,7 @@ from speclake.plans.rules import Rules
 from speclake.schemas import ATTRIBUTE_GROUPS, LISTING_COLUMNS, MONITORED_COLUMNS, NON_KEY_COLUMNS, raw_schema
 from speclake.sources.deliveries import Deliveries, align_by_name, latest_file
 from speclake.sources.tables import read_table
+from speclake.tournament.standings import place_by_wins
 
 
 def conform_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -172,6 +173,22 @@ def zero_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return columns.zero_fill(read_table(spark, sf_dir, "teams").join(wins, "team_id", "left"), ["total_wins"])
 
 
+def order_by_wins(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All teams, the winless ones last, in order of their place by wins."""
+    return place_by_wins(zero_fill(spark, sf_dir)).orderBy("place")
+
+
+def sample_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten different listing names, drawn from the whole raw zone regardless of how often each is listed."""
+    return sampling.sample_values(read_table(spark, sf_dir, "raw_devices"), "mobile_name", 10, DEFAULT_SEED)
+
+
+def sample_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The row ids of random pairs of different standardized rows, as many pairs as there are rows."""
+    devices = read_table(spark, sf_dir, "standardized_devices")
+    return pairs.sample_pairs(devices, "row_id", F.col("members"), DEFAULT_SEED)
+
+
 def all_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fixtures of every league."""
     teams = read_table(spark, sf_dir, "teams")

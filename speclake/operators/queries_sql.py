@@ -177,6 +177,10 @@ ALIGN_DISTRIBUTIONS = DISTRIBUTION_DRIFT
 
 ZERO_FILL = "SELECT *, (SELECT count(*) FROM match_results WHERE winner = team_id) AS total_wins FROM teams"
 
+ORDER_BY_WINS = f"""
+SELECT row_number() OVER (ORDER BY total_wins DESC, team_id) AS place, * FROM ({ZERO_FILL}) ORDER BY place
+"""
+
 ALL_PAIRS = """
 SELECT a.league_id, a.team_id AS team_a, b.team_id AS team_b
 FROM teams a JOIN teams b ON a.league_id = b.league_id AND a.team_id < b.team_id

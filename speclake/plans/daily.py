@@ -24,7 +24,7 @@ def run_daily_load(drop_folder: str, raw: Zone, standardized: Zone, report_folde
 
     if read_marker(spark, reported_on) != identity(file):
         # Only earlier days qualify: after a restart the raw zone may hold the delivery itself already.
-        previous = max((other for other in raw.partitions() if other < day), default=None)
+        previous = raw.day_before(day)
         stored = raw.read([previous]) if previous else local_table(spark, [], "row_id bigint, mobile_name string")
         report_on_delivery(file, stored, f"{reports}/inbound")
         write_marker(spark, reported_on, identity(file))

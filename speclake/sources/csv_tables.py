@@ -5,12 +5,13 @@ Padding, line breaks and texts such as `NA` are kept. Only a null in a table of
 """
 
 import csv
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,18 +81,22 @@ class CsvFiles:
     Spark pairs the columns of different files by position. Here a first, unparsed pass fetches every file's
     header, and the files are then scanned in one group per distinct header. That pass also finds the few files
     with line breaks inside values; all others are split over tasks. With `ignore_case`, names are lower-cased.
+
+    With `screen`, the first pass checks each line as well, so that `unreadable` has only suspect files to parse.
     """
 
-    def __init__(self, spark: SparkSession, folders: Sequence[str], ignore_case: bool = False):
+    def __init__(self, spark: SparkSession, folders: Sequence[str], ignore_case: bool = False, screen: bool = False):
         self._spark, self._folders = spark, folders
         text = read_lines(spark, folders, pathGlobFilter="*.csv")
         quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
-        splits = summarize_splits(text, F.bool_or(quotes % 2 == 1).alias("has_open_quote"))
+        widest = F.max(_field_count(F.col("line_text")) if screen else F.lit(math.inf)).alias("widest")
+        splits = summarize_splits(text, F.bool_or(quotes % 2 == 1).alias("has_open_quote"), widest)
         self._multi_line = {split.file for split in splits if split.has_open_quote}
         lines = {split.file: split.first_line for split in splits if split.first_line}
         names = {line: tuple(*csv.reader([line.lower() if ignore_case else line])) for line in set(lines.values())}
         self.headers = {file: names[line] for file, line in lines.items()}
         self.headless = sorted({*map(listed_path, text.inputFiles())} - {*map(listed_path, self.headers)})
+        self._suspects = {split.file for split in splits if split.widest > len(self.headers.get(split.file, ()))}
 
     def read(self, skip: Collection[str] = ()) -> DataFrame:
         """The records of all files but the paths in `skip`. An unreadable file fails the job."""
@@ -104,12 +109,12 @@ class CsvFiles:
 
     def unreadable(self) -> list[tuple[str, int, str]]:
         """The path, number of bad records and an example problem of every file that cannot be read whole."""
-        bad = self._records(list(self.headers)).where(F.col("_problem").isNotNull())
+        bad = self._records(self._suspects & set(self.headers)).where(F.col("_problem").isNotNull())
         broken = collect_bounded(bad.groupBy(FILE).agg(F.count("*"), F.min("_problem")), MAX_SPLITS, "broken files")
         found = [(listed_path(file), records, problem) for file, records, problem in broken]
         return sorted(found + [(path, 0, "no_header") for path in self.headless])
 
-    def _records(self, files: Sequence[str]) -> DataFrame:
+    def _records(self, files: Collection[str]) -> DataFrame:
         groups = defaultdict(list)
         for file in files:
             groups[self.headers[file], file in self._multi_line].append(listed_path(file))
@@ -119,21 +124,22 @@ class CsvFiles:
             # Listing the folders again is cheaper than looking up each of their files.
             groups = dict.fromkeys(groups, self._folders)
         names = distinct_names((name for header, _ in groups for name in header), SCAN_COLUMNS)
-        scans = [self._scan(paths, *layout, names) for layout, paths in groups.items()]
+        checked = not self._suspects.isdisjoint(files)
+        scans = [self._scan(paths, *layout, names, checked) for layout, paths in groups.items()]
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
     def _scan(
-        self, paths: Sequence[str], header: Sequence[str], multi_line: bool, names: Mapping[str, str]
+        self, paths: Sequence[str], header: Sequence[str], multi_line: bool, names: Mapping[str, str], checked: bool
     ) -> DataFrame:
         fields = [names[name] if header.index(name) == n else f"_repeat_{n}" for n, name in enumerate(header)]
         records = (
             csv_reader(self._spark, multi_line)
-            .options(columnNameOfCorruptRecord="_odd", columnPruning=False)
+            .options(columnNameOfCorruptRecord="_odd", columnPruning=not (checked or multi_line))
             .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
             .load([literal_path(path) for path in paths], schema=text_schema([*fields, "_odd"]))
         )
-        # Spark hands over every record that is not as wide as the header. The short ones among them are fine.
-        odd = F.regexp_replace("_odd", r"\A[\r\n]+|[\r\n]+\z", "")
+        # If it parses all columns, Spark hands over each record that is not as wide as the header. Short ones are fine.
+        odd = F.btrim("_odd", F.lit("\r\n")) if checked else F.lit(None).cast("string")
         problem = F.when(odd.isNotNull(), line_problem(odd, split_fields(odd), F.lit(len(header))))
         # A split has fewer records than bytes, so its start plus the count within the task follows file order.
         count_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
@@ -145,3 +151,11 @@ class CsvFiles:
             *map(column, named),
         )
         return selected.toDF(FILE, POSITION, "_problem", *named)
+
+
+def _field_count(line: Column) -> Column:
+    """The number of fields of a line; infinite if its quoting is broken. Without quotes, counting commas will do."""
+    fields = split_fields(line)
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    counted = F.when(~line.contains('"'), commas + 1).when(F.array_join(fields, ",") == line, F.array_size(fields))
+    return counted.otherwise(math.inf)

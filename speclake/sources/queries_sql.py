@@ -36,7 +36,8 @@ def named_fields(names: Sequence[str]) -> str:
 def cells_of(table: str, names: Sequence[str], keep: str = "row_id, load_date") -> str:
     """A table with `column_name` and `value_text`, null if missing, for each row and named column."""
     texts = {name: f"CAST({name} AS VARCHAR)" for name in names}
-    texts |= {name: f"nullif({texts[name]}, 'nan')" for name in ("rating", "processor_hz") if name in texts}
+    for name in ("rating", "processor_hz"):
+        texts[name] = f"CASE WHEN {name} = 0 THEN '0.0' WHEN NOT isnan({name}) THEN CAST({name} AS VARCHAR) END"
     parts = [f"SELECT {keep}, '{name}' AS column_name, {texts[name]} AS value_text FROM {table}" for name in names]
     return f"({' UNION ALL '.join(parts)})"
 

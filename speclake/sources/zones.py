@@ -65,17 +65,22 @@ class Zone:
         """Where a day is written."""
         return f"{self.root}/year={day.year:04d}/month={day.month:02d}/date={day.day:02d}"
 
-    def partitions(self) -> dict[date, str]:
-        """The folder of every day that has a data file, oldest first. No data is read."""
-        folders = {day_of(path): path for path in glob(self.spark, self.root, "year=*/month=*/date=*") if day_of(path)}
-        return {day: folders[day] for day in sorted(folders) if self._first_file(folders[day])}
+    def days(self, among: Iterable[date] | None = None) -> list[date]:
+        """The days that have a data file, oldest first. No data is read, and no days but `among` are listed."""
+        candidates = self._dated_folders() if among is None else set(among)
+        return [day for day in sorted(candidates) if self._first_file(day)]
+
+    def day_before(self, day: date) -> date | None:
+        """The newest day with a data file before `day`, if there is one."""
+        earlier = sorted((other for other in self._dated_folders() if other < day), reverse=True)
+        return next(filter(self._first_file, earlier), None)
 
     def latest_day(self) -> date:
         """The newest day that has a data file."""
-        days = self.partitions()
-        if not days:
+        day = self.day_before(date.max)
+        if day is None:
             raise ValueError(f"The zone {self.root} has no {self.format} file under year=/month=/date=.")
-        return max(days)
+        return day
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """Some days, by default all: `row_id`, `load_date`, `file_name` and the columns of all their files.
@@ -83,8 +88,7 @@ class Zone:
         CSV columns are text. `row_id` ascends in source order within a day. Where none was stored, it follows
         the names of the files and the order of their records.
         """
-        partitions = self.partitions()
-        folders = [partitions[day] for day in (partitions if days is None else days) if day in partitions]
+        folders = [self.folder(day) for day in self.days(days)]
         if self.format == "parquet" and folders:
             return self._read_parquet(folders)
         return self._read_csv(CsvFiles(self.spark, folders, self.ignore_case))
@@ -96,7 +100,7 @@ class Zone:
     def read_history(self, day: date) -> DataFrame:
         """Everything but one day. CSV files outside the dated layout count as history, with a null `load_date`."""
         if self.format == "parquet":
-            return self.read(other for other in self.partitions() if other != day)
+            return self.read(other for other in self.days() if other != day)
         files = CsvFiles(self.spark, [self.root], self.ignore_case)
         return self._read_csv(files, skip={listed_path(file) for file in files.headers if day_of(file) == day})
 
@@ -107,7 +111,7 @@ class Zone:
         """
         if self.format == "parquet":
             return self.read(), local_table(self.spark, [], SKIPPED_FILES_SCHEMA)
-        files = CsvFiles(self.spark, [self.root], self.ignore_case)
+        files = CsvFiles(self.spark, [self.root], self.ignore_case, screen=True)
         unreadable = files.unreadable()
         for path, _, problem in unreadable:
             if day_of(path) == day:
@@ -130,11 +134,11 @@ class Zone:
 
         def begin(day: date) -> str | None:
             write_marker(self.spark, self._marker(day), PENDING)
-            return self._first_file(self.folder(day))
+            return self._first_file(day)
 
         def finish(day: date) -> None:
             # Spark replaces only the folders that get rows. One that it left as it was must be emptied.
-            if self._first_file(self.folder(day)) == before[day]:
+            if self._first_file(day) == before[day]:
                 self._writer(rows.limit(0)).save(self.folder(day))
             write_marker(self.spark, self._marker(day), built_from[day])
 
@@ -153,22 +157,24 @@ class Zone:
         """What the day was built from; None if it was never written or its writing did not finish."""
         return read_marker(self.spark, self._marker(day)) or None
 
-    def fingerprints(self, days: Collection[date] | None = None) -> dict[date, str]:
+    def fingerprints(self, days: Iterable[date] | None = None) -> dict[date, str]:
         """For each day a text that changes whenever one of its files is added, removed or rewritten."""
         listings = {
-            day: [(file.name, file.size, file.modified_ms) for file in list_files(self.spark, folder, recursive=True)]
-            for day, folder in self.partitions().items()
-            if days is None or day in days
+            day: [(f.name, f.size, f.modified_ms) for f in list_files(self.spark, self.folder(day), recursive=True)]
+            for day in self.days(days)
         }
         return {day: hashlib.sha256(repr(listing).encode()).hexdigest() for day, listing in listings.items()}
 
+    def _dated_folders(self) -> set[date]:
+        return set(map(day_of, glob(self.spark, self.root, "year=*/month=*/date=*"))) - {None}
+
     def _marker(self, day: date) -> str:
         return f"{self.folder(day)}/{MARKER}"
 
-    def _first_file(self, folder: str) -> str | None:
+    def _first_file(self, day: date) -> str | None:
         """A data file in a day's folder or in one of its batch subfolders."""
         patterns = [f"{depth}[^_.]*.{self.format}" for depth in ("", "[^_.]*/")]
-        return next((path for pattern in patterns for path in glob(self.spark, folder, pattern)), None)
+        return next((path for pattern in patterns for path in glob(self.spark, self.folder(day), pattern)), None)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         stored = rows.withColumnsRenamed(STORED_LINEAGE).drop(*LINEAGE_COLUMNS)

@@ -17,9 +17,13 @@ SOURCE_VALUES = {
         *["Aldo One 5G"] * 8,
         *("aldo  Two (8GB) Plus (x)", "Bren", "Bren (2020)", " Bren Lead", "Cyra\u00a0Glued", "CYRA Open (bracket"),
         *('Cyra "Q", two\nlines', "Alda \x85pad\xa0", "Aldx Near", "Zzzzzz Far", "Brén 名前", "Do NA", "", "NA", None),
+        *("Aldo A (x\ry) z", "Aldo B (x\ny)", "Aldo \x00", "Aldo 😀 (😀)", "Aldo \u3000wide\u3000"),
     ],
-    "price": ["₹1,29,999", " ₹18,999\u00a0", "₹99.50", "₹0", "-5", "+7", "₹" + "9" * 20, "₹", "", "null", None],
-    "rating": [1.0, 4.5, 5.0, 0.0, 5.1, -1.0, 12345678.0, 0.0005, NAN, None],
+    "price": [
+        *("₹1,29,999", " ₹18,999\u00a0", "₹99.50", "₹0", "-5", "+7", "₹" + "9" * 20, "₹", "", "null", None),
+        *(str(HIGHEST), str(HIGHEST + 1), "1 2", "1e3", "007", "5.", "\t5\n"),
+    ],
+    "rating": [1.0, 4.5, 5.0, 0.0, -0.0, 5.1, -1.0, 12345678.0, 0.0005, NAN, None],
     "connectivity": ["Dual Sim, 3G, 4G, 5G, VoLTE, Wi-Fi, NFC", "Triple Sim, 3G, No NFC", "dual sim, 5g", " ", None],
     "processor": ["X8, Octa Core, 3.2 GHz", "Octa-Core, 2ghz", "Óctuple\u00a0core, 1.2.5\u2009GHz", "Coreline", None],
     "storage": ["8 GB RAM, 128 GB inbuilt", "1.5 GB RAM, 1 TB inbuilt", "32MBRAM", "9" * 20 + " GB RAM", "", None],
@@ -55,6 +59,7 @@ FILES = [
 FIELDS = [
     *("Aldo One 5G", "Bren X (a)", '"Cyra ""Q"", 2"'),
     *("4", "4.0", "06", " 4", "NA", '"N/A"', '""', "", "nan", "8GB RAM"),
+    *('"a\rb"', "\\", '"\\"', "#x", "  ", "1e2", "+5"),
 ]
 GOOD_ODD_LINES = ["", "", " ", "Aldo One 5G"]
 BROKEN_LINES = ['open,"quote', 'stray"quote', '"after"quote', "," * 20]
@@ -127,7 +132,7 @@ def _standardized(chance: random.Random) -> list[tuple]:
     models += [f"Line {number}" for number in range(25)]
     flags = [True, False, None]
     attributes = [
-        [0, -5, 300, 900, 901, 2700, 9999, 10000, 30000, 65535, 65536, 1 << 33, 1 << 50, None],
+        [0, -5, 300, 900, 901, 2700, 9999, 10000, 30000, 65535, 65536, 1 << 33, 1 << 50, HIGHEST, LOWEST, None],
         [1.0, 4.0, 4.5, 5.5, NAN, None],
         *(flags, ["5G", "5G", "4G", None], flags, flags, flags),
         *(["OCTA", "Unknown", None], [2.0, 3.36, NAN, None], [8, 8, 12, None], [128, 128, None]),

@@ -12,12 +12,15 @@ PACKAGES = ("operators", "sources", "plans", "quality", "catalogue", "tournament
 GROWING = ("inbound_lines", "raw_devices", "standardized_devices", "teams", "match_results")
 KEPT = ("inbound_files", "brand_prefixes", "surname_pool")
 
+# These draw a fixed number of values, which is an error without any, or read only the surname pool.
+NEED_ROWS = ("draw_teams", "sample_dimension", "shuffle_rows")
+
 
 def cases():
     for package in PACKAGES:
         statements = import_module(f"speclake.{package}.queries_sql")
         for name, query in queries_of(import_module(f"speclake.{package}.queries")).items():
-            if name not in ("draw_teams", "shuffle_rows"):
+            if name not in NEED_ROWS:
                 yield pytest.param(query, getattr(statements, name.upper(), None), id=name)
 
 

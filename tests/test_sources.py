@@ -112,8 +112,8 @@ def test_the_newest_partition_is_a_whole_date_that_has_data(spark, tmp_path):
         put_file(tmp_path / folder / "rows.csv", "a\n1\n")
     put_file(tmp_path / "year=2024/month=11/date=01/notes.txt", "no data")
     zone = Zone(spark, str(tmp_path))
-    assert list(zone.partitions()) == [date(2023, 12, 31), MONDAY, TUESDAY]
-    assert zone.latest_day() == TUESDAY
+    assert zone.days() == [date(2023, 12, 31), MONDAY, TUESDAY]
+    assert (zone.latest_day(), zone.day_before(TUESDAY)) == (TUESDAY, MONDAY)
     with pytest.raises(ValueError, match="has no csv file"):
         Zone(spark, str(tmp_path / "absent")).latest_day()
 
@@ -141,8 +141,9 @@ def test_broken_history_is_skipped_but_a_broken_day_fails(spark, tmp_path):
     put_file(tmp_path / "older" / "open.csv", 'a,b,c\n3,"4\n')
     put_file(tmp_path / "older" / "short.csv", "b,a\n8\n")
     put_file(tmp_path / "older" / "void.csv", "")
+    put_file(tmp_path / "older" / "two lines.csv", 'a,b\n"x,\ny",9\n')
     rows, skipped = zone.read_with_history(TUESDAY)
-    assert rows_of(rows.select("load_date", "a", "b")) == [(TUESDAY, "1", "2"), (None, None, "8")]
+    assert rows_of(rows.select("load_date", "a", "b")) == [(TUESDAY, "1", "2"), (None, "x,\ny", "9"), (None, None, "8")]
     assert sorted(Path(row.path).name for row in skipped.collect()) == ["open.csv", "void.csv", "wide.csv"]
     with pytest.raises(ValueError, match="wide.csv: too_many_fields"):
         zone.read_with_history(MONDAY)

@@ -126,6 +126,17 @@ def test_shuffling_and_orienting_keep_every_row(spark, folder):
     assert_fair([row in stored for row in set(oriented) if row[1] != row[2]])
 
 
+def test_values_and_pairs_can_be_drawn_from_any_table(spark, folder):
+    positions, names = zip(*rows_of(operator_queries.sample_dimension(spark, folder)))
+    listed = {row[0] for row in sql_rows("SELECT mobile_name FROM raw_devices WHERE mobile_name NOT NULL", folder)}
+    assert (positions, len(set(names) & listed)) == (tuple(range(1, 11)), 10)
+
+    ids = {row[0] for row in sql_rows("SELECT row_id FROM standardized_devices", folder)}
+    drawn = rows_of(operator_queries.sample_pairs(spark, folder))
+    assert [row[0] for row in drawn] == list(range(1, len(ids) + 1))
+    assert all(len({first, second} & ids) == 2 for _, first, second in drawn)
+
+
 def test_the_leaderboard_arrives_in_place_order(spark, small):
     places = [row.place for row in queries.win_leaderboard(spark, small).collect()]
     assert places == list(range(1, len(places) + 1))
