@@ -31,7 +31,7 @@ def solve(
     if start.isEmpty():
         return start
     no_history = F.lit([]).cast("array<double>")
-    point = start.withColumns({"points": no_history, "moves": no_history, "errors": no_history})
+    point = start.withColumns({"targets": no_history, "errors": no_history})
     sums = [F.sum(on_grid(F.col(name), 30)).alias(name) for name in ("residual", "slope", "loss")]
     history, metrics = _history_columns(), _metrics(merit)
     accepted, merits, products, stride = None, [], np.zeros((0, 0)), 1.0
@@ -39,14 +39,16 @@ def solve(
     for _ in range(max_steps):
         evaluated = terms(point.select("node", "x")).groupBy("node").agg(*sums).join(point, "node")
         observation = Observation()
-        state = materialize(evaluated.withColumns(history).observe(observation, *metrics).select("node", *history))
+        observed = evaluated.withColumns(history).observe(observation, *metrics)
+        state = materialize(observed.select("node", "x", *history))
         found = observation.get
         if found["largest"] <= tolerance:
-            return state.select("node", F.col("points")[0].alias("x"))
+            return state.select("node", "x")
         if not merits or found["merit"] <= max(merits[-PATIENCE:]) * (1 + 1e-9):
             accepted, products, stride = state, _with_newest(products, found), 1.0
             merits.append(found["merit"])
         elif len(products) > 1:
+            # The mix failed: forget it and take the last accepted point's own move.
             products = products[:1, :1]
         else:
             stride /= 2
@@ -55,12 +57,9 @@ def solve(
 
 
 def _history_columns() -> dict[str, Column]:
-    """Each node's last points, plain moves and scaled residuals, newest first."""
-    newest = {
-        "points": F.col("x"),
-        "moves": F.col("residual") / F.col("slope"),
-        "errors": F.col("residual") / F.sqrt("slope"),
-    }
+    """For each node, where its last plain moves would have led and their scaled residuals, newest first."""
+    residual, slope = F.col("residual"), F.col("slope")
+    newest = {"targets": F.col("x") + residual / slope, "errors": residual / F.sqrt(slope)}
     return {name: F.slice(F.concat(F.array(value), name), 1, MEMORY) for name, value in newest.items()}
 
 
@@ -86,9 +85,7 @@ def _mixing_weights(products: np.ndarray) -> np.ndarray:
 
 
 def _mixed_point(weights: np.ndarray, stride: float) -> Column:
-    # In an array literal the numbers are data rather than code, so every step reuses the same compiled stage.
-    padded = np.pad(weights, (0, MEMORY - len(weights)))
-    factors = ", ".join(f"{weight:.17e}D" for weight in padded)
-    targets = f"zip_with(points, moves, (point, move) -> point + {stride:.17e}D * move)"
-    weighted = f"zip_with({targets}, array({factors}), (target, weight) -> zeroifnull(target * weight))"
-    return F.expr(f"aggregate({weighted}, 0D, (total, term) -> total + term)")
+    """The point that lies `stride` of the way from `x` to the weighted mix of the remembered targets."""
+    factors = ", ".join(f"{stride * weight:.17e}D" for weight in weights)
+    moves = f"zip_with(targets, array({factors}), (target, factor) -> coalesce((target - x) * factor, 0D))"
+    return F.expr(f"aggregate({moves}, x, (point, move) -> point + move)")

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from speclake.functions.values import to_number
-from speclake.operators.columns import by_exact_name, dropped_columns, require_columns
+from speclake.operators.columns import by_exact_name, distinct_names, dropped_columns, project_columns, require_columns
 from speclake.operators.profiles import Profile, compare_columns, compare_keys
 from speclake.plans.ingest import newest_delivery
-from speclake.schemas import LINEAGE_COLUMNS
 from speclake.session import local_table, map_concurrently
 from speclake.sources.csv_tables import write_report
 from speclake.sources.deliveries import Deliveries
-from speclake.sources.zones import Zone
+from speclake.sources.zones import RESERVED_NAMES, Zone
 
 ORDER = "_source_order"
 
@@ -37,8 +36,11 @@ def compare_loads(old: DataFrame, new: DataFrame, order: str, key: str = "mobile
 def report_on_delivery(file: Row, stored: DataFrame, report_folder: str) -> dict[str, DataFrame]:
     """Write the report that compares a listed file's good lines with a load read from the raw zone."""
     delivery = Deliveries.from_files(stored.sparkSession, [file])
-    new = delivery.good_records(delivery.column_names()).select(F.col("line_id").alias(ORDER), "record.*")
-    old = stored.withColumnRenamed("row_id", ORDER).drop(*LINEAGE_COLUMNS)
+    names = delivery.column_names()
+    new = delivery.good_records(names).select(F.col("line_id").alias(ORDER), "record.*")
+    # Landing gives a suffix to names that the zone needs itself, such as `date`. Compare them as delivered.
+    delivered_names = {landed: name for name, landed in distinct_names(names, RESERVED_NAMES).items() if landed != name}
+    old = project_columns(stored, drop=["load_date", "file_name"], rename={"row_id": ORDER, **delivered_names})
     return write_report(compare_loads(old, new, ORDER), report_folder)
 
 

@@ -19,6 +19,9 @@ from speclake.schemas import DEVICE_COLUMNS, LINEAGE_COLUMNS, LISTING_COLUMNS
 from speclake.session import collect_bounded
 from speclake.sources.zones import Zone
 
+# Columns that the jobs put beside a listing's own. A supplier's column of such a name gets a suffix.
+WORKING_COLUMNS = ("copies", "reason", "dropped", "digest", "batch_id")
+
 
 def source_columns(raw: DataFrame) -> list[str]:
     """The columns that came from the supplier."""
@@ -34,7 +37,7 @@ def as_listings(raw: DataFrame) -> DataFrame:
     else:
         listing["rating"] = to_number(listing["rating"])
     known = (*LINEAGE_COLUMNS, *LISTING_COLUMNS)
-    others = distinct_names((name for name in columns if name not in known), reserved=known)
+    others = distinct_names((name for name in columns if name not in known), reserved=[*known, *WORKING_COLUMNS])
     return positional.select(
         *[columns[name].alias(name) for name in LINEAGE_COLUMNS if name in columns],
         *[value.alias(name) for name, value in listing.items()],

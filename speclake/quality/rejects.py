@@ -41,12 +41,13 @@ def quarantine_rejected_rows(raw: DataFrame, rules: Rules, quarantine: Zone) ->
 
 def load_row_accounting(raw: DataFrame, rules: Rules) -> DataFrame:
     """Each load's rows split into duplicates, nameless rows, rows of unlisted brands and kept rows."""
-    sets = first_copies(as_listings(raw)).select("load_date", "copies", rules.is_listed().alias("listed"))
+    sets = first_copies(as_listings(raw)).withColumn("listed", rules.is_listed())
+    nameless = F.col("mobile_name").isNull()
     return sets.groupBy("load_date").agg(
         F.sum("copies").alias("raw_rows"),
         F.sum(F.col("copies") - 1).alias("duplicate_rows"),
-        F.count_if(F.col("listed").isNull()).alias("nameless_rows"),
-        F.count_if(~F.col("listed")).alias("unlisted_rows"),
+        F.count_if(nameless).alias("nameless_rows"),
+        F.count_if(~nameless & ~F.col("listed")).alias("unlisted_rows"),
         F.count_if("listed").alias("kept_rows"),
         safe_ratio(F.count_if("listed"), F.sum("copies"), 100).alias("kept_percentage"),
     )
@@ -94,6 +95,8 @@ def _nearest_listed(brand: Column, rules: Rules, max_distance: int) -> Column:
     listed = F.lit(sorted(rules.prefixes, key=rules.prefixes.get)).cast("array<string>")
 
     def measured(name: Column, rank: Column) -> Column:
-        return F.struct(F.levenshtein(brand, name).alias("distance"), rank.alias("rank"), name.alias("listed"))
+        # With a threshold Spark stops early, and answers -1 for anything beyond it.
+        distance = F.levenshtein(brand, name, max_distance)
+        return F.struct(distance.alias("distance"), rank.alias("rank"), name.alias("listed"))
 
-    return F.array_min(F.filter(F.transform(listed, measured), lambda match: match["distance"] <= max_distance))
+    return F.array_min(F.filter(F.transform(listed, measured), lambda match: match["distance"] >= 0))

@@ -123,6 +123,15 @@ def test_the_inbound_report_has_three_tables_and_needs_the_key(site):
         validate_inbound(site.drop, site.raw, site.reports)
 
 
+def test_columns_named_like_the_zones_own_pass_through(site):
+    text = "mobile_name,date,row_id,copies,Price\nSony Q,Monday,7,1,x\nSony Q,Tuesday,7,1,x\n"
+    put_file(Path(site.drop) / "clashing.csv", text, "2024-07-10 08:00")
+    day = ingest.ingest_latest(site.drop, site.raw, site.quarantine)
+    assert validate_inbound(site.drop, site.raw, site.reports)["column_changes"].isEmpty()
+    devices = standardize(site.raw.read([day]), Rules()).select("mobile_code", "price_rupees")
+    assert rows_of(devices) == [("020240710001", None), ("020240710002", None)]
+
+
 def test_the_load_report_has_15_tables_and_lists_skipped_history(site):
     put_file(Path(site.standardized.root) / "stray" / "torn.csv", "mobile_code\n1\n2,3\n")
     report = run_day(site)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from speclake.operators import columns, reconcile
 from speclake.operators.components import connected_components
 from speclake.operators.dedup import row_digest
+from speclake.operators.fixed_point import solve
 from speclake.operators.joins import HotKeys, fits_broadcast, join_lookup
 from speclake.operators.nearest import nearest_others
 from speclake.operators.ordering import id_order, with_preceding, with_row_number
@@ -81,6 +82,19 @@ def test_components_of_a_chain_a_star_and_a_loop(spark, remnant_links):
     assert {frozenset(members) for _, members in found.collect()} == set(groups_of([], links).values())
 
 
+def test_the_solver_recovers_from_steps_that_overshoot(spark):
+    def terms(point):
+        # The slope is understated a hundredfold, so that full moves make things worse.
+        miss = F.col("node") - F.col("x")
+        return point.select("node", F.sinh(miss), F.lit(0.01), F.cosh(miss)).toDF("node", "residual", "slope", "loss")
+
+    start = spark.range(3).selectExpr("id AS node", "0.5D AS x")
+    solved = solve(start, terms, F.col("loss"), tolerance=1e-3)
+    assert dict(rows_of(solved)) == pytest.approx({0: 0, 1: 1, 2: 2}, abs=1e-3)
+    with pytest.raises(RuntimeError, match="after 2 steps"):
+        solve(start, terms, F.col("loss"), tolerance=1e-3, max_steps=2)
+
+
 def test_profile_of_a_column_with_repeats_and_nulls(spark):
     rows = [(row_id, text, None) for row_id, text in enumerate(["b", "a", "b", None, None])]
     table = local_table(spark, rows, "row_id int, x string, y string")
