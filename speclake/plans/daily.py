@@ -21,6 +21,7 @@ def run_daily_load(drop_folder: str, raw: Zone, standardized: Zone, report_folde
     file = newest_delivery(spark, drop_folder)
     day, reports = file.load_date, f"{report_folder}/{file.load_date}"
     reported_on = f"{reports}/inbound/_REPORTED_ON"
+    quarantine = Zone(spark, f"{report_folder}/quarantine")
 
     if read_marker(spark, reported_on) != identity(file):
         # Only earlier days qualify: after a restart the raw zone may hold the delivery itself already.
@@ -28,8 +29,8 @@ def run_daily_load(drop_folder: str, raw: Zone, standardized: Zone, report_folde
         stored = raw.read([previous]) if previous else local_table(spark, [], "row_id bigint, mobile_name string")
         report_on_delivery(file, stored, f"{reports}/inbound")
         write_marker(spark, reported_on, identity(file))
-    if not is_landed(file, raw):
-        land([file], raw, Zone(spark, f"{report_folder}/quarantine"))
+    if not is_landed(file, raw, quarantine):
+        land([file], raw, quarantine)
     if stale_days(raw.fingerprints([day]), standardized, rules):
         standardize_day(raw, standardized, rules, day)
     return validate_standardized(standardized, f"{reports}/standardized", rules, day)
