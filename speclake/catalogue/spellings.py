@@ -1,6 +1,6 @@
 """Clusters of model names that differ only by case, spacing or a slip of one character."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclake.catalogue.devices import device_rows
@@ -10,6 +10,9 @@ from speclake.operators.joins import join_lookup
 from speclake.schemas import DEVICE_KEY
 from speclake.sources.scratch import materialize
 
+# The number of characters of a name that are worked through at a time.
+STRETCH = 64
+
 
 def model_spelling_clusters(devices: DataFrame) -> DataFrame:
     """Every model of a brand with its `row_count`, its cluster's most used spelling and the `cluster_size`.
@@ -36,23 +39,37 @@ def model_spelling_clusters(devices: DataFrame) -> DataFrame:
 def spelling_links(models: DataFrame) -> DataFrame:
     """Enough links between the models' `node` ids to connect every two that are at most one edit apart.
 
-    A name gives one pattern for each way to put a wildcard between two characters or in place of a non-digit.
-    Two names share a pattern exactly if they are linked, so no candidates need checking, and the names of a
-    pattern are tied to one of them instead of to each other.
+    Two names share a wildcard pattern exactly if they are linked, so no candidates need checking, and the names
+    of a pattern are tied to one of them instead of to each other.
     """
-    plain, cut, skip = F.col("plain"), F.col("cut"), F.col("skip")
-    head, tail = F.left(plain, cut), F.substr(plain, cut + skip + 1)
-    # Two 64-bit hashes stand in for a pattern, which keeps the shuffle linear in the length of the names.
-    pattern = F.struct(*[F.xxhash64(F.lit(half), "mobile_brand", cut, head, tail).alias(half) for half in "ab"])
-    patterns = (
-        models.withColumn("plain", F.regexp_replace(F.lower("mobile_model"), r"(?U)\s", ""))
-        .where(plain != "")
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(plain))))
-        .withColumn("skip", F.explode(F.lit([0, 1])))
-        .where((skip == 0) | F.substr(plain, cut + 1, F.lit(1)).rlike("[^0-9]"))
-        .select("node", pattern.alias("pattern"))
-    )
+    patterns = _wildcard_patterns(models)
     shared = patterns.groupBy("pattern").agg(F.min("node").alias("anchor"), F.count("*").alias("names"))
     anchors = materialize(shared.where(F.col("names") > 1).drop("names"))
     links = join_lookup(patterns, anchors, ["pattern"]).where(F.col("node") != F.col("anchor"))
     return links.select("node", "anchor").distinct()
+
+
+def _wildcard_patterns(models: DataFrame) -> DataFrame:
+    """One `pattern` for each way to put a wildcard between two characters (`skip` 0) or over a non-digit (`skip` 1).
+
+    A pattern is a pair of 64-bit hashes. A name is worked through in stretches, and the text around a stretch is
+    hashed once for all wildcards in it, which keeps very long names cheap.
+    """
+    plain, start, skip, stretch, cut = map(F.col, ("plain", "start", "skip", "stretch", "cut"))
+
+    def digest(*parts: Column | str) -> Column:
+        return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])
+
+    around = digest("mobile_brand", F.left(plain, start), F.substr(plain, start + STRETCH + skip + 1))
+    stretches = (
+        models.withColumn("plain", F.regexp_replace(F.lower("mobile_model"), r"(?U)\s", ""))
+        .where(plain != "")
+        .withColumn("skip", F.explode(F.lit([0, 1])))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(plain) - skip, F.lit(STRETCH))))
+        .withColumns({"around": around, "stretch": F.substr(plain, start + 1, STRETCH + skip)})
+    )
+    return (
+        stretches.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(stretch) - skip)))
+        .where((skip == 0) | F.substr(stretch, cut + 1, F.lit(1)).rlike("[^0-9]"))
+        .select("node", digest("around", cut, F.left(stretch, cut), F.substr(stretch, cut + skip + 1)).alias("pattern"))
+    )

@@ -1,4 +1,4 @@
-"""The command line for the folder jobs: `python -m speclake <job> ...`."""
+"""The command line: `python -m speclake <job> ...`."""
 
 import argparse
 from collections.abc import Callable, Sequence
@@ -111,7 +111,7 @@ class Jobs:
 
 def parser() -> argparse.ArgumentParser:
     """The parser, with one subcommand per job."""
-    root = argparse.ArgumentParser(prog="speclake", description="Land, standardize and check a device catalogue.")
+    root = argparse.ArgumentParser(prog="speclake", description="Device catalogue and tournament jobs on Spark.")
     commands = root.add_subparsers(required=True, metavar="job")
 
     def add(job: Callable, *paths: str, rules: bool = False, day: bool = False) -> argparse.ArgumentParser:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from speclake.functions.specs import model_of
 from speclake.functions.text import CASELESS, extract, strip
 
+# The look-behinds keep a search from starting again in the middle of a number.
 NUMBER = r"(?<![0-9])([0-9]++(?:\.[0-9]++)?)"
-GROUPED_INTEGER = r"(?<![0-9])([0-9]++(?:,[0-9]{3})*+)"
+GROUPED_INTEGER = r"(?<![0-9])(?!(?<=[0-9],)[0-9]{3}(?![0-9]))([0-9]++(?:,[0-9]{3})*+)"
 RESOLUTION = rf"{CASELESS}(?<![0-9])([0-9]++)\s?x\s?([0-9]++)\s?px"
 
 GIGABYTES_PER_UNIT = {"MB": 1 / 1024, "GB": 1.0, "TB": 1024.0}
@@ -15,7 +16,7 @@ GIGABYTES_PER_UNIT = {"MB": 1 / 1024, "GB": 1.0, "TB": 1024.0}
 
 def clean_model(model: Column) -> Column:
     """Remove each bracket pair on its own, so that `Phone (2a) Plus (12GB)` keeps its `Plus`."""
-    return strip(F.regexp_replace(model, r"\([^)]*+\)", ""))
+    return strip(F.regexp_replace(model, r"\([^)]*+\)|(\([^)]*+)", "$1"))
 
 
 def gigabytes(storage: Column, kind: str) -> Column:

@@ -74,7 +74,8 @@ def model_of(name: Column) -> Column:
 
 def clean_model(model: Column) -> Column:
     """Remove the variant, which runs from the first `(` to the last `)`, and outer white space."""
-    return strip(F.regexp_replace(model, r"(?d)\(.*\)", ""))
+    # The second branch keeps an unclosed bracket and skips past it, so that many of them are not searched one by one.
+    return strip(F.regexp_replace(model, r"(?d)\(.*\)|(\(.*)", "$1"))
 
 
 def brand_prefix(brand: Column, prefixes: Mapping[str, str]) -> Column:

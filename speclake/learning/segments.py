@@ -2,11 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclake.catalogue.devices import device_rows, recency
 from speclake.functions.values import clamp
+from speclake.operators.sampling import DEFAULT_SEED
 from speclake.schemas import DEVICE_KEY
 from speclake.sources.scratch import materialize
 
@@ -16,24 +17,35 @@ DIMENSIONS = ("price_rupees", "battery_capacity", "display_height")
 GRID_STEP, GRID_REACH = 0.1, 5.0
 
 
-def device_segments(devices: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
+def device_segments(devices: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each device's `segment` from 1, by k-means on the standardized logarithms of its latest `DIMENSIONS`.
 
     The centres are fitted on counts per grid cell. So the iterations cost the same for any number of devices, and
     the result does not depend on how the input is split.
     """
-    measured = device_rows(devices).where(" AND ".join(f"{name} > 0" for name in DIMENSIONS))
-    logs = F.struct(*[F.log(name).alias(name) for name in DIMENSIONS])
-    latest = measured.groupBy(*DEVICE_KEY).agg(F.max_by(logs, recency()).alias("logs"))
-    points = materialize(latest.select(*DEVICE_KEY, "logs.*"))
-    moments = points.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in DIMENSIONS]).first()
-    scaled = [(F.col(name) - (mean or 0.0)) / max(sd or 0.0, 1e-9) for name, (mean, sd) in zip(DIMENSIONS, moments)]
-
-    cell = F.array(*[F.round(clamp(z, -GRID_REACH, GRID_REACH) / GRID_STEP) * GRID_STEP for z in scaled])
-    cells = materialize(points.groupBy(cell.alias("cell")).count().repartition(1).sortWithinPartitions("cell"))
+    points = _device_points(devices)
+    cell = F.transform("point", lambda z: F.round(clamp(z, -GRID_REACH, GRID_REACH) / GRID_STEP) * GRID_STEP)
+    # The grid is bounded, and one sorted partition makes the seeded choice of starting centres repeatable.
+    cells = materialize(points.groupBy(cell.alias("point")).count().repartition(1).sortWithinPartitions("point"))
     if cells.isEmpty():
         return points.select(*DEVICE_KEY, F.lit(1).alias("segment"))
+
+    features = array_to_vector(F.col("point"))
     k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=GRID_STEP / 10)
-    model = k_means.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))
-    assigned = model.transform(points.withColumn("features", array_to_vector(F.array(*scaled))))
+    assigned = k_means.fit(cells.withColumn("features", features)).transform(points.withColumn("features", features))
     return assigned.select(*DEVICE_KEY, (F.col("prediction") + 1).alias("segment"))
+
+
+def _device_points(devices: DataFrame) -> DataFrame:
+    """Each measured device's `point`: the logarithms of its `DIMENSIONS`, scaled to mean 0 and variance 1."""
+    measured = device_rows(devices).where(" AND ".join(f"{name} > 0" for name in DIMENSIONS))
+    logs = F.struct(*[F.log(name).alias(name) for name in DIMENSIONS])
+    latest = measured.groupBy(*DEVICE_KEY).agg(F.max_by(logs, recency()).alias("logs"))
+    latest = materialize(latest.select(*DEVICE_KEY, "logs.*"))
+    moments = latest.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in DIMENSIONS]).first()
+
+    def scaled(name: str, mean: float | None, deviation: float | None) -> Column:
+        return (F.col(name) - mean) / deviation if deviation and deviation > 1e-9 else F.lit(0.0)
+
+    point = F.array(*[scaled(name, *moment) for name, moment in zip(DIMENSIONS, moments)])
+    return latest.select(*DEVICE_KEY, point.alias("point"))

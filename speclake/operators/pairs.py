@@ -101,8 +101,11 @@ def _random_pair(seed: int, identity: Sequence[str]) -> Column:
 
 
 def _seat_members(slots: DataFrame, pair_no: Column, seats: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Look up the members of numbered pairs. On a circle of n seats, pair k joins seat k mod n to the seat that
-    is 1 + k div n places on; the first n(n-1)/2 numbers so give every pair exactly once."""
+    """Look up the members of numbered pairs.
+
+    On a circle of n seats, pair k joins seat k mod n to the seat that is 1 + k div n places further on. The first
+    n(n-1)/2 numbers then give every pair exactly once.
+    """
     size = F.col("members")
     pairs = slots.withColumns(
         {"first_seat": pair_no % size, "second_seat": (pair_no + 1 + F.call_function("div", pair_no, size)) % size}

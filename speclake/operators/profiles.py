@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclake.functions.values import safe_ratio, type_name, type_rank
@@ -107,7 +107,7 @@ def compare_keys(old: Profile, new: Profile, key: str) -> DataFrame:
     both = old.key(key).withColumn("is_new", F.lit(False)).union(new.key(key).withColumn("is_new", F.lit(True)))
     sides = both.agg(F.min_by(F.struct("*"), "is_new").alias("old"), F.max_by(F.struct("*"), "is_new").alias("new"))
 
-    def metric(position: int, name: str, label: str):
+    def metric(position: int, name: str, label: str) -> Column:
         is_text = F.lit(name == "data_type")
         pair = {side: F.col(side)[name] for side in ("old", "new")}
         return F.struct(

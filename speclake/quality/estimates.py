@@ -73,18 +73,13 @@ def approx_price_quantiles(devices: DataFrame, percents: Sequence[int] = (5, 25,
 def approx_frequent_values(raw: DataFrame, names: Sequence[str] = TEXT_COLUMNS, share: float = 0.0075) -> DataFrame:
     """The values estimated to fill at least `share` of their column. The default finds every value with 1%."""
     texts = raw.select(*[column(name).alias(f"text_{index}") for index, name in enumerate(names)])
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k({text}, {int(2 / share)}, {TRACKED_VALUES}) FILTER (WHERE {text} IS NOT NULL)").alias(
-                "top"
-            ),
-            F.count(text).alias("filled"),
-        )
-        for name, text in zip(names, texts.columns)
-    ]
+
+    def summary(name: str, text: str) -> Column:
+        top = F.expr(f"approx_top_k({text}, {int(2 / share)}, {TRACKED_VALUES}) FILTER (WHERE {text} IS NOT NULL)")
+        return F.struct(F.lit(name).alias("column_name"), top.alias("top"), F.count(text).alias("filled"))
+
     return (
-        texts.agg(F.array(*summaries).alias("summaries"))
+        texts.agg(F.array(*map(summary, names, texts.columns)).alias("summaries"))
         .select(F.inline("summaries"))
         .select("column_name", F.inline("top").alias("value_text", "approx_count"), "filled")
         .where(F.col("approx_count") >= F.col("filled") * share)

@@ -19,7 +19,7 @@ def infer_column_types(deliveries: Deliveries) -> DataFrame:
     columns = deliveries.files.withColumn("column_name", F.explode(F.array_distinct(names))).withColumn(
         "position", (F.array_position(names, F.col("column_name")) - 1).cast("int")
     )
-    # Short lines lack their last fields, but every line has a first one, which so counts the file's lines.
+    # Short lines lack their last fields, but every line has a first one, whose count is the file's.
     file_lines = F.max("lines").over(Window.partitionBy("file_id"))
     return zero_fill(columns.join(found, ["file_id", "position"], "left"), ["lines", "filled", "rank"]).select(
         "file_name",

@@ -17,6 +17,7 @@ def bradley_terry_scores(results: DataFrame, teams: DataFrame, tolerance: float)
     """
     hot = {side: HotKeys(results, [side]) for side in SIDES}
     lead, wins, own = F.col("winner_score") - F.col("loser_score"), F.col("wins"), F.col("x")
+    # Each side of a pair gets a row of node, gradient, rough curvature and loss. Only the winner's has the loss.
     surprise = wins / (1 + F.exp(lead))
     for_winner = [F.col("winner"), surprise, surprise / 2, wins * F.log1p(F.exp(-lead))]
     for_loser = [F.col("loser"), -surprise, surprise / 2, F.lit(0.0)]

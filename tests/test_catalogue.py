@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from speclake.catalogue import queries, queries_sql
 from speclake.catalogue.devices import merge_into_catalogue, stable_device_ids
 from speclake.catalogue.prices import merge_into_price_history
+from speclake.catalogue.spellings import model_spelling_clusters
 from speclake.operators.loads import load_dates, split_latest_load
+from speclake.session import local_table
 from speclake.sources.snapshots import SnapshotTable
 from speclake.sources.tables import read_table
 from tests.brute_force import edit_distance, groups_of
@@ -65,3 +67,16 @@ def test_spelling_clusters_equal_brute_force(spark, folder):
     ]
     assert max(map(len, clusters.values())) > 1
     assert rows_of(queries.model_spelling_clusters(spark, folder)) == sorted(expected)
+
+
+def test_one_slip_anywhere_in_a_long_name_links_it_and_two_do_not(spark):
+    name = "abcdé" * 40
+    rows = []
+    for at in (0, 62, 63, 64, 65, 128, 199):
+        slips = {"replaced": name[:at] + "x" + name[at + 1 :], "dropped": name[:at] + name[at + 1 :]}
+        slips |= {"added": name[: at + 1] + "x" + name[at + 1 :], "digit": name[:at] + "7" + name[at + 1 :]}
+        slips |= {"two": "y" + slips["replaced"]}
+        rows += [(f"{kind} at {at}", model) for kind, slipped in slips.items() for model in (name, slipped)]
+    clusters = model_spelling_clusters(local_table(spark, rows, "mobile_brand string, mobile_model string")).collect()
+    sizes = {(row.mobile_brand.split()[0], row.cluster_size) for row in clusters}
+    assert sizes == {("replaced", 2), ("dropped", 2), ("added", 2), ("digit", 1), ("two", 1)}

@@ -18,6 +18,7 @@ STANDARD = {
         "vivo A (2024) Pro": ["A  Pro"],
         "Nokia (2020)": [""],
         "Jio": [None],
+        "Sony (a) $1 " + "(" * 50_000: ["$1 " + "(" * 50_000],
         "Sony  Z (open ": ["Z (open"],
     },
     "price": {"₹1,29,999": [129999], " ₹ 5 ": [5], "₹99.50": [None], "₹" + "9" * 19: [None], None: [None]},
@@ -66,9 +67,15 @@ STANDARD = {
 }
 
 CORRECTED = {
-    "mobile_name": {"Nothing Phone (2a) Plus (12GB)": ["Phone  Plus"]},
+    "mobile_name": {"Nothing Phone (2a) Plus (12GB)": ["Phone  Plus"], "Sony ((a) " + "(" * 50_000: ["(" * 50_000]},
     "storage": {"1.5 GB RAM, 1 TB inbuilt": [1.5, 1024.0], "512mb ram": [0.5, None]},
-    "battery": {"5,000 mAh, 22.5W": [5000, 22.5, "f"], "18.5 Wh, 2 weeks": [None, None, "f"]},
+    "battery": {
+        "5,000 mAh, 22.5W": [5000, 22.5, "f"],
+        "18.5 Wh, 2 weeks": [None, None, "f"],
+        "12,34,567 mAh": [34567, None, "f"],
+        "1,0000 mAh": [0, None, "f"],
+        "111," * 10_000 + " 4,500 mAh": [4500, None, "f"],
+    },
     "display": {"6.67 inches AMOLED 2X, 1440 x 3200 px": [6.67, None, 1440, 3200], "6inches": [6.0, None, None, None]},
 }
 
