@@ -7,13 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from speclake.catalogue import queries, queries_sql
-from speclake.catalogue.devices import merge_into_catalogue, stable_device_ids
-from speclake.catalogue.prices import merge_into_price_history
+from speclake.catalogue.devices import assemble_device_record, merge_into_catalogue, stable_device_ids
+from speclake.catalogue.prices import load_changes, merge_into_price_history
 from speclake.catalogue.spellings import model_spelling_clusters
 from speclake.operators.loads import load_dates, split_latest_load
+from speclake.plans.rules import Rules
+from speclake.plans.standardize import read_devices
+from speclake.quality.drift import drift_scores
+from speclake.quality.queries_sql import DRIFT_SCORES
 from speclake.session import local_table
 from speclake.sources.snapshots import SnapshotTable
 from speclake.sources.tables import read_table
+from speclake.sources.zones import Zone
 from tests.brute_force import edit_distance, groups_of
 from tests.support import assert_matches_sql, file_states, rows_of, sql_rows
 
@@ -51,6 +56,22 @@ def test_a_later_load_changes_no_device_id(devices):
     assert set(rows_of(stable_device_ids(earlier))) < set(rows_of(stable_device_ids(devices)))
 
 
+@pytest.mark.parametrize(
+    ("view", "sql"),
+    [
+        (load_changes, queries_sql.LOAD_CHANGES),
+        (stable_device_ids, queries_sql.STABLE_DEVICE_IDS),
+        (assemble_device_record, queries_sql.ASSEMBLE_DEVICE_RECORD),
+        (drift_scores, DRIFT_SCORES),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_views_work_on_a_zone_of_csv_files(spark, awkward, devices, tmp_path, view, sql):
+    zone = Zone(spark, str(tmp_path))
+    zone.write_days(devices, dict.fromkeys(load_dates(devices), "test rows"))
+    assert_matches_sql(view(read_devices(zone, Rules())), sql, awkward)
+
+
 def test_spelling_clusters_equal_brute_force(spark, folder):
     sql = "SELECT mobile_brand, mobile_model, count(*) FROM standardized_devices GROUP BY ALL"
     counts = {(brand, model): rows for brand, model, rows in sql_rows(sql, folder) if None not in (brand, model)}
