@@ -1,6 +1,5 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,37 +7,39 @@ from pyspark.sql import functions as F
 
 from speclake.functions.values import random_key
 from speclake.operators.joins import join_lookup
-from speclake.session import local_table
-from speclake.sources.scratch import materialize
+from speclake.sources.scratch import materialize, release
 
-# Once contraction has left no more links than this, they are joined up at once, which saves many tiny jobs.
-REMNANT_LINKS = 20_000
 
-
-def connected_components(links: DataFrame, remnant_links: int = REMNANT_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label every `node` that is linked to another with a `component`, which is the id of one of its members.
 
     `links` has two integer columns. In each step every node joins the one that draws the lowest number among
     itself and its neighbours. That shrinks any graph by a constant factor on average, so even long chains take a
-    logarithmic number of steps, each on fewer links than the last. No node's neighbours are ever gathered.
+    logarithmic number of steps, each on fewer links than the last. No node's neighbours are ever gathered, and no
+    link leaves the executors.
     """
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     steps: list[DataFrame] = []
-    while True:
-        steps.append(materialize(_choose_labels(links, seed=len(steps))))
-        links = materialize(_contract(links, steps[-1]))
-        remnant = links.limit(remnant_links + 1).collect()
-        if len(remnant) <= remnant_links:
-            break
-    steps.append(local_table(links.sparkSession, _join_up(remnant).items(), "node bigint, component bigint"))
+    while not steps or not links.isEmpty():
+        steps.append(materialize(_choose_labels(links, step=len(steps))))
+        contracted = materialize(_contract(links, steps[-1]))
+        release(links)
+        links = contracted
+    release(links)
     return reduce(_hand_down, reversed(steps))
 
 
-def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
+def _choose_labels(links: DataFrame, step: int) -> DataFrame:
     ends = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
-    lowest = ends.groupBy("node").agg(F.min_by("neighbour", random_key(seed, "label", "neighbour")).alias("neighbour"))
-    keeps_own = random_key(seed, "label", "node") < random_key(seed, "label", "neighbour")
-    return lowest.select("node", F.when(keeps_own, F.col("node")).otherwise(F.col("neighbour")).alias("component"))
+    lowest = ends.groupBy("node").agg(
+        F.min_by("neighbour", random_key(step, "label", "neighbour")).alias("neighbour"),
+        (F.min("neighbour") == F.max("neighbour")).alias("is_leaf"),
+    )
+    joins = random_key(step, "label", "neighbour") < random_key(step, "label", "node")
+    if step % 2 == 0:
+        # Leaves that join whatever they draw fold a star at once. Two linked leaves would only swap for ever.
+        joins |= F.col("is_leaf")
+    return lowest.select("node", F.when(joins, F.col("neighbour")).otherwise(F.col("node")).alias("component"))
 
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -51,18 +52,6 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
 def _hand_down(final: DataFrame, earlier: DataFrame) -> DataFrame:
     """Give the nodes of an earlier step the final label of the node that they joined."""
     joined = join_lookup(earlier, final.toDF("component", "final"), ["component"], "left")
-    return materialize(joined.select("node", F.coalesce("final", "component").alias("component")))
-
-
-def _join_up(links: Iterable[tuple[int, int]]) -> dict[int, int]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for first, second in links:
-        parents[root(first)] = root(second)
-    return {node: root(node) for node in parents}
+    labelled = materialize(joined.select("node", F.coalesce("final", "component").alias("component")))
+    release(final, earlier)
+    return labelled

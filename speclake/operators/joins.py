@@ -49,12 +49,14 @@ def join_lookup(
     how: str = "inner",
     *,
     hot: HotKeys | None = None,
+    salt_by: Column | str | None = None,
     broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join distinct fact rows, whose keys may be skewed, to a table with one row per key.
 
     A lookup that `fits_broadcast` is broadcast. Otherwise the facts of each hot key are salted over several
-    tasks and only the lookup rows of those keys are repeated. Pass `hot` to reuse one count over several joins.
+    tasks and only the lookup rows of those keys are repeated. Pass `hot` to reuse one count over several joins,
+    and `salt_by` if one column tells the facts of a key apart, which saves hashing whole rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join keeps or drops fact rows; it cannot be a {how!r} join.")
@@ -68,7 +70,7 @@ def join_lookup(
         return counted.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
     pieces = F.coalesce("_salts", F.lit(1))
-    left = salted(facts, F.pmod(F.xxhash64(F.struct("*")), pieces))
+    left = salted(facts, F.pmod(F.xxhash64(F.struct("*") if salt_by is None else salt_by), pieces))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,9 @@ from speclake.sources.files import literal_path, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that `materialize` made for each table. Only these are ever deleted before the application ends.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -40,4 +44,15 @@ def materialize(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = scratch_folder(spark, "table")
     table.write.mode("append").parquet(path)
-    return spark.read.schema(table.schema).parquet(literal_path(path))
+    stored = spark.read.schema(table.schema).parquet(literal_path(path))
+    _FOLDERS[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` returned and that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if path := _FOLDERS.pop(table, None):
+            fs, location = locate(table.sparkSession, path)
+            fs.delete(location, True)
+            fs.cancelDeleteOnExit(location)
