@@ -10,15 +10,22 @@ from speclake.operators.joins import join_lookup
 from speclake.sources.scratch import materialize, release
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Label every `node` that is linked to another with a `component`, which is the id of one of its members.
 
     `links` has two integer columns. In each step every node joins the one that draws the lowest number among
     itself and its neighbours. That shrinks any graph by a constant factor on average, so even long chains take a
     logarithmic number of steps, each on fewer links than the last. No node's neighbours are ever gathered, and no
     link leaves the executors.
+
+    `known` is an earlier result to which the links are added; it is used up.
     """
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
+    if known is not None:
+        ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        start = materialize(known.union(ends.join(known, "node", "left_anti").select("node", "node")))
+        release(known)
+        return _hand_down(connected_components(materialize(_contract(links, start))), start)
     steps: list[DataFrame] = []
     while not steps or not links.isEmpty():
         steps.append(materialize(_choose_labels(links, step=len(steps))))

@@ -73,12 +73,11 @@ def test_nearest_others_equal_brute_force(spark):
     assert rows_of(nearest_others(items, ["kind"], 3).select("id", "place", "other.id")) == sorted(expected)
 
 
-@pytest.mark.parametrize("remnant_links", [0, 1000])
-def test_components_of_a_chain_a_star_and_a_loop(spark, remnant_links):
+def test_components_of_a_chain_a_star_and_a_loop(spark):
     nodes = sparse_ids(random.Random(3), 90)
     links = [*zip(nodes[:40], nodes[1:41]), *((nodes[50], leaf) for leaf in nodes[51:80]), (nodes[85], nodes[86])]
     table = local_table(spark, [*links, *links[:5], (nodes[89], nodes[89]), (nodes[88], None)], "a bigint, b bigint")
-    found = connected_components(table, remnant_links).groupBy("component").agg(F.collect_set("node"))
+    found = connected_components(table).groupBy("component").agg(F.collect_set("node"))
     assert {frozenset(members) for _, members in found.collect()} == set(groups_of([], links).values())
 
 
