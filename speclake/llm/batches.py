@@ -74,7 +74,7 @@ def map_batches(
 
 
 def count_keys(table: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """The `count` of each 64-bit `key` that `keys_of` finds in the rows of a table with a `utf8` column `text`.
+    """The `count` of each integer `key` that `keys_of` finds in the rows of a table with a `utf8` column `text`.
 
     Tasks add up their own keys first, so a frequent key costs the shuffle no more than a rare one.
     """
@@ -88,7 +88,8 @@ def count_keys(table: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tallies = []
         for batch in text_batches(batches, 4 * SLICE_BYTES):
-            tallies.append(np.unique(keys_of(batch).view(np.int64), return_counts=True))
+            keys, counts = np.unique(keys_of(batch), return_counts=True)
+            tallies.append((keys.astype(np.int64), counts))
             if sum(len(keys) for keys, _ in tallies) > TALLY_KEYS:
                 tallies = [merged(tallies)]
                 if len(tallies[0][0]) > TALLY_KEYS // 2:

@@ -6,16 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speclake.llm.batches import utf8
+from speclake.llm.decontamination import flag_contamination
+from speclake.llm.jaccard_join import Similarity, similar_components
 from speclake.llm.language import fit_language_filters, identify_language
+from speclake.llm.line_dedup import dedup_lines
 from speclake.llm.mixing import Mix, plan_mix, repeating_weights
+from speclake.llm.neighbours import build_index, calibrate, nearest_neighbours
 from speclake.llm.sharding import assign_shards, equal_texts, text_size
 from speclake.llm.token_counts import count_tokens, load_vocabulary
+from speclake.llm.toxicity import fit_toxicity, score_toxicity
 from speclake.llm.warc import find_captures, read_captures, write_archive
 from speclake.sources.scratch import materialize, scratch_folder
 from speclake.sources.tables import read_table
 
 SHARDS = 16
 CONTEXT_TOKENS = 1024
+NEIGHBOURS = 10
 TRAINING_MIX = Mix(repeating_weights((3, 1, 2)), budget=1.5, max_copies=2)
 
 
@@ -59,12 +65,43 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | No
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.85 over four-word shingles."""
+    return similar_components(_documents(spark, folder), Similarity(width=4, threshold=0.85))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds half of a benchmark item or more, in any order, and if so which and where."""
+    flagged = flag_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "coverage", "item_id", "tiles")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. The labels of a quarter of the documents are held out from learning."""
+    documents, held_out = _documents(spark, folder), _in_fold(2, of=4)
+    model = fit_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
+    scored = score_toxicity(documents, model, threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one, at a calibrated recall of 95%."""
+    embeddings = read_table(spark, folder, "embeddings")
+    index, queries = build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0)
+    return nearest_neighbours(index, queries, NEIGHBOURS, calibrate(index, queries, NEIGHBOURS, recall=0.95).visits)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that `TRAINING_MIX` takes of each document, repeats counted."""
     plan = plan_mix(_documents(spark, folder), TRAINING_MIX).withColumn("taken", F.col("size") * F.col("copies"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that are within one edit of an earlier line of the corpus."""
+    return dedup_lines(_documents(spark, folder).select("doc_id", "text"), max_edits=1)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents", spread_by="doc_id")
 
