@@ -88,19 +88,19 @@ def folded_points(texts: pa.Array, keeps: Callable[[str], bool]) -> np.ndarray:
     return points
 
 
-def word_hashes(points: np.ndarray, max_length: int | None = None) -> list[np.ndarray]:
-    """For each text of `folded_points`, the hashes of its words, or of their stems of `max_length` characters."""
+def word_hashes(points: np.ndarray, stem_lengths: Sequence[int] = ()) -> list[np.ndarray]:
+    """For each text of `folded_points`, the hashes of its words, each followed by those of its first characters."""
     inside = points > SPACE
     starts, ends = true_spans(inside)
     lengths = ends - starts
     firsts = np.cumsum(lengths) - lengths
     weights = mix(np.arange(lengths.max(initial=0), dtype=np.uint64))
-    if max_length:
-        weights[max_length:] = 0
     terms = weights[np.arange(lengths.sum()) - np.repeat(firsts, lengths)]
-    terms *= points[inside]
-    hashes = mix(np.add.reduceat(terms, firsts))
-    return np.split(hashes, np.searchsorted(starts, np.flatnonzero(points == END)))[:-1]
+    running = np.zeros(len(terms) + 1, np.uint64)
+    np.cumsum(terms * points[inside], out=running[1:])
+    taken = np.column_stack([lengths, *(np.minimum(lengths, length) for length in stem_lengths)])
+    hashes = mix(running[firsts[:, None] + taken] - running[firsts, None])
+    return [own.ravel() for own in np.split(hashes, np.searchsorted(starts, np.flatnonzero(points == END)))[:-1]]
 
 
 def to_lists(rows: Sequence[np.ndarray]) -> pa.ListArray:

@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from speclake.llm.arrays import END, SPACE, folded_points, from_points, map_points, to_points, true_spans
+from speclake.llm.arrays import END, SPACE, distinct, folded_points, from_points, map_points, to_points, true_spans
 from speclake.llm.batches import count_keys, utf8
 
-# The letters that digits and signs stand for in leetspeak; an asterisk masks a vowel.
+# The letters that digits and signs stand for in leetspeak; an asterisk inside a word masks a vowel.
 LEETSPEAK = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou",
@@ -25,7 +25,7 @@ LEETSPEAK = {
 SPACERS = " .-_"
 
 # The channel, as negative log probabilities. At a word's edge a sign is mostly punctuation; inside, it mostly is not.
-LEET_INSIDE, LEET_LEADING, LEET_TRAILING, SIGN_INSIDE = 1.0, 2.0, 4.0, 6.0
+LEET_INSIDE, LEET_LEADING, LEET_TRAILING, SIGN_INSIDE = 1.0, 2.0, 3.0, 6.0
 JOIN_SPELLED, SPLIT_SPELLED = 0.2, 2.0
 DROP_REPEAT = 0.5
 
@@ -68,11 +68,11 @@ class Decoder:
     """Restores texts under one model, and remembers what it has worked out."""
 
     def __init__(self, model: CharacterModel):
-        self._model, self._probabilities, self._paths = model, {}, {}
+        self._model, self._counts, self._probabilities, self._paths = model, {}, {}, {}
 
     def restore(self, texts: pa.Array) -> np.ndarray:
         """The likeliest plain words of UTF-8 texts, as `folded_points` with spaces for all but letters."""
-        for cache in (self._probabilities, self._paths):
+        for cache in (self._counts, self._probabilities, self._paths):
             if len(cache) > MAX_CACHED:
                 cache.clear()
         points = folded_points(texts, lambda char: char.isalpha() or char in LEETSPEAK or char in SPACERS)
@@ -80,8 +80,12 @@ class Decoder:
         points[kinds == ord("_")] = SPACE
         written = from_points(points)
         points[kinds == ord("$")] = SPACE
-        for start, end in _ambiguous_spans(points, kinds):
-            points[start:end] = to_points(self._restore_span(written[start:end]).ljust(end - start))
+        starts, ends = _ambiguous_spans(points, kinds)
+        spans = [written[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        # No reading is longer than what was written, so each takes its span's place.
+        readings = {span: self._restore_span(span).ljust(len(span)) for span in set(spans)}
+        restored = to_points("".join(map(readings.get, spans)))
+        points[np.repeat(ends - np.cumsum(ends - starts), ends - starts) + np.arange(len(restored))] = restored
         return points
 
     def _restore_span(self, span: str) -> str:
@@ -125,9 +129,11 @@ class Decoder:
         return self._probabilities[gram]
 
     def _count(self, prefix: str) -> int:
-        first = sum(_symbol(char) << SYMBOL_BITS * (ORDER - 1 - place) for place, char in enumerate(prefix))
-        low, high = self._model.grams.searchsorted([first, first + (1 << SYMBOL_BITS * (ORDER - len(prefix)))])
-        return int(self._model.totals[high] - self._model.totals[low])
+        if prefix not in self._counts:
+            first = sum(_symbol(char) << SYMBOL_BITS * (ORDER - 1 - place) for place, char in enumerate(prefix))
+            low, high = self._model.grams.searchsorted([first, first + (1 << SYMBOL_BITS * (ORDER - len(prefix)))])
+            self._counts[prefix] = int(self._model.totals[high] - self._model.totals[low])
+        return self._counts[prefix]
 
 
 def lattice(before: str, written: str, after: str) -> list[list[tuple[str, float]]]:
@@ -141,6 +147,8 @@ def lattice(before: str, written: str, after: str) -> list[list[tuple[str, float
             readings = [(char, 0.0)]
         elif letters[0] < place < letters[-1]:
             readings = [(" ", SIGN_INSIDE), ("", SIGN_INSIDE), *((letter, LEET_INSIDE) for letter in LEETSPEAK[char])]
+        elif char == "*":
+            readings = [(" ", 0.0)]
         else:
             cost = LEET_LEADING if place < letters[0] or char.isdigit() else LEET_TRAILING
             readings = [(" ", 0.0), *((letter, cost) for letter in LEETSPEAK[char])]
@@ -162,8 +170,8 @@ def _kind(char: str) -> int:
     return END if ord(char) == END else ord("$" if char in LEETSPEAK else "_" if char in SPACERS else "a")
 
 
-def _ambiguous_spans(points: np.ndarray, kinds: np.ndarray) -> list[tuple[int, int]]:
-    """The words with a sign or a tripled letter, and the runs of three or more single characters."""
+def _ambiguous_spans(points: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words with a sign or a tripled letter, and of runs of three or more single characters."""
     letter, sign, spacer = (kinds == ord(kind) for kind in "a$_")
     inside = letter | sign
     single = inside & ~np.roll(inside, 1) & ~np.roll(inside, -1)
@@ -171,6 +179,7 @@ def _ambiguous_spans(points: np.ndarray, kinds: np.ndarray) -> list[tuple[int, i
     spelled = link & (np.roll(link, 2) | np.roll(link, -2))
     repeat = letter & (points == np.roll(points, 1))
     starts, ends = true_spans(inside | spelled)
-    doubtful = np.logical_or.reduceat(sign | spelled | repeat & np.roll(repeat, 1), starts)
-    doubtful &= np.logical_or.reduceat(letter, starts)
-    return list(zip(starts[doubtful].tolist(), ends[doubtful].tolist()))
+    beside_letter = np.roll(letter, 1) | np.roll(letter, -1)
+    choices = np.flatnonzero((sign | spelled) & beside_letter | repeat & np.roll(repeat, 1))
+    doubtful = distinct(np.searchsorted(ends, choices, side="right"))
+    return starts[doubtful], ends[doubtful]

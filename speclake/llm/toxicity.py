@@ -13,11 +13,11 @@ from speclake.llm.batches import count_keys, text_column, utf8
 from speclake.llm.deobfuscation import CharacterModel, Decoder, fit_character_model
 
 # A word counts as itself and as its first letters, which carry over to forms that the labelled texts lack.
-STEM_LENGTH = 6
-# The chi-squared value above which a term's excess in toxic texts is significant at the level of 0.1%.
-SIGNIFICANCE = 10.83
+STEM_LENGTHS = (4, 6, 8)
+# A term tells of toxicity if it multiplies the odds this much, with a chi-squared value significant at 0.1%.
+MIN_ODDS_RATIO, SIGNIFICANCE = 4.0, 10.83
 # The penalties on the sum of the weights and on half the sum of their squares.
-LASSO, RIDGE = 0.3, 0.02
+LASSO, RIDGE = 0.1, 0.1
 FIT_STEPS = 1500
 
 
@@ -36,7 +36,7 @@ def fit_toxicity(
     """Learn the character model from all documents, and the weights from those that `labels` marks.
 
     `labels` has `doc_id` and `toxic`, 0 or 1; nulls are ignored and of conflicting labels 1 wins. At most `max_labels`
-    are used, drawn by a hash of the id. A term gets a weight if it is significantly commoner in toxic texts and occurs
+    are used, drawn by a hash of the id. A term gets a weight if it is clearly much commoner in toxic texts and occurs
     in `min_term_share` of them. No weight is negative, so that harmless filler cannot dilute abuse. Without toxic
     examples every text scores near 0.
     """
@@ -90,9 +90,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 def _terms(texts: pa.Array, decoder: Decoder) -> list[np.ndarray]:
     """The different words and stems of each restored text, as hashes whose lowest bit is 0."""
-    points = decoder.restore(texts)
-    both = zip(word_hashes(points), word_hashes(points, STEM_LENGTH))
-    return [distinct(np.concatenate(hashes) << 1).view(np.int64) for hashes in both]
+    return [distinct(hashes << 1).view(np.int64) for hashes in word_hashes(decoder.restore(texts), STEM_LENGTHS)]
 
 
 def _hits(texts: pa.Array, decoder: Decoder, terms: pd.Index) -> list[np.ndarray]:
@@ -117,7 +115,8 @@ def _telling_terms(examples: DataFrame, characters: CharacterModel, min_share: f
     excess = F.col("toxic") - rate * F.col("texts")
     variance = rate * (1 - rate) * F.col("texts") * (1 - F.col("texts") / (texts + 1))
     frequent = F.col("toxic") >= max(2.0, min_share * toxic_texts)
-    telling = counts.where(frequent & (excess > F.sqrt(SIGNIFICANCE * variance)))
+    strong = F.col("toxic") * (1 - rate) >= MIN_ODDS_RATIO * rate * (F.col("texts") - F.col("toxic"))
+    telling = counts.where(frequent & strong & (excess > F.sqrt(SIGNIFICANCE * variance)))
     return pd.Index(np.sort(telling.select("term").toArrow()["term"].to_numpy()))
 
 
