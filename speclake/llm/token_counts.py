@@ -5,21 +5,22 @@ own lowest-ranked pair, all at once, and those that have no pair left drop out w
 """
 
 import json
-from itertools import chain
+import re
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
-from speclake.llm.arrays import decoded, run_starts
+from speclake.llm.arrays import decoded, map_points, run_starts, to_points
 from speclake.llm.batches import text_column
 
-# How byte-level tokenizers cut a text into the pre-tokens that merges never cross.
-PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level tokenizers cut ASCII text into the pre-tokens that merges never cross.
+PRE_TOKEN = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
 # A batch's repeated pre-tokens are merged once, so larger batches save work. This one takes about 70 MB.
 BATCH_BYTES = 1 << 21
 
@@ -54,16 +55,15 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No begin or end token is added, and a special token's string inside a text counts as that one token. Each row is
     counted by its text alone, in one pass without a shuffle.
     """
-    pre_token = regex.compile(PRE_TOKEN)
-    special = regex.compile("|".join(map(regex.escape, vocabulary.special_tokens)) or "(?!)")
+    special = re.compile("|".join(map(re.escape, vocabulary.special_tokens)) or "(?!)")
 
     def count(texts: pa.Array) -> pa.Array:
         passages = [special.split(text) for text in decoded(texts)]
-        cut = [list(chain.from_iterable(map(pre_token.findall, between))) for between in passages]
-        codes = pa.array(list(chain.from_iterable(cut)), pa.large_binary()).dictionary_encode()
+        pre_tokens, firsts = _pre_tokens(list(chain.from_iterable(passages)))
+        codes = pre_tokens.dictionary_encode()
         lengths = merged_lengths(codes.dictionary.to_pylist(), vocabulary)
         running = np.append(0, np.cumsum(lengths[codes.indices.to_numpy()]))
-        ordinary = np.diff(running[np.cumsum([0, *map(len, cut)])])
+        ordinary = np.diff(running[firsts[np.cumsum([0, *map(len, passages)])]])
         return pa.array(ordinary + [len(between) - 1 for between in passages])
 
     return documents.withColumn("n_tokens", text_column("text", count, "bigint", BATCH_BYTES))
@@ -101,6 +101,29 @@ def merged_lengths(pre_tokens: list[bytes], vocabulary: Vocabulary) -> np.ndarra
     return survivors
 
 
+def _pre_tokens(passages: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The bytes of all pre-tokens, and the number of pre-tokens before each passage and after the last."""
+    text = "".join(passages)
+    outline = map_points(to_points(text), _ascii_stand_in, np.uint8).tobytes()
+    cut = [PRE_TOKEN.findall(outline, *span) for span in pairwise(np.cumsum([0, *map(len, passages)]))]
+    borders = np.append(0, np.cumsum(np.fromiter(map(len, chain.from_iterable(cut)), np.int64)))
+    data = np.frombuffer(text.encode(), np.uint8)
+    offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[borders]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), np.cumsum([0, *map(len, cut)])
+
+
+def _ascii_stand_in(char: str) -> int:
+    """An ASCII letter, digit, sign or tab that is cut as this character is.
+
+    What counts as a letter changes with every version of Unicode, so the tokenizer library is asked.
+    """
+    if char.isascii():
+        return ord(char)
+    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return ord(next((kind for kind in "x0!" if len(cut(kind + char)) == 1), "\t"))
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of pairs at consecutive places, as in `aaaa`, keep every other one from the left."""
     index = np.arange(len(places))
