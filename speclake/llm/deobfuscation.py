@@ -24,8 +24,8 @@ LEETSPEAK = {
 # What writers put between the letters of a word that they spell out.
 SPACERS = " .-_"
 
-# The channel, as negative log probabilities. At a word's edge a sign is mostly punctuation; inside, it mostly is not.
-LEET_INSIDE, LEET_LEADING, LEET_TRAILING, SIGN_INSIDE = 1.0, 2.0, 3.0, 6.0
+# The channel, as negative log probabilities. After a word a sign is mostly punctuation; inside, it mostly is not.
+LEET, LEET_TRAILING, SIGN_INSIDE = 1.0, 3.0, 6.0
 JOIN_SPELLED, SPLIT_SPELLED = 0.2, 2.0
 DROP_REPEAT = 0.5
 
@@ -146,11 +146,11 @@ def lattice(before: str, written: str, after: str) -> list[list[tuple[str, float
         elif char not in LEETSPEAK:
             readings = [(char, 0.0)]
         elif letters[0] < place < letters[-1]:
-            readings = [(" ", SIGN_INSIDE), ("", SIGN_INSIDE), *((letter, LEET_INSIDE) for letter in LEETSPEAK[char])]
+            readings = [(" ", SIGN_INSIDE), ("", SIGN_INSIDE), *((letter, LEET) for letter in LEETSPEAK[char])]
         elif char == "*":
             readings = [(" ", 0.0)]
         else:
-            cost = LEET_LEADING if place < letters[0] or char.isdigit() else LEET_TRAILING
+            cost = LEET if place < letters[0] or char.isdigit() else LEET_TRAILING
             readings = [(" ", 0.0), *((letter, cost) for letter in LEETSPEAK[char])]
         if place and char == written[place - 1]:
             readings.append(("", DROP_REPEAT))
