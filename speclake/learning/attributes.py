@@ -71,4 +71,4 @@ def _fit_number(history: DataFrame, target: Column) -> TokenModel:
 
 
 def _predict(model: TokenModel, devices: DataFrame) -> DataFrame:
-    return model.predict_repeated(devices, PREDICTORS, spec_tokens())
+    return model.predict(devices, PREDICTORS, spec_tokens())

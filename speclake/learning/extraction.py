@@ -44,13 +44,13 @@ def recover_spec_values(raw: DataFrame, min_confidence: float = 0.9) -> DataFram
     labelled = numbers.where(F.col("label").isNotNull())
     model = fit_classifier(labelled.select("tokens", "label", "weight"))
     ranges = labelled.groupBy("label").agg(F.min("number"), F.max("number")).toDF("prediction", "lowest", "highest")
-    known_units = [token for token in model.vectorizer.vocabulary if token.startswith(UNIT_TOKEN)]
 
     unit = F.col("tokens")[0]
-    convertible = unit.isin(known_units) | ~unit.rlike(rf"(?U)\A{UNIT_TOKEN}\p{{Alpha}}")
+    spare = model.with_known(numbers.where(~F.col("claimed")), "unit_is_known", unit)
+    convertible = spare.where(F.col("unit_is_known") | ~unit.rlike(rf"(?U)\A{UNIT_TOKEN}\p{{Alpha}}"))
     attribute, factor = (F.substring_index("prediction", "*", end) for end in (1, -1))
     guesses = (
-        join_lookup(model.predict(numbers.where(~F.col("claimed") & convertible)), materialize(ranges), ["prediction"])
+        join_lookup(model.predict(convertible, ["tokens"], F.col("tokens")), materialize(ranges), ["prediction"])
         .where(F.col("number").between(F.col("lowest"), F.col("highest")))
         .where(F.array_contains("missed", attribute) & (F.col("confidence") >= min_confidence))
         .withColumns({"attribute": attribute, "value": F.col("number") * factor.try_cast("double")})

@@ -26,7 +26,7 @@ def find_misplaced_fields(history: DataFrame, raw: DataFrame) -> DataFrame:
     tokens = F.array_distinct(words(digit_shape(F.col("value_text")))).alias("tokens")
     texts = text_cells(history).groupBy("column_name", "value_text").agg(F.count("*").alias("weight"))
     model = fit_classifier(texts.select(tokens, F.col("column_name").alias("label"), "weight"))
-    return model.predict_repeated(text_cells(raw), ["value_text"], tokens).select(
+    return model.predict(text_cells(raw), ["value_text"], tokens).select(
         "row_id",
         "column_name",
         F.col("prediction").alias("predicted_column"),

@@ -1,51 +1,89 @@
-"""Market segments of devices, by price, battery and screen."""
+"""Market segments of devices, by price, battery and screen.
+
+Spark ML draws its starting centres partition by partition, so its segments change with the way that the input is
+split. Here the draws are hashes of the points and all sums are exact, which makes every step repeatable.
+"""
+
+import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclake.catalogue.devices import device_rows, recency
-from speclake.functions.values import clamp
+from speclake.functions.values import on_grid, random_key
 from speclake.operators.sampling import DEFAULT_SEED
 from speclake.schemas import DEVICE_KEY
-from speclake.sources.scratch import materialize
+from speclake.session import local_table
+from speclake.sources.scratch import materialize, release
 
 DIMENSIONS = ("price_rupees", "battery_capacity", "display_height")
 
-# Points are merged on a grid of this spacing and reach, in standard deviations: at most 101^3 cells.
-GRID_STEP, GRID_REACH = 0.1, 5.0
+# Several starts share each pass over the points, until no centre of the best one moves by `TOLERANCE` deviations.
+STARTS, MAX_STEPS, TOLERANCE = 6, 50, 0.02
 
+Centres = dict[int, list[list[float]]]
 
-def device_segments(devices: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each device's `segment` from 1, by k-means on the standardized logarithms of its latest `DIMENSIONS`.
 
-    The centres are fitted on counts per grid cell. So the iterations cost the same for any number of devices, and
-    the result does not depend on how the input is split.
-    """
+def device_segments(devices: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each device's `segment` from 1, by k-means on the standardized logarithms of its latest `DIMENSIONS`."""
     points = _device_points(devices)
-    cell = F.transform("point", lambda z: F.round(clamp(z, -GRID_REACH, GRID_REACH) / GRID_STEP) * GRID_STEP)
-    # The grid is bounded, and one sorted partition makes the seeded choice of starting centres repeatable.
-    cells = materialize(points.groupBy(cell.alias("point")).count().repartition(1).sortWithinPartitions("point"))
-    if cells.isEmpty():
-        return points.select(*DEVICE_KEY, F.lit(1).alias("segment"))
+    weighted = materialize(points.groupBy("point").agg(F.count("*").alias("weight")))
+    centres = [] if weighted.isEmpty() else _improve(weighted, _draw_centres(weighted, segments, seed))
+    release(weighted)
+    return _with_nearest(points, {0: sorted(centres)}).select(*DEVICE_KEY, "segment")
+
+
+def _draw_centres(points: DataFrame, count: int, seed: int) -> Centres:
+    """k-means++: each start draws points with a chance in proportion to their squared distance from its centres."""
+    centres: Centres = {start: [] for start in range(STARTS)}
+    draw = (F.shiftrightunsigned(random_key(seed, "centre", "start", F.size("centres"), "point"), 12) + 0.5) / 2.0**52
+    chance = F.col("weight") * F.coalesce("distance", F.lit(1.0))
+    winner = F.max_by("point", chance / -F.log(draw))
+    for _ in range(count):
+        for start, point in _with_nearest(points, centres).where(chance > 0).groupBy("start").agg(winner).collect():
+            centres[start].append(point)
+    return centres
+
 
-    features = array_to_vector(F.col("point"))
-    k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=GRID_STEP / 10)
-    assigned = k_means.fit(cells.withColumn("features", features)).transform(points.withColumn("features", features))
-    return assigned.select(*DEVICE_KEY, (F.col("prediction") + 1).alias("segment"))
+def _improve(points: DataFrame, centres: Centres) -> list[list[float]]:
+    """Lloyd's steps for all starts at once; gives the centres of the start that ends with the least error."""
+    weight = F.col("weight")
+    mean = F.array(*[F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in range(len(DIMENSIONS))])
+    error = F.sum(on_grid(F.col("distance"), 20) * weight)
+    for _ in range(MAX_STEPS):
+        errors, moves = dict.fromkeys(centres, 0.0), dict.fromkeys(centres, 0.0)
+        clusters = _with_nearest(points, centres).groupBy("start", "segment").agg(mean, error)
+        for start, segment, centre, own_error in clusters.collect():
+            errors[start] += own_error
+            moves[start] = max(moves[start], math.dist(centre, centres[start][segment - 1]))
+            centres[start][segment - 1] = centre
+        best = min(errors, key=errors.get)
+        if moves[best] < TOLERANCE:
+            break
+    return centres[best]
+
+
+def _with_nearest(points: DataFrame, centres: Centres) -> DataFrame:
+    """Each point once per `start`, with the number of its nearest centre, `segment`, and the squared `distance`."""
+
+    def squared_distance(centre: Column) -> Column:
+        return sum((centre[axis] - F.col("point")[axis]) ** 2 for axis in range(len(DIMENSIONS)))
+
+    table = local_table(points.sparkSession, centres.items(), "start int, centres array<array<double>>")
+    tried = points.withColumn("start", F.explode(F.lit(list(centres)))).join(F.broadcast(table), "start")
+    measured = tried.withColumn("distances", F.transform("centres", squared_distance))
+    least = F.array_min("distances")
+    return measured.withColumns({"distance": least, "segment": F.array_position("distances", least).cast("int")})
 
 
 def _device_points(devices: DataFrame) -> DataFrame:
     """Each measured device's `point`: the logarithms of its `DIMENSIONS`, scaled to mean 0 and variance 1."""
     measured = device_rows(devices).where(" AND ".join(f"{name} > 0" for name in DIMENSIONS))
-    logs = F.struct(*[F.log(name).alias(name) for name in DIMENSIONS])
+    logs = F.struct(*[on_grid(F.log(name), 20).alias(name) for name in DIMENSIONS])
     latest = measured.groupBy(*DEVICE_KEY).agg(F.max_by(logs, recency()).alias("logs"))
     latest = materialize(latest.select(*DEVICE_KEY, "logs.*"))
-    moments = latest.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in DIMENSIONS]).first()
-
-    def scaled(name: str, mean: float | None, deviation: float | None) -> Column:
-        return (F.col(name) - mean) / deviation if deviation and deviation > 1e-9 else F.lit(0.0)
-
-    point = F.array(*[scaled(name, *moment) for name, moment in zip(DIMENSIONS, moments)])
-    return latest.select(*DEVICE_KEY, point.alias("point"))
+    means = latest.agg(*map(F.avg, DIMENSIONS)).first()
+    centred = [F.col(name) - (mean or 0.0) for name, mean in zip(DIMENSIONS, means)]
+    variances = latest.agg(*[F.avg(on_grid(value * value, 20)) for value in centred]).first()
+    scaled = [value * (variance**-0.5 if variance else 0.0) for value, variance in zip(centred, variances)]
+    return latest.select(*DEVICE_KEY, F.array(*[on_grid(value, 20) for value in scaled]).alias("point"))

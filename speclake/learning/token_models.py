@@ -1,82 +1,141 @@
-"""Spark ML models over rows that are described by an array of `tokens`.
+"""Linear models over rows that are described by an array of `tokens`.
 
-Equal examples are merged into one weighted row first. Both kinds of model are then fitted from sums, without
-iterations or random choices, so training takes a fixed number of passes and a rerun gives the same model.
-Unknown tokens are ignored, so no row ever fails to get a prediction.
+Equal examples are merged into one weighted row first. Both kinds of model are then fitted from exact sums, so training
+takes a fixed number of passes and a rerun gives the same model. Every token that was seen gets its weights, which
+stay in a table that rows are joined to. Unknown tokens are ignored, so no row ever fails to get a prediction.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PredictionModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from speclake.functions.values import on_grid
 from speclake.operators.joins import join_lookup
-from speclake.session import collect_bounded
-from speclake.sources.scratch import materialize
+from speclake.session import collect_bounded, shuffle_partitions
+from speclake.sources.scratch import materialize, release
 
-# These bound the size of a model, which every task receives. A regression's sums grow with the square of its tokens.
-REGRESSION_TOKENS = 1500
-CLASSIFIER_TOKENS = 20_000
 MAX_LABELS = 1000
+# A regression is solved from one sum for each two tokens that occur together. More of them raise an error.
+MAX_TOKEN_PAIRS = 20_000_000
 
-# Each coefficient is pulled towards 0 with the weight of about this many rows.
+# Each coefficient is pulled towards 0 with the weight of this many rows, and each count is raised by `SMOOTHING`.
 RIDGE_ROWS = 2.0
+SMOOTHING = 0.1
+
+# The key of a token that every example has. It sorts before all others.
+INTERCEPT = -(2**63)
 
 
 @dataclass(frozen=True)
 class TokenModel:
-    """A fitted regression or, if it has `labels`, a classifier."""
+    """A regression or, if it has `labels`, a classifier with one score for each.
+
+    `weights` has a row for each `token`'s hash with the `weights` that it adds to the scores' `intercepts`.
+    """
 
-    vectorizer: CountVectorizerModel
-    model: PredictionModel
+    weights: DataFrame
+    intercepts: Sequence[float]
     labels: list[str] | None = None
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction` to rows that have `tokens`; a classifier also adds its `confidence` from 0 to 1."""
-        scored = self.model.transform(self.vectorizer.transform(rows))
+    def predict(self, rows: DataFrame, inputs: Sequence[str], tokens: Column) -> DataFrame:
+        """Add `prediction` and, for a classifier, its `confidence` from 0 to 1.
+
+        `tokens` are made from the columns `inputs`. Rows that are equal in those are scored once.
+        """
+        key = F.struct(*inputs).alias("_inputs")
+        cases = rows.select(*inputs).distinct().select(key, _token_keys(tokens), F.monotonically_increasing_id())
+        cases = materialize(cases.toDF("_inputs", "tokens", "case"))
+        held = cases.select("case", F.explode_outer("tokens").alias("token"))
+        sums = [F.zeroifnull(F.sum(on_grid(F.col("weights")[n], 30))) + base for n, base in enumerate(self.intercepts)]
+        scored = join_lookup(held, self.weights, ["token"], "left").groupBy("case").agg(F.array(*sums).alias("scores"))
+        predictions = materialize(cases.join(scored, "case").select("_inputs", *self._outcome(F.col("scores"))))
+        release(cases)
+        return join_lookup(rows.select("*", key), predictions, ["_inputs"], "left").drop("_inputs")
+
+    def with_known(self, rows: DataFrame, name: str, token: Column) -> DataFrame:
+        """Add a column that tells whether `token` occurred in training."""
+        known = self.weights.select(F.col("token").alias("_token"), F.lit(True).alias(name))
+        marked = join_lookup(rows.withColumn("_token", F.xxhash64(token)), known, ["_token"], "left")
+        return marked.fillna(False, [name]).drop("_token")
+
+    def _outcome(self, scores: Column) -> list[Column]:
         if self.labels is None:
-            return scored.select(*rows.columns, "prediction")
-        label = F.lit(self.labels)[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-        return scored.select(*rows.columns, label.alias("prediction"), confidence.alias("confidence"))
-
-    def predict_repeated(self, rows: DataFrame, inputs: Sequence[str], tokens: Column) -> DataFrame:
-        """Add `prediction` to rows whose `inputs`, from which `tokens` are made, repeat a lot: each is scored once."""
-        keyed = rows.withColumn("_inputs", F.struct(*inputs))
-        distinct = rows.select(*inputs).distinct().select(F.struct(*inputs).alias("_inputs"), tokens.alias("tokens"))
-        predictions = materialize(self.predict(distinct).select("_inputs", "prediction"))
-        return join_lookup(keyed, predictions, ["_inputs"], "left").drop("_inputs")
+            return [scores[0].alias("prediction")]
+        best = F.array_max(scores)
+        label = F.element_at(F.lit(self.labels), F.array_position(scores, best).cast("int"))
+        odds = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - best))
+        return [label.alias("prediction"), (1 / odds).alias("confidence")]
 
 
 def fit_regression(examples: DataFrame) -> TokenModel:
-    """Ridge regression on rows of `tokens`, a numeric `label` and a `weight`."""
-    examples = materialize(examples)
-    vectorizer, heaviest = _vectorizer(examples, REGRESSION_TOKENS)
-    ridge = LinearRegression(solver="normal", weightCol="weight", standardization=False, regParam=RIDGE_ROWS / heaviest)
-    return TokenModel(vectorizer, ridge.fit(vectorizer.transform(examples)))
+    """Ridge regression on rows of a few dozen `tokens`, a numeric `label` and a `weight`."""
+    spark = examples.sparkSession
+    keys = F.sort_array(F.array_append(_token_keys(F.col("tokens")), INTERCEPT))
+    keyed = examples.withColumn("tokens", keys).repartition(shuffle_partitions(spark), "tokens")
+    firsts = keyed.select("*", F.posexplode("tokens").alias("index", "first"))
+    pairs = firsts.withColumn("second", F.explode(F.slice("tokens", F.col("index") + 1, F.size("tokens"))))
+    sums = pairs.groupBy("first", "second").agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label")))
+    table = sums.limit(MAX_TOKEN_PAIRS + 1).toArrow().sort_by([("first", "ascending"), ("second", "ascending")])
+    if not table.num_rows:
+        raise ValueError("There are no examples to learn from.")
+    if table.num_rows > MAX_TOKEN_PAIRS:
+        raise ValueError(f"Expected at most {MAX_TOKEN_PAIRS:,} pairs of tokens, but found more.")
+
+    first, second, together, label_sums = (values.to_numpy() for values in table.columns)
+    tokens, targets = first[first == second], label_sums[first == second]
+    weights = _solve_ridge(tokens.searchsorted(first), tokens.searchsorted(second), together, targets)
+    fitted = spark.createDataFrame(pa.table({"token": tokens[1:], "weights": weights[1:]}))
+    return TokenModel(fitted.withColumn("weights", F.array("weights")), [float(weights[0])])
 
 
 def fit_classifier(examples: DataFrame) -> TokenModel:
-    """Naive Bayes on rows of `tokens`, a text `label` and a `weight`."""
-    examples = materialize(examples)
-    vectorizer, _ = _vectorizer(examples, CLASSIFIER_TOKENS)
-    labels = sorted(row.label for row in collect_bounded(examples.select("label").distinct(), MAX_LABELS, "labels"))
-    indexed = examples.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1.0)
-    model = NaiveBayes(weightCol="weight", smoothing=0.1).fit(vectorizer.transform(indexed))
-    return TokenModel(vectorizer, model, labels)
-
-
-def _vectorizer(examples: DataFrame, size: int) -> tuple[CountVectorizerModel, float]:
-    """A vectorizer for the `size` heaviest tokens, and the weight of the heaviest."""
-    weights = examples.select(F.explode("tokens").alias("token"), "weight").groupBy("token").agg(F.sum("weight"))
-    top = weights.toDF("token", "weight").orderBy(F.desc("weight"), "token").take(size)
-    if not top:
+    """Multinomial naive Bayes on rows of `tokens`, a text `label` and a `weight`."""
+    held = examples.withColumn("token", F.explode(F.array_append(_token_keys(F.col("tokens")), INTERCEPT)))
+    counts = materialize(held.groupBy("token", "label").agg(F.sum("weight").alias("count")))
+    is_token, count = F.col("token") != INTERCEPT, F.col("count")
+    figures = [F.sum(F.when(~is_token, count)).alias("rows"), F.sum(count * is_token.cast("int")).alias("held")]
+    labels = sorted(collect_bounded(counts.groupBy("label").agg(*figures), MAX_LABELS, "labels"))
+    if not labels:
         raise ValueError("There are no examples to learn from.")
-    vocabulary = [row.token for row in top]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True), top[0].weight
+
+    counted = counts.where(is_token)
+    vocabulary = counted.select("token").distinct().count()
+
+    def likelihood(label: str, total: int) -> Column:
+        own = F.zeroifnull(F.sum(F.when(F.col("label") == label, count)))
+        return F.log((own + SMOOTHING) / (total + SMOOTHING * vocabulary))
+
+    likelihoods = F.array(*[likelihood(row.label, row.held) for row in labels])
+    weights = materialize(counted.groupBy("token").agg(likelihoods.alias("weights")))
+    release(counts)
+    return TokenModel(weights, [math.log(row.rows + SMOOTHING) for row in labels], [row.label for row in labels])
+
+
+def _token_keys(tokens: Column) -> Column:
+    return F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(token)))
+
+
+def _solve_ridge(rows: np.ndarray, columns: np.ndarray, upper: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Solve the sparse normal equations, given by their upper triangle, by preconditioned conjugate gradients."""
+    size, on_diagonal = len(targets), rows == columns
+    diagonal = upper[on_diagonal] + RIDGE_ROWS * (np.arange(size) > 0)
+    rows, columns, upper = rows[~on_diagonal], columns[~on_diagonal], upper[~on_diagonal]
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        halves = np.bincount(rows, upper * vector[columns], size) + np.bincount(columns, upper * vector[rows], size)
+        return halves + diagonal * vector
+
+    solution, residual, direction = np.zeros(size), targets.astype(float), targets / diagonal
+    error = first_error = residual @ direction
+    while error > 1e-20 * first_error:
+        image = times(direction)
+        stride = error / (direction @ image)
+        solution, residual = solution + stride * direction, residual - stride * image
+        error, last_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / last_error * direction
+    return solution

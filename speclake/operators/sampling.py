@@ -11,9 +11,6 @@ from speclake.sources.scratch import materialize
 
 DEFAULT_SEED = 42
 
-# Up to this many rows are drawn by keeping each partition's best; a larger draw shuffles the whole table.
-SMALL_DRAW = 1000
-
 
 def shuffle_rows(table: DataFrame, identity: Sequence[str], seed: int, name: str = "position") -> DataFrame:
     """Number the rows, which `identity` tells apart, from 1 without gaps in a uniformly random order."""
@@ -21,12 +18,11 @@ def shuffle_rows(table: DataFrame, identity: Sequence[str], seed: int, name: str
 
 
 def sample_values(table: DataFrame, name: str, count: int, seed: int) -> DataFrame:
-    """Draw `count` of a column's distinct non-null values, all equally likely, with their `position` in the draw."""
-    values = table.select(name).dropna().distinct()
-    if count <= SMALL_DRAW:
-        drawn = top_per_group(values, [], [random_key(seed, "value", name), name], count, "position")
-    else:
-        drawn = shuffle_rows(values, [name], seed).where(F.col("position") <= count)
+    """Draw `count` of a column's distinct non-null values, all equally likely, with their `position` in the draw.
+
+    Under one seed, a draw is the start of every larger one.
+    """
+    drawn = shuffle_rows(table.select(name).dropna().distinct(), [name], seed).where(F.col("position") <= count)
     drawn = materialize(drawn.select(F.col("position").cast("bigint"), name))
     available = drawn.count()
     if available < count:

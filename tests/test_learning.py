@@ -12,6 +12,7 @@ from speclake.learning.fields import TEXT_FIELDS, find_misplaced_fields
 from speclake.learning.outcomes import score_held_out_matches
 from speclake.learning.segments import DIMENSIONS, device_segments
 from speclake.learning.suspects import score_listings
+from speclake.learning.token_models import fit_classifier, fit_regression
 from speclake.operators.loads import split_latest_load
 from speclake.schemas import DEVICE_KEY
 from speclake.session import local_table
@@ -146,3 +147,21 @@ def test_learning_needs_examples(spark, small):
     rows = read_table(spark, small, "standardized_devices")
     with pytest.raises(ValueError, match="no examples"):
         predict_prices(rows.limit(0), rows)
+
+
+def test_every_category_is_learned_however_many_there_are(spark):
+    def predictions(fit, count: int, label: str) -> pd.DataFrame:
+        examples = spark.range(count).selectExpr("array(string(id), 'all') tokens", f"{label} label", "999 weight")
+        return frame(fit(examples).predict(examples, ["tokens"], F.col("tokens")))
+
+    numbers = predictions(fit_regression, 2000, "double(id % 7)")
+    assert np.allclose(numbers.prediction, numbers.label, atol=0.01)
+    classes = predictions(fit_classifier, 25_000, "string(id % 3)")
+    assert (classes.prediction == classes.label).all()
+
+
+def test_far_outliers_keep_their_distance(spark):
+    prices = "CASE id WHEN 0 THEN 1e9 WHEN 1 THEN 1e17 ELSE 100 + id % 2 END AS price_rupees"
+    fixed = ["DATE'2024-01-01' AS load_date", "'A' AS mobile_brand", "1 AS battery_capacity", "1 AS display_height"]
+    devices = spark.range(2000).selectExpr("id AS row_id", "string(id) AS mobile_model", prices, *fixed)
+    assert sorted(frame(device_segments(devices, segments=3)).segment.value_counts()) == [1, 1, 1998]
