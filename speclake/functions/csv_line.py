@@ -12,6 +12,14 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
 # One quoted or bare field and its comma. \G ends the search at the first field that is neither.
 FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
+# Whole fields and then a quoted one that is not closed.
+OPEN_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record that starts with this line goes on after it."""
+    return line.rlike(OPEN_RECORD)
+
 
 def split_fields(line: Column) -> Column:
     """A line's fields, still quoted, up to the first one with broken quoting."""

@@ -29,7 +29,7 @@ OS_KEYWORDS = ("RTOS", "KAI", "SYMBIAN", "ANDROID", "IOS", "HARMONYOS")
 
 
 class NumberRule(NamedTuple):
-    """Reads the number in front of `unit` from a listing's `field`, provided that `guard` occurs there too."""
+    """Reads the number in front of `unit` from a listing's `field`, provided that a digit precedes `guard`."""
 
     field: str
     unit: str
@@ -39,12 +39,12 @@ class NumberRule(NamedTuple):
     def read(self, text: Column) -> Column:
         """The rule's value; null where it does not match or the number overflows."""
         number = decimal_before(text, self.unit) if self.decimal else integer_before(text, self.unit)
-        return F.when(text.rlike(CASELESS + self.guard), number) if self.guard else number
+        return F.when(text.rlike(rf"{CASELESS}\d{self.guard}"), number) if self.guard else number
 
     def matches(self, text: Column) -> Column:
         """Whether the text has the rule's wording, however large its number is."""
         found = text.rlike(rf"{CASELESS}[0-9]\s?{self.unit}")
-        return found & text.rlike(CASELESS + self.guard) if self.guard else found
+        return found & text.rlike(f"{CASELESS}[0-9]{self.guard}") if self.guard else found
 
 
 # The numeric attributes and the unit patterns that mark them.
@@ -54,7 +54,7 @@ NUMBER_RULES = {
     "storage_hdd": NumberRule("storage", r"[GM]B\s?inbuilt"),
     "battery_capacity": NumberRule("battery", "mAh"),
     "battery_watts": NumberRule("battery", "W"),
-    "display_inch": NumberRule("display", "inches", guard=r"[0-9]\s? inches"),
+    "display_inch": NumberRule("display", "inches", guard=r"\s? inches"),
     "display_hz": NumberRule("display", "Hz"),
     "display_width": NumberRule("display", "x"),
     "display_height": NumberRule("display", "px"),
@@ -130,6 +130,11 @@ def processor_core(processor: Column) -> Column:
     return word_before(processor, "Core", default="Unknown")
 
 
+def names_cores(processor: Column) -> Column:
+    """Whether the text has a word before `Core`."""
+    return processor.rlike(rf"{CASELESS}\b\w++\s++CORE\b")
+
+
 def battery_fast_charge(battery: Column) -> Column:
     """`t` if the text says `fast charging` in any case, else `f`."""
     return F.when(normalize_case(battery).contains("FAST CHARGING"), "t").when(battery.isNotNull(), "f")

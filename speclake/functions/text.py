@@ -1,6 +1,8 @@
 """General builders that read numbers, words and keywords out of free text."""
 
+import sys
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +32,11 @@ def normalize_case(text: Column) -> Column:
     return F.upper(text)
 
 
+def ascii_digits(text: Column) -> Column:
+    """The text with the decimal digits of all scripts, such as `５` and `५`, written as 0 to 9."""
+    return F.translate(text, *_other_digits())
+
+
 def extract(text: Column, pattern: str, group: int = 1) -> Column:
     """A group of the leftmost match; null if there is none. Casting Spark's empty result costs an exception."""
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
@@ -37,12 +44,12 @@ def extract(text: Column, pattern: str, group: int = 1) -> Column:
 
 def integer_before(text: Column, unit: str) -> Column:
     """The leftmost run of digits in front of the pattern `unit`; null if there is none or it overflows."""
-    return extract(text, rf"{CASELESS}{WHOLE_NUMBER}\s?{unit}").try_cast("bigint")
+    return ascii_digits(extract(text, rf"{CASELESS}{WHOLE_NUMBER}\s?{unit}")).try_cast("bigint")
 
 
 def decimal_before(text: Column, unit: str) -> Column:
     """The leftmost number, with its fraction, in front of the pattern `unit`; null if there is none."""
-    number = extract(text, rf"{CASELESS}{DECIMAL_NUMBER}\s?{unit}").try_cast("double")
+    number = ascii_digits(extract(text, rf"{CASELESS}{DECIMAL_NUMBER}\s?{unit}")).try_cast("double")
     return F.nullif(number, F.lit(float("inf")))
 
 
@@ -62,3 +69,10 @@ def first_keyword(text: Column, keywords: Sequence[str], *, ignore_case: bool =
 def digit_shape(text: Column) -> Column:
     """The text with every run of digits replaced by `9`, so that texts of one wording compare equal."""
     return F.regexp_replace(text, "[0-9]+", "9")
+
+
+@cache
+def _other_digits() -> tuple[str, str]:
+    """Unicode's decimal digits beyond ASCII, and their values."""
+    digits = "".join(filter(str.isdecimal, map(chr, range(128, sys.maxunicode))))
+    return digits, "".join(str(int(digit)) for digit in digits)

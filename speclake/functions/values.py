@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
-from speclake.functions.text import strip
+from speclake.functions.text import ascii_digits, strip
 
 # The types that text can be inferred to have, each able to hold the values of those before it.
 INFERRED_TYPES = ("empty", "bigint", "double", "string")
@@ -26,14 +26,16 @@ def to_number(value: Column) -> Column:
 
 
 def to_integer(text: Column) -> Column:
-    """Text as a 64-bit integer, ignoring outer white space; null if it is anything else."""
-    return F.regexp_substr(strip(text), F.lit(r"\A[+-]?[0-9]+\z")).try_cast("bigint")
+    """Digits of any script as a 64-bit integer, ignoring outer white space; null for any other text."""
+    return ascii_digits(F.regexp_substr(strip(text), F.lit(r"(?U)\A[+-]?\d+\z"))).try_cast("bigint")
 
 
 def from_text(text: Column, kind: DataType) -> Column:
     """Text as `kind`, else null. `8.0` counts as whole: other tools write integers so in columns with gaps."""
+    if isinstance(kind, (DoubleType, FloatType)):
+        return to_number(text).cast(kind)
     if isinstance(kind, IntegralType):
-        text = F.when(text.endswith(".0"), F.substring_index(text, ".", 1)).otherwise(text)
+        text = F.when(text.endswith(".0"), F.regexp_replace(text, r"\A([+-]?[0-9]++)\.0\z", "$1")).otherwise(text)
     return text.try_cast(kind)
 
 

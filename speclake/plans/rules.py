@@ -14,28 +14,56 @@ from speclake.schemas import device_schema
 from speclake.session import collect_bounded
 from speclake.sources.tables import read_table
 
-# The brands accepted by default, in the order of their code prefixes, 001 to 037.
-DEFAULT_BRANDS = """
-    SAMSUNG APPLE XIAOMI VIVO REALME MOTOROLA ONEPLUS OPPO POCO TECNO
-    INFINIX IQOO HONOR NOKIA ITEL LAVA NUBIA GOOGLE ASUS SONY
-    NOTHING JIO MEIZU IKALL HUAWEI SNEXIAN BLACKVIEW DUOQIN REDMI ULEFONE
-    GIONEE HTC CELLECOR BLACKZONE DOCOSS DOOGEE FAIRPHONE
-""".split()
+# The brands accepted by default and their code prefixes. Stored codes hold these, so a prefix is never reassigned.
+DEFAULT_PREFIXES = {
+    "SAMSUNG": "001",
+    "APPLE": "002",
+    "XIAOMI": "003",
+    "VIVO": "004",
+    "REALME": "005",
+    "MOTOROLA": "006",
+    "ONEPLUS": "007",
+    "OPPO": "008",
+    "POCO": "009",
+    "TECNO": "010",
+    "INFINIX": "011",
+    "IQOO": "012",
+    "HONOR": "013",
+    "NOKIA": "014",
+    "ITEL": "015",
+    "LAVA": "016",
+    "NUBIA": "017",
+    "GOOGLE": "018",
+    "ASUS": "019",
+    "SONY": "020",
+    "NOTHING": "021",
+    "JIO": "022",
+    "MEIZU": "023",
+    "IKALL": "024",
+    "HUAWEI": "025",
+    "SNEXIAN": "026",
+    "BLACKVIEW": "027",
+    "DUOQIN": "028",
+    "REDMI": "029",
+    "ULEFONE": "030",
+    "GIONEE": "031",
+    "HTC": "032",
+    "CELLECOR": "033",
+    "BLACKZONE": "034",
+    "DOCOSS": "035",
+    "DOOGEE": "036",
+    "FAIRPHONE": "037",
+}
 
 # A prefix has three digits, so the brand list is always small enough to be a literal in the plan.
 MAX_BRANDS = 1000
 
 
-def default_prefixes() -> dict[str, str]:
-    """The code prefix of each of the `DEFAULT_BRANDS`."""
-    return {brand: f"{number:03d}" for number, brand in enumerate(DEFAULT_BRANDS, 1)}
-
-
 @dataclass(frozen=True)
 class Rules:
     """`prefixes` maps each accepted, upper-case brand to its code prefix. `corrected` picks the parsing mode."""
 
-    prefixes: Mapping[str, str] = field(default_factory=default_prefixes)
+    prefixes: Mapping[str, str] = field(default_factory=DEFAULT_PREFIXES.copy)
     corrected: bool = False
 
     @classmethod

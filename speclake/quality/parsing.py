@@ -1,10 +1,10 @@
-"""How well the number rules fit the suppliers' wording."""
+"""How well the extraction rules fit the suppliers' wording."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclake.functions.corrected import corrected_attributes
-from speclake.functions.specs import NUMBER_RULES, standard_attributes
+from speclake.functions.specs import NUMBER_RULES, names_cores, standard_attributes
 from speclake.functions.text import digit_shape
 from speclake.functions.values import safe_ratio
 from speclake.operators.columns import cells
@@ -63,8 +63,9 @@ def _rows_where(condition: Column) -> Column:
 
 
 def _rule_outcomes(raw: DataFrame, group: list[str]) -> DataFrame:
-    """Whether each distinct text `matched` each number rule of its field."""
+    """Whether each distinct text `matched` each extraction rule of its field."""
     tests = {name: (rule.field, rule.matches(F.col(rule.field))) for name, rule in NUMBER_RULES.items()}
+    tests["processor_core"] = "processor", names_cores(F.col("processor"))
     return _per_distinct_text(raw, group, tests).withColumnRenamed("outcome", "matched")
 
 

@@ -183,6 +183,9 @@ _RULE_OUTCOMES = " UNION ALL ".join(
         FROM raw_devices"""
     for name, unit in _UNITS.items()
 )
+_RULE_OUTCOMES += rf"""
+UNION ALL SELECT row_id, load_date, 'processor_core', processor,
+    regexp_matches(processor, '(?i)[\pL\pN\pM_]{SPACE}+CORE(?:[^\pL\pN\pM_]|$)') FROM raw_devices"""
 
 SPEC_PARSE_COVERAGE = f"""
 SELECT load_date, attribute, count(*) - count(field) AS null_rows,
