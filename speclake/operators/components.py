@@ -1,13 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speclake.functions.values import random_key
 from speclake.operators.joins import join_lookup
-from speclake.sources.scratch import materialize, release
+from speclake.sources.scratch import materialize, materialize_result, release
 
 
 def connected_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, known: DataFrame | None = None) -> Da
     steps: list[DataFrame] = []
     while not steps or not links.isEmpty():
         steps.append(materialize(_choose_labels(links, step=len(steps))))
-        contracted = materialize(_contract(links, steps[-1]))
+        contracted = materialize_result(partial(_contract, links, steps[-1]))
         release(links)
         links = contracted
     release(links)

@@ -6,13 +6,14 @@ of the passes. All vectors stay in Spark as columns; only their dot products, a
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from speclake.functions.values import on_grid
-from speclake.sources.scratch import materialize
+from speclake.sources.scratch import materialize_result, release
 
 # Moves that are remembered for mixing, and accepted steps that a new one is measured against.
 MEMORY = 10
@@ -27,6 +28,7 @@ def solve(
     `terms` maps a table of `node` and `x` to rows of `node`, `residual`, `slope` and `loss`, which are summed per
     node. `merit` is an expression over these sums whose total falls when the nodes move a small way along
     `residual / slope`. A mixed step that makes it worse is replaced by such a plain move, halved until it helps.
+    At most two node tables are stored at any time.
     """
     if start.isEmpty():
         return start
@@ -34,24 +36,27 @@ def solve(
     point = start.withColumns({"targets": no_history, "errors": no_history})
     sums = [F.sum(on_grid(F.col(name), 30)).alias(name) for name in ("residual", "slope", "loss")]
     history, metrics = _history_columns(), _metrics(merit)
-    accepted, merits, products, stride = None, [], np.zeros((0, 0)), 1.0
+    accepted, merits, products, stride = point, [], np.zeros((0, 0)), 1.0
+
+    def evaluate(at: DataFrame, observation: Observation) -> DataFrame:
+        evaluated = terms(at.select("node", "x")).groupBy("node").agg(*sums).join(at, "node")
+        return evaluated.withColumns(history).observe(observation, *metrics).select("node", "x", *history)
 
     for _ in range(max_steps):
-        evaluated = terms(point.select("node", "x")).groupBy("node").agg(*sums).join(point, "node")
-        observation = Observation()
-        observed = evaluated.withColumns(history).observe(observation, *metrics)
-        state = materialize(observed.select("node", "x", *history))
-        found = observation.get
+        observed = Observation()
+        state = materialize_result(partial(evaluate, point, observed))
+        found = observed.get
         if found["largest"] <= tolerance:
+            release(accepted)
             return state.select("node", "x")
         if not merits or found["merit"] <= max(merits[-PATIENCE:]) * (1 + 1e-9):
+            release(accepted)
             accepted, products, stride = state, _with_newest(products, found), 1.0
             merits.append(found["merit"])
-        elif len(products) > 1:
-            # The mix failed: forget it and take the last accepted point's own move.
-            products = products[:1, :1]
         else:
-            stride /= 2
+            # Forget a mix that failed and take the last accepted point's own move. If that failed too, halve it.
+            release(state)
+            products, stride = products[:1, :1], stride if len(products) > 1 else stride / 2
         point = accepted.withColumn("x", _mixed_point(_mixing_weights(products), stride))
     raise RuntimeError(f"The largest residual is still {found['largest']} after {max_steps} steps.")
 

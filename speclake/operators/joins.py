@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 
@@ -38,8 +39,12 @@ def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     The size of a stored or local table is known. That of a derived table is an upper estimate, so
     `materialize` one that may be much smaller than its inputs.
     """
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= (max_bytes or table.sparkSession._jconf.autoBroadcastJoinThreshold())
+    spark = table.sparkSession
+    limit = max_bytes or _bytes_in(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if limit < 0:
+        return False
+    ((plan,),) = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).collect()
+    return _bytes_in(plan.partition("sizeInBytes=")[2]) <= limit
 
 
 def join_lookup(
@@ -76,10 +81,19 @@ def join_lookup(
 
 
 def assemble_attributes(base: DataFrame, parts: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Widen a table with attribute tables that have at most one row for each value of its unique key."""
+    """Widen a table with attribute tables that have at most one row for each value of its unique key.
+
+    Parts that are already partitioned and sorted on the key, such as bucketed tables, are merged without a shuffle.
+    """
     return reduce(lambda wide, part: wide.join(part, list(key), "left"), parts, base)
 
 
+def _bytes_in(size: str) -> float:
+    """The size that a text begins with, as settings (`10m`) and plans (`1.5 KiB`, `1.2E+22 B`) write it."""
+    number, unit = re.match(r"\s*(-?[\d.]+(?:e\+\d+)?)\s*([kmgtpe]?)", size.lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(unit)
+
+
 def _key_hash(on: Sequence[str]) -> Column:
     # Hashing the keys as text makes an int on one side agree with a bigint on the other.
     return F.xxhash64(*[F.col(name).cast("string") for name in on]).alias("_key_hash")

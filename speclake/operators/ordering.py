@@ -6,7 +6,7 @@ of block totals, which is in turn windowed within the next coarser blocks. No ta
 direct contents at a time, the rows are shuffled once, and the result does not depend on partitioning.
 
 The input is read twice, for its rows and for the totals. Spark shares a shuffle between the two only if both need
-all of it, so `materialize` an aggregate that has other figures besides its order keys.
+all of it, so `materialize` an aggregate that has other figures besides its order keys; `id_order` does so itself.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,9 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speclake.functions.values import random_key
+from speclake.session import shuffle_partitions
+from speclake.sources.scratch import materialize
 
 Aggregate = Callable[[str], Column]
 
+# Blocks are dealt to tasks by a hash. With several for each task, chance pile-ups stay small.
+RANGES_PER_TASK = 4
+
 
 class Order(NamedTuple):
     """Ascending order by `blocks`, from coarse to fine, and then by `keys`, which must leave no ties."""
@@ -27,13 +32,21 @@ class Order(NamedTuple):
     keys: Sequence[Column | str]
 
 
-def id_order(id_column: str, after: Sequence[Column | str] = ()) -> Order:
-    """Order by the few-valued `after` keys, then by a unique 64-bit integer, however sparse it is.
+class IdOrder(NamedTuple):
+    """An order whose blocks are yet to be taken from the data; see `id_order`."""
+
+    id_column: str
+    after: Sequence[Column | str]
+    like: DataFrame | None
+
 
-    An inner block holds at most 2^14 rows, an outer block at most 2^25 inner ones, and 2^25 outer ones cover all ids.
+def id_order(id_column: str, after: Sequence[Column | str] = (), like: DataFrame | None = None) -> IdOrder:
+    """Order by the few-valued `after` keys, then by a unique 64-bit integer, however sparse or clustered it is.
+
+    The blocks are ranges of ids with about equally many rows, a few for each task. To find them, the table is stored
+    first. That is saved if `like` gives a table that is cheap to scan and whose ids are spread alike.
     """
-    outer = F.struct(*after, F.shiftright(F.col(id_column).cast("bigint"), 39))
-    return Order([outer, F.shiftright(id_column, 14)], [id_column])
+    return IdOrder(id_column, after, like)
 
 
 def random_order(seed: int, identity: Sequence[str], blocks: Column | int = 1 << 16) -> Order:
@@ -47,7 +60,7 @@ def with_preceding(
     name: str,
     value: Column,
     aggregate: Aggregate,
-    order: Order,
+    order: Order | IdOrder,
     group: Sequence[str] = (),
     overall: str | None = None,
 ) -> DataFrame:
@@ -55,6 +68,9 @@ def with_preceding(
 
     If `overall` names a column, it receives the aggregate over the whole group.
     """
+    if isinstance(order, IdOrder):
+        table = materialize(table) if order.like is None else table
+        order = _in_ranges(order, table if order.like is None else order.like)
     levels = [f"_level_{depth}" for depth in range(len(order.blocks))]
     rows = table.withColumns({"_value": value, **dict(zip(levels, order.blocks))})
     scanned = _scan(rows, aggregate, group, levels, order.keys)
@@ -63,7 +79,12 @@ def with_preceding(
 
 
 def with_total_before(
-    table: DataFrame, name: str, weight: Column, order: Order, group: Sequence[str] = (), overall: str | None = None
+    table: DataFrame,
+    name: str,
+    weight: Column,
+    order: Order | IdOrder,
+    group: Sequence[str] = (),
+    overall: str | None = None,
 ) -> DataFrame:
     """Add the sum of `weight` over the group's earlier rows; 0 for the first."""
     summed = with_preceding(table, name, weight, F.sum, order, group, overall)
@@ -71,7 +92,7 @@ def with_total_before(
 
 
 def with_row_number(
-    table: DataFrame, name: str, order: Order, group: Sequence[str] = (), size: str | None = None
+    table: DataFrame, name: str, order: Order | IdOrder, group: Sequence[str] = (), size: str | None = None
 ) -> DataFrame:
     """Number each group's rows from 1 without gaps. If `size` names a column, it receives the group's row count."""
     return with_total_before(table, name, F.lit(1), order, group, size).withColumn(name, F.col(name) + 1)
@@ -99,6 +120,22 @@ def report_order(value_text: Column) -> list[Column]:
     return [value_text.try_cast("double").asc_nulls_last(), value_text]
 
 
+def _in_ranges(order: IdOrder, ids: DataFrame) -> Order:
+    """Cut the ids at their quantiles. The borders are fixed in the plan, so a retried task finds the same blocks."""
+    count = RANGES_PER_TASK * shuffle_partitions(ids.sparkSession)
+    shares = F.expr(f"array({', '.join(f'{part / count}D' for part in range(1, count))})")
+    quantiles = F.percentile_approx(F.col(order.id_column).cast("bigint"), shares, max(4 * count, 1000))
+    borders = sorted(set(ids.agg(quantiles).first()[0] or [0]))
+    listed = F.expr(f"array({', '.join(f'{border}L' for border in borders)})")
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, passed + stride - 1) <= F.col(order.id_column), passed + stride).otherwise(passed)
+
+    strides = F.lit([1 << power for power in reversed(range(len(borders).bit_length()))])
+    outer = [F.struct(*order.after)] if order.after else []
+    return Order([*outer, F.aggregate(strides, F.lit(0), bisect)], [order.id_column])
+
+
 def _scan(
     rows: DataFrame, aggregate: Aggregate, group: Sequence[str], levels: Sequence[str], keys: Sequence[Column | str]
 ) -> DataFrame:

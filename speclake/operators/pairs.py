@@ -79,7 +79,8 @@ def pair_table(
 
 def _seats(members: DataFrame, id_column: str, group: Sequence[str]) -> DataFrame:
     ids = members.select(*group, F.col(id_column).alias("member"))
-    return materialize(with_total_before(ids, "seat", F.lit(1), id_order("member"), group, overall="members"))
+    by_id = id_order("member", like=ids)
+    return materialize(with_total_before(ids, "seat", F.lit(1), by_id, group, overall="members"))
 
 
 def _groups(seats: DataFrame, group: Sequence[str]) -> DataFrame:

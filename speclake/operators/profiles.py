@@ -28,28 +28,39 @@ KEY_METRICS = {
 class Profile:
     """How often each value of some columns occurs and where it first does. All figures derive from this tally.
 
-    `tally` has `column_name`, `value_text` (null for missing values), `row_count` and `first_seen`.
+    `tally` has `column_name`, `value_text` (null for missing values), `row_count` and `first_seen`, which is a place
+    within the load `first_load` if the tally has that column.
     """
 
     tally: DataFrame
     names: Sequence[str]
+    is_stored: bool = False
 
     @classmethod
-    def of(cls, table: DataFrame, names: Sequence[str], order: str = "row_id") -> "Profile":
-        """Profile the named columns in one scan. `order` is a unique integer column that gives the row order."""
-        values = cells(require_columns(table, [*names, order]), names, keep=[order])
-        tally = values.groupBy("column_name", "value_text").agg(
-            F.count("*").alias("row_count"), F.min(order).alias("first_seen")
-        )
+    def of(cls, table: DataFrame, names: Sequence[str], order: str = "row_id", load: str | None = None) -> "Profile":
+        """Profile the named columns in one scan.
+
+        Rows are ordered by the few-valued column `load`, if one is named, and within it by the unique integer `order`.
+        """
+        value, loads = ["column_name", "value_text"], [load] if load else []
+        values = cells(require_columns(table, [*names, order, *loads]), names, keep=[order, *loads])
+        tally = values.groupBy(*value, *loads).agg(F.count("*").alias("row_count"), F.min(order).alias("first_seen"))
+        if load:
+            tally = tally.groupBy(*value).agg(
+                F.sum("row_count").alias("row_count"),
+                F.min_by("first_seen", load).alias("first_seen"),
+                F.min(load).alias("first_load"),
+            )
         return cls(tally, names)
 
     def stored(self) -> "Profile":
         """The same profile, computed once for several uses."""
-        return Profile(materialize(self.tally), self.names)
+        return self if self.is_stored else Profile(materialize(self.tally), self.names, is_stored=True)
 
     def without(self, name: str) -> "Profile":
         """The profile of all other columns."""
-        return Profile(self.tally.where(F.col("column_name") != name), [n for n in self.names if n != name])
+        others = [other for other in self.names if other != name]
+        return Profile(self.tally.where(F.col("column_name") != name), others, self.is_stored)
 
     def key(self, name: str) -> DataFrame:
         """One row with the `KEY_METRICS` of a column. Every occurrence after a value's first is a duplicate.
@@ -85,8 +96,9 @@ class Profile:
 
     def values(self) -> DataFrame:
         """Each column's non-null values with their rank, `appearance`, by first occurrence."""
-        present = self.tally.where(F.col("value_text").isNotNull())
-        ranked = with_row_number(present, "appearance", id_order("first_seen"), ["column_name"])
+        present = self.stored().tally.where(F.col("value_text").isNotNull())
+        loads = [name for name in present.columns if name == "first_load"]
+        ranked = with_row_number(present, "appearance", id_order("first_seen", loads, like=present), ["column_name"])
         return ranked.select("column_name", "value_text", "appearance")
 
     def value_lists(self, page_size: int = 1000) -> DataFrame:

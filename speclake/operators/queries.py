@@ -12,8 +12,17 @@ from speclake.operators.ordering import id_order, report_order, with_row_number
 from speclake.operators.profiles import Profile
 from speclake.operators.sampling import DEFAULT_SEED
 from speclake.plans.rules import Rules
-from speclake.schemas import ATTRIBUTE_GROUPS, LISTING_COLUMNS, MONITORED_COLUMNS, NON_KEY_COLUMNS, raw_schema
+from speclake.schemas import (
+    ATTRIBUTE_COLUMNS,
+    ATTRIBUTE_GROUPS,
+    LISTING_COLUMNS,
+    MONITORED_COLUMNS,
+    NON_KEY_COLUMNS,
+    raw_schema,
+)
+from speclake.session import shuffle_partitions
 from speclake.sources.deliveries import Deliveries, align_by_name, latest_file
+from speclake.sources.scratch import materialize
 from speclake.sources.tables import read_table
 from speclake.tournament.standings import place_by_wins
 
@@ -56,7 +65,7 @@ def brand_prefix_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw rows, copies included, numbered in source order within each load and prefix."""
     prefixed = brand_prefix_lookup(spark, sf_dir)
-    return with_row_number(prefixed, "sequence", id_order("row_id"), ["load_date", "mobile_prefix"])
+    return with_row_number(prefixed, "sequence", id_order("row_id", like=prefixed), ["load_date", "mobile_prefix"])
 
 
 def mobile_code(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,7 +76,8 @@ def mobile_code(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dense_row_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sparse ids of the raw rows mapped to 1..n."""
-    return with_row_number(read_table(spark, sf_dir, "raw_devices").select("row_id"), "dense_id", id_order("row_id"))
+    ids = read_table(spark, sf_dir, "raw_devices").select("row_id")
+    return with_row_number(ids, "dense_id", id_order("row_id", like=ids))
 
 
 def dedup_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,10 +87,15 @@ def dedup_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def assemble_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each raw row's name, widened by eight attribute tables that are parsed separately."""
-    raw, parsed = read_table(spark, sf_dir, "raw_devices"), specs.standard_attributes()
-    parts = [raw.select("row_id", *[parsed[n].alias(n) for n in names]) for names in ATTRIBUTE_GROUPS.values()]
-    return joins.assemble_attributes(raw.select("row_id", "mobile_name"), parts, ["row_id"])
+    """Each raw row's name, widened by eight attribute tables that one scan and one shuffle have laid out alike."""
+    parsed = read_table(spark, sf_dir, "raw_devices", spread_by="row_id").withColumns(specs.standard_attributes())
+    parsed = parsed.select("row_id", "mobile_name", *ATTRIBUTE_COLUMNS)
+    aligned = parsed.repartition(shuffle_partitions(spark), "row_id").sortWithinPartitions("row_id").persist()
+    try:
+        parts = [aligned.select("row_id", *names).hint("merge") for names in ATTRIBUTE_GROUPS.values()]
+        return materialize(joins.assemble_attributes(aligned.select("row_id", "mobile_name"), parts, ["row_id"]))
+    finally:
+        aligned.unpersist()
 
 
 def union_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,12 +129,12 @@ def column_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def column_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All values of each non-key raw column in order of first appearance, in pages of 1,000."""
-    return Profile.of(read_table(spark, sf_dir, "raw_devices"), NON_KEY_COLUMNS).value_lists()
+    return Profile.of(read_table(spark, sf_dir, "raw_devices"), NON_KEY_COLUMNS, load="load_date").value_lists()
 
 
 def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Type, cardinality and value list of each non-key raw column."""
-    return Profile.of(read_table(spark, sf_dir, "raw_devices"), NON_KEY_COLUMNS).stored().columns()
+    return Profile.of(read_table(spark, sf_dir, "raw_devices"), NON_KEY_COLUMNS, load="load_date").stored().columns()
 
 
 def interleave_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -130,7 +145,7 @@ def interleave_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def column_profile_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The figures and all values of each raw column in the earlier loads beside those in the newest."""
-    old, new = _earlier_and_newest_raw(spark, sf_dir, NON_KEY_COLUMNS)
+    old, new = _earlier_and_newest_raw(spark, sf_dir, NON_KEY_COLUMNS, load="load_date")
     return profiles.compare_columns(old.stored(), new.stored())
 
 
@@ -206,8 +221,11 @@ def shuffle_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sampling.shuffle_rows(read_table(spark, sf_dir, "surname_pool"), ["name_id"], DEFAULT_SEED)
 
 
-def _earlier_and_newest_raw(spark: SparkSession, folder: str, names: Sequence[str]) -> list[Profile]:
-    return [Profile.of(loads, names) for loads in split_latest_load(read_table(spark, folder, "raw_devices"))]
+def _earlier_and_newest_raw(
+    spark: SparkSession, folder: str, names: Sequence[str], load: str | None = None
+) -> tuple[Profile, Profile]:
+    earlier, newest = split_latest_load(read_table(spark, folder, "raw_devices"))
+    return Profile.of(earlier, names, load=load), Profile.of(newest, names)
 
 
 def _newest_delivery(spark: SparkSession, folder: str) -> Deliveries:

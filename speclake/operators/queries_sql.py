@@ -78,7 +78,8 @@ def _cardinality(table: str) -> str:
 
 def _appearances(table: str) -> str:
     return f"""(
-    SELECT column_name, value_text, row_number() OVER (PARTITION BY column_name ORDER BY min(row_id)) AS appearance
+    SELECT column_name, value_text,
+           row_number() OVER (PARTITION BY column_name ORDER BY min((load_date, row_id))) AS appearance
     FROM {cells_of(table, NON_KEY_COLUMNS)} WHERE value_text IS NOT NULL GROUP BY column_name, value_text)"""
 
 

@@ -22,13 +22,16 @@ def key_summary(table: DataFrame, key: str) -> DataFrame:
     ).withColumn("duplicates", F.col("total_rows") - F.col("distinct_rows"))
 
 
-def load_reconciliation(table: DataFrame, is_add: Column, key: str) -> DataFrame:
-    """Ten figures on a key column as `position`, `description` and `count`, from one scan of all three bases."""
-    add = F.coalesce(is_add, F.lit(False))
+def load_reconciliation(table: DataFrame, is_add: Column, key: str, weight: Column | int = 1) -> DataFrame:
+    """Ten figures on a key column as `position`, `description` and `count`, from one scan of all three bases.
+
+    Each row stands for `weight` rows, so stored counts can take the place of the table.
+    """
+    add, weight = F.coalesce(is_add, F.lit(False)).cast("int"), F.lit(weight)
     keys = (
         require_columns(table, [key])
         .groupBy(column(key).alias("key"))
-        .agg(F.count_if(~add).alias("old"), F.count("*").alias("new"), F.count_if(add).alias("add"))
+        .agg(F.sum(weight * (1 - add)).alias("old"), F.sum(weight).alias("new"), F.sum(weight * add).alias("add"))
     )
 
     def rows(base: str) -> Column:

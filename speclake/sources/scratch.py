@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +13,9 @@ from speclake.sources.files import literal_path, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The folder that `materialize` made for each table. Only these are ever deleted before the application ends.
+# The folder that was made for each stored table, and the tables of the innermost `temporary_tables` block.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[DataFrame]] = ContextVar("temporary_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,17 +39,34 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `scratch_folder` that is removed at the end of the block."""
+    path = scratch_folder(spark, label)
+    try:
+        yield path
+    finally:
+        _remove_scratch(spark, path)
+
+
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once, store it in the shared folder and read it back.
+    """Compute a table once, store it in the shared folder and read it back. A stored table is returned as it is.
 
     This cuts the lineage as `checkpoint()` does. It also gives later plans column pruning and a measured size,
     where a checkpoint passes on an estimate that every further join multiplies.
     """
-    spark = table.sparkSession
-    path = scratch_folder(spark, "table")
-    table.write.mode("append").parquet(path)
-    stored = spark.read.schema(table.schema).parquet(literal_path(path))
+    return table if table in _FOLDERS else materialize_result(lambda: table)
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the table that `build` returns, and release all that were stored on the way to it."""
+    with temporary_tables():
+        table = build()
+        path = scratch_folder(table.sparkSession, "table")
+        table.write.mode("append").parquet(path)
+    stored = table.sparkSession.read.schema(table.schema).parquet(literal_path(path))
     _FOLDERS[stored] = path
+    _TEMPORARY.get([]).append(stored)
     return stored
 
 
@@ -53,6 +74,23 @@ def release(*tables: DataFrame) -> None:
     """Delete tables that `materialize` returned and that nothing will read again. Other tables are left alone."""
     for table in tables:
         if path := _FOLDERS.pop(table, None):
-            fs, location = locate(table.sparkSession, path)
-            fs.delete(location, True)
-            fs.cancelDeleteOnExit(location)
+            _remove_scratch(table.sparkSession, path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """At the end of the block, `release` every table that was stored in it."""
+    stored: list[DataFrame] = []
+    outer = _TEMPORARY.set(stored)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        release(*stored)
+
+
+def _remove_scratch(spark: SparkSession, path: str) -> None:
+    """Only ever given a folder that `scratch_folder` made in this run."""
+    fs, location = locate(spark, path)
+    fs.delete(location, True)
+    fs.cancelDeleteOnExit(location)

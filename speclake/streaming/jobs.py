@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from speclake.session import local_table
+from speclake.sources.scratch import temporary_tables
 from speclake.sources.snapshots import UpsertTable
 
 # No row is ever too late, so state is never dropped and must live on disk. The session's own choices come first.
@@ -32,7 +33,7 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job. It runs a batch at the interval `every`, or without one until nothing new is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self.apply_batch)
+        writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self._run_batch)
         with _state_defaults(self.stream.sparkSession):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
@@ -40,6 +41,10 @@ class StreamJob:
         """Process all that has arrived since the last run, and stop."""
         self.start().awaitTermination()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables():
+            self.apply_batch(batch, batch_id)
+
 
 class LiveTable:
     """A streaming aggregate that is kept as a stored table in `folder`. Each batch upserts the keys it changed."""

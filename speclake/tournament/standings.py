@@ -20,15 +20,15 @@ def wins_per_team(matches: DataFrame, teams: DataFrame) -> DataFrame:
     return teams.join(wins, "team_id").select("team_name", "team_id", "total_wins")
 
 
-def place_by_wins(wins: DataFrame) -> DataFrame:
-    """Put `place` first: 1, 2, 3 and so on by `total_wins` descending and then by `team_id`."""
-    order = id_order("team_id", after=[descending("total_wins")])
+def place_by_wins(wins: DataFrame, teams: DataFrame | None = None) -> DataFrame:
+    """Put `place` first: 1, 2, 3 and so on by `total_wins` descending and then by the `team_id`s of `teams`."""
+    order = id_order("team_id", after=[descending("total_wins")], like=teams)
     return with_row_number(wins, "place", order).select("place", *wins.columns)
 
 
 def leaderboard(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """The teams that have won a match, in order of their `place`."""
-    return place_by_wins(wins_per_team(matches, teams)).orderBy("place")
+    return place_by_wins(wins_per_team(matches, teams), teams).orderBy("place")
 
 
 def league_standings(matches: DataFrame, teams: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def win_streaks(matches: DataFrame, teams: DataFrame) -> DataFrame:
     won, number = F.col("won"), F.col("match_number")
     games = by_team(counted_matches(matches, teams)).select("team_id", "match_number", "won")
     # The wins of one streak, and the loss that ends it, all have the same number of losses before them.
-    runs = with_total_before(games, "losses_before", (~won).cast("int"), id_order("match_number"), ["team_id"])
+    as_played = id_order("match_number", like=matches)
+    runs = with_total_before(games, "losses_before", (~won).cast("int"), as_played, ["team_id"])
     streaks = runs.groupBy("team_id", "losses_before").agg(
         F.count("*").alias("played"), F.count_if(won).alias("length"), F.min(F.when(won, number)).alias("start")
     )

@@ -13,9 +13,14 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from speclake.sources.files import glob
+from speclake.sources.scratch import shared_folder
+
 
 def data_folder(name: str) -> str:
     """One of the supplied folders of tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -93,6 +98,11 @@ def file_states(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def stored_tables(spark: SparkSession) -> set[str]:
+    """The intermediate tables that lie in the shared folder just now."""
+    return set(glob(spark, shared_folder(spark), "table-*"))
+
+
 def final_plan(table: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution."""
     table.collect()

@@ -1,13 +1,14 @@
 """Table operators against plain windows, plain joins and brute force."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from speclake.operators import columns, reconcile
+from speclake.operators import columns, ordering, reconcile
 from speclake.operators.components import connected_components
 from speclake.operators.dedup import row_digest
 from speclake.operators.fixed_point import solve
@@ -16,11 +17,12 @@ from speclake.operators.nearest import nearest_others
 from speclake.operators.ordering import id_order, with_preceding, with_row_number
 from speclake.operators.profiles import Profile, compare_columns
 from speclake.operators.queries import union_by_name
+from speclake.operators.sampling import sample_values
 from speclake.session import collect_bounded, local_table
 from speclake.sources.queries_sql import NEWEST_GOOD_LINES, named_fields
 from tests.awkward import sparse_ids
 from tests.brute_force import groups_of
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, stored_tables
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +90,9 @@ def test_the_solver_recovers_from_steps_that_overshoot(spark):
         return point.select("node", F.sinh(miss), F.lit(0.01), F.cosh(miss)).toDF("node", "residual", "slope", "loss")
 
     start = spark.range(3).selectExpr("id AS node", "0.5D AS x")
+    before = stored_tables(spark)
     solved = solve(start, terms, F.col("loss"), tolerance=1e-3)
+    assert len(stored_tables(spark) - before) == 1
     assert dict(rows_of(solved)) == pytest.approx({0: 0, 1: 1, 2: 2}, abs=1e-3)
     with pytest.raises(RuntimeError, match="after 2 steps"):
         solve(start, terms, F.col("loss"), tolerance=1e-3, max_steps=2)
@@ -173,3 +177,38 @@ def test_digests_tell_nulls_and_borders_apart(spark):
 def test_a_bounded_collect_fails_rather_than_truncates(spark):
     with pytest.raises(ValueError, match="at most 3 things"):
         collect_bounded(spark.range(4), 3, "things")
+
+
+@pytest.mark.parametrize("ids", ["xxhash64(id)", "if(id < 10, shiftleft(id, 59), id)"])
+def test_hashed_and_clustered_ids_fall_in_a_few_even_blocks(spark, monkeypatch, ids):
+    table, scanned, scan = spark.range(1_000_000).selectExpr(f"{ids} AS id"), [], ordering._scan
+    monkeypatch.setattr(ordering, "_scan", lambda rows, *rest: scanned.append(rows) or scan(rows, *rest))
+    numbered = with_row_number(table, "n", id_order("id", like=table))
+    assert numbered.withColumn("plain", F.row_number().over(Window.orderBy("id"))).where("n != plain").isEmpty()
+    block_sizes = [block["_value"] for block in scanned[-1].collect()]
+    assert len(block_sizes) == 32 and max(block_sizes) < 1.2 * 1_000_000 / 32
+
+
+def test_a_draw_is_the_start_of_a_larger_one(spark):
+    fewer, more = (rows_of(sample_values(spark.range(50_000), "id", count, seed=1)) for count in (1000, 1001))
+    assert fewer == more[:1000]
+
+
+def test_values_appear_by_load_and_then_by_row(spark):
+    rows = [(1, date(2024, 1, 2), "on time"), (9, date(2024, 1, 1), "late"), (2, date(2024, 1, 2), "late")]
+    table = local_table(spark, rows, "row_id int, load_date date, x string")
+    assert rows_of(Profile.of(table, ["x"], load="load_date").value_lists()) == [("x", 1, "late, on time")]
+
+
+def test_only_plain_numbers_are_converted(spark):
+    numbers = {"4f": (None, None), "nan": (None, None), "1.5.0": (None, None), "-8.0": (-8.0, -8), "1.5": (1.5, None)}
+    table = local_table(spark, [(text,) * 3 for text in numbers], "text string, real string, whole string")
+    typed = columns.conform_columns(table, StructType.fromDDL("text string, real double, whole bigint"))
+    assert {row.text: row[1:] for row in typed.collect()} == numbers
+
+
+def test_further_links_merge_known_components(spark):
+    known = connected_components(local_table(spark, [(1, 2), (3, 4), (5, 6)], "a bigint, b bigint"))
+    grown = connected_components(local_table(spark, [(2, 3), (4, 7), (8, 9)], "a bigint, b bigint"), known)
+    found = grown.groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    assert sorted(members for _, members in found.collect()) == [[1, 2, 3, 4, 7], [5, 6], [8, 9]]

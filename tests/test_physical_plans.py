@@ -88,3 +88,11 @@ def test_only_the_needed_columns_are_read(spark, small):
 @pytest.mark.parametrize("query", [catalogue.top_rated_devices, quality.audit_sample, quality.unparsed_spec_shapes])
 def test_top_rows_are_cut_before_the_shuffle(spark, small, query):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(query(spark, small)))
+
+
+def test_attribute_tables_are_merged_from_one_scan_without_further_shuffles(spark, small, no_broadcast, monkeypatch):
+    planned = []
+    monkeypatch.setattr(operators, "materialize", lambda table: planned.append(final_plan(table)))
+    operators.assemble_attributes(spark, small)
+    assert len({scan.partition("FileScan")[2] for scan in scans(planned[0], "raw_devices")}) == 1
+    assert "ENSURE_REQUIREMENTS" not in planned[0]
