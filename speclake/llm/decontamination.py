@@ -17,7 +17,7 @@ from speclake.llm.batches import Columns, map_batches, text_batches, text_key, u
 from speclake.llm.sieve import attach, unpack
 from speclake.llm.tiling import greedy_tiles
 from speclake.operators.joins import HotKeys, join_lookup
-from speclake.sources.scratch import materialize, release
+from speclake.sources.scratch import materialize, materialize_result
 
 # Tasks screen seeds with a Bloom filter of at most this many 64-bit words (32 MB). A benchmark that fills it only
 # lets more seeds through to the exact join.
@@ -57,6 +57,10 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = T
 def _best_leaks(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
     if tiling.min_match < 1 or not 0 < tiling.threshold <= 1:
         raise ValueError("Tiling needs a positive minimum match and a threshold in (0, 1].")
+    return materialize_result(lambda: _find_leaks(documents, benchmark, tiling))
+
+
+def _find_leaks(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
     items = materialize(_items(benchmark, tiling.min_match))
     excerpts = materialize(_excerpts(documents, _seed_filter(items), tiling.min_match).dropDuplicates(["text_key"]))
     pairs = materialize(_seeded_pairs(excerpts, items, tiling))
@@ -66,9 +70,7 @@ def _best_leaks(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> D
     leaks = _tile(with_words, tiling.min_match).where(F.col("coverage") >= tiling.threshold)
     merit = F.struct(-F.col("coverage"), F.col("item_id").isNull(), "item_id", "tiles")
     best = leaks.groupBy("text_key").agg(F.min_by(F.struct("item_id", "coverage", "tiles"), merit).alias("best"))
-    found = materialize(best.select("text_key", "best.*"))
-    release(items, excerpts, pairs)
-    return found
+    return best.select("text_key", "best.*")
 
 
 def _words(texts: pa.Array) -> list[np.ndarray]:
@@ -132,7 +134,8 @@ def _seeded_pairs(excerpts: DataFrame, items: DataFrame, tiling: Tiling) -> Data
     needed = F.floor(tiling.threshold * F.size("item_words") / tiling.min_match) - repeats
     item_seeds = items.select("item_key", needed.alias("needed"), F.explode("seeds").alias("seed"))
     text_seeds = excerpts.select("text_key", F.explode("seeds").alias("seed"))
-    shared = join_lookup(text_seeds, materialize(item_seeds), ["seed"]).groupBy("text_key", "item_key", "needed").count()
+    matches = join_lookup(text_seeds, materialize(item_seeds), ["seed"])
+    shared = matches.groupBy("text_key", "item_key", "needed").count()
     return shared.where(F.col("count") >= F.col("needed")).select("text_key", "item_key")
 
 

@@ -153,8 +153,9 @@ def _cutoffs(sized: DataFrame, solved: DataFrame, mix: Mix) -> DataFrame:
     fractional = rated.where(F.col("rate") % 1 > 0)
     queue = fractional.groupBy("origin", _priority().alias("priority")).agg(F.sum("size").alias("size"))
     order = Order([F.floor(F.col("priority") * 2**14)], ["priority"])
-    summed = with_total_before(queue, "before", F.col("size"), order, ["origin"]).join(F.broadcast(shortfalls), "origin")
-    taken = summed.where(F.col("before") + F.col("size") / 2 <= F.col("missing"))
+    summed = with_total_before(queue, "before", F.col("size"), order, ["origin"])
+    helps = F.col("before") + F.col("size") / 2 <= F.col("missing")
+    taken = summed.join(F.broadcast(shortfalls), "origin").where(helps)
     return taken.groupBy("origin").agg(F.max("priority").alias("cutoff"))
 
 

@@ -132,7 +132,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, visits: i
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    vectors = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"))
+    vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 

@@ -1,5 +1,6 @@
 """Tiling against its plain definition, and decontamination on made-up benchmark items."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from speclake.session import local_table
 from tests.llm.corpus import assert_own_columns_kept, documents_of, odd_rows, prose
 
 ITEM, OTHER = prose(100, 40).split(), prose(101, 12)
-ITEMS = [(7, " ".join(ITEM)), (8, " ".join(ITEM).upper()), (None, OTHER), (9, None), (10, "too short"), (11, "ha " * 20)]
+ITEMS = [(7, " ".join(ITEM)), (8, " ".join(ITEM).upper()), (None, OTHER), (9, None), (10, "so short"), (11, "ha " * 20)]
 WORDS = st.lists(st.integers(1, 3), max_size=45)
 
 
@@ -34,7 +35,7 @@ CLEAN = {
     6: passage(0, 19),
     7: " ".join([passage(0, 10)] * 9),
     8: " filler ".join(passage(start, start + 3) for start in range(0, 40, 3)),
-    9: "too short",
+    9: "so short",
 }
 ROWS = [*((doc_id, text) for doc_id, (text, _, _) in LEAKS.items()), *CLEAN.items(), *odd_rows()]
 
@@ -83,7 +84,7 @@ def test_clean_rows_stay_when_nothing_can_be_broadcast(spark, benchmark, no_broa
 
 def test_every_supplied_document_that_quotes_an_item_is_flagged(spark, medium):
     documents, items = (pd.read_parquet(f"{medium}/{name}.parquet") for name in ("documents", "benchmark"))
-    texts, quotes = (table.text.map(lambda text: "".join(filter(str.isalnum, text.lower()))) for table in (documents, items))
+    texts, quotes = ([re.sub(r"\W", "", text.lower()) for text in table.text] for table in (documents, items))
     quoting = {doc_id for doc_id, text in zip(documents.doc_id, texts) if any(quote in text for quote in quotes)}
     flagged = {row.doc_id for row in benchmark_leaks(spark, medium).where("contaminated").collect()}
     assert quoting and quoting <= flagged and len(flagged) <= 1.1 * len(quoting)

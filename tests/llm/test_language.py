@@ -9,7 +9,8 @@ from speclake.sources.tables import read_table
 from tests.llm.corpus import assert_own_columns_kept, documents_of, odd_rows, prose
 
 # Ten alphabets, so that the masks take more than one byte. Neighbours share half of their letters.
-ALPHABETS = {f"l{number}": "abcdefghijklmnopqrstuvwxyzαβγδεжзиклм"[3 * number : 3 * number + 6] for number in range(10)}
+LETTERS = "abcdefghijklmnopqrstuvwxyzαβγδεжзиклм"
+ALPHABETS = {f"l{number}": LETTERS[3 * number : 3 * number + 6] for number in range(10)}
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def test_held_out_documents_are_identified(spark, medium):
 
 
 def test_the_whole_text_decides_among_more_than_eight_languages(spark, filters):
-    rows = [(seed, prose(seed, 30, letters).upper(), name) for seed, (name, letters) in enumerate(ALPHABETS.items(), 50)]
+    rows = [(n, prose(n, 30, letters).upper(), name) for n, (name, letters) in enumerate(ALPHABETS.items(), 50)]
     rows.append((70, f"{prose(1, 20_000, ALPHABETS['l0'])} {prose(2, 30_000, ALPHABETS['l9'])}", "l9"))
     found = identify_language(documents_of(spark, rows, "truth string"), filters).collect()
     assert [row.lang_pred for row in found] == [row.truth for row in found]
@@ -60,4 +61,5 @@ def test_ties_go_to_the_first_language(spark):
 def test_nothing_is_learned_from_an_empty_table(spark, filters):
     empty = documents_of(spark, [], "lang string")
     assert identify_language(empty, filters).collect() == []
-    assert identify_language(documents_of(spark, [(1, "words")]), fit_language_filters(empty)).first().lang_pred == "und"
+    untaught = fit_language_filters(empty)
+    assert identify_language(documents_of(spark, [(1, "words")]), untaught).first().lang_pred == "und"

@@ -25,7 +25,8 @@ def assert_balanced(plan, mix: Mix):
         assert rows[0].source_size == sum(row.size for row in rows)
         assert sum(row.rate * row.size for row in rows) == pytest.approx(rows[0].target, rel=1e-5)
         assert abs(sum(row.copies * row.size for row in rows) - rows[0].target) <= max(row.size for row in rows) / 2 + 1
-        tilts = [math.log(row.rate / mix.budget) / row.size for row in rows if row.size and 0 < row.rate < mix.max_copies]
+        free = [row for row in rows if row.size and 0 < row.rate < mix.max_copies]
+        tilts = [math.log(row.rate / mix.budget) / row.size for row in free]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
     assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= mix.max_copies for row in plan)
 

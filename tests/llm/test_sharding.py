@@ -68,16 +68,17 @@ def test_the_supplied_documents_fill_16_shards_evenly(spark, medium):
 
 
 def test_odd_rows_and_a_hot_group_are_placed_whatever_their_order(spark, no_broadcast):
-    rows = [*((n, prose(n, 20 + n % 30)) for n in range(200)), *((n, prose(-1, 99)) for n in range(200, 300)), *odd_rows()]
-    found, again = (
-        assign_shards(documents_of(spark, order), shards=6, groups_per_task=40).collect() for order in (rows, rows[::-1])
-    )
+    rows = [*((n, prose(n, 20 + n % 30)) for n in range(200)), *((n, prose(-1, 99)) for n in range(200, 300))]
+    rows += odd_rows()
+    tables = documents_of(spark, rows), documents_of(spark, rows[::-1])
+    found, again = (assign_shards(table, shards=6, groups_per_task=40).collect() for table in tables)
     assert_own_columns_kept(found)
     assert_slots_are_gapless(found)
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     assert len({(row.text, row.shard) for row in found}) == len({text for _, text in rows})
     assert {(row.doc_id, row.shard, row.slot) for row in found} == {(row.doc_id, row.shard, row.slot) for row in again}
-    loads = sorted(loads_of([len((row.text or "").encode()) + 1 for row in found], [row.shard for row in found]).values())
+    sizes = [len((row.text or "").encode()) + 1 for row in found]
+    loads = sorted(loads_of(sizes, [row.shard for row in found]).values())
     assert loads[3] <= 1.02 * loads[0] and loads[4] == 100 * (len(prose(-1, 99)) + 1)
 
 

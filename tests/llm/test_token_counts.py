@@ -33,13 +33,13 @@ def library_count():
 
 def test_the_supplied_documents_count_as_in_the_library(spark, small, library_count):
     documents = pd.read_parquet(f"{small}/documents.parquet")
-    counts = {doc_id: (len(text.encode()), library_count(text)) for doc_id, text in zip(documents.doc_id, documents.text)}
-    assert rows_of(document_tokens(spark, small)) == sorted((key, *both, both[1] > 1024) for key, both in counts.items())
+    counts = [(row.doc_id, len(row.text.encode()), library_count(row.text)) for row in documents.itertuples()]
+    assert rows_of(document_tokens(spark, small)) == sorted((*row, row[2] > 1024) for row in counts)
 
 
 def test_odd_rows_count_as_in_the_library(spark, vocabulary, library_count):
     texts = ["a" * 20_001, "=" * 999, " " * 70 + "x", "it's we'LL don't\n\n\n", "a<|endoftext|><|endoftext|> b <|endof"]
-    texts += ["<|endoftext|>", "\x1c\x1d \x85​﻿ x", "1234567890" * 9, "é ½ Ⅷ ٣"]
+    texts += ["<|endoftext|>", "\x1c\x1d \x85\u200b\ufeff x", "1234567890" * 9, "e\u0301 ½ Ⅷ ٣"]
     found = count_tokens(documents_of(spark, [*enumerate(texts), *odd_rows()]), vocabulary).collect()
     assert_own_columns_kept(found)
     assert len(found) == len(texts) + len(odd_rows())

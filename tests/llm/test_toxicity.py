@@ -76,7 +76,8 @@ def test_odd_rows_are_scored_and_wordless_ones_kept(spark, model):
 
 def test_held_out_labels_are_predicted(spark):
     folder = data_folder("sf0.1")
-    rows = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id").collect()
+    held_out = toxicity_scores(spark, folder).where("held_out")
+    rows = held_out.join(read_table(spark, folder, "labels"), "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.85
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.01
 
