@@ -3,6 +3,8 @@
 Each stage takes the session, what the stage before it kept, and the folder of Parquet tables.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from speclake.llm.decontamination import decontaminate
@@ -11,7 +13,7 @@ from speclake.llm.mixing import mix_documents
 from speclake.llm.queries import SHARDS, TRAINING_MIX
 from speclake.llm.sharding import assign_shards
 from speclake.llm.toxicity import drop_toxic, fit_toxicity
-from speclake.sources.scratch import materialize, release
+from speclake.sources.scratch import materialize_result, release
 from speclake.sources.tables import read_table
 
 
@@ -56,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents", spread_by="doc_id")
     for _, stage in STAGES:
-        kept = materialize(stage(spark, docs, sf_dir))
+        kept = materialize_result(partial(stage, spark, docs, sf_dir))
         release(docs)
         docs = kept
     return docs
