@@ -1,4 +1,6 @@
-"""Conversion of the raw zone's CSV files into a compact Parquet table, checked by control totals."""
+"""Conversion of the raw zone's CSV files into a compact Parquet zone, checked by control totals."""
+
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +11,8 @@ from speclake.operators.columns import conform_columns
 from speclake.operators.loads import MAX_LOADS
 from speclake.plans.standardize import source_columns
 from speclake.schemas import SOURCE_COLUMNS, raw_schema
-from speclake.session import collect_bounded, local_table, map_concurrently
-from speclake.sources.snapshots import SnapshotTable
+from speclake.session import collect_bounded, map_concurrently
+from speclake.sources.scratch import materialize, temporary_tables
 from speclake.sources.zones import Zone
 
 
@@ -31,24 +33,36 @@ def control_totals(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def compact_zone(raw: Zone, target: SnapshotTable, schema: StructType | None = None) -> DataFrame:
-    """Convert a zone into a Parquet table partitioned by `load_date`, and return the table's control totals.
+def compact_zone(raw: Zone, target: Zone, schema: StructType | None = None, days_per_job: int = 31) -> DataFrame:
+    """Convert the days that are new or changed into a Parquet zone, and return their control totals as stored.
 
-    `schema` defaults to the usual source columns plus any others in the zone. The new table is published only if
-    its totals equal the source's; a rating that is no number, for one, would be lost and so fails the check.
+    `schema` defaults to the usual source columns plus any others of those days. Days are published only if their
+    totals equal the source's; a rating that is no number, for one, would be lost and so fails the check.
     """
-    source = raw.read()
-    schema = schema or raw_schema(list(dict.fromkeys([*SOURCE_COLUMNS, *source_columns(source)])))
+    declared = schema.simpleString() if schema else "found"
+    recipes = {day: f"input {source}, columns {declared}" for day, source in raw.fingerprints().items()}
+    stale = [day for day, recipe in recipes.items() if target.built_from(day) != recipe]
+    for days in batched(stale, days_per_job):
+        with temporary_tables():
+            target.write_days(_checked_conversion(raw.read(days), schema), {day: recipes[day] for day in days})
+    converted = target.read(stale)
+    return control_totals(converted, schema or _found_schema(converted))
 
-    def totals(rows: DataFrame) -> set:
-        return set(collect_bounded(control_totals(rows, schema), MAX_LOADS, "load dates"))
 
-    def check(converted: DataFrame) -> DataFrame:
-        before, after = map_concurrently(raw.spark, totals, [source, converted])
-        if before != after:
-            days = sorted({str(row.load_date) for row in before ^ after})
-            raise ValueError(f"The control totals of {', '.join(days)} changed in conversion; nothing was published.")
-        return local_table(raw.spark, sorted(after), control_totals(converted, schema).schema)
+def _found_schema(rows: DataFrame) -> StructType:
+    return raw_schema(list(dict.fromkeys([*SOURCE_COLUMNS, *source_columns(rows)])))
+
 
+def _checked_conversion(text: DataFrame, schema: StructType | None) -> DataFrame:
+    """The typed rows. The CSV files are parsed once, into a columnar copy from which both totals are taken."""
+    source, schema = materialize(text), schema or _found_schema(text)
     typed = conform_columns(source, schema, keep=["row_id", "load_date", "file_name"])
-    return target.commit(typed.hint("rebalance", "load_date"), partition_by=["load_date"], check=check)
+
+    def totals(rows: DataFrame) -> set:
+        return set(collect_bounded(control_totals(rows, schema), MAX_LOADS, "load dates"))
+
+    before, after = map_concurrently(text.sparkSession, totals, [source, typed])
+    if before != after:
+        days = sorted({str(row.load_date) for row in before ^ after})
+        raise ValueError(f"The control totals of {', '.join(days)} changed in conversion; they were not published.")
+    return typed

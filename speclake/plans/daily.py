@@ -1,21 +1,29 @@
 """The day's work from one entry point."""
 
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from speclake.plans.inbound_report import report_on_delivery
 from speclake.plans.ingest import identity, is_landed, land, newest_delivery
 from speclake.plans.load_report import LoadReport, validate_standardized
 from speclake.plans.rules import Rules
 from speclake.plans.standardize import stale_days, standardize_day
-from speclake.session import local_table
+from speclake.schemas import LISTING_KEY
 from speclake.sources.files import read_marker, write_marker
 from speclake.sources.zones import Zone
 
 
-def run_daily_load(drop_folder: str, raw: Zone, standardized: Zone, report_folder: str, rules: Rules) -> LoadReport:
+def run_daily_load(
+    drop_folder: str, raw: Zone, standardized: Zone, report_folder: str, rules: Rules, multi_line: bool = False
+) -> LoadReport:
     """Report on the newest delivery, land it, standardize its day and reconcile that day with history.
 
     Reports go to `<report_folder>/<day>/inbound` and `.../standardized`, bad lines to the zone
-    `<report_folder>/quarantine`. Every stage replaces its own output for that one day, and a restart passes over
-    the stages that were finished for the same input.
+    `<report_folder>/quarantine`, and the counts that spare later runs from reading history to `.../tallies`. A
+    delivery without `mobile_name` fails before anything is landed. Every stage replaces its own output for that one
+    day, and a restart passes over the stages that were finished for the same input.
     """
     spark = raw.spark
     file = newest_delivery(spark, drop_folder)
@@ -24,13 +32,20 @@ def run_daily_load(drop_folder: str, raw: Zone, standardized: Zone, report_folde
     quarantine = Zone(spark, f"{report_folder}/quarantine")
 
     if read_marker(spark, reported_on) != identity(file):
-        # Only earlier days qualify: after a restart the raw zone may hold the delivery itself already.
-        previous = raw.day_before(day)
-        stored = raw.read([previous]) if previous else local_table(spark, [], "row_id bigint, mobile_name string")
-        report_on_delivery(file, stored, f"{reports}/inbound")
+        report_on_delivery(file, _load_before(raw, day), f"{reports}/inbound", multi_line)
         write_marker(spark, reported_on, identity(file))
     if not is_landed(file, raw, quarantine):
-        land([file], raw, quarantine)
+        land([file], raw, quarantine, multi_line)
     if stale_days(raw.fingerprints([day]), standardized, rules):
         standardize_day(raw, standardized, rules, day)
-    return validate_standardized(standardized, f"{reports}/standardized", rules, day)
+    return validate_standardized(standardized, f"{reports}/standardized", rules, day, f"{report_folder}/tallies")
+
+
+def _load_before(raw: Zone, day: date) -> DataFrame:
+    """The load to compare a delivery with. Whatever was wrong with it must not hold up the delivery.
+
+    Only earlier days qualify: after a restart the raw zone may hold the delivery itself already.
+    """
+    stored = raw.read(filter(None, [raw.day_before(day)]))
+    missing = [] if LISTING_KEY in stored.columns else [F.lit(None).cast("string").alias(LISTING_KEY)]
+    return stored.select("*", *missing)

@@ -10,6 +10,7 @@ from speclake.plans.ingest import newest_delivery
 from speclake.session import local_table, map_concurrently
 from speclake.sources.csv_tables import write_report
 from speclake.sources.deliveries import Deliveries
+from speclake.sources.scratch import temporary_tables
 from speclake.sources.zones import RESERVED_NAMES, Zone
 
 ORDER = "_source_order"
@@ -33,9 +34,12 @@ def compare_loads(old: DataFrame, new: DataFrame, order: str, key: str = "mobile
     }
 
 
-def report_on_delivery(file: Row, stored: DataFrame, report_folder: str) -> dict[str, DataFrame]:
+@temporary_tables()
+def report_on_delivery(
+    file: Row, stored: DataFrame, report_folder: str, multi_line: bool = False
+) -> dict[str, DataFrame]:
     """Write the report that compares a listed file's good lines with a load read from the raw zone."""
-    delivery = Deliveries.from_files(stored.sparkSession, [file])
+    delivery = Deliveries.from_files(stored.sparkSession, [file], multi_line)
     names = delivery.column_names()
     new = delivery.good_records(names).select(F.col("line_id").alias(ORDER), "record.*")
     # Landing gives a suffix to names that the zone needs itself, such as `date`. Compare them as delivered.
@@ -44,9 +48,9 @@ def report_on_delivery(file: Row, stored: DataFrame, report_folder: str) -> dict
     return write_report(compare_loads(old, new, ORDER), report_folder)
 
 
-def validate_inbound(drop_folder: str, raw: Zone, report_folder: str) -> dict[str, DataFrame]:
+def validate_inbound(drop_folder: str, raw: Zone, report_folder: str, multi_line: bool = False) -> dict[str, DataFrame]:
     """Write the report that compares the newest delivery with the newest raw load."""
-    return report_on_delivery(newest_delivery(raw.spark, drop_folder), raw.read_latest(), report_folder)
+    return report_on_delivery(newest_delivery(raw.spark, drop_folder), raw.read_latest(), report_folder, multi_line)
 
 
 def as_one_table(report: dict[str, DataFrame], key: str = "mobile_name") -> DataFrame:

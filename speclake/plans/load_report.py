@@ -1,5 +1,6 @@
 """The load report: how a standardized load fits its history. It describes and never blocks."""
 
+from collections import defaultdict
 from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
@@ -9,14 +10,18 @@ from pyspark.sql import functions as F
 
 from speclake.operators.loads import is_load
 from speclake.operators.ordering import report_order
-from speclake.operators.reconcile import distribution_drift, load_reconciliation
+from speclake.operators.reconcile import load_reconciliation, with_drift_figures
 from speclake.plans.rules import Rules
-from speclake.plans.standardize import typed_devices
+from speclake.plans.standardize import recipe, stale_days, typed_devices
+from speclake.quality.drift import value_counts
 from speclake.schemas import MONITORED_COLUMNS
 from speclake.session import map_concurrently
 from speclake.sources.csv_tables import export_csv, read_csv, write_csv
 from speclake.sources.files import glob
-from speclake.sources.zones import Zone
+from speclake.sources.zones import Zone, day_of, fingerprint
+
+# The day under which the files outside the dated layout are counted.
+UNDATED = date.max
 
 
 class LoadReport(NamedTuple):
@@ -39,18 +44,27 @@ class LoadReport(NamedTuple):
         return codes.unionByName(values, allowMissingColumns=True)
 
 
-def validate_standardized(zone: Zone, report_folder: str, rules: Rules, day: date | None = None) -> LoadReport:
+def validate_standardized(
+    zone: Zone, report_folder: str, rules: Rules, day: date | None = None, tally_folder: str | None = None
+) -> LoadReport:
     """Compare one day, by default the newest, with all others, write the report and return it as stored.
 
     The folder gets `mobile_code_comparison`, one table per monitored column under `distributions`, and
     `skipped_files`. An unreadable history file is skipped and listed; one of the day itself fails the job.
+
+    The report is built from each day's counts of codes and values, which are kept in `tally_folder`, by default
+    `<report_folder>/tallies`. So a later run parses only the days whose files have changed.
     """
     day = day or zone.latest_day()
-    stored, skipped = replace(zone, ignore_case=True).read_with_history(day)
-    devices = typed_devices(stored, rules)
+    store = Zone(zone.spark, tally_folder or f"{report_folder}/tallies", "parquet")
+    tallies, skipped = _current_tallies(replace(zone, ignore_case=True), store, rules, day)
+    is_code, rows, added = F.col("column_name") == "mobile_code", F.col("row_count"), is_load(day).cast("int")
+    bases = [F.sum(rows * (1 - added)).alias("count_old"), F.sum(rows * added).alias("count_add")]
+    values = tallies.where(~is_code & F.col("value_text").isNotNull()).groupBy("column_name", "value_text").agg(*bases)
+    codes = load_reconciliation(tallies.where(is_code), is_load(day), "value_text", rows)
     exports = [
-        (export_csv, load_reconciliation(devices, is_load(day), "mobile_code"), "mobile_code_comparison"),
-        (export_distributions, distribution_drift(devices, is_load(day), MONITORED_COLUMNS), "distributions"),
+        (export_csv, codes, "mobile_code_comparison"),
+        (export_distributions, with_drift_figures(values), "distributions"),
         (export_csv, skipped.coalesce(1), "skipped_files"),
     ]
 
@@ -67,8 +81,27 @@ def export_distributions(distributions: DataFrame, folder: str) -> DataFrame:
     One job writes them all. A column without values gets a table that has only its header.
     """
     spark = distributions.sparkSession
-    write_csv(distributions.orderBy("column_name", *report_order(F.col("value_text"))), folder, ["column_name"])
+    ordered = distributions.orderBy("column_name", *report_order(F.col("value_text")))
+    multi_line = write_csv(ordered, folder, ["column_name"])
     written = {path.rpartition("=")[2] for path in glob(spark, folder, "column_name=*")}
     for name in set(MONITORED_COLUMNS) - written:
         write_csv(distributions.drop("column_name").limit(0), f"{folder}/column_name={name}")
-    return read_csv(spark, folder, distributions.schema).select(*distributions.columns)
+    return read_csv(spark, folder, distributions.schema, multi_line).select(*distributions.columns)
+
+
+def _current_tallies(zone: Zone, store: Zone, rules: Rules, day: date) -> tuple[DataFrame, DataFrame]:
+    """The `value_counts` of every day, after counting those that are new or changed, and the skipped files."""
+    by_day = defaultdict(list)
+    for file in zone.files():
+        by_day[day_of(file.path) or UNDATED].append(file)
+    fingerprints = {load: fingerprint(files) for load, files in by_day.items()}
+    stale = stale_days(fingerprints, store, rules)
+    stored, skipped = zone.read_with_history(day, [file for load in stale for file in by_day[load]])
+    devices = typed_devices(stored, rules).withColumn("load_date", F.coalesce("load_date", F.lit(UNDATED)))
+    # A day with a skipped file never counts as current, so that every report tries the file again and lists it.
+    incomplete = {day_of(file.path) or UNDATED: "incomplete" for file in skipped.collect()}
+    recipes = {load: recipe(fingerprints[load], rules) for load in stale} | incomplete
+    store.write_days(value_counts(devices, ["mobile_code", *MONITORED_COLUMNS]), recipes)
+    if not by_day:
+        return value_counts(devices, ["mobile_code"]), skipped
+    return store.read(by_day), skipped

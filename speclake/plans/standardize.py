@@ -17,10 +17,11 @@ from speclake.operators.ordering import id_order, with_row_number
 from speclake.plans.rules import Rules
 from speclake.schemas import DEVICE_COLUMNS, LINEAGE_COLUMNS, LISTING_COLUMNS
 from speclake.session import collect_bounded
+from speclake.sources.scratch import temporary_tables
 from speclake.sources.zones import Zone
 
 # Columns that the jobs put beside a listing's own. A supplier's column of such a name gets a suffix.
-WORKING_COLUMNS = ("copies", "reason", "dropped", "digest", "batch_id")
+WORKING_COLUMNS = ("copies", "reason", "dropped", "digest", "batch_id", "repair", "repaired_name")
 
 
 def source_columns(raw: DataFrame) -> list[str]:
@@ -51,9 +52,14 @@ def first_copies(listings: DataFrame) -> DataFrame:
 
 
 def parse_listings(raw: DataFrame, rules: Rules, *more: Column) -> DataFrame:
-    """Each load's distinct listings of accepted brands, with `prefix`, brand, model, attributes and `more`."""
+    """The `parse_fields` of each load's distinct listings of accepted brands."""
+    return parse_fields(first_copies(as_listings(raw).where(rules.is_listed())), rules, *more)
+
+
+def parse_fields(listings: DataFrame, rules: Rules, *more: Column) -> DataFrame:
+    """Each listing's id, load, `prefix`, brand, model, attributes and `more`."""
     brand = brand_of(F.col("mobile_name"))
-    return first_copies(as_listings(raw).where(rules.is_listed())).select(
+    return listings.select(
         "row_id",
         "load_date",
         brand_prefix(brand, rules.prefixes).alias("prefix"),
@@ -63,9 +69,12 @@ def parse_listings(raw: DataFrame, rules: Rules, *more: Column) -> DataFrame:
     )
 
 
-def assign_codes(parsed: DataFrame, after: Column | int = 0) -> DataFrame:
-    """Complete `parse_listings` with codes that count on from `after` within each load and prefix."""
-    numbered = with_row_number(parsed, "sequence", id_order("row_id"), group=["load_date", "prefix"])
+def assign_codes(parsed: DataFrame, after: Column | int = 0, like: DataFrame | None = None) -> DataFrame:
+    """Complete `parse_listings` with codes that count on from `after` within each load and prefix.
+
+    The parsed rows are stored first, unless `like` is a columnar table that shows how their ids are spread.
+    """
+    numbered = with_row_number(parsed, "sequence", id_order("row_id", like=like), group=["load_date", "prefix"])
     code = mobile_code(F.col("prefix"), F.col("load_date"), F.col("sequence") + after)
     return numbered.withColumn("mobile_code", code).select("row_id", "load_date", *DEVICE_COLUMNS)
 
@@ -78,7 +87,7 @@ def standardize(raw: DataFrame, rules: Rules) -> DataFrame:
 
     The wide text rows are shuffled once, to find copies. They are parsed before the second shuffle, for numbering.
     """
-    return assign_codes(parse_listings(raw, rules))
+    return assign_codes(parse_listings(raw, rules), like=raw)
 
 
 def typed_devices(stored: DataFrame, rules: Rules) -> DataFrame:
@@ -97,14 +106,15 @@ def standardize_day(raw: Zone, standardized: Zone, rules: Rules, day: date | Non
     fingerprints = raw.fingerprints([day])
     if day not in fingerprints:
         raise ValueError(f"The zone {raw.root} has no data for {day}.")
-    devices = standardize(raw.read([day]), rules).select(*DEVICE_COLUMNS)
-    standardized.write_day(devices, day, _recipe(fingerprints[day], rules))
+    with temporary_tables():
+        devices = _standardize_days(raw, [day], rules).select(*DEVICE_COLUMNS)
+        standardized.write_day(devices, day, recipe(fingerprints[day], rules))
     return day
 
 
 def stale_days(fingerprints: Mapping[date, str], standardized: Zone, rules: Rules) -> list[date]:
     """The days that are missing, half written, or built from other input or with other rules."""
-    return sorted(day for day, source in fingerprints.items() if standardized.built_from(day) != _recipe(source, rules))
+    return sorted(day for day, source in fingerprints.items() if standardized.built_from(day) != recipe(source, rules))
 
 
 def load_fingerprints(raw: DataFrame) -> dict[date, str]:
@@ -132,9 +142,10 @@ def backfill(
     stale = stale_days(fingerprints, standardized, rules)
     for start in range(0, len(stale), days_per_job):
         days = stale[start : start + days_per_job]
-        devices = standardize(raw.read(days) if isinstance(raw, Zone) else _loads(raw, days), rules)
-        recipes = {day: _recipe(fingerprints[day], rules) for day in days}
-        standardized.write_days(devices if keep_row_id else devices.drop("row_id"), recipes)
+        recipes = {day: recipe(fingerprints[day], rules) for day in days}
+        with temporary_tables():
+            devices = _standardize_days(raw, days, rules)
+            standardized.write_days(devices if keep_row_id else devices.drop("row_id"), recipes)
     return stale
 
 
@@ -146,9 +157,17 @@ def reprocess_late_rows(earlier: DataFrame, late: DataFrame, standardized: Zone,
     return backfill(_loads(earlier, load_dates(late)).unionByName(late), standardized, rules)
 
 
-def _loads(raw: DataFrame, days: Iterable[date]) -> DataFrame:
-    return raw.where(F.col("load_date").isin(*days))
+def recipe(source: str, rules: Rules) -> str:
+    """The marker of a day that was built from input with the fingerprint `source`."""
+    return f"input {source}, rules {rules.fingerprint}"
 
 
-def _recipe(source: str, rules: Rules) -> str:
-    return f"input {source}, rules {rules.fingerprint}"
+def _standardize_days(raw: DataFrame | Zone, days: Iterable[date], rules: Rules) -> DataFrame:
+    if isinstance(raw, Zone) and raw.format == "csv":
+        # Storing the parsed rows costs less than reading the text a second time for its ids.
+        return assign_codes(parse_listings(raw.read(days), rules))
+    return standardize(raw.read(days) if isinstance(raw, Zone) else _loads(raw, days), rules)
+
+
+def _loads(raw: DataFrame, days: Iterable[date]) -> DataFrame:
+    return raw.where(F.col("load_date").isin(*days))

@@ -10,10 +10,11 @@ import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from speclake.functions.csv_line import line_problem, split_fields
 from speclake.functions.values import column
@@ -42,31 +43,55 @@ SCAN_COLUMNS = (FILE, POSITION, "_problem", "_odd", "_metadata")
 SKIPPED_FILES_SCHEMA = "path string, bad_records bigint, problem string"
 
 
-def csv_reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
+class Layout(NamedTuple):
+    """What must be known of a file before it is parsed. One with line breaks inside values cannot be split."""
+
+    header: tuple[str, ...]
+    multi_line: bool
+
+
+def csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     """A reader for the dialect. With `multi_line`, values may hold line breaks, but files cannot be split."""
     # Spark takes `""` for null as long as the null marker is empty. With a marker that no text equals, only
     # fields without any content are null.
     return spark.read.format("csv").options(**DIALECT, multiLine=multi_line, nullValue=uuid.uuid4().hex)
 
 
-def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a table as a folder of CSV files, replacing an earlier export but never anything else."""
+def has_line_breaks(table: DataFrame) -> Column:
+    """An aggregate, `multi_line`, for a writer to observe: whether any name or value holds a line break."""
+    texts = F.concat_ws("", *[column(field.name) for field in table.schema if field.dataType == StringType()])
+    in_header = any(mark in name for name in table.columns for mark in "\r\n")
+    return ((F.count_if(texts.contains("\n") | texts.contains("\r")) > 0) | in_header).alias("multi_line")
+
+
+def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
+    """Write a table as a folder of CSV files, replacing an earlier export but never anything else.
+
+    Returns whether a value has a line break, which is `multi_line` for `read_csv`.
+    """
     for file in list_files(table.sparkSession, path, recursive=True):
         if not file.name.rpartition("/")[2].startswith("part-"):
             raise ValueError(f"Will not replace {path}: {file.name} is no part of an earlier export.")
-    writer = table.write.mode("overwrite").options(**WRITE_OPTIONS, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(path)
+    seen = Observation()
+    writer = table.observe(seen, has_line_breaks(table)).write.mode("overwrite").partitionBy(*partition_by)
+    writer.options(**WRITE_OPTIONS, partitionOverwriteMode="static").csv(path)
+    return seen.get["multi_line"]
+
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool | None = None) -> DataFrame:
+    """Read a CSV table with its declared schema. A header or a record that does not fit the schema is an error.
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV table with its declared schema. A header or a record that does not fit the schema is an error."""
-    return csv_reader(spark).schema(schema).options(enforceSchema=False, mode="FAILFAST").load(literal_path(path))
+    Files are split over tasks unless values hold line breaks. If `multi_line` does not say, an unparsed pass looks.
+    """
+    if multi_line is None:
+        multi_line = not read_lines(spark, [path]).where(_has_open_quote(F.col("line_text"))).isEmpty()
+    reader = csv_reader(spark, multi_line).schema(schema).options(enforceSchema=False, mode="FAILFAST")
+    return reader.option("columnPruning", False).load(literal_path(path))
 
 
 def export_csv(table: DataFrame, path: str) -> DataFrame:
     """Write a table as CSV and return it as read back from the export."""
-    write_csv(table, path)
-    return read_csv(table.sparkSession, path, table.schema)
+    return read_csv(table.sparkSession, path, table.schema, write_csv(table, path))
 
 
 def write_report(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -76,61 +101,74 @@ def write_report(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 class CsvFiles:
-    """All `*.csv` files at any depth of some folders, read as text and aligned by column name.
+    """CSV files read as text and aligned by column name.
 
-    Spark pairs the columns of different files by position. Here a first, unparsed pass fetches every file's
-    header, and the files are then scanned in one group per distinct header. That pass also finds the few files
-    with line breaks inside values; all others are split over tasks. With `ignore_case`, names are lower-cased.
+    Spark pairs the columns of different files by position. Here the files are scanned in one group per `Layout`.
+    Those whose layout is not `recorded`, because another tool wrote them, get an unparsed pass first to find it. With
+    `screen`, that pass checks each line as well, so that `unreadable` has only suspect files to parse.
 
-    With `screen`, the first pass checks each line as well, so that `unreadable` has only suspect files to parse.
+    With `ignore_case`, names are lower-cased. `null_tokens` are read as null in other tools' files only. `folders`,
+    if given, hold exactly these files and are quicker to list than the files are to look up.
     """
 
-    def __init__(self, spark: SparkSession, folders: Sequence[str], ignore_case: bool = False, screen: bool = False):
-        self._spark, self._folders = spark, folders
-        text = read_lines(spark, folders, pathGlobFilter="*.csv")
-        quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
-        widest = F.max(_field_count(F.col("line_text")) if screen else F.lit(math.inf)).alias("widest")
-        splits = summarize_splits(text, F.bool_or(quotes % 2 == 1).alias("has_open_quote"), widest)
-        self._multi_line = {split.file for split in splits if split.has_open_quote}
-        lines = {split.file: split.first_line for split in splits if split.first_line}
-        names = {line: tuple(*csv.reader([line.lower() if ignore_case else line])) for line in set(lines.values())}
-        self.headers = {file: names[line] for file, line in lines.items()}
-        self.headless = sorted({*map(listed_path, text.inputFiles())} - {*map(listed_path, self.headers)})
-        self._suspects = {split.file for split in splits if split.widest > len(self.headers.get(split.file, ()))}
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Sequence[str],
+        recorded: Mapping[str, Layout],
+        *,
+        folders: Sequence[str] = (),
+        ignore_case: bool = False,
+        null_tokens: Collection[str] = (),
+        screen: bool = False,
+    ):
+        self._spark, self._folders, self._null_tokens = spark, folders, null_tokens
+        self._foreign = {path for path in paths if path not in recorded}
+        found, self._suspects = _inspect(spark, sorted(self._foreign), screen) if self._foreign else ({}, set())
+        self._layouts = {
+            path: layout._replace(header=tuple(map(str.lower, layout.header))) if ignore_case else layout
+            for path, layout in {**recorded, **found}.items()
+        }
+        self.headless = sorted(self._foreign - set(found))
 
     def read(self, skip: Collection[str] = ()) -> DataFrame:
         """The records of all files but the paths in `skip`. An unreadable file fails the job."""
         for path in self.headless:
             if path not in skip:
                 raise ValueError(f"Cannot read {path}: it has no header.")
-        records = self._records([file for file in self.headers if listed_path(file) not in skip])
+        records = self._records([path for path in self._layouts if path not in skip])
         failure = F.raise_error(F.format_string("Cannot read %s: %s", FILE, "_problem"))
         return records.where(F.when(F.col("_problem").isNull(), True).otherwise(failure.isNull())).drop("_problem")
 
     def unreadable(self) -> list[tuple[str, int, str]]:
         """The path, number of bad records and an example problem of every file that cannot be read whole."""
-        bad = self._records(self._suspects & set(self.headers)).where(F.col("_problem").isNotNull())
-        broken = collect_bounded(bad.groupBy(FILE).agg(F.count("*"), F.min("_problem")), MAX_SPLITS, "broken files")
-        found = [(listed_path(file), records, problem) for file, records, problem in broken]
-        return sorted(found + [(path, 0, "no_header") for path in self.headless])
-
-    def _records(self, files: Collection[str]) -> DataFrame:
+        found = [(path, 0, "no_header") for path in self.headless]
+        if self._suspects:
+            bad = self._records(sorted(self._suspects)).where(F.col("_problem").isNotNull())
+            broken = collect_bounded(bad.groupBy(FILE).agg(F.count("*"), F.min("_problem")), MAX_SPLITS, "broken files")
+            found += [(listed_path(file), records, problem) for file, records, problem in broken]
+        return sorted(found)
+
+    def _records(self, paths: Collection[str]) -> DataFrame:
         groups = defaultdict(list)
-        for file in files:
-            groups[self.headers[file], file in self._multi_line].append(listed_path(file))
+        for path in sorted(paths):
+            groups[self._layouts[path], bool(self._null_tokens) and path in self._foreign].append(path)
         if not groups:
             return local_table(self._spark, [], f"{FILE} string, {POSITION} bigint, _problem string")
-        if len(groups) == 1 and len(files) == len(self.headers) and not self.headless:
-            # Listing the folders again is cheaper than looking up each of their files.
+        if self._folders and len(groups) == 1 and len(paths) == len(self._layouts) and not self.headless:
             groups = dict.fromkeys(groups, self._folders)
-        names = distinct_names((name for header, _ in groups for name in header), SCAN_COLUMNS)
-        checked = not self._suspects.isdisjoint(files)
-        scans = [self._scan(paths, *layout, names, checked) for layout, paths in groups.items()]
+        names = distinct_names((name for layout, _ in groups for name in layout.header), SCAN_COLUMNS)
+        checked = not self._suspects.isdisjoint(paths)
+        scans = [
+            self._scan(members, layout, names, checked, self._null_tokens if has_tokens else ())
+            for (layout, has_tokens), members in groups.items()
+        ]
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
     def _scan(
-        self, paths: Sequence[str], header: Sequence[str], multi_line: bool, names: Mapping[str, str], checked: bool
+        self, paths: Sequence[str], layout: Layout, names: Mapping[str, str], checked: bool, nulls: Collection[str]
     ) -> DataFrame:
+        header, multi_line = layout
         fields = [names[name] if header.index(name) == n else f"_repeat_{n}" for n, name in enumerate(header)]
         records = (
             csv_reader(self._spark, multi_line)
@@ -148,11 +186,31 @@ class CsvFiles:
             "_metadata.file_path",
             F.col("_metadata.file_block_start") + count_in_task,
             F.concat(problem, F.lit(" in the record of "), F.coalesce(column(named[0]), F.lit("null"))),
-            *map(column, named),
+            *[F.when(~value.isin(*nulls), value) if nulls else value for value in map(column, named)],
         )
         return selected.toDF(FILE, POSITION, "_problem", *named)
 
 
+def _inspect(spark: SparkSession, paths: Sequence[str], screen: bool) -> tuple[dict[str, Layout], set[str]]:
+    """The layout of each file that has a header, and those of them that may have a bad record."""
+    line = F.col("line_text")
+    splits = summarize_splits(
+        read_lines(spark, paths),
+        F.min_by(F.when(F.col("start") == 0, line), "position").alias("header"),
+        F.bool_or(_has_open_quote(line)).alias("multi_line"),
+        F.max(_field_count(line) if screen else F.lit(math.inf)).alias("widest"),
+    )
+    multi_line = {split.file for split in splits if split.multi_line}
+    headers = {split.file: tuple(*csv.reader([split.header])) for split in splits if split.header}
+    suspects = {split.file for split in splits if split.file in headers and split.widest > len(headers[split.file])}
+    layouts = {listed_path(file): Layout(header, file in multi_line) for file, header in headers.items()}
+    return layouts, set(map(listed_path, suspects))
+
+
+def _has_open_quote(line: Column) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def _field_count(line: Column) -> Column:
     """The number of fields of a line; infinite if its quoting is broken. Without quotes, counting commas will do."""
     fields = split_fields(line)

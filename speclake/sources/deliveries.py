@@ -1,7 +1,7 @@
 """Supplier files in a drop folder: which to take, their lines, and the records in those lines.
 
-Each delivery has its own header and holds one record per line. Files are read as plain text, so a file of any
-size is split over tasks, and one scan serves any number of different headers.
+Each delivery has its own header and, unless it is read with `multi_line`, one record per line. Files are read as
+plain text, so a file of any size is split over tasks, and one scan serves any number of different headers.
 """
 
 from collections.abc import Sequence
@@ -10,14 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from speclake.functions.csv_line import field_value, header_names, line_problem, split_fields
+from speclake.functions.csv_line import field_value, header_names, line_problem
 from speclake.functions.values import column
 from speclake.operators.columns import distinct_names, zero_fill
 from speclake.operators.joins import join_lookup
 from speclake.operators.ordering import id_order, with_row_number
 from speclake.session import collect_bounded, local_table
 from speclake.sources.files import list_files
-from speclake.sources.lines import FILE_TABLE_BYTES, MAX_SPLITS, read_numbered_lines
+from speclake.sources.lines import FILE_TABLE_BYTES, MAX_SPLITS, read_numbered_lines, with_fields
 from speclake.sources.scratch import materialize
 from speclake.sources.snapshots import SnapshotTable
 from speclake.sources.tables import read_table
@@ -42,8 +42,8 @@ def precedence() -> Column:
 
 
 def list_deliveries(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """A drop folder's listing, with `modified_at` in the session's time zone. Fails if there is no file."""
-    files = list_files(spark, folder, recursive)
+    """A drop folder's files of any name, with `modified_at` in the session's time zone. Fails if there is none."""
+    files = list_files(spark, folder, recursive, hidden=True)
     if not files:
         raise ValueError(f"The drop folder {folder} has no file.")
     return local_table(spark, files, LISTING_SCHEMA).withColumn("modified_at", _modified_at())
@@ -69,6 +69,7 @@ class Deliveries:
 
     `files` has `file_id`, `file_name`, `modified_at` and `header_line`, which is null if a file has no header.
     `lines` has `file_id`, `line_id` and `line_text` for all lines after the header; `line_id` ascends in a file.
+    If it has `fields` as well, the lines are not split again.
     """
 
     files: DataFrame
@@ -88,9 +89,12 @@ class Deliveries:
         return cls.from_files(spark, collect_bounded(chosen, MAX_SPLITS, "delivered files"))
 
     @classmethod
-    def from_files(cls, spark: SparkSession, listed: Sequence[Row]) -> "Deliveries":
-        """Files given by their rows in `list_deliveries`. `line_id` is a line's position after the header."""
-        lines, headers = read_numbered_lines(spark, [file.path for file in listed])
+    def from_files(cls, spark: SparkSession, listed: Sequence[Row], multi_line: bool = False) -> "Deliveries":
+        """Files given by their rows in `list_deliveries`. `line_id` is a line's position after the header.
+
+        With `multi_line`, line breaks inside quotes are content, and each whole record counts as its first line.
+        """
+        lines, headers = read_numbered_lines(spark, [file.path for file in listed], multi_line)
         rows = [(i, headers.get(i) or None, f.file_name, f.path, f.size, f.modified_ms) for i, f in enumerate(listed)]
         files = local_table(spark, rows, f"file_id bigint, header_line string, {LISTING_SCHEMA}")
         return cls(files.withColumn("modified_at", _modified_at()), lines.where(F.col("line_id") > 0))
@@ -121,12 +125,10 @@ class Deliveries:
             F.transform(wanted, lambda name: (F.array_position("_header", name) - 1).cast("int")).alias("_places"),
         )
         lines = join_lookup(self.lines.where("line_text != ''"), layouts, ["file_id"], broadcast_bytes=FILE_TABLE_BYTES)
-        # As the output of a generator, the split is done once. A projection would be copied into each later filter.
-        split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
-        problem = line_problem(F.col("line_text"), F.col("_fields"), F.col("_width"))
-        parsed = split.withColumns({"problem": problem, "values": F.transform("_fields", field_value)})
+        problem = line_problem(F.col("line_text"), F.col("fields"), F.col("_width"))
+        parsed = with_fields(lines).withColumns({"problem": problem, "values": F.transform("fields", field_value)})
         record = F.struct(*[F.expr(f"get(values, _places[{index}])").alias(name) for index, name in enumerate(names)])
-        return parsed.withColumn("record", record).drop("_fields", "_width", "_places")
+        return parsed.withColumn("record", record).drop("fields", "_width", "_places")
 
     def good_records(self, names: Sequence[str] = ()) -> DataFrame:
         """The `records` without a problem."""
@@ -142,7 +144,7 @@ def align_by_name(deliveries: Deliveries, names: Sequence[str] | None = None) ->
 
 def number_records(rows: DataFrame) -> DataFrame:
     """Replace the `line_id` of `align_by_name` by `record_no`, which counts a file's records from 1."""
-    numbered = with_row_number(rows, "record_no", id_order("line_id"), ["file_name"])
+    numbered = with_row_number(rows, "record_no", id_order("line_id", like=rows), ["file_name"])
     return numbered.select(*[column("record_no" if name == "line_id" else name) for name in rows.columns])
 
 

@@ -7,6 +7,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from speclake.session import map_concurrently
+
 
 class FileInfo(NamedTuple):
     """A listed file; `name` is its path below the listed folder."""
@@ -38,25 +40,57 @@ def listed_path(uri: str) -> str:
     return unquote(scanned_uri(uri))
 
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> list[FileInfo]:
-    """The files of a folder, empty ones included. Like Spark, it skips names that start with `_` or `.`."""
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name, as they do over markers."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
+def list_files(spark: SparkSession, folder: str, recursive: bool = False, hidden: bool = False) -> list[FileInfo]:
+    """The files of a folder, empty ones included, and with `hidden` also those that Spark's readers pass over.
+
+    The subfolders of each level are listed side by side.
+    """
     fs, location = locate(spark, folder)
-    found = []
-    pending = [("", location)] if fs.exists(location) else []
-    while pending:
-        prefix, parent = pending.pop()
+
+    def list_folder(entry: tuple) -> tuple[list[FileInfo], list[tuple]]:
+        (prefix, parent), files, folders = entry, [], []
         for status in fs.listStatus(parent):
             child = status.getPath()
-            name = child.getName()
-            if name.startswith(("_", ".")):
+            path = child.toString()
+            if is_hidden(name := path.rpartition("/")[2]) and not hidden:
                 continue
             if status.isFile():
-                found.append(FileInfo(prefix + name, child.toString(), status.getLen(), status.getModificationTime()))
+                files.append(FileInfo(prefix + name, path, status.getLen(), status.getModificationTime()))
             elif recursive:
-                pending.append((f"{prefix}{name}/", child))
+                folders.append((f"{prefix}{name}/", child))
+        return files, folders
+
+    found, level = [], [("", location)] if fs.exists(location) else []
+    while level:
+        listings = map_concurrently(spark, list_folder, level)
+        found += [file for files, _ in listings for file in files]
+        level = [entry for _, folders in listings for entry in folders]
     return sorted(found)
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> str:
+    """Copy a file to a new path, and return that path as listings give it."""
+    fs, location = locate(spark, target)
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    tools.copy(*locate(spark, source), fs, location, False, False, fs.getConf())
+    return fs.makeQualified(location).toString()
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """Up to `size` bytes from the start of a file."""
+    fs, location = locate(spark, path)
+    stream = fs.open(location)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths below `folder` that match a glob pattern."""
     fs, location = locate(spark, f"{literal_path(folder)}/{pattern}")
@@ -68,11 +102,7 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, location = locate(spark, path)
     if not fs.exists(location):
         return None
-    stream = fs.open(location)
-    try:
-        content = bytes(stream.readAllBytes())
-    finally:
-        stream.close()
+    content = read_start(spark, path, 2**31 - 1)
     return content[:-1].decode() if content.endswith(b"\n") else None
 
 

@@ -1,14 +1,18 @@
 """Text files as lines that know their place, although Spark splits the files over tasks."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from speclake.functions.csv_line import ends_inside_quotes, split_fields
 from speclake.operators.joins import join_lookup
-from speclake.session import collect_bounded, local_table, shuffle_partitions
-from speclake.sources.files import listed_path, literal_path
+from speclake.operators.ordering import Order, with_preceding, with_total_before
+from speclake.session import collect_bounded, local_table
+from speclake.sources.files import copy_file, is_hidden, listed_path, literal_path
+from speclake.sources.scratch import materialize, release, temporary_folder
 
 # A limit on the metadata of one scan. Spark itself keeps an entry per file and split in memory to plan it.
 MAX_SPLITS = 5_000_000
@@ -16,14 +20,11 @@ MAX_SPLITS = 5_000_000
 # A table of about a million files or splits is still far cheaper to broadcast than their rows are to shuffle.
 FILE_TABLE_BYTES = 64 << 20
 
-SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
-
 
 def read_lines(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
     """Every `line_text` of the files, with its `file`, its split's `start` and a `position` that counts up in it."""
     if not paths:
         return local_table(spark, [], "file string, start bigint, position bigint, line_text string")
-    _keep_splits_steady(spark)
     text = spark.read.options(**options).text([literal_path(path) for path in paths], recursiveFileLookup=True)
     return text.select(
         F.col("_metadata.file_path").alias("file"),
@@ -33,45 +34,102 @@ def read_lines(spark: SparkSession, paths: Sequence[str], **options: str) -> Dat
     )
 
 
-def summarize_splits(text: DataFrame, *more: Column) -> list[Row]:
-    """One row per split of `read_lines`, in file order: `lines`, `first_position`, a file's `first_line`, `more`."""
-    splits = text.groupBy("file", "start").agg(
-        F.count("*").alias("lines"),
-        F.min("position").alias("first_position"),
-        F.min_by(F.when(F.col("start") == 0, F.col("line_text")), "position").alias("first_line"),
-        *more,
-    )
-    return sorted(collect_bounded(splits, MAX_SPLITS, "file splits"), key=lambda split: (split.file, split.start))
+def summarize_splits(text: DataFrame, *figures: Column) -> list[Row]:
+    """One row per split of `read_lines`, in file order: `file`, `start` and the aggregates `figures`."""
+    splits = collect_bounded(text.groupBy("file", "start").agg(*figures), MAX_SPLITS, "file splits")
+    return sorted(splits, key=lambda split: (split.file, split.start))
 
 
-def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, dict[int, str]]:
-    """All lines as `file_id`, `line_id` and `line_text`, and each file's first line by `file_id`.
+def read_numbered_lines(
+    spark: SparkSession, paths: Sequence[str], multi_line: bool = False
+) -> tuple[DataFrame, dict[int, str]]:
+    """All lines as `file_id`, `line_id`, `line_text` and `fields`, and each file's first line by `file_id`.
 
-    `file_id` is the index in `paths`, and `line_id` counts a file's lines from 0. Lines end in LF or CRLF. A first
-    pass counts the lines of every split, which lets later passes number them without a shuffle.
+    `file_id` is the index in `paths`, and `line_id` counts a file's lines from 0. Lines end in LF or CRLF. The files
+    are read and split into fields once. The stored result is numbered from its counts per split, without a shuffle.
+
+    With `multi_line`, a line that ends inside quotes takes in the lines up to the end of its record.
     """
+    with _visible(spark, paths) as readable:
+        text = read_lines(spark, readable, lineSep="\n")
+        stored = materialize(text) if multi_line else store_fields(_without_carriage_return(text))
+    lines, first_lines = _number(stored, readable)
+    if multi_line:
+        lines = store_fields(_without_carriage_return(_join_records(lines.where(F.col("line_id") > 0))))
+        release(stored)
+    return lines, first_lines
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the still quoted `fields` of each `line_text`, unless the table has them."""
+    # As the output of a generator, the split is done once. A projection would be copied into each later filter.
+    split = F.explode(F.array(split_fields(F.col("line_text"))))
+    return lines if "fields" in lines.columns else lines.withColumn("fields", split)
+
+
+def store_fields(lines: DataFrame) -> DataFrame:
+    """`with_fields`, computed once for several uses. A line's text is stored only if its fields do not spell it."""
+    line, rejoined = F.col("line_text"), F.array_join("fields", ",")
+    stored = materialize(with_fields(lines).withColumn("line_text", F.nullif(line, rejoined)))
+    return stored.withColumn("line_text", F.coalesce(line, rejoined))
+
+
+@contextmanager
+def _visible(spark: SparkSession, paths: Sequence[str]) -> Iterator[Sequence[str]]:
+    """The paths, with a copy in the shared folder for each file that Spark's readers would pass over."""
+    names = [path.rpartition("/")[2] for path in paths]
+    if not any(map(is_hidden, names)):
+        yield paths
+        return
+    with temporary_folder(spark, "copies") as folder:
+        # The copy keeps the extension, which tells how the file is compressed.
+        copies = [f"{folder}/{number}{name.replace('_', '-')}" for number, name in enumerate(names)]
+        yield [copy_file(spark, path, to) if is_hidden(name) else path for path, name, to in zip(paths, names, copies)]
+
+
+def _without_carriage_return(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
+
+
+def _number(stored: DataFrame, paths: Sequence[str]) -> tuple[DataFrame, dict[int, str]]:
     file_ids = {path: file_id for file_id, path in enumerate(paths)}
-    text = read_lines(spark, paths, lineSep="\n").withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
-    first_lines, lines_before, splits = {}, defaultdict(int), []
-    for split in summarize_splits(text):
-        file_id = file_ids[listed_path(split.file)]
-        first_lines.setdefault(file_id, split.first_line)
-        splits.append((split.file, split.start, file_id, split.first_position, split.lines, lines_before[file_id]))
-        lines_before[file_id] += split.lines
-
-    schema = "file string, start bigint, file_id bigint, first_position bigint, lines bigint, lines_before bigint"
-    counted = local_table(spark, splits, schema)
-    placed = join_lookup(text, counted, ["file", "start"], "left", broadcast_bytes=FILE_TABLE_BYTES)
-    index = F.col("position") - F.col("first_position")
-    failure = F.raise_error(F.concat("file", F.lit(" or the way it is split changed while it was being read.")))
-    line_id = F.when((index >= 0) & (index < F.col("lines")), F.col("lines_before") + index).otherwise(failure)
-    # Asking for the line id with the file id keeps a later join on that from dropping unplaced lines unseen.
-    file_id = F.when(line_id >= 0, F.col("file_id"))
-    return placed.select(file_id.alias("file_id"), line_id.alias("line_id"), "line_text"), first_lines
-
-
-def _keep_splits_steady(spark: SparkSession) -> None:
-    """By default Spark sizes splits by the cores it has at that moment, so a lost executor would move them between
-    two passes over the same files. Fix that number for the session, unless the session has done so itself."""
-    if spark.conf.get(SPLIT_COUNT_SETTING, None) is None:
-        spark.conf.set(SPLIT_COUNT_SETTING, max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+    file_starting_at, lines_before, splits = {}, defaultdict(int), []
+    for file, start, lines, first_position in summarize_splits(stored, F.count("*"), F.min("position")):
+        file_id = file_ids[listed_path(file)]
+        if not lines_before[file_id]:
+            file_starting_at[first_position] = file_id
+        splits.append((file, start, file_id, lines_before[file_id] - first_position))
+        lines_before[file_id] += lines
+    firsts = stored.where(F.col("position").isin(*file_starting_at)).select("position", "line_text").collect()
+
+    shifts = local_table(stored.sparkSession, splits, "file string, start bigint, file_id bigint, shift bigint")
+    placed = join_lookup(stored, shifts, ["file", "start"], broadcast_bytes=FILE_TABLE_BYTES)
+    numbered = placed.withColumn("line_id", F.col("position") + F.col("shift"))
+    first_lines = {file_starting_at[position]: line.rstrip("\r") for position, line in firsts}
+    return numbered.drop("file", "start", "position", "shift"), first_lines
+
+
+def _join_records(lines: DataFrame) -> DataFrame:
+    """One row per record, under the id of its first line.
+
+    Whether a line ends inside quotes is either *settled* by the line alone, or the same as for the line before, or
+    *flipped*. So the state at any line follows from the last settling line and the flips since, and both are
+    running aggregates that many tasks compute at once. A stray quote in an unquoted field opens nothing.
+    """
+    line, number, file = F.col("line_text"), F.col("line_id"), ["file_id"]
+    in_order = Order([F.shiftright("line_id", 16)], ["line_id"])
+    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
+    effects = {"opens": ends_inside_quotes(line), "stays_open": ends_inside_quotes(F.concat(F.lit('"'), line))}
+    marks = materialize(lines.withColumns(effects).drop("line_text"))
+
+    flipped = materialize(with_total_before(marks, "flips", (opens & ~stays_open).cast("int"), in_order, file))
+    settling = F.when(opens == stays_open, number * 2 + (opens.cast("int") + flips) % 2)
+    settled = materialize(with_preceding(flipped, "settled", settling, F.max, in_order, file))
+    own_start = F.when((F.zeroifnull("settled") + flips) % 2 == 0, number)
+    started = with_preceding(settled, "record_id", own_start, F.max, in_order, file)
+    continuing = materialize(started.where(own_start.isNull()).select("file_id", "line_id", "record_id"))
+    release(marks, flipped, settled)
+
+    pieces = lines.join(continuing, ["file_id", "line_id"], "left").withColumnRenamed("line_id", "piece")
+    text = F.expr(r"listagg(line_text, '\n') WITHIN GROUP (ORDER BY piece)").alias("line_text")
+    return pieces.groupBy("file_id", F.coalesce("record_id", "piece").alias("line_id")).agg(text)

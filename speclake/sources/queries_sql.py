@@ -33,6 +33,11 @@ def named_fields(names: Sequence[str]) -> str:
     return ", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in names)
 
 
+def without_nan(name: str) -> str:
+    """SQL for a number column as it is read from text, where NaN is missing."""
+    return f"CASE WHEN NOT isnan({name}) THEN {name} END"
+
+
 def cells_of(table: str, names: Sequence[str], keep: str = "row_id, load_date") -> str:
     """A table with `column_name` and `value_text`, null if missing, for each row and named column."""
     texts = {name: f"CAST({name} AS VARCHAR)" for name in names}
@@ -60,6 +65,9 @@ CSV_EXPORT_ROUND_TRIP = "SELECT * FROM standardized_devices"
 
 CSV_SINK = "SELECT * FROM match_results"
 
-PARTITIONED_SINK = f"SELECT row_id, load_date, {', '.join(DEVICE_COLUMNS)} FROM standardized_devices"
+PARTITIONED_SINK = f"""
+SELECT * REPLACE ({without_nan("rating")} AS rating, {without_nan("processor_hz")} AS processor_hz)
+FROM (SELECT row_id, load_date, {", ".join(DEVICE_COLUMNS)} FROM standardized_devices)
+"""
 
 REPORT_SINK = newest_load_shares("standardized_devices", NEWEST_STANDARDIZED_DAY)

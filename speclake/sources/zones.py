@@ -1,13 +1,14 @@
 """A zone: a folder that holds one load per day under `year=YYYY/month=MM/date=DD`."""
 
 import hashlib
+import json
 import re
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from speclake.functions.dates import PARTITION_FORMATS, load_date_parts
@@ -16,9 +17,29 @@ from speclake.operators.columns import distinct_names
 from speclake.operators.joins import join_lookup
 from speclake.schemas import LINEAGE_COLUMNS
 from speclake.session import local_table, map_concurrently
-from speclake.sources.csv_tables import FILE, POSITION, ROWS_PER_FILE, SKIPPED_FILES_SCHEMA, WRITE_OPTIONS, CsvFiles
-from speclake.sources.files import glob, list_files, listed_path, literal_path, read_marker, scanned_uri, write_marker
+from speclake.sources.csv_tables import (
+    FILE,
+    POSITION,
+    ROWS_PER_FILE,
+    SKIPPED_FILES_SCHEMA,
+    WRITE_OPTIONS,
+    CsvFiles,
+    Layout,
+    has_line_breaks,
+)
+from speclake.sources.files import (
+    FileInfo,
+    glob,
+    list_files,
+    listed_path,
+    literal_path,
+    read_marker,
+    read_start,
+    scanned_uri,
+    write_marker,
+)
 from speclake.sources.lines import FILE_TABLE_BYTES
+from speclake.sources.parquet_files import is_empty_file, unreadable_files
 
 # Lineage is stored under these names, apart from the supplier's columns.
 STORED_LINEAGE = {"row_id": "_row_id", "file_name": "_file_name"}
@@ -30,6 +51,10 @@ FORMAT_OPTIONS = {"csv": WRITE_OPTIONS, "parquet": {"maxRecordsPerFile": str(10
 # A day's marker names the input that the day was built from. It is empty while the day is being written.
 MARKER = "_BUILT_FROM"
 PENDING = ""
+# Each folder of CSV files that a zone writes gets a record of their `Layout`, which spares readers a pass over them.
+LAYOUT = "_LAYOUT"
+# A CSV file that is longer than this has more than a header.
+HEADER_BYTES = 1 << 16
 
 # Rows without a stored id are numbered from here, so that they follow the rows that have one.
 DERIVED_IDS = 1 << 62
@@ -45,17 +70,27 @@ def day_of(path: str) -> date | None:
         return None
 
 
+def fingerprint(files: Iterable[FileInfo]) -> str:
+    """A text that changes whenever one of the files is added, removed or rewritten."""
+    return hashlib.sha256(repr([(file.name, file.size, file.modified_ms) for file in files]).encode()).hexdigest()
+
+
 @dataclass(frozen=True)
 class Zone:
     """A dated zone of CSV or Parquet files. Writing a day replaces that day and touches no other.
 
-    With `ignore_case`, CSV headers are read in lower case.
+    The other fields suit a zone that is shared with other tools. With `ignore_case`, CSV headers are read in lower
+    case. In CSV files that such tools wrote, `null_tokens` are read as null. `id_column` names the column in which
+    they keep the source order. Columns are written under those of `spellings` that differ from their names in case.
     """
 
     spark: SparkSession
     root: str
     format: str = "csv"
     ignore_case: bool = False
+    null_tokens: Collection[str] = ()
+    id_column: str | None = None
+    spellings: Collection[str] = ()
 
     def __post_init__(self):
         if self.format not in FORMAT_OPTIONS:
@@ -71,52 +106,63 @@ class Zone:
         return [day for day in sorted(candidates) if self._first_file(day)]
 
     def day_before(self, day: date) -> date | None:
-        """The newest day with a data file before `day`, if there is one."""
+        """The newest load before `day`, if there is one. A day whose files have no rows is no load."""
         earlier = sorted((other for other in self._dated_folders() if other < day), reverse=True)
-        return next(filter(self._first_file, earlier), None)
+        return next(filter(self._has_rows, earlier), None)
 
     def latest_day(self) -> date:
-        """The newest day that has a data file."""
+        """The newest load."""
         day = self.day_before(date.max)
         if day is None:
-            raise ValueError(f"The zone {self.root} has no {self.format} file under year=/month=/date=.")
+            raise ValueError(f"The zone {self.root} has no {self.format} file with rows under year=/month=/date=.")
         return day
 
+    def files(self, days: Iterable[date] | None = None) -> list[FileInfo]:
+        """The data files of some days. By default all, and in a CSV zone also those outside the dated layout."""
+        folders = [self.root] if days is None else map(self.folder, sorted(set(days)))
+        listings = map_concurrently(self.spark, lambda folder: list_files(self.spark, folder, recursive=True), folders)
+        found = (file for listing in listings for file in listing if file.name.endswith(f".{self.format}"))
+        return [file for file in found if self.format == "csv" or day_of(file.path)]
+
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """Some days, by default all: `row_id`, `load_date`, `file_name` and the columns of all their files.
 
         CSV columns are text. `row_id` ascends in source order within a day. Where none was stored, it follows
         the names of the files and the order of their records.
         """
-        folders = [self.folder(day) for day in self.days(days)]
+        days = self.days(days)
+        folders = [self.folder(day) for day in days]
         if self.format == "parquet" and folders:
             return self._read_parquet(folders)
-        return self._read_csv(CsvFiles(self.spark, folders, self.ignore_case))
+        return self._with_lineage(self._csv_files(self.files(days), folders=folders).read())
+
+    def read_files(self, files: Sequence[FileInfo]) -> DataFrame:
+        """Some of the zone's `files`, with the columns of `read`."""
+        if self.format == "parquet" and files:
+            return self._read_parquet([file.path for file in files])
+        return self._with_lineage(self._csv_files(files).read())
 
     def read_latest(self) -> DataFrame:
-        """The newest day."""
+        """The newest load."""
         return self.read([self.latest_day()])
 
     def read_history(self, day: date) -> DataFrame:
         """Everything but one day. CSV files outside the dated layout count as history, with a null `load_date`."""
-        if self.format == "parquet":
-            return self.read(other for other in self.days() if other != day)
-        files = CsvFiles(self.spark, [self.root], self.ignore_case)
-        return self._read_csv(files, skip={listed_path(file) for file in files.headers if day_of(file) == day})
+        return self.read_files([file for file in self.files() if day_of(file.path) != day])
 
-    def read_with_history(self, day: date) -> tuple[DataFrame, DataFrame]:
+    def read_with_history(self, day: date, files: Sequence[FileInfo] | None = None) -> tuple[DataFrame, DataFrame]:
         """The rows of one day and of all readable history, and a table of the files that had to be skipped.
 
-        An unreadable file of `day` itself is an error.
+        An unreadable file of `day` itself is an error. `files` limits the reading to some of the zone's.
         """
-        if self.format == "parquet":
-            return self.read(), local_table(self.spark, [], SKIPPED_FILES_SCHEMA)
-        files = CsvFiles(self.spark, [self.root], self.ignore_case, screen=True)
-        unreadable = files.unreadable()
+        files = self.files() if files is None else files
+        csv = self._csv_files(files, screen=True) if self.format == "csv" or not files else None
+        unreadable = csv.unreadable() if csv else unreadable_files(self.spark, [file.path for file in files])
         for path, _, problem in unreadable:
             if day_of(path) == day:
                 raise ValueError(f"Cannot read {path}: {problem}")
-        rows = self._read_csv(files, skip={path for path, _, _ in unreadable})
+        skip = {path for path, _, _ in unreadable}
+        rows = self._with_lineage(csv.read(skip)) if csv else self.read_files([f for f in files if f.path not in skip])
         return rows, local_table(self.spark, unreadable, SKIPPED_FILES_SCHEMA)
 
     def write_day(self, rows: DataFrame, day: date, built_from: str) -> None:
@@ -139,31 +185,33 @@ class Zone:
         def finish(day: date) -> None:
             # Spark replaces only the folders that get rows. One that it left as it was must be emptied.
             if self._first_file(day) == before[day]:
-                self._writer(rows.limit(0)).save(self.folder(day))
+                self._writer(self._as_stored(rows.limit(0))).save(self.folder(day))
+            self._record_layout(self.folder(day), layout)
             write_marker(self.spark, self._marker(day), built_from[day])
 
         before = dict(zip(built_from, map_concurrently(self.spark, begin, built_from)))
-        self._replace_folders(rows, grouped)
+        layout, _ = self._replace_folders(rows, grouped)
         map_concurrently(self.spark, finish, built_from)
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def append_batch(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add rows to the days of their `load_date`, in subfolders that a repeat of the batch replaces.
 
         Batch ids name the subfolders, so only one stream may append to a zone.
         """
-        self._replace_folders(rows, grouped=False, batch=F.lit(batch_id))
+        layout, days = self._replace_folders(rows, grouped=False, batch=F.lit(batch_id))
+        map_concurrently(self.spark, lambda day: self._record_layout(self.batch_folder(day, batch_id), layout), days)
+
+    def batch_folder(self, day: date, batch_id: int | str) -> str:
+        """Where `append_batch` puts a batch's rows of one day."""
+        return f"{self.folder(day)}/batch={batch_id}"
 
     def built_from(self, day: date) -> str | None:
         """What the day was built from; None if it was never written or its writing did not finish."""
         return read_marker(self.spark, self._marker(day)) or None
 
     def fingerprints(self, days: Iterable[date] | None = None) -> dict[date, str]:
-        """For each day a text that changes whenever one of its files is added, removed or rewritten."""
-        listings = {
-            day: [(f.name, f.size, f.modified_ms) for f in list_files(self.spark, self.folder(day), recursive=True)]
-            for day in self.days(days)
-        }
-        return {day: hashlib.sha256(repr(listing).encode()).hexdigest() for day, listing in listings.items()}
+        """The `fingerprint` of each day's files."""
+        return {day: fingerprint(list_files(self.spark, self.folder(day), recursive=True)) for day in self.days(days)}
 
     def _dated_folders(self) -> set[date]:
         return set(map(day_of, glob(self.spark, self.root, "year=*/month=*/date=*"))) - {None}
@@ -176,30 +224,65 @@ class Zone:
         patterns = [f"{depth}[^_.]*.{self.format}" for depth in ("", "[^_.]*/")]
         return next((path for pattern in patterns for path in glob(self.spark, self.folder(day), pattern)), None)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        stored = rows.withColumnsRenamed(STORED_LINEAGE).drop(*LINEAGE_COLUMNS)
+    def _has_rows(self, day: date) -> bool:
+        def is_empty(file: FileInfo) -> bool:
+            if self.format == "parquet":
+                return is_empty_file(self.spark, file.path)
+            return file.size < HEADER_BYTES and b"\n" not in read_start(self.spark, file.path, file.size).strip()
+
+        return not all(map(is_empty, self.files([day])))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        renamed = STORED_LINEAGE | {spelling.lower(): spelling for spelling in self.spellings}
+        return rows.withColumnsRenamed(renamed).drop(*LINEAGE_COLUMNS)
+
+    def _writer(self, stored: DataFrame) -> DataFrameWriter:
         return stored.write.mode("overwrite").format(self.format).options(**FORMAT_OPTIONS[self.format])
 
-    def _replace_folders(self, rows: DataFrame, grouped: bool, **subfolders: Column) -> None:
+    def _replace_folders(
+        self, rows: DataFrame, grouped: bool, **subfolders: Column
+    ) -> tuple[Layout | None, list[date]]:
+        """Write the rows. For a CSV zone, return the new files' layout and the days that got any."""
         # Rebalancing gathers a small day into one file and splits a large one over as many tasks as it needs.
-        by_day = rows if grouped else rows.hint("rebalance", "load_date")
+        by_day, seen = rows if grouped else rows.hint("rebalance", "load_date"), Observation()
+        if self.format == "csv":
+            by_day = by_day.observe(seen, has_line_breaks(rows), F.collect_set("load_date").alias("days"))
         levels = load_date_parts(F.col("load_date")) | subfolders
-        writer = self._writer(by_day.withColumns(levels))
+        writer = self._writer(self._as_stored(by_day.withColumns(levels)))
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(*levels).save(self.root)
-
-    def _read_csv(self, files: CsvFiles, skip: Collection[str] = ()) -> DataFrame:
-        return self._with_lineage(files.read(skip), files.headers)
-
-    def _read_parquet(self, folders: list[str]) -> DataFrame:
+        if self.format != "csv":
+            return None, []
+        observed = seen.get
+        return Layout(tuple(self._as_stored(rows).columns), observed["multi_line"]), observed["days"]
+
+    def _record_layout(self, folder: str, layout: Layout | None) -> None:
+        if layout:
+            files = {file.name: [file.size, file.modified_ms] for file in list_files(self.spark, folder)}
+            write_marker(self.spark, f"{folder}/{LAYOUT}", json.dumps({**layout._asdict(), "files": files}))
+
+    def _csv_files(self, files: Sequence[FileInfo], **options) -> CsvFiles:
+        """The files, with the recorded layout of each that is still as this library wrote it."""
+        folders = list({file.path.rpartition("/")[0] for file in files})
+        texts = map_concurrently(self.spark, lambda folder: read_marker(self.spark, f"{folder}/{LAYOUT}"), folders)
+        records = {folder: json.loads(text) for folder, text in zip(folders, texts) if text}
+        recorded = {}
+        for file in files:
+            folder, _, name = file.path.rpartition("/")
+            if (record := records.get(folder)) and record["files"].get(name) == [file.size, file.modified_ms]:
+                recorded[file.path] = Layout(tuple(record["header"]), record["multi_line"])
+        options |= {"ignore_case": self.ignore_case, "null_tokens": self.null_tokens}
+        return CsvFiles(self.spark, [file.path for file in files], recorded, **options)
+
+    def _read_parquet(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet", mergeSchema=True)
-        stored = reader.parquet(*[literal_path(folder) for folder in folders])
+        stored = reader.parquet(*map(literal_path, paths))
         place = {FILE: F.col("_metadata.file_path"), POSITION: F.col("_metadata.row_index")}
-        return self._with_lineage(stored.withColumns(place), map(scanned_uri, stored.inputFiles()))
+        return self._with_lineage(stored.withColumns(place))
 
-    def _with_lineage(self, records: DataFrame, files: Iterable[str]) -> DataFrame:
+    def _with_lineage(self, records: DataFrame) -> DataFrame:
         """Replace the place of each record in a file by the lineage columns."""
         seen, origins = Counter(), []
-        for file in sorted(files, key=listed_path):
+        for file in sorted(map(scanned_uri, records.inputFiles()), key=listed_path):
             day = day_of(file)
             origins.append((file, day, listed_path(file).rpartition("/")[2], DERIVED_IDS + seen[day] * IDS_PER_FILE))
             seen[day] += 1
@@ -207,13 +290,12 @@ class Zone:
         lookup = local_table(self.spark, origins, schema)
         rows = join_lookup(records, lookup, [FILE], "left", broadcast_bytes=FILE_TABLE_BYTES)
 
-        def stored(name: str) -> Column:
-            return F.col(STORED_LINEAGE[name]) if STORED_LINEAGE[name] in records.columns else F.lit(None)
-
-        data = [name for name in records.columns if name not in (FILE, POSITION, *STORED_LINEAGE.values())]
+        ids, names = (STORED_LINEAGE["row_id"], self.id_column), (STORED_LINEAGE["file_name"],)
+        stored_ids = [column(name).try_cast("bigint") for name in ids if name in records.columns]
+        data = [name for name in records.columns if name not in (FILE, POSITION, *ids, *names)]
         return rows.select(
-            F.coalesce(stored("row_id").try_cast("bigint"), F.col("_first_id") + F.col(POSITION)).alias("row_id"),
+            F.coalesce(*stored_ids, F.col("_first_id") + F.col(POSITION)).alias("row_id"),
             F.col("_day").alias("load_date"),
-            F.coalesce(stored("file_name"), "_name").alias("file_name"),
+            F.coalesce(*[name for name in names if name in records.columns], "_name").alias("file_name"),
             *[column(name).alias(unique) for name, unique in distinct_names(data, RESERVED_NAMES).items()],
         )

@@ -16,13 +16,16 @@ from speclake.plans.standardize import as_listings, assign_codes, parse_listings
 from speclake.session import collect_bounded
 from speclake.sources.deliveries import Deliveries, is_csv, is_top_level
 from speclake.sources.files import literal_path
-from speclake.sources.lines import MAX_SPLITS
+from speclake.sources.lines import MAX_SPLITS, store_fields
 from speclake.sources.scratch import materialize
 from speclake.sources.zones import Zone
 from speclake.streaming.jobs import StreamJob
 
 LISTING_IN_LOAD = ["load_date", "digest"]
 
+# A watched line's `row_id` is its batch, its file within the batch and its line, which get these many of 62 bits.
+BATCH_BITS, FILE_BITS, LINE_BITS = 21, 7, 34
+
 
 def ingest_lines(lines: DataFrame, files: DataFrame, raw: Zone, quarantine: Zone, checkpoint: str) -> StreamJob:
     """Land the arriving lines of every top-level CSV file under that file's own date, however late it is.
@@ -32,7 +35,7 @@ def ingest_lines(lines: DataFrame, files: DataFrame, raw: Zone, quarantine: Zone
     accepted = files.where(is_top_level() & is_csv())
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        _append(Deliveries(accepted, batch), raw, quarantine, batch_id)
+        _append(Deliveries(accepted, store_fields(batch)), raw, quarantine, batch_id)
 
     return StreamJob(lines, land, checkpoint)
 
@@ -43,7 +46,11 @@ def watch_drop_folder(
     """Land every top-level CSV file of a drop folder once, as it appears, under its own modification date.
 
     Only the listing is streamed. Each batch then reads its files in parallel splits, each with its own header.
+    Row ids are unique and follow the order of arrival, then of modification and of name; a repeated batch gives the
+    same ones. Spark's file streams do not see names that start with `_` or `.`, so those suit unfinished uploads.
     """
+    if not 0 < files_per_batch <= 1 << FILE_BITS:
+        raise ValueError(f"A batch takes 1 to {1 << FILE_BITS} files, not {files_per_batch}.")
     listing = (
         raw.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -54,8 +61,13 @@ def watch_drop_folder(
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        if batch_id >> BATCH_BITS:
+            raise ValueError(f"The row ids have no room for batch {batch_id}.")
         files = collect_bounded(batch, MAX_SPLITS, "delivered files")
-        _append(Deliveries.from_files(raw.spark, files), raw, quarantine, batch_id)
+        delivered = Deliveries.from_files(raw.spark, sorted(files, key=lambda file: (file.modified_ms, file.file_name)))
+        first_id = F.shiftleft(F.col("file_id") + (batch_id << FILE_BITS), LINE_BITS)
+        lines = delivered.lines.withColumn("line_id", first_id + F.col("line_id"))
+        _append(Deliveries(delivered.files, lines), raw, quarantine, batch_id)
 
     return StreamJob(listing, land, checkpoint)
 
@@ -101,7 +113,7 @@ def standardize_listings(raw: DataFrame, rules: Rules, parsed: Zone, standardize
             earlier = parsed.read(continued).where(F.col("batch_id") < batch_id)
             standardized.append_batch(_continue_codes(added, earlier), batch_id)
         else:
-            standardized.append_batch(assign_codes(added), batch_id)
+            standardized.append_batch(assign_codes(added, like=added), batch_id)
         if disordered:
             firsts = first_per_group(parsed.read(disordered), LISTING_IN_LOAD, ["row_id"])
             standardized.write_days(assign_codes(firsts), dict.fromkeys(disordered, f"batch {batch_id}"))

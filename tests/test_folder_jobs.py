@@ -17,9 +17,8 @@ from speclake.plans.rules import Rules
 from speclake.plans.standardize import backfill, reprocess_late_rows, standardize, standardize_day, read_devices
 from speclake.quality.rejects import quarantine_rejected_rows
 from speclake.schemas import DEVICE_COLUMNS, MONITORED_COLUMNS, SOURCE_COLUMNS
-from speclake.sources.snapshots import SnapshotTable
 from speclake.sources.tables import read_table
-from speclake.sources.zones import Zone
+from speclake.sources.zones import Zone, day_of
 from tests.support import file_states, put_file, rows_of
 
 DAY, DAY_BEFORE = date(2024, 7, 9), date(2024, 7, 8)
@@ -217,13 +216,46 @@ def test_quarantining_twice_keeps_each_rejected_row_once(spark, small, tmp_path)
     assert stored.count() == stored.select("row_id", "reason").distinct().count() > 0
 
 
-def test_compaction_publishes_only_what_matches_its_source(spark, site, tmp_path):
+def test_compaction_converts_only_changed_days_that_match_their_source(spark, site, tmp_path):
+    target = Zone(spark, str(tmp_path / "compact"), "parquet")
+    assert rows_of(compact_zone(site.raw, target).select("load_date", "row_count")) == [(DAY_BEFORE, 2)]
+    converted = file_states(target.folder(DAY_BEFORE))
     ingest.ingest_latest(site.drop, site.raw, site.quarantine)
-    target = SnapshotTable(spark, str(tmp_path / "compact"))
-    assert rows_of(compact_zone(site.raw, target).select("load_date", "row_count")) == [(DAY_BEFORE, 2), (DAY, 7)]
+    assert rows_of(compact_zone(site.raw, target).select("load_date", "row_count")) == [(DAY, 7)]
+    assert compact_zone(site.raw, target).isEmpty() and file_states(target.folder(DAY_BEFORE)) == converted
     assert target.read().where("note = '001' AND rating = 4").count() == 2
 
     put_file(Path(site.raw.folder(DAY)) / "wordy.csv", "mobile_name,rating\nSony Q,five\n")
     with pytest.raises(ValueError, match="2024-07-09 changed in conversion"):
         compact_zone(site.raw, target)
     assert target.read().count() == 9
+
+
+@pytest.mark.parametrize("earlier", ["", "mobile_name\n", "title\nLava New\n"])
+def test_an_empty_or_keyless_load_does_not_hold_up_the_next_delivery(site, earlier):
+    put_file(Path(site.drop) / "odd.csv", earlier, "2024-07-10 08:00")
+    ingest.ingest_latest(site.drop, site.raw, site.quarantine)
+    assert site.raw.latest_day() == (date(2024, 7, 10) if "Lava" in earlier else DAY_BEFORE)
+    put_file(Path(site.drop) / "good.csv", DELIVERY, "2024-07-11 08:00")
+    run_day(site)
+    assert site.standardized.latest_day() == date(2024, 7, 11)
+
+
+def test_a_delivery_without_names_fails_the_day_and_lands_nothing(site):
+    put_file(Path(site.drop) / "renamed.csv", "Mobile_Name\nSony Q\n", "2024-07-10 08:00")
+    zones = file_states(site.raw.root) | file_states(site.standardized.root)
+    with pytest.raises(ValueError, match="The delivery lacks .*mobile_name"):
+        run_day(site)
+    assert file_states(site.raw.root) | file_states(site.standardized.root) == zones
+
+
+def test_a_later_report_parses_only_the_changed_day_and_stays_exact(site, tmp_path, monkeypatch):
+    run_day(site)
+    put_file(Path(site.drop) / "next.csv", DELIVERY, "2024-07-10 08:00")
+    parsed, read = [], Zone.read_with_history
+    with monkeypatch.context() as patch:
+        patch.setattr(Zone, "read_with_history", lambda *args: parsed.extend(args[2]) or read(*args))
+        report = run_day(site).as_one_table()
+    assert {day_of(file.path) for file in parsed} == {date(2024, 7, 10)}
+    afresh = validate_standardized(site.standardized, str(tmp_path / "afresh"), Rules())
+    assert rows_of(report) == rows_of(afresh.as_one_table())

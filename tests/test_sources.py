@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from datetime import date
 from pathlib import Path
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from speclake.functions.csv_line import NULL_TOKENS
 from speclake.session import local_table
-from speclake.sources.csv_tables import export_csv
+from speclake.sources import csv_tables
+from speclake.sources.csv_tables import export_csv, read_csv
 from speclake.sources.deliveries import Deliveries, align_by_name, latest_file, list_deliveries, skip_broken_files
 from speclake.sources.scratch import materialize, scratch_folder
 from speclake.sources.snapshots import SnapshotTable, UpsertTable
@@ -77,12 +79,47 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     assert all(row.line_id == int(row.n) for row in rows)
 
 
-def test_lines_are_not_lost_silently_if_the_splits_change_between_passes(spark, tmp_path):
-    put_file(tmp_path / "a.csv", "n,x\n" + "1,padding\n" * 3000)
+def test_a_delivery_is_read_once_and_the_session_is_left_as_it_was(spark, tmp_path):
+    path = put_file(tmp_path / "a.csv", "n,x\n" + "".join(f"{n},padding\n" for n in range(1, 3001)))
+    before = spark.conf.getAll
     deliveries = Deliveries.from_folder(spark, str(tmp_path))
-    assert spark.conf.get("spark.sql.files.minPartitionNum", None)
-    with settings(spark, TINY_SPLITS), pytest.raises(PySparkException, match="changed while it was being read"):
-        align_by_name(deliveries).collect()
+    assert spark.conf.getAll == before
+    put_file(path, "changed\n")
+    with settings(spark, TINY_SPLITS):
+        assert rows_of(align_by_name(deliveries).select("line_id", "n")) == [(n, str(n)) for n in range(1, 3001)]
+
+
+def test_deliveries_of_any_name_are_chosen_read_and_reported(spark, tmp_path):
+    names = ["a.csv", "_old/a.csv", ".hidden/_b.csv", ".x.csv", "_new.csv"]
+    for day, name in enumerate(names, 1):
+        put_file(tmp_path / name, f"name\n{name}\n", f"2024-01-0{day} 10:00")
+    assert latest_file(list_deliveries(spark, str(tmp_path))).first().file_name == "_new.csv"
+    rows, health = skip_broken_files(Deliveries.from_folder(spark, str(tmp_path)))
+    assert rows_of(rows.select("file_name", "name")) == [(name, name) for name in sorted(names)]
+    assert rows_of(health.select("status", "rows_read")) == [("read", 1)] * 5
+
+
+def test_records_with_line_breaks_are_put_together_across_splits(spark, tmp_path):
+    chance = random.Random(1)
+    rows = [(str(n), *("x" + "".join(chance.choices('",\n\ra', k=6)) for _ in range(2))) for n in range(800)]
+    text = io.StringIO()
+    csv.writer(text).writerows([("n", "a", "b"), *rows[:400]])
+    text.write('stray " quote,1,2\n\n"too\nwide",1,2,3\n')
+    csv.writer(text).writerows(rows[400:])
+    put_file(tmp_path / "a.csv", text.getvalue())
+    with settings(spark, TINY_SPLITS):
+        deliveries = Deliveries.from_files(spark, list_deliveries(spark, str(tmp_path)).collect(), multi_line=True)
+    assert [row[2:] for row in align_by_name(deliveries).orderBy("line_id").collect()] == rows
+    bad = deliveries.records().where("problem IS NOT NULL").select("problem", "line_text")
+    assert rows_of(bad) == [("broken_quoting", 'stray " quote,1,2'), ("too_many_fields", '"too\nwide",1,2,3')]
+
+
+def test_a_plain_table_is_split_over_tasks_and_one_with_line_breaks_is_not_torn(spark, tmp_path):
+    plain = put_file(tmp_path / "plain.csv", "n,x\n" + '1,"a,b"\n' * 3000)
+    broken_up = put_file(tmp_path / "lines.csv", "n,x\n" + '1,"a\n2,b"\n' * 3000)
+    with settings(spark, TINY_SPLITS):
+        assert read_csv(spark, str(plain), "n int, x string").select(F.spark_partition_id()).distinct().count() > 5
+        assert rows_of(read_csv(spark, str(broken_up), "n int, x string")) == [(1, "a\n2,b")] * 3000
 
 
 def test_one_bad_line_rejects_its_whole_file(spark, tmp_path):
@@ -168,6 +205,33 @@ def test_writing_replaces_only_the_named_days(spark, tmp_path, file_format):
     assert file_states(zone.folder(MONDAY)) == monday
 
 
+def test_only_other_tools_files_are_inspected_and_have_null_tokens(spark, tmp_path, monkeypatch):
+    zone, inspected, read_lines = Zone(spark, str(tmp_path), null_tokens=NULL_TOKENS), [], csv_tables.read_lines
+    monkeypatch.setattr(csv_tables, "read_lines", lambda *args: inspected.extend(args[1]) or read_lines(*args))
+    zone.write_day(local_table(spark, [(1, "NA"), (2, "two\nlines")], "n int, text string"), MONDAY, "v1")
+    zone.append_batch(local_table(spark, [(TUESDAY, "", 3)], "load_date date, text string, n int"), 0)
+    put_file(Path(zone.folder(TUESDAY)) / "theirs.csv", 'n,text\n4,NA\n5,""\n')
+    expected = {"1": "NA", "2": "two\nlines", "3": "", "4": None, "5": None}
+    assert dict(zone.read().select("n", "text").collect()) == expected
+    assert zone.read_history(TUESDAY).count() == 2
+    assert [Path(path).name for path in inspected] == ["theirs.csv"]
+
+
+def test_torn_parquet_history_is_skipped_but_a_torn_day_fails(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path), "parquet")
+    for day, rows in ((date(2024, 9, 29), 0), (MONDAY, 500), (TUESDAY, 7)):
+        zone.write_day(spark.range(rows, numPartitions=1), day, "v1")
+    (sound,) = Path(zone.folder(MONDAY)).glob("*.parquet")
+    content = sound.read_bytes()
+    sound.with_name("torn.parquet").write_bytes(content[:100])
+    sound.with_name("holed.parquet").write_bytes(content[:4] + b"\xff" * 60 + content[64:])
+    rows, skipped = zone.read_with_history(TUESDAY)
+    assert len(rows.collect()) == 507
+    assert [Path(row.path).name for row in skipped.collect()] == ["holed.parquet", "torn.parquet"]
+    with pytest.raises(ValueError, match="holed.parquet: corrupt_file"):
+        zone.read_with_history(MONDAY)
+
+
 def failing(spark):
     return spark.range(3).withColumn("id", F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error("stopped")))
 

@@ -11,12 +11,14 @@ import pytest
 from speclake import cli
 from speclake.plans.rules import Rules
 from speclake.plans.standardize import read_devices, standardize
+from speclake.quality.rejects import rejected_rows
+from speclake.sources.scratch import materialize
 from speclake.sources.tables import stream_table
 from speclake.sources.zones import Zone
 from speclake.streaming import queries, queries_sql
 from speclake.streaming.jobs import StreamJob
-from speclake.streaming.zones import standardize_listings
-from tests.support import assert_matches_sql, file_states, put_file, queries_with_sql, rows_of
+from speclake.streaming.zones import standardize_listings, watch_drop_folder
+from tests.support import assert_matches_sql, file_states, put_file, queries_with_sql, rows_of, stored_tables
 
 STREAMED = ("inbound_lines", "raw_devices", "standardized_devices", "match_results")
 STATIC = ("inbound_files", "brand_prefixes", "teams")
@@ -101,3 +103,31 @@ def test_watching_a_drop_folder_lands_each_file_once_however_late(spark, tmp_pat
     landed = Zone(spark, str(tmp_path / "raw")).read().selectExpr("string(load_date)", "file_name", "mobile_name")
     assert rows_of(landed) == [("2023-01-05", "late.csv", "Sony C"), ("2024-07-09", "new é 100%.csv", "Sony A")]
     assert rows_of(Zone(spark, str(tmp_path / "bad")).read().select("line_text")) == [('Sony "B,2',)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_two_files_of_one_day_get_codes_in_file_order(spark, tmp_path, files_per_batch):
+    put_file(tmp_path / "drop" / "z.csv", "mobile_name\nSony A1\nSony A2\nSony A3\n", "2024-07-09 08:00")
+    put_file(tmp_path / "drop" / "a.csv", "mobile_name\nSony B1\nSony A2\nSony B3\n", "2024-07-09 09:00")
+    raw, quarantine = Zone(spark, str(tmp_path / "raw")), Zone(spark, str(tmp_path / "bad"))
+    job = watch_drop_folder(str(tmp_path / "drop"), raw, quarantine, str(tmp_path / "state"), files_per_batch)
+    if files_per_batch == 1:
+        with pytest.raises(Exception, match="stopped on purpose"):
+            stop_after_second_batch(job)
+    job.catch_up()
+    devices = standardize(raw.read(), Rules()).orderBy("mobile_code").collect()
+    assert [device.mobile_model for device in devices] == ["A1", "A2", "A3", "B1", "B3"]
+    dropped = rejected_rows(raw.read(), Rules()).where("dropped").select("file_name", "mobile_name", "reason")
+    assert rows_of(dropped) == [("a.csv", "Sony A2", "duplicate")]
+
+
+def test_a_long_stream_leaves_no_intermediate_table_behind(spark, tmp_path):
+    spark.range(20, numPartitions=20).write.parquet(f"{tmp_path}/numbers.parquet")
+    before, files = stored_tables(spark), []
+
+    def apply_batch(batch, _):
+        assert not any(Path(file.removeprefix("file://")).exists() for file in files)
+        files.extend(materialize(batch).inputFiles())
+
+    StreamJob(stream_table(spark, str(tmp_path), "numbers", batch_bytes=1), apply_batch, f"{tmp_path}/state").catch_up()
+    assert len(files) == 20 and stored_tables(spark) == before
