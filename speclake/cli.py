@@ -7,16 +7,20 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from speclake.operators.sampling import DEFAULT_SEED
+from speclake.plans.code_repair import repair_codes
 from speclake.plans.compaction import compact_zone
 from speclake.plans.daily import run_daily_load
 from speclake.plans.inbound_report import validate_inbound
 from speclake.plans.ingest import ingest_backlog, ingest_latest
 from speclake.plans.load_report import LoadReport, validate_standardized
+from speclake.plans.publishing import Limits, publish_loads
+from speclake.plans.recovery import recover_listings
 from speclake.plans.rules import Rules
-from speclake.plans.standardize import backfill, standardize_day
+from speclake.plans.standardize import backfill, read_devices, standardize_day
+from speclake.plans.takeover import take_over
 from speclake.session import build_session
 from speclake.sources.csv_tables import export_csv, read_csv
-from speclake.sources.snapshots import SnapshotTable
+from speclake.sources.files import is_hidden, list_files
 from speclake.sources.zones import FORMAT_OPTIONS, Zone
 from speclake.streaming.zones import watch_drop_folder
 from speclake.tournament.draws import build_match_table, draw_teams, export_tournament
@@ -45,25 +49,30 @@ class Jobs:
     def daily(self) -> None:
         """Report on the newest delivery, land it, standardize it and reconcile it with history."""
         zones = self._zone("raw"), self._zone("standardized")
-        _show(run_daily_load(self.args.drop, *zones, self.args.reports, self._rules()))
+        _show(run_daily_load(self.args.drop, *zones, self.args.reports, self._rules(), self.args.multi_line))
 
     def validate_inbound(self) -> None:
         """Compare the newest delivery with the newest raw load."""
-        report = validate_inbound(self.args.drop, self._zone("raw"), self.args.reports)
+        report = validate_inbound(self.args.drop, self._zone("raw"), self.args.reports, self.args.multi_line)
         report["profile_comparison"].show(truncate=False)
         report["column_changes"].show(truncate=False)
 
     def ingest(self) -> None:
         """Land the newest delivery in the raw zone."""
-        print(f"Landed {ingest_latest(self.args.drop, self._zone('raw'), self._zone('quarantine'))}.")
+        day = ingest_latest(self.args.drop, self._zone("raw"), self._zone("quarantine"), self.args.multi_line)
+        print(f"Landed {day}.")
 
     def ingest_backlog(self) -> None:
         """Land the newest delivery of every day that is not landed yet."""
-        days = ingest_backlog(self.args.drop, self._zone("raw"), self._zone("quarantine"))
+        zones = self._zone("raw"), self._zone("quarantine")
+        days = ingest_backlog(self.args.drop, *zones, multi_line=self.args.multi_line)
         days.orderBy("load_date", ascending=False).show(truncate=False)
 
     def watch(self) -> None:
         """Land every CSV delivery that is new since the last look, late and superseded ones too."""
+        for file in list_files(self.spark, self.args.drop, hidden=True):
+            if is_hidden(file.name) and file.name.endswith(".csv"):
+                print(f"Not watching {file.name}: a stream does not see such a name. Rename it, or use ingest.")
         job = watch_drop_folder(self.args.drop, self._zone("raw"), self._zone("quarantine"), self.args.checkpoint)
         job.start(self.args.every).awaitTermination()
 
@@ -82,10 +91,34 @@ class Jobs:
         _show(validate_standardized(self._zone("standardized"), self.args.reports, self._rules(), self.args.day))
 
     def compact(self) -> None:
-        """Convert the raw zone into a Parquet table, checked by control totals."""
-        totals = compact_zone(self._zone("raw"), SnapshotTable(self.spark, self.args.target))
+        """Convert the raw zone's new and changed days into a Parquet zone, checked by control totals."""
+        totals = compact_zone(self._zone("raw"), Zone(self.spark, self.args.target, "parquet"))
         totals.orderBy("load_date", ascending=False).show(truncate=False)
 
+    def take_over(self) -> None:
+        """Standardize a raw zone that other tools wrote, under the headers that their readers expect."""
+        days = take_over(self._zone("raw"), self._zone("standardized"), self._rules(), self.args.id_column)
+        print(f"Rebuilt {', '.join(map(str, days)) or 'nothing'}.")
+
+    def publish(self) -> None:
+        """Copy the standardized loads that pass their checks to <target>/published, and the others to <target>/held."""
+        limits = Limits(self.args.max_bad_codes, self.args.min_volume, self.args.max_drift)
+        devices = read_devices(self._zone("standardized"), self._rules())
+        decisions = publish_loads(devices, *self._targets("published", "held"), limits)
+        decisions.orderBy("load_date", ascending=False).show(truncate=False)
+
+    def repair_codes(self) -> None:
+        """Write the standardized zone with sound codes to <target>/repaired, beside its quarantine and changes."""
+        rules = self._rules()
+        devices = read_devices(self._zone("standardized"), rules)
+        changes = repair_codes(devices, rules, *self._targets("repaired", "quarantine", "changes"))
+        changes.groupBy("action").count().show()
+
+    def recover(self) -> None:
+        """Add the listings that were dropped for a mistyped brand to the standardized zone."""
+        zones = self._zone("standardized"), self._zone("quarantine")
+        recover_listings(self._zone("raw").read(), *zones, self._rules()).groupBy("repair").count().show()
+
     def draw_tournament(self) -> None:
         """Draw teams and their matches, and export both as CSV tables."""
         surnames = read_csv(self.spark, self.args.surnames, "surname string")
@@ -102,6 +135,9 @@ class Jobs:
     def _zone(self, name: str) -> Zone:
         return Zone(self.spark, getattr(self.args, name), self.args.format)
 
+    def _targets(self, *names: str) -> list[Zone]:
+        return [Zone(self.spark, f"{self.args.target}/{name}", self.args.format) for name in names]
+
     def _rules(self) -> Rules:
         if not self.args.brands:
             return Rules(corrected=self.args.corrected)
@@ -121,6 +157,8 @@ def parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name}", required=True, help=PATHS[name])
         if {"raw", "standardized"} & set(paths):
             command.add_argument("--format", choices=FORMAT_OPTIONS, default="csv", help="the zones' file format")
+        if "drop" in paths and job is not Jobs.watch:
+            command.add_argument("--multi-line", action="store_true", help="let quoted fields hold line breaks")
         if rules:
             command.add_argument("--brands", help="your own brand list: a CSV file of mobile_brand,mobile_prefix")
             command.add_argument("--corrected", action="store_true", help="keep fractions and units when parsing")
@@ -138,6 +176,14 @@ def parser() -> argparse.ArgumentParser:
     add(Jobs.backfill, "raw", "standardized", rules=True)
     add(Jobs.validate_standardized, "standardized", "reports", rules=True, day=True)
     add(Jobs.compact, "raw", "target")
+    takeover = add(Jobs.take_over, "raw", "standardized", rules=True)
+    takeover.add_argument("--id-column", help="the column that holds the source order; by default that of the files")
+    publish, limits = add(Jobs.publish, "standardized", "target", rules=True), Limits()
+    publish.add_argument("--max-bad-codes", type=float, default=limits.bad_code_share, help="as a share of the rows")
+    publish.add_argument("--min-volume", type=float, default=limits.volume_share, help="as a share of the baseline")
+    publish.add_argument("--max-drift", type=float, default=limits.drift, help="of any monitored column, from 0 to 1")
+    add(Jobs.repair_codes, "standardized", "target", rules=True)
+    add(Jobs.recover, "raw", "standardized", "quarantine", rules=True)
     draw = add(Jobs.draw_tournament, "surnames", "target")
     draw.add_argument("--team-count", type=int, default=20)
     draw.add_argument("--match-count", type=int, help="by default all pairs and one rematch for every 19 of them")

@@ -1,18 +1,21 @@
-"""The standardization jobs as queries over a folder of tables."""
+"""The jobs that build and keep up the standardized zone, as queries over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speclake.operators.columns import zero_fill
 from speclake.operators.loads import latest_load
+from speclake.plans.code_repair import repair_codes
+from speclake.plans.publishing import publish_loads
+from speclake.plans.recovery import recover_listings
 from speclake.plans.rules import Rules
 from speclake.plans.standardize import (
     as_listings,
     backfill,
     first_copies,
+    read_devices,
     reprocess_late_rows,
     standardize,
-    read_devices,
 )
 from speclake.schemas import DEVICE_COLUMNS
 from speclake.sources.scratch import materialize, scratch_folder
@@ -33,14 +36,14 @@ def dedup_raw_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def standardize_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A standardized zone rebuilt from every raw load, as read back."""
-    zone, rules = Zone(spark, scratch_folder(spark, "standardized"), "parquet"), Rules.from_tables(spark, sf_dir)
+    zone, rules = _new_zone(spark, "standardized"), Rules.from_tables(spark, sf_dir)
     backfill(read_table(spark, sf_dir, "raw_devices"), zone, rules, keep_row_id=True)
     return read_devices(zone, rules)
 
 
 def reprocess_late_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's standardized rows before and after taking in the raw rows that landed after their load date."""
-    zone, rules = Zone(spark, scratch_folder(spark, "standardized"), "parquet"), Rules.from_tables(spark, sf_dir)
+    zone, rules = _new_zone(spark, "standardized"), Rules.from_tables(spark, sf_dir)
     raw = read_table(spark, sf_dir, "raw_devices")
     is_late = F.to_date("landed_at") > F.col("load_date")
 
@@ -55,3 +58,27 @@ def reprocess_late_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     counted = days.join(before, "load_date", "left").join(stored_rows("rows_after"), "load_date", "left")
     return zero_fill(counted, ["rows_before", "rows_after"])
+
+
+def publish_checked_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each standardized load's checks against the last published one, and its rows in the published table."""
+    devices = read_table(spark, sf_dir, "standardized_devices")
+    return publish_loads(devices, _new_zone(spark, "published"), _new_zone(spark, "held"))
+
+
+def repair_mobile_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored mapping from old to new codes, after repairing the standardized table into a new zone."""
+    zones = [_new_zone(spark, label) for label in ("repaired", "quarantine", "changes")]
+    return repair_codes(read_table(spark, sf_dir, "standardized_devices"), Rules.from_tables(spark, sf_dir), *zones)
+
+
+def recover_dropped_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The listings with a mistyped brand that are added to a standardized zone built from every raw load."""
+    zone, rules = _new_zone(spark, "standardized"), Rules.from_tables(spark, sf_dir)
+    raw = read_table(spark, sf_dir, "raw_devices")
+    backfill(raw, zone, rules)
+    return recover_listings(raw, zone, _new_zone(spark, "quarantine"), rules)
+
+
+def _new_zone(spark: SparkSession, label: str) -> Zone:
+    return Zone(spark, scratch_folder(spark, label), "parquet")
