@@ -129,16 +129,42 @@ def _excerpts(documents: DataFrame, seed_filter: np.ndarray, min_match: int) ->
 
 def _seeded_pairs(excerpts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
     """The texts and items whose shared seeds could cover enough of the item."""
-    # A seed that an item repeats may start a tile at each of its places.
-    repeats = F.size("item_words") - tiling.min_match + 1 - F.size("seeds")
-    needed = F.floor(tiling.threshold * F.size("item_words") / tiling.min_match) - repeats
-    item_seeds = items.select("item_key", needed.alias("needed"), F.explode("seeds").alias("seed"))
     text_seeds = excerpts.select("text_key", F.explode("seeds").alias("seed"))
-    matches = join_lookup(text_seeds, materialize(item_seeds), ["seed"])
-    shared = matches.groupBy("text_key", "item_key", "needed").count()
+    probes = materialize(_probes(items, materialize(text_seeds.groupBy("seed").count()), tiling))
+    shared = join_lookup(text_seeds, probes, ["seed"]).groupBy("text_key", "item_key", "needed").count()
     return shared.where(F.col("count") >= F.col("needed")).select("text_key", "item_key")
 
 
+def _probes(items: DataFrame, frequencies: DataFrame, tiling: Tiling) -> DataFrame:
+    """The `seed`s on which each item is joined, and how many of them are `needed` for a leak.
+
+    A stock phrase would pair many texts with many items. So the commonest seeds of an item, up to half of the words
+    that a leak must cover, are granted to every text instead of being joined. That loses no leak.
+    """
+    width = tiling.min_match
+
+    def probes_of(words: np.ndarray, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+        seeds = window_hashes(words.view(np.uint64), width).view(np.int64)
+        frequency = dict(zip(found.tolist(), counts.tolist()))
+        starts = sorted(np.flatnonzero(np.isin(seeds, found)), key=lambda start: frequency[seeds[start]])
+        wanted, granted = tiling.threshold * len(words), set()
+        while starts and len(granted) + width <= wanted / 2:
+            start = starts.pop()
+            granted.update(range(start, start + width))
+        return seeds[starts], int(wanted - len(granted)) // width
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            seeds, needed = zip(*map(probes_of, *map(from_lists, batch.columns[1:])))
+            yield batch["item_key"], needed, to_lists(seeds)
+
+    counted = join_lookup(items.select("item_key", F.explode("seeds").alias("seed")), frequencies, ["seed"])
+    listed = counted.groupBy("item_key").agg(F.collect_list(F.struct("seed", "count")).alias("found"))
+    described = items.join(listed, "item_key").select("item_key", "item_words", "found.seed", "found.count")
+    probes = map_batches(described, compute, "item_key binary, needed bigint, seeds array<bigint>")
+    return probes.select("item_key", "needed", F.explode("seeds").alias("seed"))
+
+
 def _tile(pairs: DataFrame, min_match: int) -> DataFrame:
     def tiled(words: np.ndarray, positions: np.ndarray, item: np.ndarray) -> tuple[float, list[tuple]]:
         tiles = greedy_tiles(words.view(np.uint64), item.view(np.uint64), min_match)

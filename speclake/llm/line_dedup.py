@@ -55,7 +55,7 @@ def dedup_lines(documents: DataFrame, *, max_edits: int = 1, min_chars: int = 8)
 def _owner() -> Column:
     """What identifies and orders documents."""
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
-    return F.struct(doc_id.alias("id"), F.hash("text").alias("version"))
+    return F.struct(doc_id.alias("id"), F.xxhash64("text").alias("version"))
 
 
 def _lines(documents: DataFrame) -> DataFrame:

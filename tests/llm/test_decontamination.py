@@ -1,5 +1,6 @@
 """Tiling against its plain definition, and decontamination on made-up benchmark items."""
 
+import random
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from speclake.llm.decontamination import decontaminate, flag_contamination
+from speclake.llm.decontamination import Tiling, decontaminate, flag_contamination
 from speclake.llm.queries import benchmark_leaks
 from speclake.llm.tiling import greedy_tiles
 from speclake.session import local_table
@@ -75,6 +76,23 @@ def test_reordered_and_partial_leaks_are_found_and_the_rest_is_clean(spark, benc
     assert tiles[2] == [(8 * piece, 35 - 5 * piece, 5) for piece in range(8)]
 
 
+def test_the_seed_join_loses_no_pair_that_tiling_all_pairs_finds(spark):
+    chance = random.Random(6)
+    items, texts = ([chance.choices(range(1, 5), k=chance.randint(3, 30)) for _ in range(count)] for count in (12, 150))
+
+    def coverage(text: list[int], item: list[int]) -> float:
+        return sum(tile.length for tile in greedy_tiles(np.uint64(text), np.uint64(item), 3)) / len(item)
+
+    def written(sequences: list[list[int]]) -> list[tuple[int, str]]:
+        return [(number, " ".join(map(str, words))) for number, words in enumerate(sequences)]
+
+    best = [max(coverage(text, item) for item in items) for text in texts]
+    benchmark = local_table(spark, written(items), "item_id bigint, text string")
+    found = flag_contamination(documents_of(spark, written(texts)), benchmark, Tiling(3, 0.6)).orderBy("doc_id")
+    assert 20 < sum(share >= 0.6 for share in best) < 130
+    assert [row.coverage for row in found.collect()] == [share * (share >= 0.6) for share in best]
+
+
 def test_clean_rows_stay_when_nothing_can_be_broadcast(spark, benchmark, no_broadcast):
     documents = documents_of(spark, [*ROWS, *((doc_id, LEAKS[1][0]) for doc_id in (None, *range(100, 160)))])
     kept = decontaminate(documents, benchmark)
