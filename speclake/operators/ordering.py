@@ -49,6 +49,11 @@ def id_order(id_column: str, after: Sequence[Column | str] = (), like: DataFrame
     return IdOrder(id_column, after, like)
 
 
+def line_order(number: str) -> Order:
+    """Order by a unique line number. Such numbers run in long dense stretches, so fixed ranges make even blocks."""
+    return Order([F.shiftright(number, 16)], [number])
+
+
 def random_order(seed: int, identity: Sequence[str], blocks: Column | int = 1 << 16) -> Order:
     """A uniformly random, repeatable order of rows that `identity` tells apart, dealt out to `blocks` blocks."""
     block = F.pmod(random_key(seed, "block", *identity), F.lit(blocks))

@@ -10,6 +10,7 @@ from speclake.sources.queries_sql import (
     cells_of,
     named_fields,
     newest_load_shares,
+    without_nan,
 )
 
 EARLIER_RAW = f"(SELECT * FROM raw_devices WHERE load_date < {NEWEST_RAW_DAY})"
@@ -84,7 +85,7 @@ def _appearances(table: str) -> str:
 
 
 CONFORM_COLUMNS = f"""
-SELECT * REPLACE (TRY_CAST(rating AS DOUBLE) AS rating)
+SELECT * REPLACE ({without_nan("TRY_CAST(rating AS DOUBLE)")} AS rating)
 FROM (SELECT line_id, {named_fields(LISTING_COLUMNS)} FROM {PARSED_LINES} WHERE good)
 """
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speclake.functions.values import random_key
@@ -20,10 +20,12 @@ def shuffle_rows(table: DataFrame, identity: Sequence[str], seed: int, name: str
 def sample_values(table: DataFrame, name: str, count: int, seed: int) -> DataFrame:
     """Draw `count` of a column's distinct non-null values, all equally likely, with their `position` in the draw.
 
-    Under one seed, a draw is the start of every larger one.
+    Under one seed, a draw is the start of every larger one. Each task passes on only its own first `count` values.
     """
-    drawn = shuffle_rows(table.select(name).dropna().distinct(), [name], seed).where(F.col("position") <= count)
-    drawn = materialize(drawn.select(F.col("position").cast("bigint"), name))
+    order = [random_key(seed, "value", name), name]
+    lowest = table.select(name).dropna().distinct().orderBy(*order).limit(count)
+    position = F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position")
+    drawn = materialize(lowest.select(position, name))
     available = drawn.count()
     if available < count:
         raise ValueError(f"Cannot draw {count} different values of {name}: there are only {available}.")

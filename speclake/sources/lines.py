@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from speclake.functions.csv_line import ends_inside_quotes, split_fields
 from speclake.operators.joins import join_lookup
-from speclake.operators.ordering import Order, with_preceding, with_total_before
+from speclake.operators.ordering import line_order, with_preceding, with_total_before
 from speclake.session import collect_bounded, local_table
 from speclake.sources.files import copy_file, is_hidden, listed_path, literal_path
 from speclake.sources.scratch import materialize, release, temporary_folder
@@ -117,7 +117,7 @@ def _join_records(lines: DataFrame) -> DataFrame:
     running aggregates that many tasks compute at once. A stray quote in an unquoted field opens nothing.
     """
     line, number, file = F.col("line_text"), F.col("line_id"), ["file_id"]
-    in_order = Order([F.shiftright("line_id", 16)], ["line_id"])
+    in_order = line_order("line_id")
     opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
     effects = {"opens": ends_inside_quotes(line), "stays_open": ends_inside_quotes(F.concat(F.lit('"'), line))}
     marks = materialize(lines.withColumns(effects).drop("line_text"))
