@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 
@@ -21,16 +22,24 @@ class HotKeys:
         self._facts, self._on = facts, on
 
     @cached_property
-    def salts(self) -> DataFrame:
+    def salts(self) -> dict[int, int]:
         """Each hot key's hash and the number of pieces to cut it into.
 
-        A key is hot if it holds more than 1/p of the rows, so this table has fewer than p rows of 16 bytes,
-        where p is a fixed multiple of the session's shuffle partitions. That makes it safe to broadcast.
+        A key is hot if it holds more than 1/p of the rows, so there are fewer than p of them, where p is a fixed
+        multiple of the session's shuffle partitions.
         """
         pieces = PIECES_PER_TASK * shuffle_partitions(self._facts.sparkSession)
-        counts = self._facts.groupBy(_key_hash(self._on)).count()
+        counts = self._facts.groupBy(_key_hash(self._on).alias("key")).count()
         salts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * pieces)
-        return materialize(counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1))
+        return dict(counts.select("key", salts.alias("salts")).where(F.col("salts") > 1).collect())
+
+    def pieces(self, on: Sequence[str]) -> Column:
+        """The number of pieces of a row's key. As part of the plan, it costs a few set lookups and no join."""
+        keys_by_pieces = defaultdict(list)
+        for key, pieces in sorted(self.salts.items()):
+            keys_by_pieces[pieces].append(key)
+        hashed = _key_hash(on)
+        return F.coalesce(*[F.when(hashed.isin(keys), pieces) for pieces, keys in keys_by_pieces.items()], F.lit(1))
 
 
 def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
@@ -68,15 +77,12 @@ def join_lookup(
     if fits_broadcast(lookup, broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
 
-    salts = F.broadcast((hot or HotKeys(facts, on)).salts)
-
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        counted = table.select("*", _key_hash(on)).join(salts, "_key_hash", "left")
-        return counted.withColumn("_salt", salt).drop("_key_hash", "_salts")
-
-    pieces = F.coalesce("_salts", F.lit(1))
-    left = salted(facts, F.pmod(F.xxhash64(F.struct("*") if salt_by is None else salt_by), pieces))
-    right = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    hot = hot or HotKeys(facts, on)
+    if not hot.salts:
+        return facts.join(lookup, list(on), how)
+    pieces = hot.pieces(on)
+    left = facts.withColumn("_salt", F.pmod(F.xxhash64(F.struct("*") if salt_by is None else salt_by), pieces))
+    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
@@ -96,4 +102,4 @@ def _bytes_in(size: str) -> float:
 
 def _key_hash(on: Sequence[str]) -> Column:
     # Hashing the keys as text makes an int on one side agree with a bigint on the other.
-    return F.xxhash64(*[F.col(name).cast("string") for name in on]).alias("_key_hash")
+    return F.xxhash64(*[F.col(name).cast("string") for name in on])

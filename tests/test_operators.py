@@ -56,7 +56,7 @@ def test_salted_lookup_equals_a_plain_join(spark, scattered, no_broadcast, how):
 
 def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast):
     facts = spark.range(30_000).withColumn("key", F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")))
-    assert [row["_salts"] for row in HotKeys(facts, ["key"]).salts.collect()] == [11]
+    assert list(HotKeys(facts, ["key"]).salts.values()) == [11]
 
 
 def test_nearest_others_equal_brute_force(spark):
