@@ -5,7 +5,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from speclake.llm.arrays import distinct, run_starts, to_lists, window_hashes
@@ -17,6 +16,7 @@ BUCKET_SHINGLES = 1 << 21
 CENSUS_BATCH_BYTES = 1 << 22
 # The owner of a shingle that a task has already seen in several sets.
 SEVERAL = 0
+PACKED = "bucket bigint, owners binary, values binary"
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -51,35 +51,48 @@ def set_summary(text: Column | str, width: int) -> Column:
 def private_shingles(documents: DataFrame, width: int, total: int) -> DataFrame:
     """For each set's `owner`, `private`: how many of its shingles no other set has. `total` sizes the buckets.
 
-    Shingles travel packed, as the 32 bits of their hash that their bucket does not imply. One in 2,000 thus looks
-    shared although it is not, so the count can be a little low but is never too high. A batch sends each shingle once,
-    which keeps boilerplate from piling up in one bucket.
+    Shingles travel to their buckets packed, as the 32 bits of their hash that the bucket does not imply. One in 2,000
+    thus looks shared although it is not, so the count can be a little low but is never too high. A batch sends each
+    shingle once, which keeps boilerplate from piling up in one bucket. The buckets' counts, at most one for each
+    shingle, travel back packed as well.
     """
-    buckets = total // BUCKET_SHINGLES + 1
+    buckets, tasks = total // BUCKET_SHINGLES + 1, shuffle_partitions(documents.sparkSession)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_batches(batches, CENSUS_BATCH_BYTES):
             shingles, owners = _owned_shingles(batch["text"], width)
-            bucket = ((shingles >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            starts = run_starts(bucket[order])
-            packed = (np.split(values[order], starts)[1:] for values in (shingles.astype(np.uint32), owners))
-            yield bucket[order[starts]].astype(np.int64), *([part.tobytes() for part in parts] for parts in packed)
+            yield _packed(shingles, buckets, owners, shingles.astype(np.uint32))
 
     def count(bucket: pa.Table) -> pa.Table:
-        shingles = np.frombuffer(b"".join(bucket["shingles"].to_pylist()), np.uint32)
+        owners, shingles = _unpacked(bucket)
         order = np.argsort(shingles)
-        owners = np.frombuffer(b"".join(bucket["owners"].to_pylist()), np.int64)[order]
         starts = run_starts(shingles[order])
-        lowest, highest = np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
-        sole_owners = lowest[(lowest == highest) & (lowest != SEVERAL)]
-        return pa.table(list(np.unique(sole_owners, return_counts=True)), ["owner", "private"])
-
-    texts = documents.select(utf8("text").alias("text"))
-    dealt = map_batches(texts, deal, "bucket bigint, shingles binary, owners binary")
-    dealt = dealt.repartition(shuffle_partitions(documents.sparkSession), "bucket")
-    counts = dealt.groupBy("bucket").applyInArrow(count, "owner bigint, private bigint")
-    return counts.groupBy("owner").agg(F.sum("private").alias("private"))
+        lowest, highest = (extreme.reduceat(owners[order], starts) for extreme in (np.minimum, np.maximum))
+        sole_owners, counts = np.unique(lowest[(lowest == highest) & (lowest != SEVERAL)], return_counts=True)
+        return pa.table(_packed(sole_owners, buckets, sole_owners, counts.astype(np.uint32)), bucket.column_names)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        owners, counts = _unpacked(bucket)
+        different, places = np.unique(owners, return_inverse=True)
+        return pa.table({"owner": different, "private": np.bincount(places, counts).astype(np.int64)})
+
+    dealt = map_batches(documents.select(utf8("text").alias("text")), deal, PACKED)
+    counted = dealt.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(count, PACKED)
+    return counted.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(add_up, "owner bigint, private bigint")
+
+
+def _packed(hashes: np.ndarray, buckets: int, owners: np.ndarray, values: np.ndarray) -> list[pa.Array]:
+    """The `PACKED` columns of owners and 32-bit values, each in the bucket that the upper half of its hash names."""
+    bucket = ((hashes.view(np.uint64) >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts = run_starts(bucket[order])
+    parts = ([part.tobytes() for part in np.split(column[order], starts)[1:]] for column in (owners, values))
+    return [pa.array(bucket[order[starts]], pa.int64()), *(pa.array(column, pa.binary()) for column in parts)]
+
+
+def _unpacked(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    owners, values = (b"".join(bucket[name].to_pylist()) for name in ("owners", "values"))
+    return np.frombuffer(owners, np.int64), np.frombuffer(values, np.uint32)
 
 
 def _digest(shingles: np.ndarray) -> np.ndarray:
