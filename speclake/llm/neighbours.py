@@ -19,7 +19,7 @@ from speclake.llm.arrays import run_starts
 from speclake.llm.batches import Columns, map_batches
 from speclake.llm.kmeans_tree import KMeansTree, fit_tree
 from speclake.operators.ordering import top_per_group
-from speclake.session import local_table
+from speclake.session import local_table, shuffle_partitions
 from speclake.sources.scratch import materialize
 
 # A task compares at most about this many rows with this many queries at a time.
@@ -118,6 +118,8 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, visits: i
 
     asking = _asking(index, queries)
     blocks = asking.count() // (64 * BLOCK_QUERIES) + 1
+    # Queries are few bytes but much work, so left to itself Spark would give them all to one task.
+    asking = asking.repartition(shuffle_partitions(queries.sparkSession), "vec_id", "vector")
     callers = map_batches(asking, route, "vec_id bigint, vector array<double>, cell bigint, leaves array<bigint>")
     callers = callers.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
     spans = [(leaf, span.start, len(span)) for leaf, span in cells.items()]
