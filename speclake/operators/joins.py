@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclake.session import shuffle_partitions
-from speclake.sources.scratch import materialize
 
 # A hot key is cut into pieces of about a quarter of an average task, so that chance pile-ups stay small.
 PIECES_PER_TASK = 4
