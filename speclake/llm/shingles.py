@@ -65,22 +65,34 @@ def private_shingles(documents: DataFrame, width: int, total: int) -> DataFrame:
 
     def count(bucket: pa.Table) -> pa.Table:
         owners, shingles = _unpacked(bucket)
-        order = np.argsort(shingles)
-        starts = run_starts(shingles[order])
-        lowest, highest = (extreme.reduceat(owners[order], starts) for extreme in (np.minimum, np.maximum))
-        sole_owners, counts = np.unique(lowest[(lowest == highest) & (lowest != SEVERAL)], return_counts=True)
+        # Sorting a quarter at a time keeps the working arrays smaller than the bucket itself.
+        quarters = (shingles & 3 == quarter for quarter in range(4))
+        found = [np.unique(_sole_owners(shingles[rows], owners[rows]), return_counts=True) for rows in quarters]
+        sole_owners, counts = _totals(*map(np.concatenate, zip(*found)))
         return pa.table(_packed(sole_owners, buckets, sole_owners, counts.astype(np.uint32)), bucket.column_names)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        owners, counts = _unpacked(bucket)
-        different, places = np.unique(owners, return_inverse=True)
-        return pa.table({"owner": different, "private": np.bincount(places, counts).astype(np.int64)})
+        return pa.table(list(_totals(*_unpacked(bucket))), ["owner", "private"])
 
     dealt = map_batches(documents.select(utf8("text").alias("text")), deal, PACKED)
     counted = dealt.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(count, PACKED)
     return counted.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(add_up, "owner bigint, private bigint")
 
 
+def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The owner of each different shingle that has only one."""
+    order = np.argsort(shingles)
+    starts, ordered = run_starts(shingles[order]), owners[order]
+    lowest, highest = np.minimum.reduceat(ordered, starts), np.maximum.reduceat(ordered, starts)
+    return lowest[(lowest == highest) & (lowest != SEVERAL)]
+
+
+def _totals(owners: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(owners, kind="stable")
+    starts = run_starts(owners[order])
+    return owners[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
 def _packed(hashes: np.ndarray, buckets: int, owners: np.ndarray, values: np.ndarray) -> list[pa.Array]:
     """The `PACKED` columns of owners and 32-bit values, each in the bucket that the upper half of its hash names."""
     bucket = ((hashes.view(np.uint64) >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
