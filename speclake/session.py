@@ -21,6 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, compiling a stage asks over the network for every class name that it tries. No job adds classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Loops and daily jobs repeat more stages than the 100 whose compiled code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
