@@ -68,11 +68,11 @@ def validate_standardized(
         (export_csv, skipped.coalesce(1), "skipped_files"),
     ]
 
-    def store(entry) -> DataFrame:
+    def write(entry) -> DataFrame:
         export, table, name = entry
         return export(table, f"{report_folder}/{name}")
 
-    return LoadReport(*map_concurrently(zone.spark, store, exports))
+    return LoadReport(*map_concurrently(zone.spark, write, exports))
 
 
 def export_distributions(distributions: DataFrame, folder: str) -> DataFrame:

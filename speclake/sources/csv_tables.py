@@ -21,7 +21,7 @@ from speclake.functions.values import column
 from speclake.operators.columns import distinct_names
 from speclake.schemas import text_schema
 from speclake.session import collect_bounded, local_table, map_concurrently
-from speclake.sources.files import list_files, listed_path, literal_path
+from speclake.sources.files import listed_path, literal_path, require_replaceable
 from speclake.sources.lines import MAX_SPLITS, read_lines, summarize_splits
 
 # A file whose values hold line breaks is read by one task, so files are kept near the size of a usual split.
@@ -69,9 +69,7 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
     Returns whether a value has a line break, which is `multi_line` for `read_csv`.
     """
-    for file in list_files(table.sparkSession, path, recursive=True):
-        if not file.name.rpartition("/")[2].startswith("part-"):
-            raise ValueError(f"Will not replace {path}: {file.name} is no part of an earlier export.")
+    require_replaceable(table.sparkSession, path)
     seen = Observation()
     writer = table.observe(seen, has_line_breaks(table)).write.mode("overwrite").partitionBy(*partition_by)
     writer.options(**WRITE_OPTIONS, partitionOverwriteMode="static").csv(path)

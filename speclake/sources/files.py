@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from speclake.session import map_concurrently
 
+# What a write leaves in a table's folder: parts, markers, their checksums, and the work folders of a stopped job.
+TABLE_FILE = re.compile(r"(.*/)?\.?(part-[^/]*|_SUCCESS|_VERSION)(\.crc)?|(_temporary|__magic|\.spark-staging-).*/.*")
+
 
 class FileInfo(NamedTuple):
     """A listed file; `name` is its path below the listed folder."""
@@ -73,6 +76,13 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False, hidden
     return sorted(found)
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise `ValueError` unless a folder is absent or holds nothing but an earlier write of a table."""
+    for file in list_files(spark, folder, recursive=True, hidden=True):
+        if not TABLE_FILE.fullmatch(file.name):
+            raise ValueError(f"Will not replace {folder}: {file.name} is no part of an earlier export.")
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> str:
     """Copy a file to a new path, and return that path as listings give it."""
     fs, location = locate(spark, target)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from speclake.operators.ordering import first_per_group
-from speclake.sources.files import literal_path, read_marker, write_marker
+from speclake.sources.files import literal_path, read_marker, require_replaceable, write_marker
 
 ROWS_PER_FILE = 10_000_000
 
@@ -50,6 +50,7 @@ class SnapshotTable:
         """
         current = self._current()
         version = current["version"] + 1 if current else 0
+        require_replaceable(self.spark, self._folder(version))
         writer = table.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
         writer.partitionBy(*partition_by).parquet(self._folder(version))
         outcome = check(self._load(version, table.schema)) if check else None

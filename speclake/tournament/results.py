@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from speclake.functions.values import labels_that_apply
 from speclake.operators.joins import join_lookup
 from speclake.operators.pairs import all_pairs
-from speclake.sources.files import literal_path
+from speclake.sources.files import literal_path, require_replaceable
 
 SIDES = ("winner", "loser")
 MATCH_COLUMNS = ("match_number", *SIDES)
@@ -57,6 +57,7 @@ def validate_matches(matches: DataFrame, teams: DataFrame, folder: str) -> DataF
         F.when(F.greatest(*faults.values()), "quarantined").otherwise("clean").alias("status"),
     )
     path = f"{folder}/matches"
+    require_replaceable(matches.sparkSession, path)
     checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(path)
     stored = matches.sparkSession.read.schema(checked.schema).parquet(literal_path(path))
     return stored.select("match_number", F.explode("findings").alias("finding"), "copies", *SIDES)

@@ -275,3 +275,25 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
         with settings(spark, {"spark.checkpoint.dir": tmp_path}):
             stored = materialize(spark.range(3))
     assert all(str(tmp_path) in file for file in stored.inputFiles())
+
+
+@pytest.mark.parametrize("name", ["notes.txt", "_new.csv", ".settings/local"])
+def test_no_table_replaces_a_folder_with_other_files(spark, tmp_path, name):
+    foreign = tmp_path / "a" / name
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep")
+    with pytest.raises(ValueError, match="Will not replace"):
+        export_csv(spark.range(1), str(tmp_path / "a"))
+    with pytest.raises(ValueError, match="Will not replace"):
+        SnapshotTable(spark, str(tmp_path)).commit(spark.range(1))
+    assert foreign.read_text() == "keep"
+
+
+def test_a_table_replaces_its_own_versions_and_what_a_stopped_write_left(spark, tmp_path):
+    leftover = tmp_path / "a" / "_temporary" / "0" / "task.pending"
+    leftover.parent.mkdir(parents=True)
+    leftover.write_text("")
+    table = SnapshotTable(spark, str(tmp_path))
+    for version in range(3):
+        table.commit(spark.range(version, version + 1))
+    assert rows_of(table.read()) == [(2,)]
