@@ -28,6 +28,9 @@ SPACERS = " .-_"
 LEET, LEET_TRAILING, SIGN_INSIDE = 1.0, 3.0, 6.0
 JOIN_SPELLED, SPLIT_SPELLED = 0.2, 2.0
 DROP_REPEAT = 0.5
+# Only a sign this near to a letter may be mere noise. If all digits of a long number could be, every context met so
+# far would stay alive as a state.
+NOISE_REACH = 2
 
 ORDER = 4
 SYMBOL_BITS = 6
@@ -139,6 +142,7 @@ class Decoder:
 def lattice(before: str, written: str, after: str) -> list[list[tuple[str, float]]]:
     """For each written character, what it may stand for (a letter, a space or nothing) and at what cost."""
     letters = [place for place, char in enumerate(before[-1] + written + after[0], -1) if char.isalpha()]
+    near_letters = {place + step for place in letters for step in range(-NOISE_REACH, NOISE_REACH + 1)}
     columns = []
     for place, char in enumerate(written):
         if char == " ":
@@ -146,7 +150,8 @@ def lattice(before: str, written: str, after: str) -> list[list[tuple[str, float
         elif char not in LEETSPEAK:
             readings = [(char, 0.0)]
         elif letters[0] < place < letters[-1]:
-            readings = [(" ", SIGN_INSIDE), ("", SIGN_INSIDE), *((letter, LEET) for letter in LEETSPEAK[char])]
+            noise = [("", SIGN_INSIDE)] if place in near_letters else []
+            readings = [(" ", SIGN_INSIDE), *noise, *((letter, LEET) for letter in LEETSPEAK[char])]
         elif char == "*":
             readings = [(" ", 0.0)]
         else:

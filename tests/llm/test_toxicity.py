@@ -1,6 +1,7 @@
 """Restoration against trying every path, and toxicity on held-out rows. The insults and disguises are made up."""
 
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,13 @@ def test_the_decoder_finds_the_likeliest_of_all_paths(model, written):
     assert from_points(decoder.restore(pa.array([written.encode()])))[:-1].split() == best.split()
 
 
+def test_a_long_number_inside_a_word_takes_few_steps_for_each_digit(model):
+    decoder, digits = Decoder(model.characters), str(7**1000)
+    decoder.step = Mock(wraps=decoder.step)
+    decoder.restore(pa.array([f"a{digits}a".encode()]))
+    assert decoder.step.call_count < 50 * len(digits)
+
+
 def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
     texts = [*list(DISGUISES)[:6], f"{'harmless words ' * 30_000} 1d10t"]
     assert {row.predicted for row in score_toxicity(documents_of(spark, enumerate(texts)), model).collect()} == {1}
