@@ -7,20 +7,22 @@ packed into *cells* of bounded size, and a task searches one cell for a bounded
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speclake.llm.arrays import run_starts
 from speclake.llm.batches import Columns, map_batches
 from speclake.llm.kmeans_tree import KMeansTree, fit_tree
+from speclake.operators.joins import HotKeys, join_lookup
 from speclake.operators.ordering import top_per_group
 from speclake.session import local_table, shuffle_partitions
-from speclake.sources.scratch import materialize
+from speclake.sources.scratch import materialize, release
 
 # A task compares at most about this many rows with this many queries at a time.
 CELL_ROWS = 4096
@@ -62,7 +64,7 @@ def build_index(
         return pa.array(tree.leaves_of(_matrix(vectors)))
 
     rows = materialize(usable.withColumn("leaf", F.arrow_udf(leaves_of, "bigint")("vector")))
-    return VectorIndex(tree, rows, dict(sorted(map(tuple, rows.groupBy("leaf").count().collect()))))
+    return VectorIndex(tree, rows, _leaf_sizes(rows))
 
 
 def calibrate(
@@ -95,6 +97,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, visits: i
     vector asks. Rows with the query's id are no candidates. A query goes on past `visits` leaves until it has seen
     `k` candidates or all. Distances are exact in double precision, and ties go to the smaller id.
     """
+    index = _without_surplus_copies(index, k)
     tree, sizes, cells = index.tree, index.leaf_sizes, _cells(index.leaf_sizes)
 
     def visited_cells(vector: np.ndarray) -> dict[int, list[int]]:
@@ -144,6 +147,28 @@ def _asking(index: VectorIndex, queries: DataFrame) -> DataFrame:
     return _usable(queries).where(fitting).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
+def _leaf_sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(sorted(map(tuple, rows.groupBy("leaf").count().collect())))
+
+
+def _without_surplus_copies(index: VectorIndex, k: int) -> VectorIndex:
+    """The index as a search for `k` neighbours needs it, with the same result.
+
+    Ties go to the smaller id, so only the first `k` + 1 ids of equal vectors can be found, a query's own among them.
+    With the rest, the work on a group of copies would grow with its square. Tasks cut their part before the shuffle.
+    """
+    keyed = index.rows.withColumn("digest", F.xxhash64("vector"))
+    crowded = materialize(keyed.groupBy("digest").count().where(F.col("count") > k + 1).select("digest"))
+    if crowded.isEmpty():
+        release(crowded)
+        return index
+    match = partial(join_lookup, keyed, crowded, ["digest"], hot=HotKeys(keyed, ["digest"]), salt_by="vec_id")
+    place = F.dense_rank().over(Window.partitionBy("leaf", "vector").orderBy("vec_id"))
+    firsts = match("left_semi").withColumn("place", place).where(F.col("place") <= k + 1)
+    rows = match("left_anti").drop("digest").unionByName(materialize(firsts.drop("digest", "place")))
+    return VectorIndex(index.tree, rows, _leaf_sizes(rows))
+
+
 def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
     """The `size` of `count` rows that hash lowest. Rows that cannot be among them are filtered out at the scan."""
     draw = F.shiftrightunsigned(F.xxhash64("vec_id", "vector"), 11) / 2.0**53

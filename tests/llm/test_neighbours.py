@@ -9,7 +9,7 @@ from speclake.llm.kmeans_tree import fit_tree
 from speclake.llm.neighbours import build_index, calibrate, nearest_neighbours
 from speclake.llm.queries import embedding_neighbours
 from speclake.session import local_table
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, rows_of, settings
 
 SCHEMA = "vec_id bigint, embedding array<double>, leaf string, score string"
 
@@ -73,6 +73,21 @@ def test_ties_copies_and_unusable_vectors(spark, monkeypatch):
     assert found == brute_force(usable, sorted({row[0] for row in usable}), 5)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_a_large_group_of_copies_is_searched_as_its_first_few(spark, monkeypatch, broadcast_bytes):
+    searched, cells_of = [], neighbours._cells
+    monkeypatch.setattr(neighbours, "_cells", lambda sizes: searched.append(sum(sizes.values())) or cells_of(sizes))
+    copies = [(n, [1.0, 1.0]) for n in [0, 0, 0, 0, 1, *range(3000)]]
+    rows = copies + [(5000 + n, [2.0 + n, 1.0]) for n in range(20)]
+    asking = [0, 1, 3, 2999, 5000, 5019]
+    index = build_index(embeddings_of(spark, rows), leaf_size=4)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        queries = embeddings_of(spark, [row for row in rows if row[0] in asking])
+        found = rows_of(nearest_neighbours(index, queries, 3, visits=len(index.leaf_sizes)))
+    assert found == brute_force(rows, asking, 3)
+    assert searched == [sum(vec_id < 4 or vec_id >= 5000 for vec_id, _ in rows)]
+
+
 def test_a_query_gets_all_candidates_if_there_are_few(spark):
     rows = [(n, [float(n), 1.0]) for n in range(6)]
     table = embeddings_of(spark, rows)
