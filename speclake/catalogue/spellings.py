@@ -45,7 +45,8 @@ def spelling_links(models: DataFrame) -> DataFrame:
     patterns = _wildcard_patterns(models)
     shared = patterns.groupBy("pattern").agg(F.min("node").alias("anchor"), F.count("*").alias("names"))
     anchors = materialize(shared.where(F.col("names") > 1).drop("names"))
-    links = join_lookup(patterns, anchors, ["pattern"]).where(F.col("node") != F.col("anchor"))
+    # Spark takes the patterns to be no larger than the names that they come from, and would broadcast them.
+    links = join_lookup(patterns.hint("merge"), anchors, ["pattern"]).where(F.col("node") != F.col("anchor"))
     return links.select("node", "anchor").distinct()
 
 
