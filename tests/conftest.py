@@ -1,6 +1,7 @@
 """The session and the folders of tables that the tests share."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from speclake.session import build_session
 from tests.awkward import write_awkward_tables
@@ -38,6 +39,23 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """Collects the physical plan of every table that is written."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *args, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, *args, **options)
+
+        return record
+
+    for name in ("save", "csv", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
 @pytest.fixture(params=["supplied", "awkward"])
 def folder(request) -> str:
     """The supplied tables, and then the awkward ones with broadcasting off."""

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from speclake.catalogue.spellings import spelling_links
 from speclake.operators import joins
-from speclake.session import local_table
+from speclake.session import OPEN_FILES_SETTING, local_table, unsorted_writes
+from speclake.sources import lines
+from speclake.sources.files import list_files
 from speclake.sources.scratch import materialize
-from tests.support import final_plan, rows_of, settings
+from tests.support import final_plan, put_file, rows_of, settings
 
 
 @pytest.mark.parametrize("adaptive", [True, False])
@@ -18,3 +20,33 @@ def test_the_patterns_of_model_names_are_never_broadcast(spark, monkeypatch, ada
         links = spelling_links(materialize(names.withColumn("mobile_brand", F.lit("ACME"))))
         assert "BroadcastExchange" not in final_plan(links)
     assert rows_of(links) == [(2, 1)]
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(1 << 20, 10_000), (3000, 170)])
+def test_lines_are_joined_before_anything_is_stored(spark, tmp_path, monkeypatch, split_bytes, batch_rows):
+    sizes = []
+
+    def counting(table):
+        stored = materialize(table)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(lines, "materialize", counting)
+    records = [f'{number},"a\r\nb\n\nc",d' for number in range(500)] + ['500,"' + "long\r\n" * 1500 + '"']
+    put_file(tmp_path / "a.csv", "\r\n".join(['n,"open', *records]))
+    small = {"spark.sql.files.maxPartitionBytes": split_bytes}
+    with settings(spark, small | {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found, headers = lines.read_numbered_lines(spark, [list_files(spark, str(tmp_path))[0].path], multi_line=True)
+    assert headers == {0: 'n,"open'}
+    assert rows_of(found.select("line_id", "line_text")) == [(1 + 4 * n, text) for n, text in enumerate(records)]
+    assert max(sizes) <= 2100
+
+
+def test_writing_without_a_sort_leaves_the_session_as_it_was(spark):
+    with unsorted_writes(spark):
+        with unsorted_writes(spark):
+            pass
+        assert int(spark.conf.get(OPEN_FILES_SETTING)) > 0
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    with settings(spark, {OPEN_FILES_SETTING: 3}), unsorted_writes(spark):
+        assert spark.conf.get(OPEN_FILES_SETTING) == "3"
