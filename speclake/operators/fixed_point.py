@@ -32,14 +32,14 @@ def solve(
     """
     if start.isEmpty():
         return start
-    no_history = F.lit([]).cast("array<double>")
-    point = start.withColumns({"targets": no_history, "errors": no_history})
+    no_history = F.lit([]).cast("array<float>")
+    point = start.withColumns({"origin": F.col("x"), "targets": no_history, "errors": no_history})
     sums = [F.sum(on_grid(F.col(name), 30)).alias(name) for name in ("residual", "slope", "loss")]
     history, metrics = _history_columns(), _metrics(merit)
     accepted, merits, products, stride = point, [], np.zeros((0, 0)), 1.0
 
     def evaluate(at: DataFrame, observation: Observation) -> DataFrame:
-        evaluated = terms(at.select("node", "x")).groupBy("node").agg(*sums).join(at, "node")
+        evaluated = terms(at.select("node", "x")).groupBy("node").agg(*sums).join(at.hint("merge"), "node")
         return evaluated.withColumns(history).observe(observation, *metrics).select("node", "x", *history)
 
     for _ in range(max_steps):
@@ -57,19 +57,27 @@ def solve(
             # Forget a mix that failed and take the last accepted point's own move. If that failed too, halve it.
             release(state)
             products, stride = products[:1, :1], stride if len(products) > 1 else stride / 2
-        point = accepted.withColumn("x", _mixed_point(_mixing_weights(products), stride))
+        point = accepted.withColumns({"origin": F.col("x"), "x": _mixed_point(_mixing_weights(products), stride)})
     raise RuntimeError(f"The largest residual is still {found['largest']} after {max_steps} steps.")
 
 
 def _history_columns() -> dict[str, Column]:
-    """For each node, where its last plain moves would have led and their scaled residuals, newest first."""
-    residual, slope = F.col("residual"), F.col("slope")
-    newest = {"targets": F.col("x") + residual / slope, "errors": residual / F.sqrt(slope)}
-    return {name: F.slice(F.concat(F.array(value), name), 1, MEMORY) for name, value in newest.items()}
+    """For each node, where its last plain moves would have led and their scaled residuals, newest first.
+
+    These are most of a stored node, so they have single precision. Targets are counted from the node's `x`, which
+    has just moved there from `origin`; so their rounding errors shrink with the moves.
+    """
+    residual, slope, moved = F.col("residual"), F.col("slope"), F.col("x") - F.col("origin")
+    lists = {
+        "targets": F.concat(F.array(residual / slope), F.transform("targets", lambda target: target - moved)),
+        "errors": F.concat(F.array(residual / F.sqrt(slope)), "errors"),
+    }
+    return {name: F.slice(values, 1, MEMORY).cast("array<float>") for name, values in lists.items()}
 
 
 def _metrics(merit: Column) -> list[Column]:
-    products = [F.sum(F.get("errors", 0) * F.get("errors", age)).alias(f"product_{age}") for age in range(MEMORY)]
+    newest = F.get("errors", 0).cast("double")
+    products = [F.sum(newest * F.get("errors", age)).alias(f"product_{age}") for age in range(MEMORY)]
     return [F.max(F.abs("residual")).alias("largest"), F.sum(merit).alias("merit"), *products]
 
 
@@ -92,5 +100,5 @@ def _mixing_weights(products: np.ndarray) -> np.ndarray:
 def _mixed_point(weights: np.ndarray, stride: float) -> Column:
     """The point that lies `stride` of the way from `x` to the weighted mix of the remembered targets."""
     factors = ", ".join(f"{stride * weight:.17e}D" for weight in weights)
-    moves = f"zip_with(targets, array({factors}), (target, factor) -> coalesce((target - x) * factor, 0D))"
+    moves = f"zip_with(targets, array({factors}), (target, factor) -> coalesce(target * factor, 0D))"
     return F.expr(f"aggregate({moves}, x, (point, move) -> point + move)")

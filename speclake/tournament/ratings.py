@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from speclake.operators.fixed_point import solve
 from speclake.operators.joins import HotKeys, join_lookup
+from speclake.operators.link_blocks import resident_links
 from speclake.sources.scratch import materialize
 from speclake.tournament.results import SIDES, by_team, counted_matches, wins_by_pair
 
@@ -15,8 +16,7 @@ def bradley_terry_scores(results: DataFrame, teams: DataFrame, tolerance: float)
     The curvature of the fit is the identity plus a graph Laplacian, so no score is further from its optimum than
     the largest gradient is from 0, which is at most `tolerance`.
     """
-    hot = {side: HotKeys(results, [side]) for side in SIDES}
-    lead, wins, own = F.col("winner_score") - F.col("loser_score"), F.col("wins"), F.col("x")
+    lead, wins, own = F.col("winner_x") - F.col("loser_x"), F.col("wins"), F.col("x")
     # Each side of a pair gets a row of node, gradient, rough curvature and loss. Only the winner's has the loss.
     surprise = wins / (1 + F.exp(lead))
     for_winner = [F.col("winner"), surprise, surprise / 2, wins * F.log1p(F.exp(-lead))]
@@ -25,13 +25,11 @@ def bradley_terry_scores(results: DataFrame, teams: DataFrame, tolerance: float)
     prior_terms = ["node", -own, F.lit(1.0), own * own / 2]
 
     def terms(scores: DataFrame) -> DataFrame:
-        scored = results
-        for side in SIDES:
-            scored = join_lookup(scored, scores.toDF(side, f"{side}_score"), [side], hot=hot[side])
-        return scored.select(match_terms).union(scores.select(*prior_terms))
+        return with_scores(scores).select(match_terms).union(scores.select(*prior_terms))
 
     start = teams.select(F.col("team_id").alias("node"), F.lit(0.0).alias("x"))
-    return solve(start, terms, F.col("loss"), tolerance).toDF("team_id", "score")
+    with resident_links(results, SIDES) as with_scores:
+        return solve(start, terms, F.col("loss"), tolerance).toDF("team_id", "score")
 
 
 def team_strengths(matches: DataFrame, teams: DataFrame, tolerance: float = 0.009) -> DataFrame:

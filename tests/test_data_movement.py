@@ -1,14 +1,18 @@
 """What the jobs broadcast, shuffle and sort on the way to their results. All rows here are made up."""
 
+import re
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
 from speclake.catalogue.spellings import spelling_links
-from speclake.operators import joins
+from speclake.operators import joins, link_blocks
 from speclake.session import OPEN_FILES_SETTING, local_table, unsorted_writes
 from speclake.sources import lines
 from speclake.sources.files import list_files
 from speclake.sources.scratch import materialize
+from speclake.tournament import ratings
 from tests.support import final_plan, put_file, rows_of, settings
 
 
@@ -50,3 +54,29 @@ def test_writing_without_a_sort_leaves_the_session_as_it_was(spark):
     assert spark.conf.get(OPEN_FILES_SETTING, None) is None
     with settings(spark, {OPEN_FILES_SETTING: 3}), unsorted_writes(spark):
         assert spark.conf.get(OPEN_FILES_SETTING) == "3"
+
+
+def ladder(spark):
+    """Matches and teams of a league of six in which every team beats all that have a higher id."""
+    rows = [(number, *pair) for number, pair in enumerate(combinations(range(6), 2))]
+    teams = spark.range(6).select(F.col("id").alias("team_id"), F.lit(1).alias("league_id"))
+    return local_table(spark, rows, "match_number bigint, winner bigint, loser bigint"), teams
+
+
+def assert_links_stay_put(plans):
+    steps = [plan for plan in plans if "CollectMetrics" in plan]
+    assert steps and not any(re.search(r"Exchange hashpartitioning\((winner|loser)", plan) for plan in steps)
+
+
+def test_fitting_strengths_does_not_shuffle_the_matches_in_every_step(spark, no_broadcast, written):
+    strengths = [row[2] for row in rows_of(ratings.team_strengths(*ladder(spark)))]
+    assert strengths == sorted(set(strengths), reverse=True)
+    assert_links_stay_put(written)
+
+
+def test_links_in_many_blocks_find_the_values_of_both_ends(spark, monkeypatch):
+    monkeypatch.setattr(link_blocks, "BLOCK_BITS", 2)
+    pairs = sorted([(0, other) for other in range(1, 40)] + [(node, node * 7 % 40) for node in range(1, 40)])
+    values = spark.range(39).select(F.col("id").alias("node"), (F.col("id") / 2).alias("x"))
+    with link_blocks.resident_links(local_table(spark, pairs, "a bigint, b bigint"), ["a", "b"]) as with_values:
+        assert rows_of(with_values(values)) == [(a, b, a / 2, b / 2) for a, b in pairs if 39 not in (a, b)]
