@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from speclake.catalogue.spellings import spelling_links
 from speclake.operators import joins, link_blocks
+from speclake.operators.loads import is_grouped_by_load
 from speclake.session import OPEN_FILES_SETTING, local_table, unsorted_writes
 from speclake.sources import lines
 from speclake.sources.files import list_files
@@ -80,3 +81,11 @@ def test_links_in_many_blocks_find_the_values_of_both_ends(spark, monkeypatch):
     values = spark.range(39).select(F.col("id").alias("node"), (F.col("id") / 2).alias("x"))
     with link_blocks.resident_links(local_table(spark, pairs, "a bigint, b bigint"), ["a", "b"]) as with_values:
         assert rows_of(with_values(values)) == [(a, b, a / 2, b / 2) for a, b in pairs if 39 not in (a, b)]
+
+
+def test_days_that_are_strewn_thinly_over_tasks_do_not_count_as_grouped(spark):
+    def loads(day):
+        return spark.range(0, 800, 1, 8).select(F.date_from_unix_date(day.cast("int")).alias("load_date"))
+
+    assert is_grouped_by_load(loads(F.col("id") / 70)) and is_grouped_by_load(loads(F.col("id")).limit(0))
+    assert not is_grouped_by_load(loads(F.col("id") % 10))
