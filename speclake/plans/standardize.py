@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from speclake.functions.specs import brand_of, brand_prefix, mobile_code
 from speclake.functions.values import column, nan_to_null, to_number
 from speclake.operators.columns import by_exact_name, conform_columns, distinct_names, require_columns
-from speclake.operators.dedup import dedup_rows
+from speclake.operators.dedup import dedup_rows, row_digest
 from speclake.operators.loads import MAX_LOADS, load_dates
 from speclake.operators.ordering import id_order, with_row_number
 from speclake.plans.rules import Rules
@@ -46,6 +46,11 @@ def as_listings(raw: DataFrame) -> DataFrame:
     )
 
 
+def as_digests(listings: DataFrame, *more: Column) -> DataFrame:
+    """Listings reduced to their id, load, a `digest` of the source columns and `more`. Copies stay copies."""
+    return listings.select("row_id", "load_date", row_digest(source_columns(listings)).alias("digest"), *more)
+
+
 def first_copies(listings: DataFrame) -> DataFrame:
     """Of the listings of a load that are equal in all source columns, the first, with its number of `copies`."""
     return dedup_rows(listings, ["load_date", *source_columns(listings)], order="row_id")

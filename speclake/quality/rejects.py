@@ -7,8 +7,9 @@ from speclake.functions.specs import brand_of, price_rupees, rating_range
 from speclake.functions.values import labels_that_apply, safe_ratio
 from speclake.operators.loads import load_dates
 from speclake.plans.rules import Rules
-from speclake.plans.standardize import as_listings, first_copies
+from speclake.plans.standardize import as_digests, as_listings, first_copies
 from speclake.schemas import SPEC_FIELDS
+from speclake.session import tasks_for
 from speclake.sources.zones import Zone
 
 
@@ -16,7 +17,8 @@ def rejected_rows(raw: DataFrame, rules: Rules) -> DataFrame:
     """Raw rows with each `reason` why they are `dropped` or lose a value. A dropped row has only its first one."""
     listings = as_listings(raw)
     # Joining on the unique row id stays balanced where a window over each set of copies would not.
-    firsts = first_copies(listings).select("row_id", "load_date", "copies")
+    row, tasks = ["row_id", "load_date"], tasks_for(raw.sparkSession, raw.count())
+    firsts = first_copies(as_digests(listings)).select(*row, "copies").repartition(tasks, *row)
     dropped_for = (
         F.when(F.col("copies").isNull(), "duplicate")
         .when(F.col("mobile_name").isNull(), "no_name")
@@ -25,7 +27,8 @@ def rejected_rows(raw: DataFrame, rules: Rules) -> DataFrame:
     lost_values = labels_that_apply(**_value_flaws())
     dropped = F.col("_dropped_for").isNotNull()
     return (
-        listings.join(firsts, ["row_id", "load_date"], "left")
+        listings.repartition(tasks, *row)
+        .join(firsts.hint("merge"), row, "left")
         .withColumn("_dropped_for", dropped_for)
         .withColumn("reason", F.explode(F.when(dropped, F.array("_dropped_for")).otherwise(lost_values)))
         .where(F.col("reason").isNotNull())

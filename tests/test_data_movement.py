@@ -1,6 +1,7 @@
 """What the jobs broadcast, shuffle and sort on the way to their results. All rows here are made up."""
 
 import re
+from datetime import date
 from itertools import combinations
 
 import pytest
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from speclake.catalogue.spellings import spelling_links
 from speclake.operators import joins, link_blocks
 from speclake.operators.loads import is_grouped_by_load
+from speclake.plans.rules import Rules
+from speclake.quality import rejects
+from speclake.schemas import SPEC_FIELDS
 from speclake.session import OPEN_FILES_SETTING, local_table, unsorted_writes
 from speclake.sources import lines
 from speclake.sources.files import list_files
@@ -89,3 +93,17 @@ def test_days_that_are_strewn_thinly_over_tasks_do_not_count_as_grouped(spark):
 
     assert is_grouped_by_load(loads(F.col("id") / 70)) and is_grouped_by_load(loads(F.col("id")).limit(0))
     assert not is_grouped_by_load(loads(F.col("id") % 10))
+
+
+def listings(spark):
+    """A load with a listing, its copy, another offer of it, a nameless row and one of an unlisted brand."""
+    offers = [("Sony A", "x"), ("Sony A", "x"), ("Sony A", "y"), (None, "x"), ("Acme B", "x")]
+    rows = [(n, date(2024, 7, 9), name, "9", *[text] * 6) for n, (name, text) in enumerate(offers)]
+    texts = ", ".join(f"{name} string" for name in ("mobile_name", "price", *SPEC_FIELDS, "os"))
+    return materialize(local_table(spark, rows, f"row_id bigint, load_date date, {texts}").coalesce(1))
+
+
+def test_rejected_copies_are_found_without_grouping_their_text(spark):
+    rejected = rejects.rejected_rows(listings(spark), Rules())
+    assert rows_of(rejected.select("row_id", "reason")) == [(1, "duplicate"), (3, "no_name"), (4, "unlisted_brand")]
+    assert not re.search(r"keys=\[[^\]]*connectivity", final_plan(rejected))
