@@ -193,12 +193,12 @@ class Zone:
         layout, _ = self._replace_folders(rows, grouped)
         map_concurrently(self.spark, finish, built_from)
 
-    def append_batch(self, rows: DataFrame, batch_id: int | str) -> None:
+    def append_batch(self, rows: DataFrame, batch_id: int | str, grouped: bool = False) -> None:
         """Add rows to the days of their `load_date`, in subfolders that a repeat of the batch replaces.
 
-        Batch ids name the subfolders, so only one stream may append to a zone.
+        Batch ids name the subfolders, so only one stream may append to a zone. `grouped` is as in `write_days`.
         """
-        layout, days = self._replace_folders(rows, grouped=False, batch=F.lit(batch_id))
+        layout, days = self._replace_folders(rows, grouped, batch=F.lit(batch_id))
         map_concurrently(self.spark, lambda day: self._record_layout(self.batch_folder(day, batch_id), layout), days)
 
     def batch_folder(self, day: date, batch_id: int | str) -> str:
