@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from speclake.functions.values import column
 from speclake.operators.columns import conform_columns
-from speclake.operators.loads import MAX_LOADS
+from speclake.operators.loads import MAX_LOADS, is_grouped_by_load
 from speclake.plans.standardize import source_columns
 from speclake.schemas import SOURCE_COLUMNS, raw_schema
 from speclake.session import collect_bounded, map_concurrently
@@ -44,7 +44,8 @@ def compact_zone(raw: Zone, target: Zone, schema: StructType | None = None, days
     stale = [day for day, recipe in recipes.items() if target.built_from(day) != recipe]
     for days in batched(stale, days_per_job):
         with temporary_tables():
-            target.write_days(_checked_conversion(raw.read(days), schema), {day: recipes[day] for day in days})
+            typed = _checked_conversion(raw.read(days), schema)
+            target.write_days(typed, {day: recipes[day] for day in days}, is_grouped_by_load(typed))
     converted = target.read(stale)
     return control_totals(converted, schema or _found_schema(converted))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from speclake.catalogue.spellings import spelling_links
 from speclake.operators import joins, link_blocks
 from speclake.operators.loads import is_grouped_by_load
+from speclake.plans.compaction import compact_zone
 from speclake.plans.rules import Rules
 from speclake.quality import rejects
 from speclake.schemas import SPEC_FIELDS
@@ -17,6 +18,7 @@ from speclake.session import OPEN_FILES_SETTING, local_table, unsorted_writes
 from speclake.sources import lines
 from speclake.sources.files import list_files
 from speclake.sources.scratch import materialize
+from speclake.sources.zones import Zone
 from speclake.tournament import ratings
 from tests.support import final_plan, put_file, rows_of, settings
 
@@ -107,3 +109,11 @@ def test_rejected_copies_are_found_without_grouping_their_text(spark):
     rejected = rejects.rejected_rows(listings(spark), Rules())
     assert rows_of(rejected.select("row_id", "reason")) == [(1, "duplicate"), (3, "no_name"), (4, "unlisted_brand")]
     assert not re.search(r"keys=\[[^\]]*connectivity", final_plan(rejected))
+
+
+def test_compaction_does_not_shuffle_rows_that_lie_by_day(spark, tmp_path, written):
+    raw, target = Zone(spark, str(tmp_path / "raw")), Zone(spark, str(tmp_path / "compact"), "parquet")
+    raw.append_batch(listings(spark), 0)
+    written.clear()
+    assert compact_zone(raw, target).first().row_count == 5
+    assert len(target.files()) == 1 and not any("REBALANCE" in plan for plan in written)
