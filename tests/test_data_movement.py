@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from speclake.catalogue.spellings import spelling_links
+from speclake.learning.outcomes import score_held_out_matches
 from speclake.operators import joins, link_blocks
 from speclake.operators.loads import is_grouped_by_load
 from speclake.plans.compaction import compact_zone
@@ -117,3 +118,9 @@ def test_compaction_does_not_shuffle_rows_that_lie_by_day(spark, tmp_path, writt
     written.clear()
     assert compact_zone(raw, target).first().row_count == 5
     assert len(target.files()) == 1 and not any("REBALANCE" in plan for plan in written)
+
+
+def test_learning_outcomes_does_not_shuffle_the_matches_in_every_step(spark, no_broadcast, written):
+    scored = score_held_out_matches(*ladder(spark), held_out=F.col("match_number") == 4)
+    assert scored.first().probability > 0.5
+    assert_links_stay_put(written)
