@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from speclake.catalogue.spellings import spelling_links
 from speclake.learning.outcomes import score_held_out_matches
-from speclake.operators import joins, link_blocks
+from speclake.operators import joins, link_blocks, portions
 from speclake.operators.loads import is_grouped_by_load
+from speclake.plans import standardize
 from speclake.plans.compaction import compact_zone
 from speclake.plans.rules import Rules
 from speclake.quality import rejects
@@ -124,3 +125,19 @@ def test_learning_outcomes_does_not_shuffle_the_matches_in_every_step(spark, no_
     scored = score_held_out_matches(*ladder(spark), held_out=F.col("match_number") == 4)
     assert scored.first().probability > 0.5
     assert_links_stay_put(written)
+
+
+def test_rebuilding_a_day_does_not_hold_whole_splits(spark, tmp_path, written):
+    raw, zone = listings(spark), Zone(spark, str(tmp_path), "parquet")
+    standardize.reprocess_late_rows(raw.where("row_id = 0"), raw.where("row_id > 0"), zone, Rules())
+    assert zone.read().count() == 2
+    assert re.search(r"Exchange hashpartitioning\(load_date.*price.*REPARTITION_BY_NUM", written[-1])
+
+
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_a_frequent_key_is_aggregated_apart_and_loses_no_row(spark, monkeypatch, in_ranges):
+    monkeypatch.setattr(portions, "ROWS_PER_TASK", 50)
+    table = spark.range(300).select(F.when(F.col("id") < 100, F.col("id") % 10).alias("key"))
+    counted = portions.aggregate_in_portions(table, ["key"], lambda t: t.groupBy("key").count(), in_ranges=in_ranges)
+    assert dict(counted.collect()) == {None: 200} | dict.fromkeys(range(10), 10)
+    assert "Union" in final_plan(counted)
