@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speclake.operators.fixed_point import solve
-from speclake.operators.joins import HotKeys, join_lookup
+from speclake.operators.joins import join_lookup
 from speclake.operators.link_blocks import resident_links
 from speclake.sources.scratch import materialize
 from speclake.tournament.results import SIDES, by_team, counted_matches, wins_by_pair
@@ -48,17 +48,16 @@ def team_pagerank(matches: DataFrame, teams: DataFrame, damping: float = 0.85, t
     most doubles it, to `tolerance`.
     """
     results = materialize(wins_by_pair(counted_matches(matches, teams)))
-    hot = HotKeys(results, ["loser"])
     losses = materialize(results.groupBy("loser").agg(F.sum("wins").alias("losses")))
     share = (damping * F.col("wins") / F.col("losses")).alias("share")
-    links = materialize(join_lookup(results, losses, ["loser"], hot=hot).select(*SIDES, share))
+    links = materialize(join_lookup(results, losses, ["loser"]).select(*SIDES, share))
     own_terms = ["node", (1 - F.col("x")).alias("residual"), F.lit(1.0).alias("slope"), F.lit(0.0).alias("loss")]
-    credit_terms = ["winner", F.col("share") * F.col("x"), F.lit(0.0), F.lit(0.0)]
+    credit_terms = ["winner", F.col("share") * F.col("loser_x"), F.lit(0.0), F.lit(0.0)]
 
     def terms(scores: DataFrame) -> DataFrame:
-        credit = join_lookup(links, scores.toDF("loser", "x"), ["loser"], hot=hot)
-        return scores.select(*own_terms).union(credit.select(*credit_terms))
+        return scores.select(*own_terms).union(with_scores(scores).select(*credit_terms))
 
     start = teams.select(F.col("team_id").alias("node"), F.lit(1 / (1 - damping)).alias("x"))
-    ranks = solve(start, terms, F.abs("residual"), tolerance / (2 + tolerance))
+    with resident_links(links, ["loser"]) as with_scores:
+        ranks = solve(start, terms, F.abs("residual"), tolerance / (2 + tolerance))
     return ranks.select(F.col("node").alias("team_id"), (F.col("x") / ranks.agg(F.sum("x")).scalar()).alias("score"))

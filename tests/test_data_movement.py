@@ -141,3 +141,9 @@ def test_a_frequent_key_is_aggregated_apart_and_loses_no_row(spark, monkeypatch,
     counted = portions.aggregate_in_portions(table, ["key"], lambda t: t.groupBy("key").count(), in_ranges=in_ranges)
     assert dict(counted.collect()) == {None: 200} | dict.fromkeys(range(10), 10)
     assert "Union" in final_plan(counted)
+
+
+def test_pagerank_does_not_shuffle_the_matches_in_every_step(spark, no_broadcast, written):
+    scores = [row[1] for row in rows_of(ratings.team_pagerank(*ladder(spark)))]
+    assert scores == sorted(set(scores), reverse=True)
+    assert_links_stay_put(written)
