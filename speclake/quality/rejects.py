@@ -44,8 +44,8 @@ def quarantine_rejected_rows(raw: DataFrame, rules: Rules, quarantine: Zone) ->
 
 def load_row_accounting(raw: DataFrame, rules: Rules) -> DataFrame:
     """Each load's rows split into duplicates, nameless rows, rows of unlisted brands and kept rows."""
-    sets = first_copies(as_listings(raw)).withColumn("listed", rules.is_listed())
-    nameless = F.col("mobile_name").isNull()
+    classes = F.col("mobile_name").isNull().alias("nameless"), rules.is_listed().alias("listed")
+    sets, nameless = first_copies(as_digests(as_listings(raw), *classes)), F.col("nameless")
     return sets.groupBy("load_date").agg(
         F.sum("copies").alias("raw_rows"),
         F.sum(F.col("copies") - 1).alias("duplicate_rows"),

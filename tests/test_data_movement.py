@@ -147,3 +147,9 @@ def test_pagerank_does_not_shuffle_the_matches_in_every_step(spark, no_broadcast
     scores = [row[1] for row in rows_of(ratings.team_pagerank(*ladder(spark)))]
     assert scores == sorted(set(scores), reverse=True)
     assert_links_stay_put(written)
+
+
+def test_rows_are_accounted_for_without_grouping_their_text(spark):
+    counts = rejects.load_row_accounting(listings(spark), Rules())
+    assert rows_of(counts) == [(date(2024, 7, 9), 5, 1, 1, 1, 2, 40.0)]
+    assert not re.search(r"keys=\[[^\]]*connectivity", final_plan(counts))
