@@ -1,7 +1,5 @@
 """Market reports over the standardized loads."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from speclake.functions.specs import rating_range
 from speclake.functions.values import positive, safe_ratio
 from speclake.operators.ordering import first_per_group, top_per_group
 from speclake.schemas import DEVICE_KEY
+from speclake.session import tasks_for
 
 CUBE_DIMENSIONS = ("mobile_brand", "mobile_os", "mobile_freq")
 
@@ -20,31 +19,38 @@ MIDDLE_BAND, PREMIUM_BAND = 10_000, 30_000
 def market_summary_cube(devices: DataFrame) -> DataFrame:
     """Each load's listings, devices, mean price and mean rating for every subset of the `CUBE_DIMENSIONS`.
 
-    `rolled_up` adds 4, 2 and 1 for a left-out brand, OS and network. Listings are summed per device first, so the
-    eightfold expansion applies to far fewer rows.
+    `rolled_up` adds 4, 2 and 1 for a left-out brand, OS and network. Listings are summed per device first, and a
+    device's sums are rolled up by the one task that holds them. A device has one brand, so the brands' counts add up.
     """
     price, rating = positive(F.col("price_rupees")).cast("double"), rating_range(F.col("rating"))
     is_device = F.col("mobile_brand").isNotNull() & F.col("mobile_model").isNotNull()
-    models = (
-        devices.groupBy("load_date", *CUBE_DIMENSIONS, "mobile_model")
-        .agg(
-            F.count("*").alias("listings"),
-            F.sum(price).alias("price_sum"),
-            F.count(price).alias("priced"),
-            F.sum(rating).alias("rating_sum"),
-            F.count(rating).alias("rated"),
-        )
-        .withColumn("device", F.when(is_device, F.struct(*DEVICE_KEY)))
+    variants = devices.groupBy("load_date", *CUBE_DIMENSIONS, "mobile_model").agg(
+        F.count("*").alias("listings"),
+        F.sum(price).alias("price_sum"),
+        F.count(price).alias("priced"),
+        F.sum(rating).alias("rating_sum"),
+        F.count(rating).alias("rated"),
+    )
+    sums = [F.sum(name).alias(name) for name in ("listings", "price_sum", "priced", "rating_sum", "rated")]
+    cell, rolled_up = ["load_date", "rolled_up", *CUBE_DIMENSIONS], F.col("rolled_up")
+    shown = {name: F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)) for name, bit in zip(CUBE_DIMENSIONS, (4, 2, 1))}
+    brands = (
+        variants.repartition(tasks_for(devices.sparkSession, 2 * devices.count()), "load_date", *DEVICE_KEY)
+        .withColumn("rolled_up", F.explode(F.lit([0, 1, 2, 3])))
+        .withColumns({name: shown[name] for name in ("mobile_os", "mobile_freq")})
+        .groupBy(*cell, "mobile_model")
+        .agg(*sums)
+        .groupBy(*cell)
+        .agg(*sums, F.count_if(is_device).alias("devices"))
     )
-    subsets = [["load_date", *subset] for size in range(4) for subset in combinations(CUBE_DIMENSIONS, size)]
-    cube = models.groupingSets(subsets, "load_date", *CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    both = brands.withColumn("rolled_up", F.explode(F.array(rolled_up, rolled_up + 4)))
+    cube = both.withColumn("mobile_brand", shown["mobile_brand"]).groupBy(*cell)
+    return cube.agg(
         F.sum("listings").alias("listings"),
-        F.count_distinct("device").alias("devices"),
+        F.sum("devices").alias("devices"),
         safe_ratio(F.sum("price_sum"), F.sum("priced")).alias("mean_price"),
         safe_ratio(F.sum("rating_sum"), F.sum("rated")).alias("mean_rating"),
     )
-    return cube.select("load_date", "rolled_up", *CUBE_DIMENSIONS, "listings", "devices", "mean_price", "mean_rating")
 
 
 def feature_adoption(devices: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from speclake.catalogue.market import market_summary_cube
 from speclake.catalogue.spellings import spelling_links
 from speclake.learning.outcomes import score_held_out_matches
 from speclake.operators import joins, link_blocks, portions
@@ -153,3 +154,13 @@ def test_rows_are_accounted_for_without_grouping_their_text(spark):
     counts = rejects.load_row_accounting(listings(spark), Rules())
     assert rows_of(counts) == [(date(2024, 7, 9), 5, 1, 1, 1, 2, 40.0)]
     assert not re.search(r"keys=\[[^\]]*connectivity", final_plan(counts))
+
+
+def test_the_cube_shuffles_no_device_once_per_subset(spark):
+    offers = [("A", "m", "IOS", "4G"), ("A", "m", "IOS", None), ("B", "m", "KAI", "4G"), (None, "m", "KAI", "4G")]
+    schema = "mobile_brand string, mobile_model string, mobile_os string, mobile_freq string"
+    figures = {"load_date": F.lit(date(2024, 7, 9)), "price_rupees": F.lit(9), "rating": F.lit(4.0)}
+    cube = market_summary_cube(materialize(local_table(spark, offers, schema).withColumns(figures)))
+    assert rows_of(cube.where("rolled_up = 7").select("listings", "devices")) == [(4, 2)]
+    after_expansion = re.split("Expand|Generate", final_plan(cube))[:-1]
+    assert not re.search(r"Exchange hashpartitioning.*(device|mobile_model)#", "".join(after_expansion))
