@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from speclake.operators.columns import zero_fill
 from speclake.operators.loads import latest_load
+from speclake.operators.portions import aggregate_in_portions
 from speclake.plans.code_repair import repair_codes
 from speclake.plans.publishing import publish_loads
 from speclake.plans.recovery import recover_listings
 from speclake.plans.rules import Rules
 from speclake.plans.standardize import (
+    PORTION_KEY,
     as_listings,
     backfill,
     first_copies,
@@ -31,7 +33,7 @@ def newest_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dedup_raw_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first of each set of exact copies within a load, with the size of the set."""
-    return first_copies(as_listings(read_table(spark, sf_dir, "raw_devices", spread_by="row_id")))
+    return aggregate_in_portions(as_listings(read_table(spark, sf_dir, "raw_devices")), PORTION_KEY, first_copies)
 
 
 def standardize_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -164,3 +164,10 @@ def test_the_cube_shuffles_no_device_once_per_subset(spark):
     assert rows_of(cube.where("rolled_up = 7").select("listings", "devices")) == [(4, 2)]
     after_expansion = re.split("Expand|Generate", final_plan(cube))[:-1]
     assert not re.search(r"Exchange hashpartitioning.*(device|mobile_model)#", "".join(after_expansion))
+
+
+def test_standardizing_groups_no_text_in_the_tasks_that_scan_it(spark):
+    devices = standardize.standardize(listings(spark), Rules())
+    assert [row[:3:2] for row in rows_of(devices)] == [(0, "020240709001"), (2, "020240709002")]
+    scanning_stage = final_plan(devices).partition("FileScan")[0].rpartition("Exchange")[2]
+    assert "Aggregate" not in scanning_stage
