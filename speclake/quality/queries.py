@@ -77,7 +77,7 @@ def column_value_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def conflicting_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The names whose listings in one load disagree on a specification."""
-    return raw_profiles.conflicting_listings(read_table(spark, sf_dir, "raw_devices", spread_by="row_id"))
+    return raw_profiles.conflicting_listings(read_table(spark, sf_dir, "raw_devices"))
 
 
 def spec_parse_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

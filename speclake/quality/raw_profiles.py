@@ -13,6 +13,7 @@ from speclake.functions.values import descending, safe_ratio
 from speclake.operators.columns import cells
 from speclake.operators.loads import load_calendar
 from speclake.operators.ordering import id_order, with_row_number
+from speclake.operators.portions import aggregate_in_portions
 from speclake.schemas import LISTING_KEY, NON_KEY_COLUMNS, SPEC_FIELDS, TEXT_COLUMNS
 from speclake.sources.scratch import materialize
 
@@ -75,7 +76,12 @@ def column_value_dictionary(raw: DataFrame, names: Sequence[str] = NON_KEY_TEXT_
 
 def conflicting_listings(raw: DataFrame, names: Sequence[str] = (*SPEC_FIELDS, "os")) -> DataFrame:
     """Names whose listings in one load disagree on a column, with the most frequent text, on a tie the earliest."""
-    variants = _tally(raw.dropna(subset=[LISTING_KEY]), names, ["load_date", LISTING_KEY])
+    named = raw.dropna(subset=[LISTING_KEY])
+    return aggregate_in_portions(named, ["load_date", LISTING_KEY], lambda rows: _conflicts(rows, names), weight=2)
+
+
+def _conflicts(named: DataFrame, names: Sequence[str]) -> DataFrame:
+    variants = _tally(named, names, ["load_date", LISTING_KEY])
     return (
         variants.groupBy("load_date", LISTING_KEY, "column_name")
         .agg(

@@ -16,6 +16,7 @@ from speclake.plans import standardize
 from speclake.plans.compaction import compact_zone
 from speclake.plans.rules import Rules
 from speclake.quality import rejects
+from speclake.quality.raw_profiles import conflicting_listings
 from speclake.schemas import SPEC_FIELDS
 from speclake.session import OPEN_FILES_SETTING, local_table, unsorted_writes
 from speclake.sources import lines
@@ -171,3 +172,9 @@ def test_standardizing_groups_no_text_in_the_tasks_that_scan_it(spark):
     assert [row[:3:2] for row in rows_of(devices)] == [(0, "020240709001"), (2, "020240709002")]
     scanning_stage = final_plan(devices).partition("FileScan")[0].rpartition("Exchange")[2]
     assert "Aggregate" not in scanning_stage
+
+
+def test_conflicts_are_found_with_one_shuffle(spark):
+    conflicts = conflicting_listings(listings(spark), ["battery", "os"])
+    assert [row[1:] for row in rows_of(conflicts)] == [("Sony A", name, 2, 3, "x", 2) for name in ("battery", "os")]
+    assert final_plan(conflicts).count("Exchange") == 1
