@@ -12,7 +12,7 @@ from speclake.operators.loads import MAX_LOADS, load_dates
 from speclake.operators.ordering import first_per_group
 from speclake.plans.ingest import quarantined_lines, raw_rows
 from speclake.plans.rules import Rules
-from speclake.plans.standardize import as_listings, assign_codes, parse_listings, source_columns
+from speclake.plans.standardize import as_listings, assign_codes, parse_table, source_columns
 from speclake.session import collect_bounded
 from speclake.sources.deliveries import Deliveries, is_csv, is_top_level
 from speclake.sources.files import literal_path
@@ -103,7 +103,8 @@ def standardize_listings(raw: DataFrame, rules: Rules, parsed: Zone, standardize
 
     def update(batch: DataFrame, batch_id: int) -> None:
         days = load_dates(batch)
-        parsed.append_batch(parse_listings(batch, rules, digest, _batch_column(batch_id)), batch_id)
+        listings = parse_table(batch, rules, digest, _batch_column(batch_id), by_day=True)
+        parsed.append_batch(listings, batch_id, grouped=True)
         known = parsed.read(days)
         if "digest" not in known.columns:
             return

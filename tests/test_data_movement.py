@@ -22,7 +22,9 @@ from speclake.session import OPEN_FILES_SETTING, local_table, unsorted_writes
 from speclake.sources import lines
 from speclake.sources.files import list_files
 from speclake.sources.scratch import materialize
+from speclake.sources.tables import stream_table
 from speclake.sources.zones import Zone
+from speclake.streaming.zones import standardize_listings
 from speclake.tournament import ratings
 from tests.support import final_plan, put_file, rows_of, settings
 
@@ -178,3 +180,13 @@ def test_conflicts_are_found_with_one_shuffle(spark):
     conflicts = conflicting_listings(listings(spark), ["battery", "os"])
     assert [row[1:] for row in rows_of(conflicts)] == [("Sony A", name, 2, 3, "x", 2) for name in ("battery", "os")]
     assert final_plan(conflicts).count("Exchange") == 1
+
+
+def test_a_stream_stores_parsed_listings_without_a_second_shuffle(spark, tmp_path, written):
+    listings(spark).write.parquet(str(tmp_path / "raw.parquet"))
+    parsed, zone = (Zone(spark, str(tmp_path / name), "parquet") for name in ("parsed", "standardized"))
+    written.clear()
+    raw = stream_table(spark, str(tmp_path), "raw")
+    standardize_listings(raw, Rules(), parsed, zone, str(tmp_path / "checkpoint")).catch_up()
+    assert rows_of(zone.read().select("row_id")) == [(0,), (2,)]
+    assert written[0].count("Exchange") == 1
