@@ -7,7 +7,7 @@ from speclake.functions.values import clamp
 from speclake.operators.joins import join_lookup
 from speclake.sources.scratch import materialize
 from speclake.tournament.ratings import bradley_terry_scores
-from speclake.tournament.results import counted_matches, team_pair, wins_by_pair
+from speclake.tournament.results import MATCH_COLUMNS, counted_matches, team_pair, wins_by_pair
 
 # A score's own uncertainty is several times this, so fitting more closely would not predict better.
 SCORE_TOLERANCE = 0.1
@@ -16,10 +16,10 @@ LOWEST_CHANCE = 1e-4
 
 def score_held_out_matches(matches: DataFrame, teams: DataFrame, held_out: Column) -> DataFrame:
     """For each match that meets `held_out`, the `probability` that the lower id wins, learned from all the others."""
-    counted = counted_matches(matches, teams)
-    scores = bradley_terry_scores(materialize(wins_by_pair(counted.where(~held_out))), teams, SCORE_TOLERANCE)
+    counted = materialize(counted_matches(matches, teams).select(*MATCH_COLUMNS, held_out.alias("held_out")))
+    scores = bradley_terry_scores(materialize(wins_by_pair(counted.where(~F.col("held_out")))), teams, SCORE_TOLERANCE)
     a_won = (F.col("winner") < F.col("loser")).alias("a_won")
-    tests = counted.where(held_out).select("match_number", *team_pair(), a_won)
+    tests = counted.where("held_out").select("match_number", *team_pair(), a_won)
     for side in "ab":
         tests = join_lookup(tests, scores.toDF(f"team_{side}", f"score_{side}"), [f"team_{side}"])
     chance = F.round(1 / (1 + F.exp(F.col("score_b") - F.col("score_a"))), 4)

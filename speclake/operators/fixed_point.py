@@ -3,22 +3,27 @@
 Every step costs a pass over all links, so their number is what counts. Instead of simply moving each node by its
 own residual, a step goes to the mix of the last few moves whose residuals cancel best, which takes about a third
 of the passes. All vectors stay in Spark as columns; only their dot products, a handful of numbers, are collected.
+Each move is stored and shuffled once, and then waits with its node for as long as it is remembered.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from speclake.functions.values import on_grid
+from speclake.session import shuffle_partitions
 from speclake.sources.scratch import materialize_result, release
 
 # Moves that are remembered for mixing, and accepted steps that a new one is measured against.
 MEMORY = 10
 PATIENCE = 4
 
+# Fewer nodes than this are not worth another task.
+MIN_NODES_PER_TASK = 2000
+
 
 def solve(
     start: DataFrame, terms: Callable[[DataFrame], DataFrame], merit: Column, tolerance: float, max_steps: int = 1000
@@ -28,56 +33,81 @@ def solve(
     `terms` maps a table of `node` and `x` to rows of `node`, `residual`, `slope` and `loss`, which are summed per
     node. `merit` is an expression over these sums whose total falls when the nodes move a small way along
     `residual / slope`. A mixed step that makes it worse is replaced by such a plain move, halved until it helps.
-    At most two node tables are stored at any time.
+    One narrow node table is stored for each remembered move, and only the last one stays.
     """
-    if start.isEmpty():
+    nodes = start.count()
+    if not nodes:
         return start
-    no_history = F.lit([]).cast("array<float>")
-    point = start.withColumns({"origin": F.col("x"), "targets": no_history, "errors": no_history})
+    tasks = min(shuffle_partitions(start.sparkSession), 2 + nodes // MIN_NODES_PER_TASK)
+    point = start.withColumn("errors", F.lit([]).cast("array<float>"))
     sums = [F.sum(on_grid(F.col(name), 30)).alias(name) for name in ("residual", "slope", "loss")]
-    history, metrics = _history_columns(), _metrics(merit)
-    accepted, merits, products, stride = point, [], np.zeros((0, 0)), 1.0
+    move, metrics = _move_columns(), _metrics(merit)
+    history, merits, products, stride = _History(tasks), [], np.zeros((0, 0)), 1.0
 
     def evaluate(at: DataFrame, observation: Observation) -> DataFrame:
-        evaluated = terms(at.select("node", "x")).groupBy("node").agg(*sums).join(at.hint("merge"), "node")
-        return evaluated.withColumns(history).observe(observation, *metrics).select("node", "x", *history)
-
-    for _ in range(max_steps):
-        observed = Observation()
-        state = materialize_result(partial(evaluate, point, observed))
-        found = observed.get
-        if found["largest"] <= tolerance:
-            release(accepted)
-            return state.select("node", "x")
-        if not merits or found["merit"] <= max(merits[-PATIENCE:]) * (1 + 1e-9):
-            release(accepted)
-            accepted, products, stride = state, _with_newest(products, found), 1.0
-            merits.append(found["merit"])
-        else:
-            # Forget a mix that failed and take the last accepted point's own move. If that failed too, halve it.
-            release(state)
-            products, stride = products[:1, :1], stride if len(products) > 1 else stride / 2
-        point = accepted.withColumns({"origin": F.col("x"), "x": _mixed_point(_mixing_weights(products), stride)})
+        summed = terms(at.select("node", "x")).groupBy("node").agg(*sums).repartition(tasks, "node")
+        evaluated = summed.join(at.hint("merge"), "node").withColumns(move)
+        return evaluated.observe(observation, *metrics).select("node", "x", *move)
+
+    try:
+        for _ in range(max_steps):
+            observed = Observation()
+            state = materialize_result(partial(evaluate, point, observed))
+            found = observed.get
+            if found["largest"] <= tolerance:
+                return state.select("node", "x")
+            if not merits or found["merit"] <= max(merits[-PATIENCE:]) * (1 + 1e-9):
+                history.add(state)
+                products, stride = _with_newest(products, found), 1.0
+                merits.append(found["merit"])
+            else:
+                # Forget a mix that failed and take the last accepted point's own move. If that failed too, halve it.
+                release(state)
+                products, stride = products[:1, :1], stride if len(products) > 1 else stride / 2
+            history.keep(len(products))
+            point = history.by_node().withColumn("x", _mixed_point(_mixing_weights(products), stride))
+    finally:
+        history.keep(0)
     raise RuntimeError(f"The largest residual is still {found['largest']} after {max_steps} steps.")
 
 
-def _history_columns() -> dict[str, Column]:
-    """For each node, where its last plain moves would have led and their scaled residuals, newest first.
+class _History:
+    """The stored tables of accepted steps, newest first. They are cached alike by node, so they meet unshuffled."""
 
-    These are most of a stored node, so they have single precision. Targets are counted from the node's `x`, which
-    has just moved there from `origin`; so their rounding errors shrink with the moves.
-    """
-    residual, slope, moved = F.col("residual"), F.col("slope"), F.col("x") - F.col("origin")
-    lists = {
-        "targets": F.concat(F.array(residual / slope), F.transform("targets", lambda target: target - moved)),
-        "errors": F.concat(F.array(residual / F.sqrt(slope)), "errors"),
-    }
-    return {name: F.slice(values, 1, MEMORY).cast("array<float>") for name, values in lists.items()}
+    def __init__(self, tasks: int):
+        self._tasks, self._stored, self._cached = tasks, [], []
+
+    def add(self, state: DataFrame) -> None:
+        self._stored.insert(0, state)
+        self._cached.insert(0, state.repartition(self._tasks, "node").persist())
+
+    def keep(self, count: int) -> None:
+        """Release all but the newest `count` steps."""
+        while len(self._stored) > count:
+            self._cached.pop().unpersist()
+            release(self._stored.pop())
+
+    def by_node(self) -> DataFrame:
+        """Each node's newest `x`, the `targets` that its plain moves would have led to, and their `errors`."""
+        steps = [step.withColumn("age", F.lit(age)) for age, step in enumerate(self._cached)]
+
+        def listed(value: Column) -> Column:
+            return F.array(*[F.max(F.when(F.col("age") == age, value)) for age in range(len(steps))])
+
+        lists = listed(F.col("x") + F.col("move")).alias("targets"), listed(F.col("error")).alias("errors")
+        gathered = reduce(lambda left, right: left.union(right), steps).groupBy("node").agg(*lists)
+        return steps[0].select("node", "x").join(gathered.hint("merge"), "node")
+
+
+def _move_columns() -> dict[str, Column]:
+    """A node's plain `move` and its scaled residual, `error`. Both shrink step by step, so single precision will do."""
+    residual, slope = F.col("residual"), F.col("slope")
+    return {"move": (residual / slope).cast("float"), "error": (residual / F.sqrt(slope)).cast("float")}
 
 
 def _metrics(merit: Column) -> list[Column]:
-    newest = F.get("errors", 0).cast("double")
-    products = [F.sum(newest * F.get("errors", age)).alias(f"product_{age}") for age in range(MEMORY)]
+    errors = [F.col("error"), *[F.get("errors", age) for age in range(MEMORY - 1)]]
+    products = [F.sum(errors[0].cast("double") * error).alias(f"product_{age}") for age, error in enumerate(errors)]
     return [F.max(F.abs("residual")).alias("largest"), F.sum(merit).alias("merit"), *products]
 
 
@@ -100,5 +130,5 @@ def _mixing_weights(products: np.ndarray) -> np.ndarray:
 def _mixed_point(weights: np.ndarray, stride: float) -> Column:
     """The point that lies `stride` of the way from `x` to the weighted mix of the remembered targets."""
     factors = ", ".join(f"{stride * weight:.17e}D" for weight in weights)
-    moves = f"zip_with(targets, array({factors}), (target, factor) -> coalesce(target * factor, 0D))"
+    moves = f"zip_with(targets, array({factors}), (target, factor) -> coalesce((target - x) * factor, 0D))"
     return F.expr(f"aggregate({moves}, x, (point, move) -> point + move)")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclake.functions.values import labels_that_apply
-from speclake.operators.joins import join_lookup
+from speclake.operators.joins import HotKeys, join_lookup
 from speclake.operators.pairs import all_pairs
 from speclake.sources.files import literal_path, require_replaceable
 
@@ -12,16 +12,22 @@ SIDES = ("winner", "loser")
 MATCH_COLUMNS = ("match_number", *SIDES)
 
 
-def with_leagues(matches: DataFrame, teams: DataFrame, how: str = "inner") -> DataFrame:
-    """Add `winner_league` and `loser_league`. A left join leaves them null where the side is no known team."""
+def with_leagues(matches: DataFrame, teams: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+    """Add `winner_league` and `loser_league`. A left join leaves them null where the side is no known team.
+
+    Very busy teams are looked for in `like`, if a table that is cheaper to read than `matches` shows them too.
+    """
+    like = matches if like is None else like
     for side in SIDES:
-        matches = join_lookup(matches, teams.select("team_id", "league_id").toDF(side, f"{side}_league"), [side], how)
+        leagues = teams.select("team_id", "league_id").toDF(side, f"{side}_league")
+        matches = join_lookup(matches, leagues, [side], how, hot=HotKeys(like, [side]))
     return matches
 
 
 def counted_matches(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Each match between two different known teams once, with the leagues of both."""
-    return with_leagues(matches.select(*MATCH_COLUMNS).where(F.col("winner") != F.col("loser")).distinct(), teams)
+    reported = matches.select(*MATCH_COLUMNS).where(F.col("winner") != F.col("loser"))
+    return with_leagues(reported.distinct(), teams, like=reported)
 
 
 def wins_by_pair(counted: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from speclake.catalogue.market import market_summary_cube
 from speclake.catalogue.spellings import spelling_links
 from speclake.learning.outcomes import score_held_out_matches
-from speclake.operators import joins, link_blocks, portions
+from speclake.operators import fixed_point, joins, link_blocks, portions
 from speclake.operators.loads import is_grouped_by_load
 from speclake.plans import standardize
 from speclake.plans.compaction import compact_zone
@@ -26,7 +26,7 @@ from speclake.sources.tables import stream_table
 from speclake.sources.zones import Zone
 from speclake.streaming.zones import standardize_listings
 from speclake.tournament import ratings
-from tests.support import final_plan, put_file, rows_of, settings
+from tests.support import final_plan, put_file, rows_of, settings, stored_tables
 
 
 @pytest.mark.parametrize("adaptive", [True, False])
@@ -131,6 +131,35 @@ def test_learning_outcomes_does_not_shuffle_the_matches_in_every_step(spark, no_
     assert_links_stay_put(written)
 
 
+def test_learning_outcomes_removes_resent_matches_only_once(spark, no_broadcast, written):
+    matches, teams = ladder(spark)
+    scored = score_held_out_matches(matches.union(matches), teams, held_out=F.col("match_number") == 4)
+    assert sum("Exchange hashpartitioning(match_number" in plan for plan in [*written, final_plan(scored)]) == 1
+    assert [row[:4] for row in rows_of(scored)] == [(4, 0, 5, True)]
+
+
+def test_the_solver_neither_stores_nor_shuffles_earlier_moves_again(spark, no_broadcast, written, monkeypatch):
+    store, types = fixed_point.materialize_result, set()
+
+    def recording(build):
+        stored = store(build)
+        types.update(kind for _, kind in stored.dtypes)
+        return stored
+
+    def terms(point):
+        miss = 1 - F.col("node") * F.col("x")
+        return point.select("node", miss, F.lit(4.0), miss * miss).toDF("node", "residual", "slope", "loss")
+
+    monkeypatch.setattr(fixed_point, "materialize_result", recording)
+    start, before = spark.range(1, 5).selectExpr("id AS node", "0D AS x"), stored_tables(spark)
+    # Without adaptive execution, the plans that are recorded before each write are those that run.
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        solved = fixed_point.solve(start, terms, F.col("loss"), tolerance=1e-3)
+    assert dict(rows_of(solved)) == pytest.approx({node: 1 / node for node in range(1, 5)}, abs=1e-3)
+    assert types == {"bigint", "double", "float"} and len(stored_tables(spark) - before) == 1
+    assert "partial_max" in written[-1] and not re.search(r"Exchange .*\n.*(partial_max|errors#)", written[-1])
+
+
 def test_rebuilding_a_day_does_not_hold_whole_splits(spark, tmp_path, written):
     raw, zone = listings(spark), Zone(spark, str(tmp_path), "parquet")
     standardize.reprocess_late_rows(raw.where("row_id = 0"), raw.where("row_id > 0"), zone, Rules())
