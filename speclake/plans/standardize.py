@@ -66,7 +66,7 @@ def parse_listings(raw: DataFrame, rules: Rules, *more: Column) -> DataFrame:
 
 
 def parse_table(raw: DataFrame, rules: Rules, *more: Column, by_day: bool = False) -> DataFrame:
-    """`parse_listings` for a columnar table, whose splits are too large to hold. `by_day` gives each task few days."""
+    """`parse_listings` for compressed files, whose splits are too large to hold. `by_day` gives each task few days."""
     listed = as_listings(raw).where(rules.is_listed())
     return parse_fields(aggregate_in_portions(listed, PORTION_KEY, first_copies, in_ranges=by_day), rules, *more)
 
@@ -178,9 +178,10 @@ def recipe(source: str, rules: Rules) -> str:
 
 
 def _standardize_days(raw: DataFrame | Zone, days: Iterable[date], rules: Rules) -> DataFrame:
-    if isinstance(raw, Zone) and raw.format == "csv":
-        # Storing the parsed rows costs less than reading the text a second time for its ids.
-        return assign_codes(parse_listings(raw.read(days), rules))
+    if isinstance(raw, Zone) and raw.is_csv:
+        parse = parse_listings if raw.format == "csv" else parse_table
+        # Storing the parsed rows costs less than reading the text once more for its ids.
+        return assign_codes(parse(raw.read(days), rules))
     return standardize(raw.read(days) if isinstance(raw, Zone) else _loads(raw, days), rules)
 
 

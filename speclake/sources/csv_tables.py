@@ -5,13 +5,18 @@ Padding, line breaks and texts such as `NA` are kept. Only a null in a table of
 """
 
 import csv
+import gzip
+import io
 import math
 import uuid
+import zlib
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -21,7 +26,7 @@ from speclake.functions.values import column
 from speclake.operators.columns import distinct_names
 from speclake.schemas import text_schema
 from speclake.session import collect_bounded, local_table, map_concurrently
-from speclake.sources.files import listed_path, literal_path, require_replaceable
+from speclake.sources.files import FileInfo, listed_path, literal_path, read_start, require_replaceable
 from speclake.sources.lines import MAX_SPLITS, read_lines, summarize_splits
 
 # A file whose values hold line breaks is read by one task, so files are kept near the size of a usual split.
@@ -35,6 +40,10 @@ WRITE_OPTIONS = DIALECT | {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": str(ROWS_PER_FILE),
 }
+GZIP_OPTIONS = {"compression": "gzip"}
+
+# A CSV file that is longer than this has more than a header.
+HEADER_BYTES = 1 << 16
 
 # The columns that `CsvFiles` adds to the data: a record's file and a number that ascends within the file.
 FILE, POSITION = "_file", "_position"
@@ -64,6 +73,19 @@ def has_line_breaks(table: DataFrame) -> Column:
     return ((F.count_if(texts.contains("\n") | texts.contains("\r")) > 0) | in_header).alias("multi_line")
 
 
+def has_no_records(spark: SparkSession, file: FileInfo) -> bool:
+    """Whether a plain or gzip file is sound and holds a header at most."""
+    if file.size >= HEADER_BYTES:
+        return False
+    text = read_start(spark, file.path, file.size)
+    if file.name.endswith(".gz"):
+        try:
+            text = gzip.GzipFile(fileobj=io.BytesIO(text)).read(HEADER_BYTES)
+        except (gzip.BadGzipFile, EOFError, zlib.error):
+            return False
+    return len(text) < HEADER_BYTES and b"\n" not in text.strip()
+
+
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
     """Write a table as a folder of CSV files, replacing an earlier export but never anything else.
 
@@ -106,7 +128,7 @@ class CsvFiles:
     `screen`, that pass checks each line as well, so that `unreadable` has only suspect files to parse.
 
     With `ignore_case`, names are lower-cased. `null_tokens` are read as null in other tools' files only. `folders`,
-    if given, hold exactly these files and are quicker to list than the files are to look up.
+    if given, hold no other files whose names match `pattern`, and are quicker to list than the files are to look up.
     """
 
     def __init__(
@@ -116,12 +138,15 @@ class CsvFiles:
         recorded: Mapping[str, Layout],
         *,
         folders: Sequence[str] = (),
+        pattern: str = "*.csv",
         ignore_case: bool = False,
         null_tokens: Collection[str] = (),
         screen: bool = False,
     ):
-        self._spark, self._folders, self._null_tokens = spark, folders, null_tokens
-        self._foreign = {path for path in paths if path not in recorded}
+        self._spark, self._folders, self._pattern, self._null_tokens = spark, folders, pattern, null_tokens
+        foreign = {path for path in paths if path not in recorded}
+        self._torn = _torn_files(spark, sorted(path for path in foreign if path.endswith(".gz"))) if screen else []
+        self._foreign = foreign.difference(self._torn)
         found, self._suspects = _inspect(spark, sorted(self._foreign), screen) if self._foreign else ({}, set())
         self._layouts = {
             path: layout._replace(header=tuple(map(str.lower, layout.header))) if ignore_case else layout
@@ -131,16 +156,16 @@ class CsvFiles:
 
     def read(self, skip: Collection[str] = ()) -> DataFrame:
         """The records of all files but the paths in `skip`. An unreadable file fails the job."""
-        for path in self.headless:
+        for path in [*self.headless, *self._torn]:
             if path not in skip:
-                raise ValueError(f"Cannot read {path}: it has no header.")
+                raise ValueError(f"Cannot read {path}: it {'is damaged' if path in self._torn else 'has no header'}.")
         records = self._records([path for path in self._layouts if path not in skip])
         failure = F.raise_error(F.format_string("Cannot read %s: %s", FILE, "_problem"))
         return records.where(F.when(F.col("_problem").isNull(), True).otherwise(failure.isNull())).drop("_problem")
 
     def unreadable(self) -> list[tuple[str, int, str]]:
         """The path, number of bad records and an example problem of every file that cannot be read whole."""
-        found = [(path, 0, "no_header") for path in self.headless]
+        found = [(path, 0, "no_header") for path in self.headless] + [(path, 0, "corrupt_file") for path in self._torn]
         if self._suspects:
             bad = self._records(sorted(self._suspects)).where(F.col("_problem").isNotNull())
             broken = collect_bounded(bad.groupBy(FILE).agg(F.count("*"), F.min("_problem")), MAX_SPLITS, "broken files")
@@ -171,7 +196,7 @@ class CsvFiles:
         records = (
             csv_reader(self._spark, multi_line)
             .options(columnNameOfCorruptRecord="_odd", columnPruning=not (checked or multi_line))
-            .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+            .options(recursiveFileLookup=True, pathGlobFilter=self._pattern)
             .load([literal_path(path) for path in paths], schema=text_schema([*fields, "_odd"]))
         )
         # If it parses all columns, Spark hands over each record that is not as wide as the header. Short ones are fine.
@@ -189,6 +214,19 @@ class CsvFiles:
         return selected.toDF(FILE, POSITION, "_problem", *named)
 
 
+def _torn_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The compressed files that cannot be unpacked to their end. A pass that fails is repeated on each half."""
+    try:
+        if paths:
+            read_lines(spark, paths).count()
+    except (PySparkException, Py4JJavaError) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        half = len(paths) // 2
+        return _torn_files(spark, paths[:half]) + _torn_files(spark, paths[half:]) if half else paths
+    return []
+
+
 def _inspect(spark: SparkSession, paths: Sequence[str], screen: bool) -> tuple[dict[str, Layout], set[str]]:
     """The layout of each file that has a header, and those of them that may have a bad record."""
     line = F.col("line_text")

@@ -19,6 +19,7 @@ from speclake.schemas import LINEAGE_COLUMNS
 from speclake.session import local_table, map_concurrently, unsorted_writes
 from speclake.sources.csv_tables import (
     FILE,
+    GZIP_OPTIONS,
     POSITION,
     ROWS_PER_FILE,
     SKIPPED_FILES_SCHEMA,
@@ -26,6 +27,7 @@ from speclake.sources.csv_tables import (
     CsvFiles,
     Layout,
     has_line_breaks,
+    has_no_records,
 )
 from speclake.sources.files import (
     FileInfo,
@@ -34,7 +36,6 @@ from speclake.sources.files import (
     listed_path,
     literal_path,
     read_marker,
-    read_start,
     scanned_uri,
     write_marker,
 )
@@ -46,15 +47,17 @@ STORED_LINEAGE = {"row_id": "_row_id", "file_name": "_file_name"}
 RESERVED_NAMES = (*LINEAGE_COLUMNS, *STORED_LINEAGE.values(), *PARTITION_FORMATS, "batch")
 
 DAY_FOLDER = re.compile(r"/year=(\d{4})/month=(\d\d)/date=(\d\d)(?:/|$)")
-FORMAT_OPTIONS = {"csv": WRITE_OPTIONS, "parquet": {"maxRecordsPerFile": str(10 * ROWS_PER_FILE)}}
+FORMAT_OPTIONS = {
+    "csv": WRITE_OPTIONS,
+    "csv.gz": WRITE_OPTIONS | GZIP_OPTIONS,
+    "parquet": {"maxRecordsPerFile": str(10 * ROWS_PER_FILE)},
+}
 
 # A day's marker names the input that the day was built from. It is empty while the day is being written.
 MARKER = "_BUILT_FROM"
 PENDING = ""
 # Each folder of CSV files that a zone writes gets a record of their `Layout`, which spares readers a pass over them.
 LAYOUT = "_LAYOUT"
-# A CSV file that is longer than this has more than a header.
-HEADER_BYTES = 1 << 16
 
 # Rows without a stored id are numbered from here, so that they follow the rows that have one.
 DERIVED_IDS = 1 << 62
@@ -79,6 +82,8 @@ def fingerprint(files: Iterable[FileInfo]) -> str:
 class Zone:
     """A dated zone of CSV or Parquet files. Writing a day replaces that day and touches no other.
 
+    `format` is `csv`, `parquet` or `csv.gz`. The last writes CSV files compressed with gzip, and reads plain ones too.
+
     The other fields suit a zone that is shared with other tools. With `ignore_case`, CSV headers are read in lower
     case. In CSV files that such tools wrote, `null_tokens` are read as null. `id_column` names the column in which
     they keep the source order. Columns are written under those of `spellings` that differ from their names in case.
@@ -96,6 +101,11 @@ class Zone:
         if self.format not in FORMAT_OPTIONS:
             raise ValueError(f"A zone's format is one of {list(FORMAT_OPTIONS)}, not {self.format!r}.")
 
+    @property
+    def is_csv(self) -> bool:
+        """Whether the zone's files hold CSV text, compressed or not."""
+        return self.format != "parquet"
+
     def folder(self, day: date) -> str:
         """Where a day is written."""
         return f"{self.root}/year={day.year:04d}/month={day.month:02d}/date={day.day:02d}"
@@ -121,8 +131,8 @@ class Zone:
         """The data files of some days. By default all, and in a CSV zone also those outside the dated layout."""
         folders = [self.root] if days is None else map(self.folder, sorted(set(days)))
         listings = map_concurrently(self.spark, lambda folder: list_files(self.spark, folder, recursive=True), folders)
-        found = (file for listing in listings for file in listing if file.name.endswith(f".{self.format}"))
-        return [file for file in found if self.format == "csv" or day_of(file.path)]
+        found = (file for listing in listings for file in listing if file.name.endswith(self._endings()))
+        return [file for file in found if self.is_csv or day_of(file.path)]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """Some days, by default all: `row_id`, `load_date`, `file_name` and the columns of all their files.
@@ -156,7 +166,7 @@ class Zone:
         An unreadable file of `day` itself is an error. `files` limits the reading to some of the zone's.
         """
         files = self.files() if files is None else files
-        csv = self._csv_files(files, screen=True) if self.format == "csv" or not files else None
+        csv = self._csv_files(files, screen=True) if self.is_csv or not files else None
         unreadable = csv.unreadable() if csv else unreadable_files(self.spark, [file.path for file in files])
         for path, _, problem in unreadable:
             if day_of(path) == day:
@@ -219,16 +229,20 @@ class Zone:
     def _marker(self, day: date) -> str:
         return f"{self.folder(day)}/{MARKER}"
 
+    def _endings(self) -> tuple[str, ...]:
+        return (".csv", ".csv.gz") if self.format == "csv.gz" else (f".{self.format}",)
+
+    def _name_pattern(self) -> str:
+        return "*{" + ",".join(self._endings()) + "}"
+
     def _first_file(self, day: date) -> str | None:
         """A data file in a day's folder or in one of its batch subfolders."""
-        patterns = [f"{depth}[^_.]*.{self.format}" for depth in ("", "[^_.]*/")]
+        patterns = [f"{depth}[^_.]{self._name_pattern()}" for depth in ("", "[^_.]*/")]
         return next((path for pattern in patterns for path in glob(self.spark, self.folder(day), pattern)), None)
 
     def _has_rows(self, day: date) -> bool:
         def is_empty(file: FileInfo) -> bool:
-            if self.format == "parquet":
-                return is_empty_file(self.spark, file.path)
-            return file.size < HEADER_BYTES and b"\n" not in read_start(self.spark, file.path, file.size).strip()
+            return has_no_records(self.spark, file) if self.is_csv else is_empty_file(self.spark, file.path)
 
         return not all(map(is_empty, self.files([day])))
 
@@ -237,7 +251,8 @@ class Zone:
         return rows.withColumnsRenamed(renamed).drop(*LINEAGE_COLUMNS)
 
     def _writer(self, stored: DataFrame) -> DataFrameWriter:
-        return stored.write.mode("overwrite").format(self.format).options(**FORMAT_OPTIONS[self.format])
+        source = "csv" if self.is_csv else "parquet"
+        return stored.write.mode("overwrite").format(source).options(**FORMAT_OPTIONS[self.format])
 
     def _replace_folders(
         self, rows: DataFrame, grouped: bool, **subfolders: Column
@@ -245,13 +260,13 @@ class Zone:
         """Write the rows. For a CSV zone, return the new files' layout and the days that got any."""
         # Rebalancing gathers a small day into one file and splits a large one over as many tasks as it needs.
         by_day, seen = rows if grouped else rows.hint("rebalance", "load_date"), Observation()
-        if self.format == "csv":
+        if self.is_csv:
             by_day = by_day.observe(seen, has_line_breaks(rows), F.collect_set("load_date").alias("days"))
         levels = load_date_parts(F.col("load_date")) | subfolders
         writer = self._writer(self._as_stored(by_day.withColumns(levels)))
         with unsorted_writes(rows.sparkSession):
             writer.option("partitionOverwriteMode", "dynamic").partitionBy(*levels).save(self.root)
-        if self.format != "csv":
+        if not self.is_csv:
             return None, []
         observed = seen.get
         return Layout(tuple(self._as_stored(rows).columns), observed["multi_line"]), observed["days"]
@@ -271,7 +286,7 @@ class Zone:
             folder, _, name = file.path.rpartition("/")
             if (record := records.get(folder)) and record["files"].get(name) == [file.size, file.modified_ms]:
                 recorded[file.path] = Layout(tuple(record["header"]), record["multi_line"])
-        options |= {"ignore_case": self.ignore_case, "null_tokens": self.null_tokens}
+        options |= {"ignore_case": self.ignore_case, "null_tokens": self.null_tokens, "pattern": self._name_pattern()}
         return CsvFiles(self.spark, [file.path for file in files], recorded, **options)
 
     def _read_parquet(self, paths: list[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the jobs broadcast, shuffle and sort on the way to their results. All rows here are made up."""
 
+import gzip
 import re
 from datetime import date
 from itertools import combinations
@@ -205,6 +206,45 @@ def test_standardizing_groups_no_text_in_the_tasks_that_scan_it(spark):
     assert "Aggregate" not in scanning_stage
 
 
+def test_a_compressed_day_is_standardized_without_holding_whole_splits(spark, tmp_path, written):
+    raw, zone = Zone(spark, str(tmp_path / "raw"), "csv.gz"), Zone(spark, str(tmp_path / "standardized"))
+    raw.append_batch(listings(spark), 0)
+    written.clear()
+    standardize.standardize_day(raw, zone, Rules())
+    assert rows_of(zone.read().select("mobile_code")) == [("020240709001",), ("020240709002",)]
+    assert "Aggregate" not in written[0].partition("FileScan")[0].rpartition("Exchange")[2]
+
+
+def test_a_compressed_zone_loses_no_text_and_reads_plain_files_too(spark, tmp_path):
+    zone, day = Zone(spark, str(tmp_path), "csv.gz"), date(2024, 7, 9)
+    rows = list(enumerate([None, "", " NA ", 'a,"b"', "two\nlines", "₹9"]))
+    table = local_table(spark, rows, "row_id bigint, text string")
+    zone.write_day(table, day, "a")
+    zone.write_day(table.limit(0), date(2024, 7, 10), "b")
+    assert all(file.name.endswith(".csv.gz") for file in zone.files()) and len(zone.days()) == 2
+    assert dict(zone.read_latest().select("row_id", "text").collect()) == dict(rows)
+
+    folder = put_file(tmp_path / "year=2024/month=07/date=09/plain.csv", "text,_row_id\nplain,6\n").parent
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(b"_row_id,text\n7,packed\n"))
+    assert dict(zone.read_latest().select("row_id", "text").collect()) == dict(rows) | {6: "plain", 7: "packed"}
+    assert rows_of(Zone(spark, zone.root).read().select("text")) == [("plain",)]
+
+
+def test_a_torn_compressed_file_is_skipped_in_history_and_fails_its_own_day(spark, tmp_path):
+    zone, day = Zone(spark, str(tmp_path), "csv.gz"), date(2024, 7, 9)
+    zone.append_batch(listings(spark), 0)
+    folder, packed = tmp_path / "year=2024/month=07/date=08", gzip.compress(b"mobile_name\nSony B\n")
+    folder.mkdir()
+    (folder / "sound.csv.gz").write_bytes(packed)
+    # This damage is made up for the test.
+    (folder / "torn.csv.gz").write_bytes(packed[:-12])
+    rows, skipped = zone.read_with_history(day)
+    assert rows.count() == 6
+    assert rows_of(skipped) == [(f"file:{folder}/torn.csv.gz", 0, "corrupt_file")]
+    with pytest.raises(ValueError, match="torn.csv.gz"):
+        zone.read_with_history(date(2024, 7, 8))
+
+
 def test_conflicts_are_found_with_one_shuffle(spark):
     conflicts = conflicting_listings(listings(spark), ["battery", "os"])
     assert [row[1:] for row in rows_of(conflicts)] == [("Sony A", name, 2, 3, "x", 2) for name in ("battery", "os")]
