@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from speclake.session import collect_bounded, local_table
+from speclake.session import OPEN_FILES, collect_bounded, local_table
 
 # Over 270 years of daily loads. This bound is what makes the calendar safe to collect and to broadcast.
 MAX_LOADS = 100_000
@@ -26,6 +26,21 @@ def is_grouped_by_load(table: DataFrame) -> bool:
     return files.agg(few | (F.avg("count") >= FULL_FILE_ROWS)).first()[0]
 
 
+def group_by_load(table: DataFrame) -> DataFrame:
+    """A stored table in tasks that can write it by day without leaving many small files.
+
+    Where loads are strewn over all splits, a task reads as many splits as fill its files, short of leaving cores
+    idle. Rows are shuffled only if there are more loads than a task keeps files open.
+    """
+    if is_grouped_by_load(table):
+        return table
+    rows, loads = table.agg(F.count("*"), F.count_distinct("load_date")).first()
+    if loads > OPEN_FILES:
+        return table.hint("rebalance", "load_date")
+    full_tasks = rows // (max(loads, 1) * FULL_FILE_ROWS)
+    return table.coalesce(max(full_tasks, table.sparkSession.sparkContext.defaultParallelism))
+
+
 def latest_load_date(table: DataFrame) -> date | None:
     """The newest load date; None for an empty table."""
     return table.agg(F.max("load_date")).first()[0]

@@ -12,14 +12,14 @@ from speclake.catalogue.market import market_summary_cube
 from speclake.catalogue.spellings import spelling_links
 from speclake.learning.outcomes import score_held_out_matches
 from speclake.operators import fixed_point, joins, link_blocks, portions
-from speclake.operators.loads import is_grouped_by_load
+from speclake.operators.loads import FULL_FILE_ROWS, group_by_load, is_grouped_by_load
 from speclake.plans import standardize
 from speclake.plans.compaction import compact_zone
 from speclake.plans.rules import Rules
 from speclake.quality import rejects
 from speclake.quality.raw_profiles import conflicting_listings
 from speclake.schemas import SPEC_FIELDS
-from speclake.session import OPEN_FILES_SETTING, local_table, unsorted_writes
+from speclake.session import OPEN_FILES, OPEN_FILES_SETTING, local_table, unsorted_writes
 from speclake.sources import lines
 from speclake.sources.files import list_files
 from speclake.sources.scratch import materialize
@@ -104,6 +104,19 @@ def test_days_that_are_strewn_thinly_over_tasks_do_not_count_as_grouped(spark):
     assert not is_grouped_by_load(loads(F.col("id") % 10))
 
 
+def test_strewn_days_get_longer_tasks_and_a_shuffle_only_if_they_are_many(spark):
+    cores = spark.sparkContext.defaultParallelism
+
+    def strewn(rows, days):
+        day = F.date_from_unix_date((F.col("id") % days).cast("int"))
+        return group_by_load(spark.range(0, rows, 1, 8 * cores).select(day.alias("load_date")))
+
+    few, many = strewn(400 * cores, 4), strewn(400 * cores, OPEN_FILES + 1)
+    assert "Exchange" not in final_plan(few) and "REBALANCE" in final_plan(many)
+    assert (few.rdd.getNumPartitions(), few.count(), many.count()) == (cores, 400 * cores, 400 * cores)
+    assert strewn(4 * cores * FULL_FILE_ROWS, 2).rdd.getNumPartitions() == 2 * cores
+
+
 def listings(spark):
     """A load with a listing, its copy, another offer of it, a nameless row and one of an unlisted brand."""
     offers = [("Sony A", "x"), ("Sony A", "x"), ("Sony A", "y"), (None, "x"), ("Acme B", "x")]
