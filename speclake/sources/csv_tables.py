@@ -40,7 +40,8 @@ WRITE_OPTIONS = DIALECT | {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": str(ROWS_PER_FILE),
 }
-GZIP_OPTIONS = {"compression": "gzip"}
+# No compressed file can be split, so they are kept shorter, and a day of moderate size still keeps many tasks busy.
+GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": str(ROWS_PER_FILE // 5)}
 
 # A CSV file that is longer than this has more than a header.
 HEADER_BYTES = 1 << 16

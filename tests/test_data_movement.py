@@ -243,6 +243,14 @@ def test_a_compressed_zone_loses_no_text_and_reads_plain_files_too(spark, tmp_pa
     assert rows_of(Zone(spark, zone.root).read().select("text")) == [("plain",)]
 
 
+def test_a_compressed_day_that_one_task_wrote_is_scanned_by_several(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path), "csv.gz")
+    zone.write_day(spark.range(0, 250_000, 1, 1).selectExpr("id AS row_id", "'x' AS text"), date(2024, 7, 9), "a")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        rows_per_task = zone.read_latest().groupBy(F.spark_partition_id()).count().select("count")
+        assert rows_of(rows_per_task) == [(50_000,), (100_000,), (100_000,)]
+
+
 def test_a_torn_compressed_file_is_skipped_in_history_and_fails_its_own_day(spark, tmp_path):
     zone, day = Zone(spark, str(tmp_path), "csv.gz"), date(2024, 7, 9)
     zone.append_batch(listings(spark), 0)
